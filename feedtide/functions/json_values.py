@@ -1,96 +1,64 @@
-"""Schema-free JSON, read through Spark's variant type.
+"""Reading JSON text that may be broken, or hold any kind of value in any place. Nothing here raises.
 
-A declared struct cannot tell a missing key from a null one, or the string "[x]" from an array.
-A variant can, and it keeps the fields that nobody declared.
+Reading against a declared schema is about three times as fast as building a variant, so that is
+the usual way. The variant parser settles the few texts on which the schema leaves a doubt.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedtide.functions.numbers import read_flag, read_integer, read_number
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+# How an array or object begins once it is read as text, and how a string that begins alike is written.
+_NESTED_START = r'\A[\[{][-\d"\[\]{}tfn]'
+_LOOKALIKE_START = r'"(?:[\[{][-\d\\\[\]{}tfn]|\\u00[57][bB])'
+# The kinds of JSON value, by the first two letters of the SQL type that Spark gives them.
+_KINDS = {"ST": "string", "BO": "boolean", "AR": "array", "OB": "object", "VO": "null"}
+
 
+def once(costly: Column) -> Column:
+    """``costly`` as a one-row generator, which the optimizer does not copy into the expressions that read it."""
+    return F.explode(F.array(costly))
 
-def parse_whole(text: Column | str) -> Column:
-    """Parse text that is exactly one JSON value; null otherwise. Read it with ``JsonValue.parsed``.
 
-    Spark's parser stops after the first value and ignores what trails it. So the text is parsed
-    inside an array, followed by its own hash: it is whole only if that hash is the next element.
+def parse_object(text: Column | str, fields: str) -> Column:
+    """Parse ``text`` into a struct whose ``value`` has the declared ``fields``.
 
-    The expression is a one-row generator. That keeps the optimizer from copying the parse into
-    every filter and projection that reads the result.
+    The struct is null unless the text is exactly one JSON value, and ``value`` is null unless that
+    is an object. A field of the wrong kind is null, except that a string field takes any value as text.
+
+    Spark's parsers stop after the first value and ignore what trails it. So the text is parsed
+    inside an array, followed by its own hash: it is whole only if that hash comes next.
     """
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return F.explode_outer(F.filter(F.array(sealed), lambda value: F.try_variant_get(value, "$[1]", "bigint") == seal))
+    sealed = F.concat(F.lit('{"parts":['), text, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]}"))
+    parts_type = f"array<struct<{fields}, seal bigint>>"
+    declared = F.from_json(sealed, f"parts {parts_type}, misfit string", _STRICT)
+    exact = F.try_variant_get(F.try_parse_json(sealed), "$.parts", parts_type)
+    parsed = F.transform(F.array(declared), lambda row: F.when(row.misfit.isNull(), row.parts).otherwise(exact))
+    whole = F.transform(parsed, lambda parts: F.when(F.get(parts, 1).seal == seal, F.struct(parts[0].alias("value"))))
+    return once(whole[0])
 
 
-@dataclass(frozen=True, eq=False)
-class JsonValue:
-    """A place inside a variant column: ``JsonValue("v")["data"][0].text()``.
+def doubtful_fields(text: Column | str, path: str) -> Column:
+    """The object at ``path`` as a map of variants if any string in ``text`` looks like JSON; else null."""
+    exact = F.try_variant_get(F.try_parse_json(text), path, "map<string,variant>")
+    return F.when(F.rlike(text, F.lit(_LOOKALIKE_START)), exact)
+
+
+def is_nested(value: Column, doubtful: Column) -> Column:
+    """Whether a field that was read as text is an array or object, given its entry in ``doubtful_fields``."""
+    looks_nested = (value.startswith("[") | value.startswith("{")) & value.rlike(_NESTED_START)
+    return F.when(looks_nested, ~F.schema_of_variant(doubtful).eqNullSafe("STRING")).otherwise(False)
+
+
+def kind_of(variant: Column | str) -> Column:
+    """One of 'string', 'number', 'boolean', 'array', 'object' and 'null', for a variant that is present."""
+    kinds = F.create_map(*(F.lit(part) for entry in _KINDS.items() for part in entry))
+    return F.coalesce(kinds[F.substring(F.schema_of_variant(variant), 1, 2)], F.lit("number"))
 
-    Every accessor gives null (or false) where the path leads nowhere or to another kind of value.
-    """
 
-    column: Column | str
-    path: str = "$"
-
-    @classmethod
-    def parsed(cls, column: str) -> JsonValue:
-        """The top-level value of a column made by ``parse_whole``."""
-        return cls(column)[0]
-
-    def __getitem__(self, step: str | int) -> JsonValue:
-        return JsonValue(self.column, f"{self.path}[{step!r}]")
-
-    def variant(self) -> Column:
-        """The value itself. A JSON null is a value; only a missing one is SQL null."""
-        return self._as("variant")
-
-    def kind(self) -> Column:
-        """One of 'string', 'number', 'boolean', 'array', 'object' and 'null'."""
-        initials = {"ST": "string", "BO": "boolean", "AR": "array", "OB": "object", "VO": "null"}
-        initials |= dict.fromkeys(("BI", "DE", "DO"), "number")
-        kinds = F.create_map(*(F.lit(part) for entry in initials.items() for part in entry))
-        return kinds[F.substring(F.schema_of_variant(self.variant()), 1, 2)]
-
-    def any_text(self) -> Column:
-        """A scalar as plain text, an array or object as JSON text."""
-        return self._as("string")
-
-    def text(self) -> Column:
-        """A string, number or boolean as text."""
-        text = self.any_text()
-        # Asking for the kind is slow, and only text that opens with a bracket leaves any doubt.
-        nested = F.ascii(text).isin(ord("["), ord("{")) & (self.kind() != "string")
-        return F.when(~nested, text)
-
-    def string(self) -> Column:
-        """The text of a JSON string."""
-        return F.when(self.kind() == "string", self.any_text())
-
-    def flag(self) -> Column:
-        """True for the boolean true and for the text "true" in any case."""
-        return read_flag(self.any_text())
-
-    def number(self) -> Column:
-        """A number, given as such or as text."""
-        return read_number(self.any_text())
-
-    def integer(self) -> Column:
-        """An integer, given as a number or as text."""
-        return read_integer(self.any_text())
-
-    def elements(self) -> Column:
-        """An array's elements, each a variant."""
-        return self._as("array<variant>")
-
-    def fields(self) -> Column:
-        """An object as a map from key to variant."""
-        return self._as("map<string,variant>")
-
-    def _as(self, sql_type: str) -> Column:
-        return F.try_variant_get(self.column, self.path, sql_type)
+def text_of(variant: Column, *kinds: str) -> Column:
+    """A variant as text if it is of one of ``kinds``, by default any scalar; else null."""
+    return F.when(kind_of(variant).isin(*kinds or ("string", "number", "boolean")), variant.try_cast("string"))

@@ -16,8 +16,9 @@ def read_number(text: Column) -> Column:
 
 
 def read_integer(text: Column) -> Column:
-    """Integer text as a bigint, else null."""
-    return text.try_cast("bigint")
+    """The text of a whole number as a bigint, else null. JSON may write one as 12.0 or 1.2E1."""
+    number = read_number(text)
+    return F.coalesce(text.try_cast("bigint"), F.when(number % 1 == 0, number.try_cast("bigint")))
 
 
 def read_flag(text: Column) -> Column:
@@ -25,6 +26,12 @@ def read_flag(text: Column) -> Column:
     return F.coalesce(text.rlike(r"(?i)\Atrue\z"), F.lit(False))
 
 
+def read_as(text: Column, sql_type: str) -> Column:
+    """Text as a 'string', 'boolean', 'double' or 'bigint'."""
+    readers = {"boolean": read_flag, "double": read_number, "bigint": read_integer}
+    return text if sql_type == "string" else readers[sql_type](text)
+
+
 def percentage(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole``, not rounded; null if ``whole`` is zero."""
     return F.try_divide(part, whole) * 100

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.functions.times import DAY, epoch_seconds, instant, window_start
-from feedtide.operators.decode import classify_replies, first_post_records, rejected_records
+from feedtide.operators.decode import first_post_records, rejected_records
+from feedtide.operators.documents import post_documents
 from feedtide.scratch import cached
 from feedtide.stores.layout import Stores
-from feedtide.stores.posts import post_documents
 from feedtide.stores.table import KeyedTable, new_label
 
 
@@ -42,4 +42,4 @@ def backfill(records: DataFrame, stores: Stores, first_day: date | None = None,
     with cached(post_documents(firsts.join(stores.posts.read().where(~from_start), "id", "left_anti"))) as posts:
         redo(stores.posts, posts)
         redo(stores.metrics, stores.metrics.documents_of(posts))
-    redo(stores.quarantine, rejected_records(classify_replies(records)))
+    redo(stores.quarantine, rejected_records(records))

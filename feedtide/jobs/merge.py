@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.operators.decode import first_post_records
-from feedtide.operators.documents import flat_document, nested_fields
+from feedtide.operators.documents import post_documents
 from feedtide.sources.tables import SCHEMAS
 
 
@@ -23,12 +23,13 @@ def merge_posts(records: DataFrame, path: str) -> int:
     """
     stored = read_document_store(records.sparkSession, path)
     first_doc_id = stored.agg(F.coalesce(F.max("doc_id") + 1, F.lit(0))).first()[0]
-    documents = first_post_records(records).join(stored.select("id").distinct(), "id", "left_anti").select(
+    missing = first_post_records(records).join(stored.select("id").distinct(), "id", "left_anti")
+    documents = post_documents(missing).select(
         (F.monotonically_increasing_id() + first_doc_id).alias("doc_id"),
         "id",
         F.col("arrival_ts").alias("stored_at"),
-        flat_document().alias("doc"),
-        nested_fields().alias("nested_fields"),
+        "doc",
+        "nested_fields",
     )
     documents.write.mode("append").parquet(path)
     return first_doc_id

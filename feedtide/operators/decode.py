@@ -2,75 +2,109 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.functions.json_values import JsonValue, parse_whole
+from feedtide.functions.json_values import doubtful_fields, is_nested, once, parse_object
+from feedtide.functions.numbers import read_as
 from feedtide.operators.dedup import POSITION, first_seen
 
-REPLY = JsonValue.parsed("reply")
-CHILDREN = REPLY["data"]["children"]
-POST = CHILDREN[0]["data"]
-
+# The fields of a post that are read into columns of their own, with the type of each.
+POST_FIELDS = {
+    "subreddit": "string",
+    "title": "string",
+    "author": "string",
+    "domain": "string",
+    "url": "string",
+    "over_18": "boolean",
+    "is_original_content": "boolean",
+    "created_utc": "double",
+    "subreddit_subscribers": "bigint",
+    "score": "bigint",
+    "num_comments": "bigint",
+    "crosspost_parent": "string",
+}
+# Where a listing keeps its newest post.
+POST_PATH = "$.data.children[0].data"
 # The outcome of a reply by which the site refuses a poll, by its error code.
 REFUSALS = {403: "forbidden", 429: "rate_limited"}
 # The outcomes of replies that are neither a post nor a refusal.
 QUARANTINE_REASONS = ("empty", "not_json", "not_object", "no_post", "no_id")
 
 
-def classify_replies(records: DataFrame, column: str = "record_value") -> DataFrame:
-    """Parse each reply once and say what it is. No row is dropped and no text can raise.
+def parse_replies(records: DataFrame, post_type: str) -> DataFrame:
+    """Add ``reply``, the parsed ``record_value``, in which every post is read as the SQL type ``post_type``."""
+    fields = f"message variant, error string, data struct<children array<struct<data {post_type}>>>"
+    return records.withColumn("reply", parse_object("record_value", fields))
+
+
+def listed_children() -> Column:
+    """The entries of a parsed reply, each with a post under ``data``."""
+    return F.col("reply.value.data.children")
+
+
+def newest_post() -> Column:
+    """The post that a parsed reply lists first."""
+    return F.get(listed_children(), 0)["data"]
+
+
+def refusal() -> Column:
+    """How a parsed reply refuses the poll, or null. It takes a ``message`` key, even a null one, and a code."""
+    refusals = F.create_map(*(F.lit(part) for entry in REFUSALS.items() for part in entry))
+    code = F.col("reply.value.error").try_cast("double")
+    return F.when(F.col("reply.value.message").isNotNull(), F.try_element_at(refusals, code))
 
-    Adds ``reply``, the parsed JSON; ``outcome``, which is 'post', a refusal or a quarantine
-    reason; and ``id``, which is null unless the outcome is 'post'. A refusal is a reply with a
-    ``message`` key and a refusing error code, even if it carries a listing too.
+
+def classify_replies(records: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """Parse each ``record_value`` once and say what it is. No row is dropped and no text can raise.
+
+    Adds ``outcome``, which is 'post', a refusal or a quarantine reason; ``id``, which is null unless
+    the outcome is 'post'; and the post's ``fields``, of which one of the wrong kind reads as missing.
+    Only those fields are parsed. A refusal counts as such even if it carries a listing too.
     """
-    outcome = F.when(F.coalesce(F.octet_length(column), F.lit(0)) == 0, "empty")
-    outcome = outcome.when(F.col("reply").isNull(), "not_json")
-    for code, refusal in REFUSALS.items():
-        outcome = outcome.when(REPLY["message"].variant().isNotNull() & (REPLY["error"].integer() == code), refusal)
+    names = ["id", *fields]
+    declared = ", ".join(f"{name} string" for name in names)
+    post, doubtful, refused = newest_post(), doubtful_fields("record_value", POST_PATH), refusal()
+
+    def scalar(text: Column, index: Column) -> Column:
+        return F.when(~is_nested(text, doubtful[F.lit(names)[index]]), text)
+
     outcome = (
-        outcome.when(POST["id"].text().isNotNull(), "post")
-        .when(REPLY.kind() != "object", "not_object")
-        .when(POST.kind() == "object", "no_id")
-        .otherwise("no_post")
+        F.when(F.col("id").isNotNull(), "post")
+        .when(F.coalesce(F.octet_length("record_value"), F.lit(0)) == 0, "empty")
+        .when(F.col("reply").isNull(), "not_json")
+        .when(F.col("reply.value").isNull(), "not_object")
+        .when(post.isNull(), "no_post")
+        .otherwise("no_id")
     )
+    scalars = F.transform(F.array(*(post[name] for name in names)), scalar)
     return (
-        records.withColumn("reply", parse_whole(column))
-        .withColumn("outcome", F.explode(F.array(outcome)))
-        .withColumn("id", F.when(F.col("outcome") == "post", POST["id"].any_text()))
+        parse_replies(records, f"struct<{declared}>")
+        .withColumn("scalars", once(scalars))
+        .withColumn("id", F.when(refused.isNull(), F.col("scalars")[0]))
+        .withColumn("outcome", F.coalesce(refused, outcome))
+        .withColumns({name: read_as(F.col("scalars")[names.index(name)], POST_FIELDS[name]) for name in fields})
+        .drop("reply", "scalars")
     )
 
 
-def post_fields() -> dict[str, Column]:
-    """The typed fields of the post in ``reply``. A field of the wrong kind reads as missing."""
-    return {
-        **{name: POST[name].text() for name in ("subreddit", "title", "author", "domain")},
-        **{name: POST[name].flag() for name in ("over_18", "is_original_content")},
-        "created_utc": POST["created_utc"].number(),
-        "subreddit_subscribers": POST["subreddit_subscribers"].integer(),
-    }
-
-
-def post_records(records: DataFrame) -> DataFrame:
-    """The topic records that hold a post, as ``id``, position and parsed ``reply``."""
-    return classify_replies(records).where(F.col("outcome") == "post").select("id", *POSITION, "reply")
+def decode_records(records: DataFrame, fields: Sequence[str] = tuple(POST_FIELDS)) -> DataFrame:
+    """One sighting for each topic record that holds a post, repeats included: ``id``, ``fields``, position."""
+    return classify_replies(records, fields).where(F.col("id").isNotNull()).select("id", *fields, *POSITION)
 
 
 def first_post_records(records: DataFrame) -> DataFrame:
-    """Like ``post_records``, but only the first record of each id. For batches."""
-    return first_seen(post_records(records))
-
-
-def decode_records(records: DataFrame) -> DataFrame:
-    """One typed sighting for each topic record that holds a post, repeats included."""
-    return post_records(records).withColumns(post_fields()).drop("reply")
+    """The first record of each post in a batch, as ``id``, position and ``record_value``."""
+    return first_seen(classify_replies(records).where(F.col("id").isNotNull()).select("id", *POSITION, "record_value"))
 
 
-def rejected_records(classified: DataFrame) -> DataFrame:
-    """The classified records that belong in quarantine, each once, with their ``reason``."""
+def rejected_records(records: DataFrame) -> DataFrame:
+    """The records that belong in quarantine, each once, with their ``reason``."""
     return (
-        classified.where(F.col("outcome").isin(*QUARANTINE_REASONS))
+        classify_replies(records)
+        .where(F.col("outcome").isin(*QUARANTINE_REASONS))
         .select("partition_id", "record_offset", "arrival_ts", "record_value", F.col("outcome").alias("reason"))
         .distinct()
     )

@@ -5,57 +5,77 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.functions.json_values import JsonValue, parse_whole
-from feedtide.operators.decode import POST
-from feedtide.operators.dedup import first_per_key
+from feedtide.functions.json_values import doubtful_fields, is_nested, kind_of, once, parse_object, text_of
+from feedtide.functions.numbers import read_as
+from feedtide.operators.decode import POST_FIELDS, POST_PATH, newest_post, parse_replies
+from feedtide.operators.dedup import POSITION, first_per_key
 
-DOCUMENT = JsonValue.parsed("document")
 
+def post_documents(records: DataFrame) -> DataFrame:
+    """Turn records that hold a post, and carry its ``id``, into what the post store keeps.
 
-def flat_document(post: JsonValue = POST) -> Column:
-    """All fields of a post as one JSON object: nulls dropped, arrays kept, everything else as text."""
-
-    def stored_form(_: Column, value: Column) -> Column:
-        field = JsonValue(value)
-        return F.when(field.elements().isNotNull(), value).otherwise(field.any_text().cast("variant"))
+    ``doc`` has all fields of the post as one JSON object: nulls dropped, arrays kept, everything
+    else as text. An object looks like a string there, so ``nested_fields`` names the arrays and
+    objects. The ``POST_FIELDS`` are given as typed columns as well.
+    """
+    post, nested = F.col("post"), F.col("nested")
+    scalars = {name: F.when(nested[name].isNull(), post[name]) for name in POST_FIELDS}
+    return (
+        parse_replies(records, "map<string,string>")
+        .withColumn("post", newest_post())
+        .withColumn("doubtful", once(doubtful_fields("record_value", POST_PATH)))
+        .withColumn("nested", F.map_filter(post, lambda name, value: is_nested(value, F.col("doubtful")[name])))
+        .select(
+            "id",
+            *POSITION,
+            *(read_as(text, POST_FIELDS[name]).alias(name) for name, text in scalars.items()),
+            _flat_document(post, nested).alias("doc"),
+            F.map_keys(nested).alias("nested_fields"),
+        )
+    )
 
-    present = F.map_filter(post.fields(), lambda _, value: ~F.is_variant_null(value))
-    return F.to_json(F.transform_values(present, stored_form))
 
+def _flat_document(post: Column, nested: Column) -> Column:
+    """A map of texts as a JSON object, in which the arrays among ``nested`` stand without quotes."""
 
-def nested_fields(post: JsonValue = POST) -> Column:
-    """The names of a post's arrays and objects. In a flat document an object looks like a string."""
+    def is_text(name: Column, value: Column) -> Column:
+        return value.isNotNull() & ~(value.startswith("[") & nested[name].isNotNull())
 
-    def is_nested(_: Column, value: Column) -> Column:
-        return JsonValue(value).elements().isNotNull() | JsonValue(value).fields().isNotNull()
+    def inside_brackets(value: Column) -> Column:
+        return F.regexp_extract(F.to_json(value), r"(?s)\A.(.*).\z", 1)
 
-    return F.map_keys(F.map_filter(post.fields(), is_nested))
+    arrays = F.transform(
+        F.filter(F.map_entries(nested), lambda field: field.value.startswith("[")),
+        lambda field: F.concat(F.lit(","), inside_brackets(F.array(field.key)), F.lit(":"), field.value),
+    )
+    # The id is always among the texts, so a comma may follow them.
+    return F.concat(F.lit("{"), inside_brackets(F.map_filter(post, is_text)), F.array_join(arrays, ""), F.lit("}"))
 
 
-def explode_fields(posts: DataFrame) -> DataFrame:
-    """Replace each parsed ``reply`` by one row per field of its post: ``field``, ``value``, ``kind``."""
+def explode_fields(records: DataFrame) -> DataFrame:
+    """Replace each ``record_value`` by one row per field of its post: ``field``, variant ``value``, ``kind``."""
     return (
-        posts.select("*", F.explode(POST.fields()).alias("field", "value"))
-        .withColumn("kind", JsonValue("value").kind())
-        .drop("reply")
+        parse_replies(records, "map<string,variant>")
+        .select("*", F.explode(newest_post()).alias("field", "value"))
+        .withColumn("kind", kind_of("value"))
+        .drop("reply", "record_value")
     )
 
 
-def first_documents(stored_posts: DataFrame) -> DataFrame:
-    """Each id's first inserted document, parsed for ``DOCUMENT``, with ``docs`` and ``first_stored_at``."""
+def first_documents(stored_posts: DataFrame, *fields: str) -> DataFrame:
+    """Each id's first inserted document, with its ``fields`` as variants, ``docs`` and ``first_stored_at``."""
     totals = F.count("*").alias("docs"), F.min("stored_at").alias("first_stored_at")
-    return first_per_key(stored_posts, ["id"], ["doc_id"], *totals).withColumn("document", parse_whole("doc"))
-
-
-def typed_documents(stored_posts: DataFrame) -> DataFrame:
-    """One typed row per id of an all-text post store, read from the id's first document."""
-    return first_documents(stored_posts).select(
-        "id",
-        "doc_id",
-        "stored_at",
-        "docs",
-        *(DOCUMENT[name].string().alias(name) for name in ("subreddit", "title", "author", "domain")),
-        *(DOCUMENT[name].flag().alias(name) for name in ("over_18", "is_original_content")),
-        DOCUMENT["created_utc"].number().alias("created_utc"),
-        DOCUMENT["subreddit_subscribers"].integer().alias("subreddit_subscribers"),
-    )
+    parsed = stored_posts.withColumn("parsed", parse_object("doc", ", ".join(f"{name} variant" for name in fields)))
+    return first_per_key(parsed.select("*", "parsed.value.*").drop("doc", "parsed"), ["id"], ["doc_id"], *totals)
+
+
+def typed_documents(stored_posts: DataFrame, *fields: str) -> DataFrame:
+    """One row per id of an all-text post store, with ``fields`` read from the id's first document."""
+
+    def typed(name: str) -> Column:
+        if POST_FIELDS[name] == "string":
+            return text_of(F.col(name), "string")
+        return read_as(F.col(name).try_cast("string"), POST_FIELDS[name])
+
+    columns = (typed(name).alias(name) for name in fields)
+    return first_documents(stored_posts, *fields).select("id", "doc_id", "stored_at", "docs", *columns)

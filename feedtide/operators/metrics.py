@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.functions.numbers import percentage_where, read_integer, read_number
+from feedtide.functions.numbers import percentage_where, read_as
 from feedtide.functions.text import tokens
 from feedtide.functions.times import WINDOW_SECONDS, is_dated, shift, window_start
 from feedtide.operators.dedup import position
@@ -122,9 +122,7 @@ def metric_documents(metrics: DataFrame) -> DataFrame:
 
 def metric_value(name: str) -> Column:
     """A document's value in its metric's type; null if unreadable or of another metric than ``name``."""
-    text = F.when(F.col("metric") == name, F.col("metric_value"))
-    readers = {"double": read_number, "bigint": read_integer}
-    return readers[METRICS[name]](text) if METRICS[name] in readers else text
+    return read_as(F.when(F.col("metric") == name, F.col("metric_value")), METRICS[name])
 
 
 def metric_columns() -> list[Column]:

@@ -1,6 +1,6 @@
 """Scans along the order of a group that may be far too large for one task.
 
-A window partitioned by key sorts all of a key's rows in one task. Here each group is cut into
+A window partitioned by key sorts all of a key's rows in one task. Here a large group is cut into
 blocks of consecutive rows instead. Blocks are scanned in parallel, and a summary of one row per
 block carries what a block needs to know of those before it.
 
@@ -10,24 +10,50 @@ be null, and ``order`` must be unique within a key.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from feedtide.scratch import checkpoint
-
+# Rises along a key's order; null for a key that is left in one piece.
 BLOCK = "_block"
-OFFSETS_PER_BLOCK = 1 << 16
+BLOCKS_PER_TASK = 16
+OFFSETS_PER_BLOCK = 1 << 14
+_MIN_CUTS = 4
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
-def balanced_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Cut rows into blocks of similar size, however they crowd on one key or one instant.
+def balanced_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
+    """Cut the large groups into blocks of similar size, however their rows crowd on one instant.
 
-    Spark picks the cuts from a random sample. The checkpoint pins them, so that every reader and
-    every retried task sees the same blocks.
+    The cuts are drawn at random from ``rows``, or from a table ``like`` them that is cheaper to read.
+    They decide only the balance, never a result. Each is a few numbers, as ``order`` must not be
+    text, and their count is bounded by that of the shuffle partitions.
     """
-    return checkpoint(rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()))
+    like = rows if like is None else like
+    wanted = BLOCKS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.xxhash64(*keys)
+    place = F.struct(key.alias("key"), *order)
+    drawn = like.select(place.alias("cut")).sample(wanted / max(like.count(), wanted), seed=0)
+    found = drawn.select("cut.key", F.to_json("cut", _EXACT_TIMES)).orderBy("key").limit(2 * wanted).collect()
+    large = {key for key, cuts in Counter(key for key, _ in found).items() if cuts >= _MIN_CUTS}
+    if not large:
+        return rows.withColumn(BLOCK, F.lit(None).cast("int"))
+    listed = ",".join(cut for key, cut in found if key in large)
+    cuts = F.sort_array(F.from_json(F.lit(f"[{listed}]"), ArrayType(drawn.schema[0].dataType), _EXACT_TIMES))
+    return rows.withColumn(BLOCK, F.when(key.isin(large), _count_up_to(cuts, len(found), place)))
+
+
+def _count_up_to(ascending: Column, max_length: int, value: Column) -> Column:
+    """How many elements of a sorted array are at most ``value``, by binary search."""
+    steps = F.lit([1 << bit for bit in reversed(range(max_length.bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda count, step: count + F.when(F.get(ascending, count + step - 1) <= value, step).otherwise(0)
+    )
 
 
 def offset_blocks(records: DataFrame, size: int = OFFSETS_PER_BLOCK) -> DataFrame:
@@ -42,7 +68,8 @@ def with_earlier_max(blocks: DataFrame, keys: Sequence[str], order: Sequence[str
     earlier_blocks = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = {name: f"_carried_{name}" for name in values}
     carry = (
-        blocks.groupBy(*group)
+        blocks.where(F.col(BLOCK).isNotNull())
+        .groupBy(*group)
         .agg(*(F.max(value).alias(name) for name, value in values.items()))
         .select(*group, *(F.max(name).over(earlier_blocks).alias(carried[name]) for name in values))
         .dropna(how="all", subset=list(carried.values()))
@@ -82,7 +109,8 @@ def runs(blocks: DataFrame, keys: Sequence[str], order: Sequence[str], values: S
     across = Window.partitionBy(*keys).orderBy(BLOCK)
     continues = F.col("_head").eqNullSafe(F.lag("_tail").over(across))
     seams = (
-        pieces.groupBy(*group)
+        pieces.where(F.col(BLOCK).isNotNull())
+        .groupBy(*group)
         .agg(
             F.count("*").alias("_pieces"),
             F.min_by(state, "_piece").alias("_head"),

@@ -108,7 +108,7 @@ def posting_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*keys, "created_utc")
         .agg(F.count("*").alias("posts"))
     )
-    blocks = balanced_blocks(instants, keys, ["created_utc"])
+    blocks = balanced_blocks(instants, keys, ["created_utc"], like=read_sightings(spark, data_dir, *keys, "created_utc"))
     # The first post of an instant follows the instant before; the others follow it at once.
     one, since_previous = F.lit(1).cast("bigint"), F.col("created_utc") - F.col("previous")
     intervals = F.stack(F.lit(2), since_previous, one, F.lit(0.0), F.col("posts") - 1).alias("seconds", "times")

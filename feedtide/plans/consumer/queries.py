@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtide.functions.json_values import JsonValue, parse_whole
 from feedtide.jobs.accounts import poll_account
 from feedtide.jobs.backfill import backfill
-from feedtide.operators.documents import DOCUMENT
 from feedtide.operators.metrics import METRICS
 from feedtide.scratch import new_folder
 from feedtide.sources.replies import poll_records
@@ -40,17 +38,18 @@ def store_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer without metrics and return the post store: one flat document per post."""
     stores, run = _new_stores(spark)
     Consumer(_topic(data_dir), stores, with_metrics=False).start(run).awaitTermination()
-
-    def scalar(name: str) -> Column:
-        return F.when(~F.array_contains("nested_fields", name), DOCUMENT[name].any_text()).alias(name)
-
-    arrays = F.filter("nested_fields", lambda name: JsonValue(F.col("fields")[name]).elements().isNotNull())
+    fields, nested = F.col("fields"), F.col("nested_fields")
     return (
         stores.posts.read()
-        .withColumn("document", parse_whole("doc"))
-        .withColumn("fields", DOCUMENT.fields())
-        .withColumns({"field_count": F.size("fields"), "array_count": F.size(arrays)})
-        .select("id", "arrival_ts", "doc", "field_count", "array_count", scalar("author"), scalar("over_18"))
+        .withColumn("fields", F.from_json("doc", "map<string,string>"))
+        .select(
+            "id",
+            "arrival_ts",
+            "doc",
+            F.size(fields).alias("field_count"),
+            F.size(F.filter(nested, lambda name: fields[name].startswith("["))).alias("array_count"),
+            *(F.when(~F.array_contains(nested, name), fields[name]).alias(name) for name in ("author", "over_18")),
+        )
     )
 
 

@@ -31,9 +31,9 @@ def publish_poll_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per community and hour, how many polls brought a post, were refused, or failed in another way."""
-    outcome, no_token = F.col("outcome"), F.col("body").eqNullSafe(NO_TOKEN_REPLY)
+    outcome, no_token = F.col("outcome"), F.col("record_value").eqNullSafe(NO_TOKEN_REPLY)
     return (
-        classify_replies(read_table(spark, data_dir, "poll_responses"), "body")
+        _classified_polls(spark, data_dir)
         .groupBy("subreddit", window_start("polled_at", HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("polls"),
@@ -50,8 +50,8 @@ def poll_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def poll_failure_streaks(spark: SparkSession, data_dir: str, *, min_polls: int = 3) -> DataFrame:
     """The runs of polls in which a community kept bringing no post, so that posts were probably missed."""
     order = ["polled_at", "poll_id"]
-    polls = classify_replies(read_table(spark, data_dir, "poll_responses"), "body")
-    # Cutting blocks reads its input twice; the checkpoint spares parsing the replies again.
+    polls = _classified_polls(spark, data_dir)
+    # The scan reads its input more than once; the checkpoint spares parsing the replies again.
     polls = checkpoint(polls.select("subreddit", *order, (F.col("outcome") != "post").alias("failed")))
     return (
         runs(balanced_blocks(polls, ["subreddit"], order), ["subreddit"], order, ["failed"])
@@ -65,3 +65,7 @@ def poll_failure_streaks(spark: SparkSession, data_dir: str, *, min_polls: int =
             F.col("following.polled_at").alias("recovered_at"),
         )
     )
+
+
+def _classified_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classify_replies(read_table(spark, data_dir, "poll_responses").withColumnRenamed("body", "record_value"))

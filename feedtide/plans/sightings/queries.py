@@ -44,7 +44,8 @@ def repeat_poll_waste(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that each post went through: removed titles, deleted authors and changed flags."""
     watched = ["title", "author", *FLAGS]
-    blocks = balanced_blocks(read_sightings(spark, data_dir, *watched).distinct(), ["id"], POSITION)
+    sightings = read_sightings(spark, data_dir, *watched)
+    blocks = balanced_blocks(sightings.distinct(), ["id"], POSITION, like=sightings)
     return runs(blocks, ["id"], POSITION, watched).select(
         "id",
         F.col("run").cast("int").alias("version"),

@@ -11,7 +11,7 @@ from feedtide.functions.posts import has_known_author
 from feedtide.functions.text import words
 from feedtide.functions.times import MICROS, is_dated, utc_date
 from feedtide.operators.bloom import IdFilter
-from feedtide.operators.decode import post_records
+from feedtide.operators.decode import decode_records
 from feedtide.scratch import checkpoint, new_folder, write_table
 from feedtide.sources.tables import read_posts, read_table
 
@@ -77,8 +77,8 @@ def approx_stored_id_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a Bloom filter of the stored ids, and tell from it which of the topic's posts are surely new."""
     path = new_folder(spark, "stored-ids")
     IdFilter.build(read_table(spark, data_dir, "stored_posts")).save(path)
-    records = post_records(read_table(spark, data_dir, "topic_records"))
-    posts = records.groupBy("id").agg(F.min("arrival_ts").alias("arrival_ts"))
+    sightings = decode_records(read_table(spark, data_dir, "topic_records"), fields=())
+    posts = sightings.groupBy("id").agg(F.min("arrival_ts").alias("arrival_ts"))
     return IdFilter.load(spark, path).probe(posts, "maybe_stored")
 
 

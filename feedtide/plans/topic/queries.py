@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedtide.functions.json_values import JsonValue
+from feedtide.functions.json_values import text_of
 from feedtide.functions.numbers import percentage
 from feedtide.functions.times import seconds_between, utc_date
 from feedtide.operators.decode import (
-    CHILDREN,
-    REFUSALS,
-    classify_replies,
     decode_records,
     first_post_records,
+    listed_children,
+    parse_replies,
+    refusal,
     rejected_records,
 )
 from feedtide.operators.dedup import POSITION, first_per_key
@@ -27,20 +27,21 @@ from feedtide.sources.tables import read_table
 
 def decode_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed fields of every record that holds a post, whatever bad replies lie in between."""
-    return decode_records(_records(spark, data_dir)).select(
+    return decode_records(_records(spark, data_dir), METRIC_FIELDS).select(
         "partition_id", "record_offset", "arrival_ts", "id", *METRIC_FIELDS
     )
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the records that are neither a post nor a refusal to a table, each once, with a reason."""
-    return write_table(rejected_records(classify_replies(_records(spark, data_dir))), new_folder(spark, "quarantine"))
+    return write_table(rejected_records(_records(spark, data_dir)), new_folder(spark, "quarantine"))
 
 
 def flatten_post_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-null field of every post as a row, so that undeclared fields can be queried too."""
-    value, kind = JsonValue("value"), F.col("kind")
-    elements = F.when(kind == "array", F.size(value.elements())).when(kind == "object", F.size(value.fields()))
+    value, kind = F.col("value"), F.col("kind")
+    elements = F.when(kind == "array", F.size(value.try_cast("array<variant>")))
+    elements = elements.when(kind == "object", F.size(value.try_cast("map<string,variant>")))
     return (
         explode_fields(first_post_records(_records(spark, data_dir)))
         .where(~F.is_variant_null("value"))
@@ -48,8 +49,8 @@ def flatten_post_fields(spark: SparkSession, data_dir: str) -> DataFrame:
             "id",
             "field",
             "kind",
-            F.when(kind.isin("string", "boolean"), value.any_text()).alias("text_value"),
-            F.when(kind == "number", F.col("value").try_cast("double")).alias("number_value"),
+            F.when(kind.isin("string", "boolean"), value.try_cast("string")).alias("text_value"),
+            F.when(kind == "number", value.try_cast("double")).alias("number_value"),
             elements.alias("elements"),
         )
     )
@@ -77,12 +78,12 @@ def post_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_listing_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts at any place in a listing. The consumer reads only the first, and has ``missed`` the rest."""
-    post, order = JsonValue("child")["data"], [*POSITION, "first_position"]
+    post, order = F.col("child.data"), [*POSITION, "first_position"]
     appearances = (
-        classify_replies(_records(spark, data_dir))
-        .where(~F.col("outcome").isin(*REFUSALS.values()))
-        .select(*POSITION, F.posexplode(CHILDREN.elements()).alias("first_position", "child"))
-        .select(post["id"].text().alias("id"), *order, post["title"].text().alias("title"))
+        parse_replies(_records(spark, data_dir), "struct<id variant, title variant>")
+        .where(refusal().isNull())
+        .select(*POSITION, F.posexplode(listed_children()).alias("first_position", "child"))
+        .select(text_of(post["id"]).alias("id"), *order, text_of(post["title"]).alias("title"))
         .dropna(subset="id")
         .distinct()
     )

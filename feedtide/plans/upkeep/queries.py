@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedtide.functions.json_values import text_of
 from feedtide.functions.times import utc_date
 from feedtide.jobs.late_records import load_sightings, split_late
 from feedtide.jobs.merge import merge_posts, read_document_store
 from feedtide.operators.decode import decode_records
-from feedtide.operators.dedup import POSITION, first_seen
-from feedtide.operators.documents import DOCUMENT, first_documents, typed_documents
+from feedtide.operators.dedup import first_seen
+from feedtide.operators.documents import first_documents, typed_documents
 from feedtide.operators.metrics import METRIC_FIELDS, METRICS, latest_metric_documents, metric_columns
 from feedtide.scratch import new_folder, write_table
 from feedtide.sources.tables import read_sightings, read_table, stream_table
@@ -26,12 +27,12 @@ def merge_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     read_table(spark, data_dir, "stored_posts").write.parquet(path)
     first_new_doc = merge_posts(read_table(spark, data_dir, "topic_records"), path)
     nested_title = F.coalesce(F.array_contains("nested_fields", "title"), F.lit(False))
-    return first_documents(read_document_store(spark, path)).select(
+    return first_documents(read_document_store(spark, path), "title").select(
         "id",
         (F.col("doc_id") >= first_new_doc).alias("inserted"),
         "docs",
         F.col("first_stored_at").alias("stored_at"),
-        F.when(~nested_title, DOCUMENT["title"].text()).alias("title"),
+        F.when(~nested_title, text_of(F.col("title"))).alias("title"),
     )
 
 
@@ -66,16 +67,17 @@ def correct_windows_after_late_records(spark: SparkSession, data_dir: str) -> Da
 
 def compact_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the all-text post store as a typed table with one row per post."""
-    return write_table(typed_documents(read_table(spark, data_dir, "stored_posts")), new_folder(spark, "typed-posts"))
+    typed = typed_documents(read_table(spark, data_dir, "stored_posts"), "subreddit", *METRIC_FIELDS)
+    return write_table(typed, new_folder(spark, "typed-posts"))
 
 
 def reconcile_topic_and_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the post store against the topic: posts missing, stored twice, unknown, or stored differently."""
     compared = ("title", "author")
-    sightings = decode_records(read_table(spark, data_dir, "topic_records")).select("id", *POSITION, *compared)
+    sightings = decode_records(read_table(spark, data_dir, "topic_records"), compared)
     in_topic = first_seen(sightings).select("id", F.struct(*compared).alias("seen"))
-    in_store = first_documents(read_table(spark, data_dir, "stored_posts")).select(
-        "id", "docs", F.struct(*(DOCUMENT[name].text().alias(name) for name in compared)).alias("stored")
+    in_store = first_documents(read_table(spark, data_dir, "stored_posts"), *compared).select(
+        "id", "docs", F.struct(*(text_of(F.col(name)).alias(name) for name in compared)).alias("stored")
     )
     seen, stored = F.col("seen"), F.col("stored")
     status = (

@@ -8,25 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedtide.operators.decode import post_fields
-from feedtide.operators.dedup import POSITION, position
-from feedtide.operators.documents import flat_document, nested_fields
+from feedtide.operators.decode import POST_FIELDS
+from feedtide.operators.dedup import position
 from feedtide.operators.skew import lookup
 from feedtide.stores.table import REMOVED, KeyedTable
 
-DOCUMENT_SCHEMA = (
-    "id string, arrival_ts timestamp, partition_id bigint, record_offset bigint, subreddit string, title string, "
-    "author string, domain string, over_18 boolean, is_original_content boolean, created_utc double, "
-    "subreddit_subscribers bigint, doc string, nested_fields array<string>"
+# What ``post_documents`` gives.
+DOCUMENT_SCHEMA = ", ".join(
+    [
+        "id string, arrival_ts timestamp, partition_id bigint, record_offset bigint",
+        *(f"{name} {kind}" for name, kind in POST_FIELDS.items()),
+        "doc string, nested_fields array<string>",
+    ]
 )
 
 
-def post_documents(post_records: DataFrame) -> DataFrame:
-    """Parsed records as rows of ``DOCUMENT_SCHEMA``: the whole post, and the fields the metrics read."""
-    columns = {**post_fields(), "doc": flat_document(), "nested_fields": nested_fields()}
-    return post_records.select("id", *POSITION, *(column.alias(name) for name, column in columns.items()))
-
-
 class PostStore(KeyedTable):
     """Posts divided by their day of arrival. ``schema`` must have ``id`` and the position columns."""
 

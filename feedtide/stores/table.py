@@ -1,9 +1,10 @@
 """Upserts on plain Parquet: every write adds a folder, and readers take each key's latest row.
 
-    <path>/commit=<number>_<label>_<attempt>/[day=<date>/]part-*.parquet
+    <path>/commit=<last>_<first>_<label>_<attempt>/[day=<date>/]part-*.parquet
 
-A folder counts once Spark has put its ``_SUCCESS`` file there, so a write is seen whole or not at
-all. A write is skipped if its label is already there, which makes a retried micro-batch harmless.
+Writes are numbered. A folder holds one of them or, if compacted, those from ``first`` to ``last``.
+It counts once Spark has put its ``_SUCCESS`` file there, so a write is seen whole or not at all.
+A write is skipped if its label is already there, which makes a retried micro-batch harmless.
 Nothing is ever overwritten or deleted. A table has one writer at a time and any number of readers.
 """
 
@@ -21,12 +22,12 @@ from pyspark.sql.types import StructType
 from feedtide.functions.times import instant, utc_date
 
 REMOVED = "removed"
-_SNAPSHOT = "snapshot"
-_FOLDER = re.compile(r"commit=(?P<number>\d{10})_(?P<label>[A-Za-z0-9-]+)_[0-9a-f]{8}")
+_FOLDER = re.compile(r"commit=(?P<last>\d{10})_(?P<first>\d+)_(?P<label>[A-Za-z0-9-]+)_[0-9a-f]{8}")
 
 
 class _Commit(NamedTuple):
-    number: int
+    first: int
+    last: int
     label: str
     folder: str
 
@@ -37,7 +38,7 @@ def new_label(job: str) -> str:
 
 
 class KeyedTable:
-    """A table with one row per key. Rows also carry ``saved_at``, the time they were written.
+    """A table with one row per key; no key is null. Rows also carry ``saved_at``, their time of writing.
 
     ``dated_by`` names a timestamp among the keys. The files are then divided by its UTC ``day``,
     and reading the recent rows opens only the files of the recent days.
@@ -53,18 +54,20 @@ class KeyedTable:
         self.columns = schema.fieldNames()
         self._values = [name for name in self.columns if name not in keys]
         self._day = ["day"] if dated_by else []
-        self._file_schema = f"{schema.toNullable().toDDL()}, saved_at timestamp, {REMOVED} boolean"
+        added = ["saved_at timestamp", f"{REMOVED} boolean", "commit string", *(f"{day} date" for day in self._day)]
+        self._stored_schema = ", ".join([schema.toNullable().toDDL(), *added])
 
     def read(self, since: int | None = None) -> DataFrame:
         """The rows as they are now, optionally only those dated from the epoch second ``since`` on.
 
         The result stays the same whatever is written later.
         """
-        rows = self._latest(self._live(self._commits()))
-        if since is None:
-            return rows
-        start = instant(since)
-        return rows.where((F.col("day") >= utc_date(start)) & (F.col(self.dated_by) >= start))
+        rows = self._latest(self._live(self._commits()), since)
+        return rows.where(~F.col(REMOVED)).select(*self.columns, "saved_at", *self._day)
+
+    def rows(self) -> DataFrame:
+        """The current rows with the declared columns only."""
+        return self.read().select(*self.columns)
 
     def changes(self, label: str) -> DataFrame:
         """What the write called ``label`` did; the column ``removed`` marks the rows it took out."""
@@ -72,7 +75,7 @@ class KeyedTable:
 
     def writes(self) -> int:
         """How many writes the table has had."""
-        return max((commit.number for commit in self._commits()), default=0)
+        return max((commit.last for commit in self._commits()), default=0)
 
     def has(self, label: str) -> bool:
         """Whether a write called ``label`` has completed."""
@@ -80,10 +83,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace ``rows``, one per key. Those with a true ``removed`` column are taken out."""
-        if label == _SNAPSHOT:
-            raise ValueError(f"the label {label!r} is reserved")
         if not self.has(label):
-            self._write(rows.withColumn("saved_at", F.current_timestamp()), self.writes() + 1, label)
+            number = self.writes() + 1
+            self._write(rows.withColumn("saved_at", F.current_timestamp()), number, number, label)
 
     def replace(self, old: DataFrame, new: DataFrame, label: str) -> None:
         """Put ``new`` in the place of ``old``, a part of this table. Only differences are written."""
@@ -96,56 +98,67 @@ class KeyedTable:
         )
         differences = (
             sides.groupBy(*self.keys)
-            .agg(F.any_value("old", True).alias("old"), F.any_value("new", True).alias("new"))
+            .agg(*(F.any_value(side, ignoreNulls=True).alias(side) for side in ("old", "new")))
             .where(~F.col("old").eqNullSafe(F.col("new")))
             .withColumn("row", F.coalesce("new", "old"))
         )
         self.upsert(differences.select(*self.keys, "row.*", F.col("new").isNull().alias(REMOVED)), label)
 
-    def compact(self) -> list[str]:
-        """Fold all writes so far into one folder, so that reading needs no shuffle.
+    def compact(self, everything: bool = False) -> list[str]:
+        """Fold the writes since the last compaction, or ``everything``, into one folder.
 
         It may run beside the writer. Returns the folders that new readers no longer need, for a
         retention job to expire. The last write is not among them, as a retry looks for its label.
         """
+        chosen = [commit for commit in self._live(self._commits()) if everything or commit.first == commit.last]
+        if len(chosen) > 1:
+            first, last, rows = chosen[0].first, chosen[-1].last, self._latest(chosen)
+            # A removal has to be kept for as long as an older folder may hold its row.
+            self._write(rows if first > 1 else rows.where(~F.col(REMOVED)), first, last, "compacted")
         commits = self._commits()
         live = self._live(commits)
-        if len(live) > 1:
-            self._write(self._latest(live), live[-1].number, _SNAPSHOT)
-        return [commit.folder for commit in commits if commit.number < live[-1].number]
+        return sorted(commit.folder for commit in commits if commit not in live and commit.first < live[-1].last)
 
     def _commits(self) -> list[_Commit]:
-        """The completed writes, oldest first."""
+        """The completed folders."""
         hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
         files = hadoop_path(self.path).getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
         markers = files.globStatus(hadoop_path(f"{self.path}/commit=*/_SUCCESS")) or []
-        names = (_FOLDER.fullmatch(marker.getPath().getParent().getName()) for marker in markers)
-        return sorted(_Commit(int(name["number"]), name["label"], f"{self.path}/{name[0]}") for name in names if name)
+        names = filter(None, (_FOLDER.fullmatch(marker.getPath().getParent().getName()) for marker in markers))
+        return [_Commit(int(name["first"]), int(name["last"]), name["label"], f"{self.path}/{name[0]}") for name in names]
 
     @staticmethod
     def _live(commits: list[_Commit]) -> list[_Commit]:
-        """The newest snapshot, if there is one, and the writes after it."""
-        base = [commit for commit in commits if commit.label == _SNAPSHOT][-1:]
-        return base + [commit for commit in commits if not base or commit.number > base[0].number]
-
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        schema = ", ".join([self._file_schema, "commit string", *(f"{day} date" for day in self._day)])
+        """The fewest folders that hold every write, oldest first."""
+        live: list[_Commit] = []
+        for commit in sorted(commits, key=lambda commit: (-commit.last, commit.first)):
+            if not live or commit.last < live[-1].first:
+                live.append(commit)
+        return live[::-1]
+
+    def _scan(self, commits: list[_Commit], since: int | None = None) -> DataFrame:
+        reader = self.spark.read.schema(self._stored_schema)
         if not commits:
             # The limit lets the optimizer drop joins and unions with a table that is still empty.
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*(each.folder for each in commits))
-
-    def _latest(self, commits: list[_Commit]) -> DataFrame:
-        rows = self._scan(commits)
-        if len(commits) > 1:
-            # Within one write, a new row outranks the removal of the row it replaces.
-            recency = F.substring("commit", 1, 10).cast("bigint") * 2 - F.col(REMOVED).cast("int")
-            latest = (F.max_by(name, recency).alias(name) for name in [*self._values, "saved_at", REMOVED])
-            rows = rows.groupBy(*self.keys, *self._day).agg(*latest)
-        return rows.where(~F.col(REMOVED)).select(*self.columns, "saved_at", *self._day)
-
-    def _write(self, rows: DataFrame, number: int, label: str) -> None:
-        folder = f"commit={number:010d}_{label}_{uuid.uuid4().hex[:8]}"
+            return reader.parquet().limit(0)
+        rows = reader.option("basePath", self.path).parquet(*(commit.folder for commit in commits))
+        if since is None:
+            return rows
+        return rows.where((F.col("day") >= utc_date(instant(since))) & (F.col(self.dated_by) >= instant(since)))
+
+    def _latest(self, commits: list[_Commit], since: int | None = None) -> DataFrame:
+        """Each key's last row. The oldest folder, usually by far the largest, is only filtered by the others' keys."""
+        oldest = self._scan(commits[:1], since).drop("commit")
+        if len(commits) < 2:
+            return oldest
+        later = self._scan(commits[1:], since)
+        # Within one write, a new row outranks the removal of the row it replaces.
+        recency = F.substring("commit", 1, 10).cast("bigint") * 2 - F.col(REMOVED).cast("int")
+        last = (F.max_by(name, recency).alias(name) for name in [*self._values, "saved_at", REMOVED])
+        return oldest.join(later, self.keys, "left_anti").unionByName(later.groupBy(*self.keys, *self._day).agg(*last))
+
+    def _write(self, rows: DataFrame, first: int, last: int, label: str) -> None:
+        folder = f"commit={last:010d}_{first}_{label}_{uuid.uuid4().hex[:8]}"
         if not _FOLDER.fullmatch(folder):
             raise ValueError(f"a label consists of letters, digits and hyphens, unlike {label!r}")
         # The union fills in missing columns. It also moves a micro-batch into the table's own

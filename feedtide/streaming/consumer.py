@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedtide.operators.decode import QUARANTINE_REASONS, classify_replies, rejected_records
+from feedtide.operators.decode import REFUSALS, classify_replies, rejected_records
 from feedtide.operators.dedup import POSITION
+from feedtide.operators.documents import post_documents
 from feedtide.sources.topic import Offsets, Topic
 from feedtide.stores.layout import Stores
 from feedtide.stores.offsets import OffsetStore
 from feedtide.stores.outlets import Outlet
-from feedtide.stores.posts import PostChanges, post_documents
+from feedtide.stores.posts import PostChanges
 from feedtide.stores.table import REMOVED
-from feedtide.streaming.first_seen import store_first_seen
+from feedtide.streaming.first_seen import IS_FIRST, store_first_seen
 from feedtide.streaming.ingest import publish
 from feedtide.streaming.runner import Run
 
@@ -45,11 +46,9 @@ class Consumer:
         if self.wall_clock:
             # This is the micro-batch's time, which Spark saves, so a retry dates records alike.
             records = records.withColumn("arrival_ts", F.current_timestamp())
-        rejected_text = F.when(F.col("outcome").isin(*QUARANTINE_REASONS), F.col("record_value"))
-        classified = classify_replies(records).select(
-            "id", *POSITION, "reply", "outcome", rejected_text.alias("record_value")
-        )
-        return store_first_seen(classified, self.stores.posts, run, self._after_storing, prepare=post_documents)
+        ids = classify_replies(records).where(~F.col("outcome").isin(*REFUSALS.values()))
+        texts = records.select(*POSITION, "record_value")
+        return store_first_seen(texts, ids, self.stores.posts, run, self._after_storing, prepare=post_documents)
 
     def _start_offsets(self, run: Run) -> Offsets | None:
         """The group's positions when this checkpoint was first used. From then on it leads."""
@@ -60,7 +59,7 @@ class Consumer:
         return pinned.positions(self.group)
 
     def _after_storing(self, changes: PostChanges, records: DataFrame) -> None:
-        self.stores.quarantine.upsert(rejected_records(records), changes.label)
+        self.stores.quarantine.upsert(rejected_records(records.where(F.col(IS_FIRST) & F.col("id").isNull())), changes.label)
         if self.with_metrics:
             self.stores.metrics.refresh(changes)
         for outlet in self.outlets:

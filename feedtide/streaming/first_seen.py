@@ -1,9 +1,10 @@
-"""Turning a stream of sightings into a store of posts, whatever order the sightings come in.
+"""Turning a stream of records into a store of posts, whatever order the records come in.
 
-Spark's ``dropDuplicates`` keeps the row it happens to read first. A post, however, is the sighting
-that *arrived* first, and that one may be appended to the topic up to a day late. So the state here
-is each id's earliest position, a few bytes per post. The sightings themselves bypass the state and
-meet it again in the micro-batch, where only those at their id's earliest position are kept.
+Spark's ``dropDuplicates`` keeps the row it happens to read first, and sends all repeats of an id
+to one task. A post, however, is the record that *arrived* first, and that one may be appended to
+the topic up to a day late. So the state here is a streaming minimum: each id's earliest position,
+a few bytes per post, reduced in every task before the shuffle. The records themselves bypass the
+state and meet it again in the micro-batch, by their position.
 """
 
 from __future__ import annotations
@@ -14,51 +15,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedtide.operators.dedup import position
+from feedtide.operators.dedup import POSITION, position
 from feedtide.scratch import cached
 from feedtide.stores.posts import PostChanges, PostStore
 from feedtide.streaming.runner import Run, for_each_batch
 
-_EARLIEST = "_earliest"
+IS_FIRST = "is_first"
 
 
 def store_first_seen(
     records: DataFrame,
+    ids: DataFrame,
     posts: PostStore,
     run: Run,
     on_change: Callable[[PostChanges, DataFrame], None],
-    prepare: Callable[[DataFrame], DataFrame] = lambda sightings: sightings,
+    prepare: Callable[[DataFrame], DataFrame] = lambda first_records: first_records,
 ) -> StreamingQuery:
-    """Keep ``posts`` equal to the first sighting of every id in ``records``. Nothing is too late.
+    """Keep ``posts`` equal to the first of ``records`` for every id. Nothing is too late.
 
-    ``prepare`` shapes the sightings that are to be stored. After each write, ``on_change`` gets
-    the changes and all records of the micro-batch, also those with a null ``id``.
+    ``ids`` is derived from ``records`` and gives the ``id`` at each position that matters. A record
+    with a null id is no post, but counts as the first of its own kind. ``prepare`` shapes the
+    records that are to be stored.
+
+    After each write, ``on_change`` gets the changes and the micro-batch with each record once.
+    Only those marked ``IS_FIRST`` still have more than their position.
     """
-    earliest = records.where(F.col("id").isNotNull()).groupBy("id").agg(F.min(position()).alias(_EARLIEST))
+    earliest = (
+        ids.groupBy("id", F.when(F.col("id").isNull(), position()))
+        .agg(F.min(position()).alias("earliest"))
+        .select("earliest.*", "id", F.lit(True).alias(IS_FIRST))
+    )
+    contents = records.select(*POSITION, F.struct(*records.drop("id", *POSITION).columns).alias("content"))
 
     def store(batch: DataFrame, number: int, label: str) -> None:
-        with cached(batch):
-            arrived = batch.where(F.col(_EARLIEST).isNull()).drop(_EARLIEST)
-            changes = PostChanges.spanning(arrived, posts, label)
+        with cached(_mark_first(batch)) as marked:
+            changes = PostChanges.spanning(marked, posts, label)
             # If this stream made every write so far, its state knows every stored id, and a
             # candidate can only displace a later post. Otherwise the whole store is searched.
             search_from = changes.since if changes and posts.writes() == number else None
-            posts.admit(prepare(_candidates(batch)), label, search_from)
+            posts.admit(prepare(marked.where(F.col("id").isNotNull())), label, search_from)
             if changes:
-                on_change(changes, arrived)
+                on_change(changes, marked)
 
-    return for_each_batch(records.unionByName(earliest, allowMissingColumns=True), store, run)
+    return for_each_batch(contents.unionByName(earliest, allowMissingColumns=True), store, run)
 
 
-def _candidates(batch: DataFrame) -> DataFrame:
-    """Per id, the batch's first sighting, unless the state knows of an earlier one."""
-    values = [name for name in batch.columns if name not in ("id", _EARLIEST)]
-    first = F.min_by(F.struct(*values), F.when(F.col(_EARLIEST).isNull(), position()))
+def _mark_first(batch: DataFrame) -> DataFrame:
+    """Bring each record together with the state's row for its position, if there is one."""
     return (
-        batch.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(first.alias("first"), F.min(_EARLIEST).alias(_EARLIEST))
-        .select("id", "first.*", _EARLIEST)
-        .where(position() == F.col(_EARLIEST))
-        .drop(_EARLIEST)
+        batch.groupBy(*POSITION)
+        .agg(*(F.any_value(name, ignoreNulls=True).alias(name) for name in ("id", IS_FIRST, "content")))
+        .where(F.col("content").isNotNull())
+        .withColumn("content", F.when(F.col(IS_FIRST), F.col("content")))
+        .select("id", *POSITION, IS_FIRST, "content.*")
     )

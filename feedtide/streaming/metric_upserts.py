@@ -27,4 +27,4 @@ class KeyedMetrics:
 
     def result(self) -> DataFrame:
         """The keyed table."""
-        return self.documents.read().select(*self.documents.columns)
+        return self.documents.rows()

@@ -42,7 +42,7 @@ class LatestPostState:
 
     def result(self) -> DataFrame:
         """One row per post."""
-        return self.states.read().select(*self.states.columns)
+        return self.states.rows()
 
 
 class ExpiringDedup:

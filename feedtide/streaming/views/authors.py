@@ -41,7 +41,7 @@ class AuthorSessions:
 
     def result(self) -> DataFrame:
         """Every session, unfinished ones included."""
-        return self.sessions.read().select(*self.sessions.columns)
+        return self.sessions.rows()
 
     def _sessions(self, posts: DataFrame) -> DataFrame:
         slots = with_burst_start(slot_spans(posts, ["author"], self.gap_seconds), ["author"], self.gap_seconds)
@@ -100,4 +100,4 @@ class NewAuthors:
 
     def result(self) -> DataFrame:
         """One row per community and window."""
-        return self.windows.read().select(*self.windows.columns)
+        return self.windows.rows()

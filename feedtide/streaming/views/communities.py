@@ -56,7 +56,7 @@ class Leaderboards:
 
     def result(self) -> DataFrame:
         """The current boards."""
-        return self.boards.read().select(*self.boards.columns)
+        return self.boards.rows()
 
 
 class SilenceAlerts:
@@ -145,4 +145,4 @@ class LatePosts:
 
     def result(self) -> DataFrame:
         """The late posts."""
-        return self.late.read().select(*self.late.columns)
+        return self.late.rows()

@@ -33,7 +33,8 @@ def follow_posts(sightings: DataFrame, post_path: str, views: Sequence[PostView]
         for view in views:
             view.refresh(changes)
 
-    return store_first_seen(sightings, PostStore(sightings.sparkSession, post_path, sightings.schema), run, refresh)
+    posts = PostStore(sightings.sparkSession, post_path, sightings.schema)
+    return store_first_seen(sightings, sightings, posts, run, refresh)
 
 
 class Clock(KeyedTable):

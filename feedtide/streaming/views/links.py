@@ -45,7 +45,7 @@ class LinkReposts:
 
     def result(self) -> DataFrame:
         """One row per repost."""
-        return self.reposts.read().select(*self.reposts.columns).drop("arrival_ts")
+        return self.reposts.rows().drop("arrival_ts")
 
 
 def _same_as_previous(name: str) -> Column:

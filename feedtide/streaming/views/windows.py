@@ -48,7 +48,7 @@ class ClosedWindows:
 
     def result(self) -> DataFrame:
         """All that was published."""
-        return self.published.read().select(*self.published.columns)
+        return self.published.rows()
 
     def _first_open_window(self, clock: int) -> int:
         return (clock // MICROS - self.grace_seconds) // WINDOW_SECONDS * WINDOW_SECONDS
@@ -72,7 +72,7 @@ class SlidingMetrics:
 
     def result(self) -> DataFrame:
         """Every window with posts, unfinished ones included."""
-        return self.windows.read().select(*self.windows.columns)
+        return self.windows.rows()
 
     def _metrics(self, posts: DataFrame) -> DataFrame:
         """Posts are counted per step first, and only the counts are copied into overlapping windows."""

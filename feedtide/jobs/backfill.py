@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.functions.times import DAY, epoch_seconds, instant, window_start
-from feedtide.operators.decode import first_post_records, rejected_records
+from feedtide.operators.decode import classify_replies, rejected_records
+from feedtide.operators.dedup import POSITION, first_per_key, position
 from feedtide.operators.documents import post_documents
 from feedtide.scratch import cached
 from feedtide.stores.layout import Stores
@@ -37,9 +38,18 @@ def backfill(records: DataFrame, stores: Stores, first_day: date | None = None,
         in_range = (F.col(table.dated_by) >= instant(start)) & (F.col(table.dated_by) < instant(end))
         table.replace(table.read(start).where(in_range), rows.where(in_range), label)
 
-    from_start = F.col("arrival_ts") >= instant(start)
-    firsts = first_post_records(records.where(F.col("arrival_ts") < instant(end + seconds))).where(from_start)
-    with cached(post_documents(firsts.join(stores.posts.read().where(~from_start), "id", "left_anti"))) as posts:
-        redo(stores.posts, posts)
-        redo(stores.metrics, stores.metrics.documents_of(posts))
-    redo(stores.quarantine, rejected_records(records))
+    arrival, holds_post = F.col("arrival_ts"), F.col("id").isNotNull()
+    # Records without a post are kept apart by their position, so that one pass serves the quarantine too.
+    classified = classify_replies(records.where(arrival < instant(end + seconds))).select(
+        "id", F.when(~holds_post, position()).alias("place"), *POSITION, "record_value"
+    )
+    firsts = first_per_key(classified, ["id", "place"], POSITION).where(arrival >= instant(start))
+    with cached(firsts):
+        posts = firsts.where(holds_post).join(stores.posts.read().where(arrival < instant(start)), "id", "left_anti")
+        redo(stores.posts, post_documents(posts))
+        measured = stores.posts.read(start).select(*stores.posts.columns)
+        if last_day:
+            overhang = post_documents(posts.where(arrival >= instant(end)))
+            measured = measured.where(arrival < instant(end)).unionByName(overhang)
+        redo(stores.metrics, stores.metrics.documents_of(measured))
+        redo(stores.quarantine, rejected_records(firsts.where(~holds_post)))

@@ -6,24 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.functions.times import WINDOW_SECONDS, shift, window_start
-from feedtide.operators.dedup import first_seen
+from feedtide.operators.dedup import POSITION, first_seen
 from feedtide.operators.ordered import offset_blocks, with_earlier_max
-from feedtide.scratch import materialize
+from feedtide.scratch import cached, materialize
 from feedtide.stores.metrics import MetricStore
 from feedtide.stores.posts import PostChanges, PostStore
 from feedtide.stores.table import REMOVED, new_label
 
 
 def split_late(sightings: DataFrame, tolerance_seconds: int = WINDOW_SECONDS) -> tuple[DataFrame, DataFrame]:
-    """The distinct sightings that came on time, and the late ones.
+    """The sightings that came on time, and the late ones.
 
     A sighting is late if its partition already held a record stamped more than the tolerance after it.
     """
-    blocks = offset_blocks(sightings.distinct())
+    blocks = offset_blocks(sightings.select(*POSITION).distinct())
     reached = with_earlier_max(blocks, ["partition_id"], ["record_offset"], reached=F.col("arrival_ts"))
-    late = F.coalesce(F.col("reached") > shift("arrival_ts", tolerance_seconds), F.lit(False))
-    marked = materialize(reached.select(*sightings.columns, late.alias("late")), "lateness")
-    return marked.where(~F.col("late")).drop("late"), marked.where("late").drop("late")
+    late = reached.where(F.col("reached") > shift("arrival_ts", tolerance_seconds))
+    late = materialize(late.select(*POSITION), "late-positions")
+    return sightings.join(late, list(POSITION), "left_anti"), sightings.join(late, list(POSITION), "left_semi")
 
 
 def load_sightings(sightings: DataFrame, posts: PostStore, metrics: MetricStore) -> DataFrame:
@@ -32,9 +32,10 @@ def load_sightings(sightings: DataFrame, posts: PostStore, metrics: MetricStore)
     Returns the ``window_start`` of every window whose set of post ids changed.
     """
     label = new_label("load")
-    if changes := PostChanges.spanning(sightings, posts, label):
-        posts.admit(first_seen(sightings), label)
-        metrics.refresh(changes)
+    with cached(first_seen(sightings)) as candidates:
+        if changes := PostChanges.spanning(candidates, posts, label):
+            posts.admit(candidates, label)
+            metrics.refresh(changes)
     return (
         posts.changes(label)
         .groupBy(window_start("arrival_ts", metrics.rules.window_seconds).alias("window_start"), "id")

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedtide.operators.skew import SALT, salted
+from feedtide.operators.skew import SALT, join_back, salted
 
 
 def field_values(rows: DataFrame, keys: Sequence[str], fields: Mapping[str, Column]) -> DataFrame:
@@ -36,11 +36,13 @@ def commonest(value: Column, count: Column) -> Column:
 
 def commonest_values(rows: DataFrame, keys: Sequence[str], fields: Mapping[str, Column]) -> DataFrame:
     """One row per group that has any value, with the commonest value of each field as a column."""
+    # Short stand-ins for the names keep the shuffled keys small.
+    codes = {name: str(index) for index, name in enumerate(fields)}
     winners = (
-        commonest(F.when(F.col("field") == name, F.col("field_value")), F.col("occurrences")).alias(name)
-        for name in fields
+        commonest(F.when(F.col("field") == code, F.col("field_value")), F.col("occurrences")).alias(name)
+        for name, code in codes.items()
     )
-    return count_values(rows, keys, fields).groupBy(*keys).agg(*winners)
+    return count_values(rows, keys, {code: fields[name] for name, code in codes.items()}).groupBy(*keys).agg(*winners)
 
 
 def frequency_summary(rows: DataFrame, keys: Sequence[str], values: Column) -> DataFrame:
@@ -87,7 +89,7 @@ def with_count_rank(counts: DataFrame, keys: Sequence[str], count: str, rank: st
     histogram = counts.groupBy(*keys, count, SALT).agg(F.count("*").alias("_rows"))
     greater = Window.partitionBy(*keys).orderBy(F.desc(count)).rangeBetween(Window.unboundedPreceding, -1)
     ranks = histogram.withColumn(rank, (F.coalesce(F.sum("_rows").over(greater), F.lit(0)) + 1).cast("int"))
-    return counts.join(ranks, [*keys, count, SALT]).drop(SALT, "_rows")
+    return join_back(counts, ranks.drop("_rows"), [*keys, count])
 
 
 def histogram_quantiles(

@@ -16,6 +16,12 @@ BROADCAST_BYTES = 64 << 20
 _BYTES_PER_FIELD = 24
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores, ahead of heavy work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def salted(rows: DataFrame) -> DataFrame:
     """Add a salt with as many values as there are shuffle partitions.
 
@@ -25,12 +31,22 @@ def salted(rows: DataFrame) -> DataFrame:
     return rows.withColumn(SALT, F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
 
 
+def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join salted rows to a ``summary`` of them that has one row per key and salt, and drop the salt.
+
+    Null keys match too. Otherwise Spark would filter them out on one side only, and then compute
+    the rows twice instead of reusing their last shuffle.
+    """
+    names = {key: f"_summary_{key}" for key in (*keys, SALT)}
+    same = [F.col(key).eqNullSafe(F.col(name)) for key, name in names.items()]
+    return rows.join(summary.withColumnsRenamed(names), same, "left").drop(SALT, *names.values())
+
+
 def with_group_sums(rows: DataFrame, keys: Sequence[str], **terms: Column) -> DataFrame:
-    """Give each row the sums of ``terms`` over its group, or nulls if a key is null."""
+    """Give each row the sums of ``terms`` over its group."""
     rows = salted(rows)
     parts = rows.groupBy(*keys, SALT).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-    sums = parts.withColumns({name: F.sum(name).over(Window.partitionBy(*keys)) for name in terms})
-    return rows.join(sums, [*keys, SALT], "left").drop(SALT)
+    return join_back(rows, parts.withColumns({name: F.sum(name).over(Window.partitionBy(*keys)) for name in terms}), keys)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

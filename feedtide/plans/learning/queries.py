@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from feedtide.functions.numbers import percentage_where
 from feedtide.functions.posts import is_text_post
-from feedtide.functions.times import HOUR, epoch_seconds, instant
+from feedtide.functions.times import HOUR, epoch_seconds, instant, utc_date
 from feedtide.models.clusters import cluster
 from feedtide.models.flags import FEATURE_FIELDS, score_flags, train_flag_models
+from feedtide.models.themes import theme_shares
 from feedtide.models.volume import DailyRhythm, every_hour, hourly_counts
 from feedtide.operators.metrics import FLAGS, content_shares
 from feedtide.scratch import checkpoint, new_folder
@@ -55,3 +56,9 @@ def cluster_communities(spark: SparkSession, data_dir: str, *, clusters: int = 5
     )
     shares = map(F.col, ("percentage_18plus", "percentage_original_content", "percentage_text"))
     return cluster(profiles, [F.log("posts"), *shares], clusters)
+
+
+def title_topics(spark: SparkSession, data_dir: str, *, themes: int = 8) -> DataFrame:
+    """Learn the themes that run through titles, and give each theme's share of every community and day."""
+    posts = read_posts(spark, data_dir, "subreddit", "title").dropna(subset="subreddit")
+    return theme_shares(posts.withColumn("day", utc_date("arrival_ts")), ["subreddit", "day"], themes)

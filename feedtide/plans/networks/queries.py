@@ -29,7 +29,8 @@ def crosspost_roots(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(is_root, 0).otherwise(F.col("depth")).cast("int").alias("depth"),
         F.col("parent").isNull().cast("int").alias("original"),
     )
-    return with_group_sums(traced, ["root_id"], family_size=F.lit(1), originals=F.col("original")).select(
+    member = F.when(F.col("root_id").isNotNull(), 1)
+    return with_group_sums(traced, ["root_id"], family_size=member, originals=member * F.col("original")).select(
         "id", "root_id", "depth", "family_size", (F.col("originals") > 0).alias("root_is_original")
     )
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.functions.numbers import percentage_where
-from feedtide.functions.times import HOUR, window_start
+from feedtide.functions.times import HOUR, seconds_between, window_start
+from feedtide.operators.bursts import pauses
 from feedtide.operators.decode import QUARANTINE_REASONS, classify_replies
 from feedtide.operators.ordered import balanced_blocks, runs
 from feedtide.scratch import checkpoint, new_folder
@@ -67,5 +68,16 @@ def poll_failure_streaks(spark: SparkSession, data_dir: str, *, min_polls: int =
     )
 
 
+def polling_pauses(spark: SparkSession, data_dir: str, *, longer_than_seconds: int = 300) -> DataFrame:
+    """The stretches in which nobody polled a community at all, which no failed poll would show."""
+    polls = read_table(spark, data_dir, "poll_responses").withColumnRenamed("polled_at", "arrival_ts")
+    return (
+        pauses(polls, ["subreddit"], longer_than_seconds)
+        .dropna(subset="resumed_at")
+        .withColumnRenamed("silent_from", "paused_at")
+        .withColumn("seconds", seconds_between("paused_at", "resumed_at"))
+    )
+
+
 def _classified_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_replies(read_table(spark, data_dir, "poll_responses").withColumnRenamed("body", "record_value"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.functions.numbers import percentage
-from feedtide.functions.times import utc_date
+from feedtide.functions.times import seconds_between, utc_date
 from feedtide.operators.dedup import POSITION, first_per_key, first_seen
 from feedtide.operators.frequency import frequency_summary
 from feedtide.operators.metrics import FLAGS, METRIC_FIELDS
@@ -54,3 +54,28 @@ def post_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("following.arrival_ts").alias("valid_to"),
         F.col("length").alias("sightings"),
     )
+
+
+def engagement_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per community and day, the score and comments that posts gained between their first and last sighting."""
+    counters = ("score", "num_comments")
+    ends = (
+        read_sightings(spark, data_dir, "subreddit", *counters)
+        .groupBy("id")
+        .agg(
+            F.min(F.struct(*POSITION, "subreddit", *counters)).alias("first"),
+            F.max(F.struct(*POSITION, *counters)).alias("last"),
+        )
+    )
+    watched = seconds_between("first.arrival_ts", "last.arrival_ts")
+    score, comments = (F.col("last")[name].cast("double") - F.col("first")[name] for name in counters)
+    means = {"mean_seconds_watched": watched, "mean_score_gain": score, "mean_comment_gain": comments}
+    return (
+        ends.where(F.col("first.subreddit").isNotNull())
+        .groupBy("first.subreddit", utc_date("first.arrival_ts").alias("day"))
+        .agg(
+            F.count("*").alias("posts"),
+            F.count_if(watched > 0).alias("seen_again"),
+            *(F.avg(F.when(watched > 0, value)).alias(name) for name, value in means.items()),
+        )
+    )

@@ -20,9 +20,12 @@ from feedtide.operators.dedup import POSITION, first_per_key
 from feedtide.operators.documents import explode_fields
 from feedtide.operators.metrics import METRIC_FIELDS
 from feedtide.operators.ordered import offset_blocks, with_earlier_max
-from feedtide.operators.skew import with_group_sums
+from feedtide.operators.skew import lookup, with_group_sums
 from feedtide.scratch import checkpoint, new_folder, write_table
-from feedtide.sources.tables import read_table
+from feedtide.sources.tables import read_table, stream_table
+from feedtide.stores.offsets import DEFAULT_GROUP, latest_commits
+from feedtide.streaming.archive import SightingArchive, TopicHealth
+from feedtide.streaming.runner import Run
 
 
 def decode_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +35,15 @@ def decode_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_topic_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into a new archive laid out like ``post_sightings``, so that every report can read it."""
+    folder = new_folder(spark, "archive")
+    archive = SightingArchive(spark, f"{folder}/post_sightings.parquet")
+    sightings = decode_records(stream_table(spark, data_dir, "topic_records"))
+    archive.start(sightings, Run(f"{folder}/checkpoint")).awaitTermination()
+    return archive.result()
+
+
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the records that are neither a post nor a refusal to a table, each once, with a reason."""
     return write_table(rejected_records(_records(spark, data_dir)), new_folder(spark, "quarantine"))
@@ -117,5 +129,29 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts, refusals and unusable records per partition, in each window that the watermark has closed."""
+    folder = new_folder(spark, "health")
+    health = TopicHealth(spark, f"{folder}/windows")
+    health.start(stream_table(spark, data_dir, "topic_records"), Run(f"{folder}/checkpoint")).awaitTermination()
+    return health.result()
+
+
+def consumer_group_lag(spark: SparkSession, data_dir: str, *, group: str = DEFAULT_GROUP) -> DataFrame:
+    """How far a group is behind in each partition: in records, since offsets have gaps, and in seconds."""
+    commits = latest_commits(read_table(spark, data_dir, "group_offsets").where(F.col("consumer_group") == group))
+    unread = F.coalesce(F.col("record_offset") >= F.col("next_offset"), F.lit(True))
+    next_arrival = F.min_by("arrival_ts", F.when(unread, F.col("record_offset")))
+    return (
+        lookup(_records(spark, data_dir).select(*POSITION).distinct(), commits, ["partition_id"], "left")
+        .groupBy("partition_id", "next_offset")
+        .agg(
+            (F.max("record_offset") + 1).alias("end_offset"),
+            F.count_if(unread).alias("unread_records"),
+            F.coalesce(seconds_between(next_arrival, F.max("arrival_ts")), F.lit(0.0)).alias("seconds_behind"),
+        )
+    )
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "topic_records")

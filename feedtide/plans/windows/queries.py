@@ -101,7 +101,7 @@ def window_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's full, ranked frequency tables of title tokens, authors and domains."""
     fields = {"word": tokens("title"), "author": F.array("author"), "domain": F.array("domain")}
     counts = count_values(_windowed_posts(spark, data_dir, "title", "author", "domain"), _WINDOW, fields)
-    return with_count_rank(counts, [*_WINDOW, "field"], "occurrences", "value_rank").select(*counts.columns, "value_rank")
+    return with_count_rank(counts, [*_WINDOW, "field"], "occurrences", "value_rank")
 
 
 def creation_time_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

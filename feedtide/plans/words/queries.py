@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedtide.functions.text import tokens, words
 from feedtide.functions.times import utc_date, window_start
 from feedtide.operators.frequency import frequency_summary, top_k
-from feedtide.operators.skew import with_group_sums
+from feedtide.operators.skew import spread, with_group_sums
 from feedtide.scratch import checkpoint, new_folder, write_table
 from feedtide.sources.tables import read_posts, read_table
 
@@ -30,7 +30,8 @@ def merge_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_word_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent token of the whole texts in ``documents``, per language."""
-    return frequency_summary(read_table(spark, data_dir, "documents"), ["lang"], tokens("text")).select(
+    documents = spread(read_table(spark, data_dir, "documents"))
+    return frequency_summary(documents, ["lang"], tokens("text")).select(
         "lang", F.col("winner").alias("top_word"), "occurrences", F.col("total").alias("tokens")
     )
 

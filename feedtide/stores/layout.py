@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from feedtide.operators.metrics import STANDARD, MetricRules
 from feedtide.stores.metrics import MetricStore
 from feedtide.stores.offsets import OffsetStore
-from feedtide.stores.posts import PostStore
+from feedtide.stores.posts import DocumentStore
 from feedtide.stores.table import KeyedTable
 
 _QUARANTINE_SCHEMA = "partition_id bigint, record_offset bigint, arrival_ts timestamp, record_value string, reason string"
@@ -19,7 +19,7 @@ _QUARANTINE_SCHEMA = "partition_id bigint, record_offset bigint, arrival_ts time
 class Stores:
     """What the streaming consumer and the batch jobs write. They can take turns on the same stores."""
 
-    posts: PostStore
+    posts: DocumentStore
     metrics: MetricStore
     quarantine: KeyedTable
     offsets: OffsetStore
@@ -36,7 +36,7 @@ class Stores:
         """The stores in the folders of ``root``; posts and metrics may be given places of their own."""
         record_keys = ["partition_id", "record_offset", "arrival_ts"]
         return cls(
-            PostStore(spark, post_path or f"{root}/posts"),
+            DocumentStore(spark, post_path or f"{root}/posts"),
             MetricStore(spark, metric_path or f"{root}/metrics", rules),
             KeyedTable(spark, f"{root}/quarantine", _QUARANTINE_SCHEMA, record_keys, dated_by="arrival_ts"),
             OffsetStore(spark, f"{root}/offsets"),

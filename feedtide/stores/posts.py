@@ -10,23 +10,15 @@ from pyspark.sql.types import StructType
 
 from feedtide.operators.decode import POST_FIELDS
 from feedtide.operators.dedup import position
+from feedtide.operators.documents import post_documents
 from feedtide.operators.skew import lookup
 from feedtide.stores.table import REMOVED, KeyedTable
 
-# What ``post_documents`` gives.
-DOCUMENT_SCHEMA = ", ".join(
-    [
-        "id string, arrival_ts timestamp, partition_id bigint, record_offset bigint",
-        *(f"{name} {kind}" for name, kind in POST_FIELDS.items()),
-        "doc string, nested_fields array<string>",
-    ]
-)
-
 
 class PostStore(KeyedTable):
     """Posts divided by their day of arrival. ``schema`` must have ``id`` and the position columns."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str = DOCUMENT_SCHEMA) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         super().__init__(spark, path, schema, ["id", "arrival_ts"], dated_by="arrival_ts")
 
     def admit(self, candidates: DataFrame, label: str, search_from: int | None = None) -> None:
@@ -40,9 +32,25 @@ class PostStore(KeyedTable):
         stored = self.read(search_from).drop("doc", "nested_fields", "saved_at", "day").join(rivals, "id")
         standing = stored.where(position() <= F.col("rival")).select("id")
         displaced = stored.where(position() > F.col("rival")).drop("rival").withColumn(REMOVED, F.lit(True))
-        admitted = candidates.join(standing, "id", "left_anti")
+        admitted = self.stored_form(candidates.join(standing, "id", "left_anti"))
         self.upsert(admitted.unionByName(displaced, allowMissingColumns=True), label)
 
+    def stored_form(self, admitted: DataFrame) -> DataFrame:
+        """The rows to store for the candidates that were admitted."""
+        return admitted
+
+
+class DocumentStore(PostStore):
+    """A post store that takes raw topic records, and keeps each post whole as a flat document."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        typed = ", ".join(f"{name} {kind}" for name, kind in POST_FIELDS.items())
+        place = "arrival_ts timestamp, partition_id bigint, record_offset bigint"
+        super().__init__(spark, path, f"id string, {place}, {typed}, doc string, nested_fields array<string>")
+
+    def stored_form(self, admitted: DataFrame) -> DataFrame:
+        return post_documents(admitted)
+
 
 @dataclass(frozen=True)
 class PostChanges:

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.operators.decode import REFUSALS, classify_replies, rejected_records
 from feedtide.operators.dedup import POSITION
-from feedtide.operators.documents import post_documents
 from feedtide.sources.topic import Offsets, Topic
 from feedtide.stores.layout import Stores
 from feedtide.stores.offsets import OffsetStore
@@ -21,6 +20,7 @@ from feedtide.stores.table import REMOVED
 from feedtide.streaming.first_seen import IS_FIRST, store_first_seen
 from feedtide.streaming.ingest import publish
 from feedtide.streaming.runner import Run
+from feedtide.streaming.views.follow import PostView
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,7 @@ class Consumer:
     ``group``: start at this group's positions in ``stores.offsets`` and move them along.
     ``wall_clock``: date records by the job's own clock, for topics whose times can't be trusted.
     ``with_metrics``: switch off to fill the post store only.
+    ``views``: live views to keep current from the same posts.
     ``outlets``: where else to send posts and metrics.
     """
 
@@ -38,6 +39,7 @@ class Consumer:
     group: str | None = None
     wall_clock: bool = False
     with_metrics: bool = True
+    views: Sequence[PostView] = ()
     outlets: Sequence[Outlet] = ()
 
     def start(self, run: Run) -> StreamingQuery:
@@ -48,7 +50,7 @@ class Consumer:
             records = records.withColumn("arrival_ts", F.current_timestamp())
         ids = classify_replies(records).where(~F.col("outcome").isin(*REFUSALS.values()))
         texts = records.select(*POSITION, "record_value")
-        return store_first_seen(texts, ids, self.stores.posts, run, self._after_storing, prepare=post_documents)
+        return store_first_seen(texts, ids, self.stores.posts, run, self._after_storing)
 
     def _start_offsets(self, run: Run) -> Offsets | None:
         """The group's positions when this checkpoint was first used. From then on it leads."""
@@ -59,9 +61,12 @@ class Consumer:
         return pinned.positions(self.group)
 
     def _after_storing(self, changes: PostChanges, records: DataFrame) -> None:
-        self.stores.quarantine.upsert(rejected_records(records.where(F.col(IS_FIRST) & F.col("id").isNull())), changes.label)
+        without_post = records.where(F.col(IS_FIRST) & F.col("id").isNull())
+        self.stores.quarantine.upsert(rejected_records(without_post), changes.label)
         if self.with_metrics:
             self.stores.metrics.refresh(changes)
+        for view in self.views:
+            view.refresh(changes)
         for outlet in self.outlets:
             outlet.send_posts(changes.rows().where(~F.col(REMOVED)))
             outlet.send_metrics(self.stores.metrics.changes(changes.label))

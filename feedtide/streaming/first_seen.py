@@ -29,13 +29,11 @@ def store_first_seen(
     posts: PostStore,
     run: Run,
     on_change: Callable[[PostChanges, DataFrame], None],
-    prepare: Callable[[DataFrame], DataFrame] = lambda first_records: first_records,
 ) -> StreamingQuery:
     """Keep ``posts`` equal to the first of ``records`` for every id. Nothing is too late.
 
     ``ids`` is derived from ``records`` and gives the ``id`` at each position that matters. A record
-    with a null id is no post, but counts as the first of its own kind. ``prepare`` shapes the
-    records that are to be stored.
+    with a null id is no post, but counts as the first of its own kind.
 
     After each write, ``on_change`` gets the changes and the micro-batch with each record once.
     Only those marked ``IS_FIRST`` still have more than their position.
@@ -53,7 +51,7 @@ def store_first_seen(
             # If this stream made every write so far, its state knows every stored id, and a
             # candidate can only displace a later post. Otherwise the whole store is searched.
             search_from = changes.since if changes and posts.writes() == number else None
-            posts.admit(prepare(marked.where(F.col("id").isNotNull())), label, search_from)
+            posts.admit(marked.where(F.col("id").isNotNull()), label, search_from)
             if changes:
                 on_change(changes, marked)
 

@@ -48,6 +48,11 @@ def start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> StreamingQ
             spark.conf.unset(key)
 
 
+def append_stream(rows: DataFrame, path: str, run: Run) -> StreamingQuery:
+    """Append a stream to a Parquet table, each row exactly once."""
+    return start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), run)
+
+
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int, str], None], run: Run) -> StreamingQuery:
     """Call ``handle(rows, number, label)`` for each micro-batch. A retry has the same number and label."""
 

@@ -1,4 +1,4 @@
-"""Comparing Spark's results with DuckDB's."""
+"""Looking at Spark's results, and comparing them with DuckDB's."""
 
 import math
 from pathlib import Path
@@ -10,6 +10,17 @@ from feedtide.plans.catalog import sql_of
 from feedtide.sources.tables import SCHEMAS
 
 
+def dicts(result):
+    """The rows of a DataFrame, with timestamps in UTC."""
+    return result.toArrow().to_pylist()
+
+
+def tuples(result, *columns):
+    """The rows of a DataFrame, or of some of its columns, in ascending order."""
+    result = result.select(*columns or ["*"])
+    return [tuple(row.values()) for row in dicts(result.coalesce(1).sortWithinPartitions(*result.columns))]
+
+
 def run_sql(sql, data_dir):
     """The result of ``sql`` over the tables in ``data_dir``, as an Arrow table."""
     with duckdb.connect() as database:
@@ -22,8 +33,10 @@ def run_sql(sql, data_dir):
 
 
 def assert_matches_sql(result, query, data_dir):
-    """``result`` is what the SQL beside ``query`` gives over ``data_dir``."""
-    assert_same(result.toArrow(), run_sql(sql_of(query), data_dir))
+    """``result`` is what the SQL beside ``query`` gives over ``data_dir``, and that is not nothing."""
+    expected = run_sql(sql_of(query), data_dir)
+    assert expected.num_rows
+    assert_same(result.toArrow(), expected)
 
 
 def assert_same(actual, expected):

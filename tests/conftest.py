@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from feedtide.session import build_session
+from feedtide.stores.table import KeyedTable
+from tests import feed
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -30,6 +32,29 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    """Small tables full of ties, nulls, copies and times on the edges."""
+    return feed.write_tables(tmp_path_factory.mktemp("awkward"), **feed.awkward_tables())
+
+
+@pytest.fixture
+def crash_after_every_write(monkeypatch):
+    """Makes each write to a keyed table raise as soon as it has completed."""
+    write = KeyedTable._write
+
+    def write_and_crash(*arguments):
+        write(*arguments)
+        raise InterruptedError("staged crash")
+
+    monkeypatch.setattr(KeyedTable, "_write", write_and_crash)
+
+
 @pytest.fixture
 def setting(spark):
     """Changes a session setting until the test ends."""
@@ -46,7 +71,7 @@ def setting(spark):
 
 @pytest.fixture
 def like_a_cluster(setting, monkeypatch):
-    """Makes small inputs take the paths of large ones: many blocks, salted joins, no broadcasts."""
+    """Makes small inputs take the paths of large ones: many tasks, salted joins, no broadcasts."""
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr("feedtide.operators.skew.BROADCAST_BYTES", -1)

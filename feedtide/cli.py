@@ -90,8 +90,8 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild the stores, or some of their days, from the retained topic."""
-    backfill(open_topic(options.topic).read(spark), _stores(spark, options), options.first_day, options.last_day)
+    """Complete the stores from the retained topic, or replace some of their days."""
+    backfill(open_topic(options.topic).read(spark), _stores(spark, options), options.days)
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
@@ -206,8 +206,7 @@ def _parser() -> ArgumentParser:
     add("monitor", _monitor, topic, target, stream)
     add("follow", _follow, topic, stores, stream).add_argument("view", choices=REPEAT_VIEWS)
     redo = add("backfill", _backfill, topic, stores)
-    for bound in ("--first-day", "--last-day"):
-        redo.add_argument(bound, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    redo.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="UTC days to replace")
     add("merge", _merge, topic, target)
     add("compact", _compact, stores).add_argument("--everything", action="store_true", help="rewrite whole tables")
     add("show", _show, stores, output).add_argument("name", choices=["posts", "metrics", "quarantine", *VIEWS])

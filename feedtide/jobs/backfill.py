@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.functions.times import DAY, epoch_seconds, instant, window_start
+from feedtide.functions.times import DAY, epoch_seconds, instant
 from feedtide.operators.decode import classify_replies, rejected_records
 from feedtide.operators.dedup import POSITION, first_per_key, position
 from feedtide.operators.documents import post_documents
@@ -16,40 +16,48 @@ from feedtide.stores.layout import Stores
 from feedtide.stores.table import KeyedTable, new_label
 
 
-def backfill(records: DataFrame, stores: Stores, first_day: date | None = None, last_day: date | None = None) -> None:
-    """Replace the posts, metrics and quarantine of a range of UTC days; other days stay as they are.
+def backfill(records: DataFrame, stores: Stores, days: tuple[date, date] | None = None) -> None:
+    """Write the posts, metrics and quarantine of ``records`` in one batch. Running again changes nothing.
 
-    The range defaults to the time that ``records`` cover, so history that the topic no longer
-    retains is safe. Records before the range are read too, since a post seen then is not new, and
-    so is the start of the day after it, into which the last window may reach. Only differences are
-    written, so running again changes nothing.
+    Without ``days``, the stores get what they lack and keep the history that the topic no longer
+    retains. Given a first and a last UTC day, those days are replaced and all others stay as they are.
     """
-    seconds = stores.metrics.rules.window_seconds
-    earliest, latest = records.agg(
-        F.unix_seconds(window_start(F.min("arrival_ts"), seconds)), F.unix_seconds(F.max("arrival_ts"))
-    ).first()
-    if earliest is None:
-        return
-    start = epoch_seconds(first_day) if first_day else earliest
-    end = epoch_seconds(last_day) + DAY if last_day else latest + 1
-    label = new_label("backfill")
-
-    def redo(table: KeyedTable, rows: DataFrame) -> None:
-        in_range = (F.col(table.dated_by) >= instant(start)) & (F.col(table.dated_by) < instant(end))
-        table.replace(table.read(start).where(in_range), rows.where(in_range), label)
-
-    arrival, holds_post = F.col("arrival_ts"), F.col("id").isNotNull()
+    holds_post = F.col("id").isNotNull()
     # Records without a post are kept apart by their position, so that one pass serves the quarantine too.
-    classified = classify_replies(records.where(arrival < instant(end + seconds))).select(
+    classified = classify_replies(records).select(
         "id", F.when(~holds_post, position()).alias("place"), *POSITION, "record_value"
     )
-    firsts = first_per_key(classified, ["id", "place"], POSITION).where(arrival >= instant(start))
-    with cached(firsts):
-        posts = firsts.where(holds_post).join(stores.posts.read().where(arrival < instant(start)), "id", "left_anti")
-        redo(stores.posts, post_documents(posts))
-        measured = stores.posts.read(start).select(*stores.posts.columns)
-        if last_day:
-            overhang = post_documents(posts.where(arrival >= instant(end)))
-            measured = measured.where(arrival < instant(end)).unionByName(overhang)
-        redo(stores.metrics, stores.metrics.documents_of(measured))
-        redo(stores.quarantine, rejected_records(firsts.where(~holds_post)))
+    with cached(first_per_key(classified, ["id", "place"], POSITION)) as firsts:
+        posts, rejected = firsts.where(holds_post), rejected_records(firsts.where(~holds_post))
+        if days:
+            _replace(stores, posts, rejected, epoch_seconds(days[0]), epoch_seconds(days[1]) + DAY)
+        else:
+            _complete(stores, posts, rejected)
+
+
+def _complete(stores: Stores, posts: DataFrame, rejected: DataFrame) -> None:
+    label, quarantine = new_label("backfill"), stores.quarantine
+    stores.posts.admit(posts, label)
+    stores.metrics.replace(stores.metrics.read(), stores.metrics.documents_of(stores.posts.read()), label)
+    quarantine.upsert(rejected.join(quarantine.read(), quarantine.keys, "left_anti"), label)
+
+
+def _replace(stores: Stores, posts: DataFrame, rejected: DataFrame, start: int, end: int) -> None:
+    """Replace what the stores hold between two epoch seconds, end exclusive."""
+    label, arrival = new_label("backfill"), F.col("arrival_ts")
+
+    def between(rows: DataFrame, column: str, first: int, last: int) -> DataFrame:
+        return rows.where((F.col(column) >= instant(first)) & (F.col(column) < instant(last)))
+
+    def in_range(table: KeyedTable) -> DataFrame:
+        return between(table.read(start), table.dated_by, start, end).select(*table.columns)
+
+    def redo(table: KeyedTable, rows: DataFrame) -> None:
+        table.replace(in_range(table), between(rows, table.dated_by, start, end), label)
+
+    documents = post_documents(posts.join(stores.posts.read().where(arrival < instant(start)), "id", "left_anti"))
+    redo(stores.posts, documents)
+    # The last window may reach into the day after.
+    overhang = between(documents, "arrival_ts", end, end + stores.metrics.rules.window_seconds)
+    redo(stores.metrics, stores.metrics.documents_of(in_range(stores.posts).unionByName(overhang)))
+    redo(stores.quarantine, rejected)

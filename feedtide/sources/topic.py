@@ -20,6 +20,8 @@ from feedtide.sources.tables import SCHEMAS, file_stream
 RECORD_SCHEMA = SCHEMAS["topic_records"]
 KAFKA_SCHEME = "kafka://"
 _KAFKA_EARLIEST = -2
+# A busy Kafka partition is read by as many tasks as it takes to stay below this.
+_KAFKA_RECORDS_PER_TASK = 250_000
 
 # For each partition, the offset to read from. One without an entry is read from its beginning.
 Offsets = Mapping[int, int]
@@ -96,6 +98,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": json.dumps({self.name: offsets}) if start else "earliest",
+            "maxRecordsPerPartition": str(_KAFKA_RECORDS_PER_TASK),
             **self.options,
         }
 

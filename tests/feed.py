@@ -56,7 +56,10 @@ def frame(spark, table, rows):
 def deliver(folder, table, rows):
     """Add a Parquet file of ``rows`` to ``folder``."""
     Path(folder).mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table, rows), Path(folder, f"{uuid.uuid4().hex}.parquet"))
+    # A running stream ignores the file until it is whole and loses its dot.
+    hidden = Path(folder, f".{uuid.uuid4().hex}.parquet")
+    pq.write_table(_arrow(table, rows), hidden)
+    hidden.rename(hidden.with_name(hidden.name[1:]))
     return str(folder)
 
 
@@ -155,7 +158,7 @@ def _id(dice):
 
 
 def _title(dice):
-    pieces = ["a", "A", "b", "a,", "￮", "\U0001f600", "é", " ", " ", " ", " ", "  ", "\t", "\n", "\x0b"]
+    pieces = ["a", "A", "b", "a,", "\uffee", "\U0001f600", "é", "\xa0", " ", " ", " ", "  ", "\t", "\n", "\x0b"]
     return None if dice.random() < 0.1 else "".join(dice.choices(pieces, k=dice.randrange(8)))
 
 
@@ -166,7 +169,7 @@ def _post(dice):
         (f"author{rare // 2 + dice.randrange(2)}", f"rare{rare}.example")
         if dice.random() < 0.3
         else (
-            dice.choice([None, "", "[deleted]", "ann", "Ann", "bo", "￮", "\U0001f600"]),
+            dice.choice([None, "", "[deleted]", "ann", "Ann", "bo", "\uffee", "\U0001f600"]),
             dice.choice([None, "", "self.a", "SELF.A", "x.example", "y.example"]),
         )
     )

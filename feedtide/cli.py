@@ -21,6 +21,7 @@ from feedtide.sources.tables import SCHEMAS, file_stream
 from feedtide.sources.topic import open_topic
 from feedtide.stores.layout import Stores
 from feedtide.stores.outlets import Console, DocumentDatabase
+from feedtide.stores.table import KeyedTable
 from feedtide.streaming.archive import SightingArchive, TopicHealth
 from feedtide.streaming.consumer import Consumer, run_deployment
 from feedtide.streaming.ingest import publish
@@ -52,7 +53,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command is None:
         for name, query in sorted(named_queries().items()):
-            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+            settings = (f"[{setting}={default}]" for setting, default in (query.__kwdefaults__ or {}).items())
+            print(f"{name}:", inspect.getdoc(query).splitlines()[0], *settings)
     else:
         options.command(SparkSession.getActiveSession() or build_session(), options)
 
@@ -100,23 +102,35 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Fold the stores' recent writes together, and list the folders that are no longer needed."""
-    for owner in (_stores(spark, options), *(_view(spark, options, name) for name in VIEWS)):
-        for table in owner.tables:
-            for folder in table.compact(options.everything):
-                print(folder)
+    """Rewrite each store and view as a single folder."""
+    for table in _tables(spark, options):
+        table.compact()
+
+
+def _unused(spark: SparkSession, options: Namespace) -> None:
+    """List the folders of the stores and views that compaction has replaced."""
+    for table in _tables(spark, options):
+        for folder in table.unused_folders():
+            print(folder)
 
 
 def _show(spark: SparkSession, options: Namespace) -> None:
     """Read a store or a view."""
     stores = _stores(spark, options)
     readers = {"posts": stores.posts.rows, "metrics": stores.metrics.windows, "quarantine": stores.quarantine.rows}
-    _deliver(_view(spark, options, options.name).result() if options.name in VIEWS else readers[options.name](), options)
+    read = _view(spark, options, options.name).result if options.name in VIEWS else readers[options.name]
+    _deliver(read(), options)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query over a folder of tables."""
-    _deliver(named_queries()[options.name](spark, options.data_dir), options)
+    query = named_queries()[options.name]
+    defaults, settings = query.__kwdefaults__ or {}, {}
+    for name, text in options.set:
+        if name not in defaults:
+            raise SystemExit(f"{options.name} has no setting {name!r}, only {sorted(defaults)}")
+        settings[name] = {int: int, float: float, date: date.fromisoformat}.get(type(defaults[name]), str)(text)
+    _deliver(query(spark, options.data_dir, **settings), options)
 
 
 def _run(options: Namespace) -> Run:
@@ -142,6 +156,11 @@ def _view(spark: SparkSession, options: Namespace, name: str):
     return VIEWS[name](spark, f"{options.stores}/views/{name}")
 
 
+def _tables(spark: SparkSession, options: Namespace) -> list[KeyedTable]:
+    owners = [_stores(spark, options), *(_view(spark, options, name) for name in VIEWS)]
+    return [table for owner in owners for table in owner.tables]
+
+
 def _consumer(spark: SparkSession, options: Namespace) -> Consumer:
     outlets = [Console()] if options.print else []
     if options.mongodb:
@@ -151,6 +170,7 @@ def _consumer(spark: SparkSession, options: Namespace) -> Consumer:
         _stores(spark, options),
         group=options.group,
         wall_clock=options.wall_clock,
+        correct_seconds=options.correct,
         views=[_view(spark, options, name) for name in options.views],
         outlets=outlets,
     )
@@ -184,6 +204,7 @@ def _parser() -> ArgumentParser:
 
     consumer.add_argument("--group", help="start at this group's saved positions, and move them along")
     consumer.add_argument("--wall-clock", action="store_true", help="date records by the job's own clock")
+    consumer.add_argument("--correct", type=int, metavar="SECONDS", help="leave older windows' metrics to a backfill")
     consumer.add_argument("--views", nargs="+", default=[], choices=POST_VIEWS, help="live views to keep current")
     consumer.add_argument("--print", action="store_true", help="preview new posts and metrics on the console")
     consumer.add_argument("--mongodb", nargs=3, metavar=("DATABASE", "POSTS", "METRICS"), help="copy to collections")
@@ -208,10 +229,12 @@ def _parser() -> ArgumentParser:
     redo = add("backfill", _backfill, topic, stores)
     redo.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="UTC days to replace")
     add("merge", _merge, topic, target)
-    add("compact", _compact, stores).add_argument("--everything", action="store_true", help="rewrite whole tables")
+    add("compact", _compact, stores)
+    add("unused", _unused, stores)
     add("show", _show, stores, output).add_argument("name", choices=["posts", "metrics", "quarantine", *VIEWS])
     query = add("query", _query, output)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--data-dir", required=True, help="folder with one TABLE.parquet per table")
-    commands.add_parser("queries", help="List the named queries.").set_defaults(command=None)
+    query.add_argument("--set", nargs=2, action="append", default=[], metavar=("SETTING", "VALUE"))
+    commands.add_parser("queries", help="List the named queries and their settings.").set_defaults(command=None)
     return parser

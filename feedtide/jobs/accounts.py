@@ -53,7 +53,8 @@ def restart_account(posts_at_stop: DataFrame, stores: Stores) -> DataFrame:
 def store_account(stores: Stores) -> DataFrame:
     """Per window, the number of stored ``posts`` next to the stored metrics, showing gaps on either side."""
     posts = _per_window(stores.posts.read(), stores, posts=F.count("*"))
-    return posts.join(stores.metrics.windows().drop("posts"), "window_start", "full").fillna(0, ["posts", "metric_docs"])
+    metrics = stores.metrics.windows().drop("posts")
+    return posts.join(metrics, "window_start", "full").fillna(0, ["posts", "metric_docs"])
 
 
 def _per_window(rows: DataFrame, stores: Stores, **totals: Column) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.scratch import checkpoint
+from feedtide.session import side_by_side
 
 
 def cluster(rows: DataFrame, features: Sequence[Column], clusters: int, starts: int = 4) -> DataFrame:
@@ -31,9 +31,9 @@ def cluster(rows: DataFrame, features: Sequence[Column], clusters: int, starts:
     points = rows.withColumn("features", array_to_vector(F.array(*scaled)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=50, tol=0.01, predictionCol="cluster_id").fit(points)
+        learner = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=50, tol=0.01, predictionCol="cluster_id")
+        return learner.fit(points)
 
-    with ThreadPoolExecutor(starts) as threads:
-        models = list(threads.map(fit, range(starts)))
+    models = side_by_side(rows.sparkSession, fit, range(starts))
     best = max(models, key=lambda model: (sum(map(bool, model.summary.clusterSizes)), -model.summary.trainingCost))
     return best.transform(points).drop("features")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedtide.functions.text import terms
 from feedtide.operators.metrics import FLAGS
+from feedtide.session import side_by_side
 
 FEATURE_FIELDS = ("title", "domain", "subreddit")
 # Features are hashed, so a model has this size however large the vocabulary grows.
@@ -22,26 +22,33 @@ PRIOR_PRECISION = 5.0
 MAX_ITERATIONS = 30
 
 
+def with_features(posts: DataFrame) -> DataFrame:
+    """Replace the ``FEATURE_FIELDS`` of posts by the vector ``features``, which training and scoring read."""
+    sources = F.array(F.concat(F.lit("domain "), F.lower("domain")), F.concat(F.lit("community "), "subreddit"))
+    clues = F.concat(F.coalesce(terms("title"), F.array()), F.array_compact(sources))
+    hasher = HashingTF(inputCol="clues", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
+    return hasher.transform(posts.withColumn("clues", clues)).drop("clues", *FEATURE_FIELDS)
+
+
 def train_flag_models(posts: DataFrame, path: str) -> dict[str, LogisticRegressionModel]:
     """Fit a logistic regression for each flag on the posts that have it, and save them under ``path``.
 
     One blank post of each class is added (Laplace smoothing), so a flag that was never seen, or
     never seen true, still gets a usable model.
     """
-    blanks = posts.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("double").alias("label"))
+    blanks = posts.sparkSession.range(0, 2, 1, 1).withColumns(dict.fromkeys(FEATURE_FIELDS, F.lit(None).cast("string")))
+    blanks = with_features(blanks).select("features", F.col("id").cast("double"))
 
     def train(flag: str) -> LogisticRegressionModel:
-        examples = posts.dropna(subset=flag).select(*FEATURE_FIELDS, F.col(flag).cast("double").alias("label"))
-        examples = examples.unionByName(blanks, allowMissingColumns=True)
+        examples = posts.dropna(subset=flag).select("features", F.col(flag).cast("double").alias("label")).union(blanks)
         learner = LogisticRegression(
             regParam=PRIOR_PRECISION / examples.count(), standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
         )
-        model = learner.fit(_with_features(examples, HASHED_FEATURES))
+        model = learner.fit(examples)
         model.save(f"{path}/{flag}")
         return model
 
-    with ThreadPoolExecutor(len(FLAGS)) as threads:
-        return dict(zip(FLAGS, threads.map(train, FLAGS), strict=True))
+    return dict(zip(FLAGS, side_by_side(posts.sparkSession, train, FLAGS), strict=True))
 
 
 def load_flag_models(path: str) -> dict[str, LogisticRegressionModel]:
@@ -51,10 +58,9 @@ def load_flag_models(path: str) -> dict[str, LogisticRegressionModel]:
 
 def score_flags(posts: DataFrame, models: Mapping[str, LogisticRegressionModel]) -> DataFrame:
     """For each post and ``flag``, its ``actual`` value and the ``probability`` that it is true."""
-    scored = _with_features(posts, next(iter(models.values())).numFeatures)
     for flag, model in models.items():
         outputs = {model.probabilityCol: f"{flag}_chances", model.rawPredictionCol: "", model.predictionCol: ""}
-        scored = model.transform(scored, outputs)
+        posts = model.transform(posts, outputs)
     scores = (
         F.struct(
             F.lit(flag).alias("flag"),
@@ -63,11 +69,4 @@ def score_flags(posts: DataFrame, models: Mapping[str, LogisticRegressionModel])
         )
         for flag in models
     )
-    return scored.select("id", F.inline(F.array(*scores)))
-
-
-def _with_features(posts: DataFrame, size: int) -> DataFrame:
-    sources = F.array(F.concat(F.lit("domain "), F.lower("domain")), F.concat(F.lit("community "), "subreddit"))
-    clues = F.concat(F.coalesce(terms("title"), F.array()), F.array_compact(sources))
-    hasher = HashingTF(inputCol="clues", outputCol="features", numFeatures=size, binary=True)
-    return hasher.transform(posts.withColumn("clues", clues))
+    return posts.select("id", F.inline(F.array(*scores)))

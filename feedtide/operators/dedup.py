@@ -24,7 +24,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *t
     """
     values = [name for name in rows.columns if name not in keys]
     first = F.min_by(F.struct(*values), F.struct(*order)).alias("_first")
-    return rows.groupBy(*keys).agg(first, *totals).withColumns({name: F.col("_first")[name] for name in values}).drop("_first")
+    return rows.groupBy(*keys).agg(first, *totals).select("*", "_first.*").drop("_first")
 
 
 def first_seen(sightings: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ from feedtide.operators.skew import SALT, join_back, salted
 
 def field_values(rows: DataFrame, keys: Sequence[str], fields: Mapping[str, Column]) -> DataFrame:
     """One row of ``keys``, ``field`` and ``field_value`` per non-null element of the given arrays."""
+    named = (F.struct(F.lit(name).alias("field"), values.alias("field_value")) for name, values in fields.items())
     return (
-        rows.select(*keys, *(values.alias(name) for name, values in fields.items()))
-        .unpivot(list(keys), list(fields), "field", "field_value")
+        rows.select(*keys, F.inline(F.array(*named)))
         .withColumn("field_value", F.explode("field_value"))
         .where(F.col("field_value").isNotNull())
     )
@@ -26,7 +26,8 @@ def field_values(rows: DataFrame, keys: Sequence[str], fields: Mapping[str, Colu
 
 def count_values(rows: DataFrame, keys: Sequence[str], fields: Mapping[str, Column]) -> DataFrame:
     """The ``occurrences`` of every value of several fields per group, in one pass."""
-    return field_values(rows, keys, fields).groupBy(*keys, "field", "field_value").agg(F.count("*").alias("occurrences"))
+    values = field_values(rows, keys, fields)
+    return values.groupBy(*keys, "field", "field_value").agg(F.count("*").alias("occurrences"))
 
 
 def commonest(value: Column, count: Column) -> Column:

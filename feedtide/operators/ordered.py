@@ -19,7 +19,8 @@ from pyspark.sql.types import ArrayType
 
 # Rises along a key's order; null for a key that is left in one piece.
 BLOCK = "_block"
-BLOCKS_PER_TASK = 16
+CUTS_PER_TASK = 16
+MAX_CUTS = 20_000
 OFFSETS_PER_BLOCK = 1 << 14
 _MIN_CUTS = 4
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
@@ -31,11 +32,11 @@ def balanced_blocks(
     """Cut the large groups into blocks of similar size, however their rows crowd on one instant.
 
     The cuts are drawn at random from ``rows``, or from a table ``like`` them that is cheaper to read.
-    They decide only the balance, never a result. Each is a few numbers, as ``order`` must not be
-    text, and their count is bounded by that of the shuffle partitions.
+    They decide only the balance, never a result. They become part of the plan, so every retried
+    task cuts alike; each is a few numbers, as ``order`` must not be text.
     """
     like = rows if like is None else like
-    wanted = BLOCKS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(CUTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_CUTS)
     key = F.xxhash64(*keys)
     place = F.struct(key.alias("key"), *order)
     drawn = like.select(place.alias("cut")).sample(wanted / max(like.count(), wanted), seed=0)
@@ -50,10 +51,11 @@ def balanced_blocks(
 
 def _count_up_to(ascending: Column, max_length: int, value: Column) -> Column:
     """How many elements of a sorted array are at most ``value``, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(max_length.bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda count, step: count + F.when(F.get(ascending, count + step - 1) <= value, step).otherwise(0)
-    )
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(max_length.bit_length()))]), F.lit(0), advance)
 
 
 def offset_blocks(records: DataFrame, size: int = OFFSETS_PER_BLOCK) -> DataFrame:

@@ -46,7 +46,8 @@ def with_group_sums(rows: DataFrame, keys: Sequence[str], **terms: Column) -> Da
     """Give each row the sums of ``terms`` over its group."""
     rows = salted(rows)
     parts = rows.groupBy(*keys, SALT).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-    return join_back(rows, parts.withColumns({name: F.sum(name).over(Window.partitionBy(*keys)) for name in terms}), keys)
+    sums = parts.withColumns({name: F.sum(name).over(Window.partitionBy(*keys)) for name in terms})
+    return join_back(rows, sums, keys)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

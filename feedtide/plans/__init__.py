@@ -1,5 +1,6 @@
 """Named queries. Each takes a session and a data folder, and returns a DataFrame.
 
 Queries that write do so in a new folder under ``spark.checkpoint.dir`` and return what they wrote.
+Those that take a ``folder`` write there instead; a stream given the same one again goes on from it.
 Where a result can be stated exactly, a ``.sql`` file beside the query states it for DuckDB.
 """

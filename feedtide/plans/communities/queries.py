@@ -108,7 +108,8 @@ def posting_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*keys, "created_utc")
         .agg(F.count("*").alias("posts"))
     )
-    blocks = balanced_blocks(instants, keys, ["created_utc"], like=read_sightings(spark, data_dir, *keys, "created_utc"))
+    sightings = read_sightings(spark, data_dir, *keys, "created_utc")
+    blocks = balanced_blocks(instants, keys, ["created_utc"], like=sightings)
     # The first post of an instant follows the instant before; the others follow it at once.
     one, since_previous = F.lit(1).cast("bigint"), F.col("created_utc") - F.col("previous")
     intervals = F.stack(F.lit(2), since_previous, one, F.lit(0.0), F.col("posts") - 1).alias("seconds", "times")
@@ -154,8 +155,9 @@ def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         *content_shares(), F.min("arrival_ts").alias("first_seen"), F.max("arrival_ts").alias("last_seen")
     )
     day, field = F.unix_date(utc_date("arrival_ts")).cast("string"), F.col("field")
+    visited = {"community": F.array("subreddit"), "day": F.array(day), "site": F.array("domain")}
     reach = (
-        count_values(posts, ["author"], {"community": F.array("subreddit"), "day": F.array(day), "site": F.array("domain")})
+        count_values(posts, ["author"], visited)
         .groupBy("author")
         .agg(
             F.count_if(field == "community").alias("communities"),

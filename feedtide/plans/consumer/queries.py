@@ -1,4 +1,4 @@
-"""Queries that fill new stores and report what the stores then hold."""
+"""Queries that fill the stores and report what these then hold."""
 
 from __future__ import annotations
 
@@ -20,23 +20,23 @@ from feedtide.streaming.runner import Run
 from feedtide.streaming.views.follow import follow_posts
 
 
-def consume_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def consume_topic(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Run the consumer over the topic and return the seven stored metrics of each window."""
-    stores, run = _new_stores(spark)
+    stores, run = _open_stores(spark, folder)
     Consumer(_topic(data_dir), stores).start(run).awaitTermination()
     return stores.metrics.windows().select("window_start", "window_end", *METRICS)
 
 
-def wall_clock_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def wall_clock_window_metrics(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """The seven metrics over windows of the job's own clock; a backlog read at once fills one window."""
-    stores, run = _new_stores(spark)
+    stores, run = _open_stores(spark, folder)
     Consumer(_topic(data_dir), stores, wall_clock=True).start(run).awaitTermination()
     return stores.metrics.windows().select("window_start", "window_end", "posts", *METRICS)
 
 
-def store_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_new_posts(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Run the consumer without metrics and return the post store: one flat document per post."""
-    stores, run = _new_stores(spark)
+    stores, run = _open_stores(spark, folder)
     Consumer(_topic(data_dir), stores, with_metrics=False).start(run).awaitTermination()
     fields, nested = F.col("fields"), F.col("nested_fields")
     return (
@@ -53,9 +53,9 @@ def store_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def store_metric_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_metric_documents(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Stream decoded sightings into the metric store and return its documents, seven per window."""
-    folder = new_folder(spark, "metrics")
+    folder = folder or new_folder(spark, "metrics")
     metrics = MetricStore(spark, f"{folder}/metrics")
     sightings = stream_table(spark, data_dir, "post_sightings")
     follow_posts(sightings, f"{folder}/posts", [metrics], Run(f"{folder}/checkpoint")).awaitTermination()
@@ -69,17 +69,18 @@ def store_metric_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def poll_to_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def poll_to_stores(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Run ingest and consumer together, then account per window for what became of every poll."""
-    stores, run = _new_stores(spark)
-    topic = FolderTopic(new_folder(spark, "topic"))
+    folder = folder or new_folder(spark, "deployment")
+    stores, run = _open_stores(spark, folder)
+    topic = FolderTopic(f"{folder}/topic")
     run_deployment(poll_records(stream_table(spark, data_dir, "poll_responses")), Consumer(topic, stores), run)
     return poll_account(poll_records(read_table(spark, data_dir, "poll_responses")), topic.read(spark), stores)
 
 
 def resume_from_group_offsets(spark: SparkSession, data_dir: str, *, group: str = DEFAULT_GROUP) -> DataFrame:
     """Consume from a group's committed positions; report per partition what was read and stored."""
-    stores, run = _new_stores(spark)
+    stores, run = _open_stores(spark)
     stores.offsets.upsert(latest_commits(read_table(spark, data_dir, "group_offsets")), "import")
     start = stores.offsets.positions(group)
     Consumer(_topic(data_dir), stores, group=group, with_metrics=False).start(run).awaitTermination()
@@ -117,6 +118,6 @@ def _topic(data_dir: str) -> FolderTopic:
     return FolderTopic(table_pattern(data_dir, "topic_records"))
 
 
-def _new_stores(spark: SparkSession) -> tuple[Stores, Run]:
-    folder = new_folder(spark, "consumer")
+def _open_stores(spark: SparkSession, folder: str | None = None) -> tuple[Stores, Run]:
+    folder = folder or new_folder(spark, "consumer")
     return Stores.under(spark, folder), Run(f"{folder}/checkpoint")

@@ -11,7 +11,7 @@ from feedtide.functions.numbers import percentage_where
 from feedtide.functions.posts import is_text_post
 from feedtide.functions.times import HOUR, epoch_seconds, instant, utc_date
 from feedtide.models.clusters import cluster
-from feedtide.models.flags import FEATURE_FIELDS, score_flags, train_flag_models
+from feedtide.models.flags import FEATURE_FIELDS, score_flags, train_flag_models, with_features
 from feedtide.models.themes import theme_shares
 from feedtide.models.volume import DailyRhythm, every_hour, hourly_counts
 from feedtide.operators.metrics import FLAGS, content_shares
@@ -22,11 +22,13 @@ from feedtide.sources.tables import read_posts
 DEFAULT_CUTOFF = date(2024, 1, 25)
 
 
-def learn_content_flags(spark: SparkSession, data_dir: str, *, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def learn_content_flags(
+    spark: SparkSession, data_dir: str, *, cutoff: date = DEFAULT_CUTOFF, folder: str | None = None
+) -> DataFrame:
     """Learn and save models of both flags, and score the later posts, whose flags may be missing or wrong."""
-    posts = checkpoint(read_posts(spark, data_dir, *FEATURE_FIELDS, *FLAGS))
+    posts = checkpoint(with_features(read_posts(spark, data_dir, *FEATURE_FIELDS, *FLAGS)))
     earlier = F.col("arrival_ts") < instant(epoch_seconds(cutoff))
-    models = train_flag_models(posts.where(earlier), new_folder(spark, "flag-models"))
+    models = train_flag_models(posts.where(earlier), folder or new_folder(spark, "flag-models"))
     return score_flags(posts.where(~earlier), models)
 
 

@@ -15,65 +15,65 @@ from feedtide.streaming.views.links import LinkReposts
 from feedtide.streaming.views.windows import ClosedWindows, SlidingMetrics
 
 
-def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_closed_windows(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Each window's metrics, published once, ten minutes after its end, for readers that can't take updates."""
-    return _view_of_posts(spark, data_dir, ClosedWindows)
+    return _view_of_posts(spark, data_dir, ClosedWindows, folder)
 
 
-def stream_sliding_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_metrics(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Smoother metrics per community over the last 3,500 seconds, refreshed every 500."""
-    return _view_of_posts(spark, data_dir, SlidingMetrics)
+    return _view_of_posts(spark, data_dir, SlidingMetrics, folder)
 
 
-def stream_late_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_posts(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Posts that showed up long after newer ones of their community, which windows by creation would miss."""
-    return _view_of_posts(spark, data_dir, LatePosts)
+    return _view_of_posts(spark, data_dir, LatePosts, folder)
 
 
-def stream_running_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_leaders(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """The all-time top ten authors and domains of each community."""
-    return _view_of_posts(spark, data_dir, Leaderboards)
+    return _view_of_posts(spark, data_dir, Leaderboards, folder)
 
 
-def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_author_sessions(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Each author's bursts of activity, to spot flooding that fixed windows cut in two."""
-    return _view_of_posts(spark, data_dir, AuthorSessions)
+    return _view_of_posts(spark, data_dir, AuthorSessions, folder)
 
 
-def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silence_alerts(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Alerts for half an hour without a new post in a community, since empty windows write no metrics."""
-    return _view_of_posts(spark, data_dir, SilenceAlerts)
+    return _view_of_posts(spark, data_dir, SilenceAlerts, folder)
 
 
-def stream_new_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_authors(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """First-time and returning authors per community and window, with the running total."""
-    return _view_of_posts(spark, data_dir, NewAuthors)
+    return _view_of_posts(spark, data_dir, NewAuthors, folder)
 
 
-def stream_link_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_link_reposts(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Posts that bring a link posted within the last day, which removing repeated ids doesn't catch."""
-    return _view_of_posts(spark, data_dir, LinkReposts)
+    return _view_of_posts(spark, data_dir, LinkReposts, folder)
 
 
-def stream_dedup_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_expiring(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """The sightings that pass when each id is remembered for only an hour after it was last seen."""
-    return _view_of_sightings(spark, data_dir, ExpiringDedup)
+    return _view_of_sightings(spark, data_dir, ExpiringDedup, folder)
 
 
-def stream_latest_post_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_post_state(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Each post's latest known state and its change in score, from the repeats that the consumer drops."""
-    return _view_of_sightings(spark, data_dir, LatestPostState)
+    return _view_of_sightings(spark, data_dir, LatestPostState, folder)
 
 
-def _view_of_posts(spark: SparkSession, data_dir: str, kind: type) -> DataFrame:
-    folder = new_folder(spark, "view")
+def _view_of_posts(spark: SparkSession, data_dir: str, kind: type, folder: str | None) -> DataFrame:
+    folder = folder or new_folder(spark, "view")
     view, sightings = kind(spark, folder), stream_table(spark, data_dir, "post_sightings")
     follow_posts(sightings, f"{folder}/posts", [view], Run(f"{folder}/checkpoint")).awaitTermination()
     return view.result()
 
 
-def _view_of_sightings(spark: SparkSession, data_dir: str, kind: type) -> DataFrame:
-    folder = new_folder(spark, "view")
+def _view_of_sightings(spark: SparkSession, data_dir: str, kind: type, folder: str | None) -> DataFrame:
+    folder = folder or new_folder(spark, "view")
     view = kind(spark, folder)
     view.start(stream_table(spark, data_dir, "post_sightings"), Run(f"{folder}/checkpoint")).awaitTermination()
     return view.result()

@@ -1,6 +1,7 @@
 WITH ${archived_posts},
 marked AS (
-    SELECT *, arrival_ts > lag(arrival_ts) OVER (PARTITION BY author ORDER BY arrival_ts) + INTERVAL 1800 SECOND AS opens
+    SELECT *,
+        arrival_ts > lag(arrival_ts) OVER (PARTITION BY author ORDER BY arrival_ts) + INTERVAL 1800 SECOND AS opens
     FROM posts WHERE author <> '[deleted]'
 )
 SELECT author, min(arrival_ts) AS session_start, max(arrival_ts) AS session_end, count(*) AS posts,

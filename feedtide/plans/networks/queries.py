@@ -22,17 +22,21 @@ def crosspost_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = read_posts(spark, data_dir, "crosspost_parent").select("id", F.col("crosspost_parent").alias("parent"))
     posts = materialize(posts, "crossposts")
     links = lookup(posts.dropna(subset="parent"), posts.select(F.col("id").alias("parent")), ["parent"], "left_semi")
-    is_root = F.col("linked").isNull()
-    traced = posts.join(chain_ends(links).withColumn("linked", F.lit(True)), "id", "left").select(
-        "id",
-        F.when(is_root, F.col("id")).otherwise(F.col("root_id")).alias("root_id"),
-        F.when(is_root, 0).otherwise(F.col("depth")).cast("int").alias("depth"),
-        F.col("parent").isNull().cast("int").alias("original"),
-    )
-    member = F.when(F.col("root_id").isNotNull(), 1)
-    return with_group_sums(traced, ["root_id"], family_size=member, originals=member * F.col("original")).select(
-        "id", "root_id", "depth", "family_size", (F.col("originals") > 0).alias("root_is_original")
+    ends = chain_ends(links).withColumn("depth", F.col("depth").cast("int"))
+    descendants = ends.groupBy(F.col("root_id").alias("id")).agg(F.count("*").alias("descendants"))
+    roots = (
+        posts.join(ends, "id", "left_anti")
+        .join(descendants, "id", "left")
+        .select(
+            "id",
+            F.col("id").alias("root_id"),
+            F.lit(0).alias("depth"),
+            (F.coalesce("descendants", F.lit(0)) + 1).alias("family_size"),
+            F.col("parent").isNull().alias("root_is_original"),
+        )
     )
+    families = roots.where(F.col("family_size") > 1).drop("id", "depth")
+    return roots.unionByName(lookup(ends, families, ["root_id"], "left"))
 
 
 def link_sharing_groups(spark: SparkSession, data_dir: str, *, max_authors: int = 5) -> DataFrame:

@@ -21,9 +21,9 @@ from feedtide.streaming.runner import Run
 NO_TOKEN_REPLY = "access token is not valid"
 
 
-def publish_poll_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the replies into a new topic, without the forbidden one, and return what it then holds."""
-    folder = new_folder(spark, "ingest")
+def publish_poll_responses(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Stream the replies into a topic, without the forbidden one, and return what it then holds."""
+    folder = folder or new_folder(spark, "ingest")
     topic = FolderTopic(f"{folder}/topic")
     replies = poll_records(stream_table(spark, data_dir, "poll_responses"))
     publish(replies, topic, Run(f"{folder}/checkpoint")).awaitTermination()

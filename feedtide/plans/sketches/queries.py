@@ -12,11 +12,10 @@ from feedtide.functions.text import words
 from feedtide.functions.times import MICROS, is_dated, utc_date
 from feedtide.operators.bloom import IdFilter
 from feedtide.operators.decode import decode_records
+from feedtide.operators.summaries import author_sketches, estimated_authors
 from feedtide.scratch import checkpoint, new_folder, write_table
 from feedtide.sources.tables import read_posts, read_table
 
-# 2^14 registers: a standard error of 0.8%, in at most 16 KB.
-HLL_LOG_SIZE = 14
 # 2^15 hashes: exact up to that many authors, then a standard error of 0.55%, in at most 512 KB.
 THETA_LOG_SIZE = 15
 # A word's count is off by less than 3.5 / 10,000 of all words.
@@ -25,22 +24,10 @@ TRACKED_WORDS = 10_000
 QUANTILE_ACCURACY = 2_000
 
 
-def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_authors(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Write a HyperLogLog sketch of the authors per community and day, and merge those into totals."""
-    # Authors are hashed first because the sketch would skip an empty name.
-    sketches = (
-        read_posts(spark, data_dir, "subreddit", "author")
-        .dropna(subset=["subreddit", "author"])
-        .groupBy("subreddit", utc_date("arrival_ts").alias("day"))
-        .agg(F.count("*").alias("posts"), F.hll_sketch_agg(F.xxhash64("author"), HLL_LOG_SIZE).alias("sketch"))
-    )
-    level = F.when(F.col("subreddit").isNull(), "all").when(F.col("day").isNull(), "community").otherwise("community_day")
-    return (
-        write_table(sketches, new_folder(spark, "author-sketches"))
-        .rollup("subreddit", "day")
-        .agg(F.sum("posts").alias("posts"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("authors"))
-        .select(level.alias("level"), "subreddit", "day", "posts", "authors")
-    )
+    sketches = author_sketches(read_posts(spark, data_dir, "subreddit", "author"))
+    return estimated_authors(write_table(sketches, folder or new_folder(spark, "author-sketches")))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str, *, min_share: float = 0.0045) -> DataFrame:
@@ -73,9 +60,9 @@ def approx_capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_stored_id_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_stored_id_check(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Write a Bloom filter of the stored ids, and tell from it which of the topic's posts are surely new."""
-    path = new_folder(spark, "stored-ids")
+    path = folder or new_folder(spark, "stored-ids")
     IdFilter.build(read_table(spark, data_dir, "stored_posts")).save(path)
     sightings = decode_records(read_table(spark, data_dir, "topic_records"), fields=())
     posts = sightings.groupBy("id").agg(F.min("arrival_ts").alias("arrival_ts"))
@@ -87,22 +74,20 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str, *, communities:
 
     Only the sketches of the leading ``communities`` are paired, so the pairs do not grow with the data.
     """
-    largest = (
-        read_posts(spark, data_dir, "subreddit", "author")
-        .where(F.col("subreddit").isNotNull() & has_known_author())
+    posts = read_posts(spark, data_dir, "subreddit", "author").dropna(subset="subreddit").where(has_known_author())
+    leading = posts.groupBy("subreddit").count().orderBy(F.desc("count"), "subreddit").limit(communities)
+    largest = checkpoint(
+        posts.join(F.broadcast(leading), "subreddit", "left_semi")
         .groupBy("subreddit")
-        .agg(F.count("*").alias("posts"), F.theta_sketch_agg(F.xxhash64("author"), THETA_LOG_SIZE).alias("authors"))
-        .orderBy(F.desc("posts"), "subreddit")
-        .limit(communities)
+        .agg(F.theta_sketch_agg(F.xxhash64("author"), THETA_LOG_SIZE).alias("authors"))
     )
-    largest = checkpoint(largest)
     pairs = (
         largest.agg(F.sort_array(F.collect_list("subreddit")).alias("names"))
         .select("names", F.posexplode("names").alias("index", "subreddit_a"))
         .select("subreddit_a", F.explode(F.slice("names", F.col("index") + 2, communities)).alias("subreddit_b"))
     )
     for side in "ab":
-        pairs = pairs.join(largest.select("subreddit", "authors").toDF(f"subreddit_{side}", side), f"subreddit_{side}")
+        pairs = pairs.join(largest.toDF(f"subreddit_{side}", side), f"subreddit_{side}")
     either = F.theta_sketch_estimate(F.theta_union("a", "b", THETA_LOG_SIZE))
     shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return pairs.select(

@@ -44,9 +44,9 @@ def archive_topic_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.result()
 
 
-def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_records(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Write the records that are neither a post nor a refusal to a table, each once, with a reason."""
-    return write_table(rejected_records(_records(spark, data_dir)), new_folder(spark, "quarantine"))
+    return write_table(rejected_records(_records(spark, data_dir)), folder or new_folder(spark, "quarantine"))
 
 
 def flatten_post_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,9 +36,9 @@ def merge_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upsert_metric_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_metric_documents(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Stream the keyless metric documents into a keyed table, in which a retry overwrites its first try."""
-    folder = new_folder(spark, "keyed-metrics")
+    folder = folder or new_folder(spark, "keyed-metrics")
     table = KeyedMetrics(spark, folder)
     table.start(stream_table(spark, data_dir, "stored_metrics"), Run(f"{folder}/checkpoint")).awaitTermination()
     return table.result()
@@ -65,10 +65,10 @@ def correct_windows_after_late_records(spark: SparkSession, data_dir: str) -> Da
     )
 
 
-def compact_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_stored_posts(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Rewrite the all-text post store as a typed table with one row per post."""
     typed = typed_documents(read_table(spark, data_dir, "stored_posts"), "subreddit", *METRIC_FIELDS)
-    return write_table(typed, new_folder(spark, "typed-posts"))
+    return write_table(typed, folder or new_folder(spark, "typed-posts"))
 
 
 def reconcile_topic_and_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,30 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.functions.text import tokens, words
-from feedtide.functions.times import utc_date, window_start
+from feedtide.functions.times import utc_date
 from feedtide.operators.frequency import frequency_summary, top_k
 from feedtide.operators.skew import spread, with_group_sums
+from feedtide.operators.summaries import daily_word_counts, window_word_counts
 from feedtide.scratch import checkpoint, new_folder, write_table
 from feedtide.sources.tables import read_posts, read_table
 
 
-def merge_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_word_counts(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Write title token counts per window, then merge those into daily counts without the posts."""
-    per_window = (
-        read_posts(spark, data_dir, "title")
-        .select(window_start("arrival_ts").alias("window_start"), F.explode(tokens("title")).alias("word"))
-        .groupBy("window_start", "word")
-        .agg(F.count("*").alias("occurrences"))
-    )
-    return (
-        write_table(per_window, new_folder(spark, "word-counts"))
-        .groupBy(utc_date("window_start").alias("day"), "word")
-        .agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("windows"))
-    )
+    counts = window_word_counts(read_posts(spark, data_dir, "title"))
+    return daily_word_counts(write_table(counts, folder or new_folder(spark, "word-counts")))
 
 
 def top_word_by_language(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,23 @@
-"""The Spark session that the command line runs with."""
+"""The Spark session that the command line runs with, and sharing a session between jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Live views checkpoint in every micro-batch; Spark drops those files once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Unlike the default type, this one lets Parquet skip row groups by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A micro-batch runs hundreds of generated classes. These two let the next one use them again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -23,3 +29,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Create or fetch a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("feedtide").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, job: Callable, inputs: Sequence) -> list:
+    """Run ``job`` for a few inputs at once. Each stays in the caller's job group, so cancelling reaches it."""
+    with ThreadPoolExecutor(len(inputs)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(job), each) for each in inputs]
+    return [each.result() for each in running]

@@ -12,7 +12,9 @@ from feedtide.stores.offsets import OffsetStore
 from feedtide.stores.posts import DocumentStore
 from feedtide.stores.table import KeyedTable
 
-_QUARANTINE_SCHEMA = "partition_id bigint, record_offset bigint, arrival_ts timestamp, record_value string, reason string"
+_QUARANTINE_SCHEMA = (
+    "partition_id bigint, record_offset bigint, arrival_ts timestamp, record_value string, reason string"
+)
 
 
 @dataclass(frozen=True)

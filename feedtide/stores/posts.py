@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedtide.functions.times import MICROS
 from feedtide.operators.decode import POST_FIELDS
 from feedtide.operators.dedup import position
 from feedtide.operators.documents import post_documents
 from feedtide.operators.skew import lookup
-from feedtide.stores.table import REMOVED, KeyedTable
+from feedtide.stores.table import NEW_KEY, REMOVED, KeyedTable
 
 
 class PostStore(KeyedTable):
@@ -32,7 +33,7 @@ class PostStore(KeyedTable):
         stored = self.read(search_from).drop("doc", "nested_fields", "saved_at", "day").join(rivals, "id")
         standing = stored.where(position() <= F.col("rival")).select("id")
         displaced = stored.where(position() > F.col("rival")).drop("rival").withColumn(REMOVED, F.lit(True))
-        admitted = self.stored_form(candidates.join(standing, "id", "left_anti"))
+        admitted = self.stored_form(candidates.join(standing, "id", "left_anti")).withColumn(NEW_KEY, F.lit(True))
         self.upsert(admitted.unionByName(displaced, allowMissingColumns=True), label)
 
     def stored_form(self, admitted: DataFrame) -> DataFrame:
@@ -71,6 +72,10 @@ class PostChanges:
         since, clock = records.agg(F.unix_seconds(F.min("arrival_ts")), F.unix_micros(F.max("arrival_ts"))).first()
         return None if since is None else cls(posts, label, since, clock)
 
+    def within(self, seconds: int | None) -> PostChanges:
+        """The same write, for a reader that ignores what lies more than ``seconds`` before the clock."""
+        return self if seconds is None else replace(self, since=max(self.since, self.clock // MICROS - seconds))
+
     def rows(self) -> DataFrame:
         """The posts that were added and, marked ``removed``, those they displaced."""
         return self.posts.changes(self.label)

@@ -20,8 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedtide.functions.times import instant, utc_date
+from feedtide.operators.skew import fits_broadcast
+from feedtide.stores.folders import Folder
 
+# Optional columns of a write. One takes a row out; the other promises that the table lacks its key.
 REMOVED = "removed"
+NEW_KEY = "new_key"
+WRITES_PER_COMPACTION = 32
+
 _FOLDER = re.compile(r"commit=(?P<last>\d{10})_(?P<first>\d+)_(?P<label>[A-Za-z0-9-]+)_[0-9a-f]{8}")
 
 
@@ -54,15 +60,17 @@ class KeyedTable:
         self.columns = schema.fieldNames()
         self._values = [name for name in self.columns if name not in keys]
         self._day = ["day"] if dated_by else []
-        added = ["saved_at timestamp", f"{REMOVED} boolean", "commit string", *(f"{day} date" for day in self._day)]
-        self._stored_schema = ", ".join([schema.toNullable().toDDL(), *added])
+        added = f"saved_at timestamp, {REMOVED} boolean, {NEW_KEY} boolean, commit string"
+        self._stored_schema = ", ".join([schema.toNullable().toDDL(), added, *(f"{day} date" for day in self._day)])
+        self._folder = Folder(spark, self.path)
+        self._completed: dict[str, _Commit] = {}
 
     def read(self, since: int | None = None) -> DataFrame:
         """The rows as they are now, optionally only those dated from the epoch second ``since`` on.
 
         The result stays the same whatever is written later.
         """
-        rows = self._latest(self._live(self._commits()), since)
+        rows = self._latest(self._live(), since)
         return rows.where(~F.col(REMOVED)).select(*self.columns, "saved_at", *self._day)
 
     def rows(self) -> DataFrame:
@@ -71,7 +79,7 @@ class KeyedTable:
 
     def changes(self, label: str) -> DataFrame:
         """What the write called ``label`` did; the column ``removed`` marks the rows it took out."""
-        return self._scan([commit for commit in self._commits() if commit.label == label]).drop("commit")
+        return self._scan([commit for commit in self._commits() if commit.label == label]).drop("commit", NEW_KEY)
 
     def writes(self) -> int:
         """How many writes the table has had."""
@@ -82,10 +90,13 @@ class KeyedTable:
         return any(commit.label == label for commit in self._commits())
 
     def upsert(self, rows: DataFrame, label: str) -> None:
-        """Insert or replace ``rows``, one per key. Those with a true ``removed`` column are taken out."""
-        if not self.has(label):
-            number = self.writes() + 1
-            self._write(rows.withColumn("saved_at", F.current_timestamp()), number, number, label)
+        """Insert, replace or remove ``rows``, one per key. Now and then this also compacts the recent writes."""
+        if self.has(label):
+            return
+        number = self.writes() + 1
+        self._write(rows.withColumn("saved_at", F.current_timestamp()), number, number, label)
+        if number % WRITES_PER_COMPACTION == 0:
+            self._fold([commit for commit in self._live()[1:] if commit.first == commit.last])
 
     def replace(self, old: DataFrame, new: DataFrame, label: str) -> None:
         """Put ``new`` in the place of ``old``, a part of this table. Only differences are written."""
@@ -102,39 +113,35 @@ class KeyedTable:
             .where(~F.col("old").eqNullSafe(F.col("new")))
             .withColumn("row", F.coalesce("new", "old"))
         )
-        self.upsert(differences.select(*self.keys, "row.*", F.col("new").isNull().alias(REMOVED)), label)
+        marks = F.col("new").isNull().alias(REMOVED), F.col("old").isNull().alias(NEW_KEY)
+        self.upsert(differences.select(*self.keys, "row.*", *marks), label)
 
-    def compact(self, everything: bool = False) -> list[str]:
-        """Fold the writes since the last compaction, or ``everything``, into one folder.
+    def compact(self) -> None:
+        """Rewrite the whole table as one folder. Like any write, this must not run beside another."""
+        self._fold(self._live())
 
-        It may run beside the writer. Returns the folders that new readers no longer need, for a
-        retention job to expire. The last write is not among them, as a retry looks for its label.
-        """
-        chosen = [commit for commit in self._live(self._commits()) if everything or commit.first == commit.last]
-        if len(chosen) > 1:
-            first, last, rows = chosen[0].first, chosen[-1].last, self._latest(chosen)
-            # A removal has to be kept for as long as an older folder may hold its row.
-            self._write(rows if first > 1 else rows.where(~F.col(REMOVED)), first, last, "compacted")
-        commits = self._commits()
-        live = self._live(commits)
-        return sorted(commit.folder for commit in commits if commit not in live and commit.first < live[-1].last)
+    def unused_folders(self) -> list[str]:
+        """What compaction has replaced, for a retention job to expire. The last write stays for its label."""
+        live = self._live()
+        unused = (commit for commit in self._commits() if commit not in live and commit.last < live[-1].last)
+        return sorted(commit.folder for commit in unused) if live else []
 
     def _commits(self) -> list[_Commit]:
-        """The completed folders."""
-        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
-        files = hadoop_path(self.path).getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        markers = files.globStatus(hadoop_path(f"{self.path}/commit=*/_SUCCESS")) or []
-        names = filter(None, (_FOLDER.fullmatch(marker.getPath().getParent().getName()) for marker in markers))
-        return [_Commit(int(name["first"]), int(name["last"]), name["label"], f"{self.path}/{name[0]}") for name in names]
-
-    @staticmethod
-    def _live(commits: list[_Commit]) -> list[_Commit]:
+        """The completed folders. One that is known to be complete is not looked into again."""
+        self._completed = {
+            name[0]: _Commit(int(name["first"]), int(name["last"]), name["label"], f"{self.path}/{name[0]}")
+            for name in self._folder.names(_FOLDER)
+            if name[0] in self._completed or self._folder.holds(f"{name[0]}/_SUCCESS")
+        }
+        return list(self._completed.values())
+
+    def _live(self) -> list[_Commit]:
         """The fewest folders that hold every write, oldest first."""
         live: list[_Commit] = []
-        for commit in sorted(commits, key=lambda commit: (-commit.last, commit.first)):
-            if not live or commit.last < live[-1].first:
+        for commit in sorted(self._commits(), key=lambda commit: (commit.first, -commit.last, commit.folder)):
+            if not live or commit.last > live[-1].last:
                 live.append(commit)
-        return live[::-1]
+        return live
 
     def _scan(self, commits: list[_Commit], since: int | None = None) -> DataFrame:
         reader = self.spark.read.schema(self._stored_schema)
@@ -147,15 +154,24 @@ class KeyedTable:
         return rows.where((F.col("day") >= utc_date(instant(since))) & (F.col(self.dated_by) >= instant(since)))
 
     def _latest(self, commits: list[_Commit], since: int | None = None) -> DataFrame:
-        """Each key's last row. The oldest folder, usually by far the largest, is only filtered by the others' keys."""
-        oldest = self._scan(commits[:1], since).drop("commit")
+        """The rows that no later one has overwritten. In a table that mostly grows, this shuffles no data."""
+        rows = self._scan(commits, since)
         if len(commits) < 2:
-            return oldest
-        later = self._scan(commits[1:], since)
+            return rows
         # Within one write, a new row outranks the removal of the row it replaces.
         recency = F.substring("commit", 1, 10).cast("bigint") * 2 - F.col(REMOVED).cast("int")
-        last = (F.max_by(name, recency).alias(name) for name in [*self._values, "saved_at", REMOVED])
-        return oldest.join(later, self.keys, "left_anti").unionByName(later.groupBy(*self.keys, *self._day).agg(*last))
+        overwriting = rows.where(~F.col(NEW_KEY) & ~F.col("commit").startswith(f"{commits[0].last:010d}"))
+        overwritten = overwriting.groupBy(*self.keys).agg(F.max(recency).alias("overwritten"))
+        if self.dated_by and fits_broadcast(overwritten):
+            overwritten = F.broadcast(overwritten)
+        stands = F.col("overwritten").isNull() | (recency >= F.col("overwritten"))
+        return rows.join(overwritten, self.keys, "left").where(stands)
+
+    def _fold(self, commits: list[_Commit]) -> None:
+        if len(commits) > 1:
+            first, last, rows = commits[0].first, commits[-1].last, self._latest(commits)
+            # A removal has to be kept for as long as an older folder may hold its row.
+            self._write(rows if first > 1 else rows.where(~F.col(REMOVED)), first, last, "compacted")
 
     def _write(self, rows: DataFrame, first: int, last: int, label: str) -> None:
         folder = f"commit={last:010d}_{first}_{label}_{uuid.uuid4().hex[:8]}"
@@ -164,7 +180,7 @@ class KeyedTable:
         # The union fills in missing columns. It also moves a micro-batch into the table's own
         # session, where adaptive execution is not switched off as it is for stateful streams.
         rows = self._scan([]).unionByName(rows, allowMissingColumns=True)
-        rows = rows.select(*self.columns, "saved_at", F.coalesce(REMOVED, F.lit(False)).alias(REMOVED))
+        rows = rows.select(*self.columns, "saved_at", REMOVED, NEW_KEY).fillna(False, [REMOVED, NEW_KEY])
         if self.dated_by:
             rows = rows.withColumn("day", utc_date(self.dated_by)).hint("rebalance", "day")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -30,6 +30,8 @@ class Consumer:
     ``group``: start at this group's positions in ``stores.offsets`` and move them along.
     ``wall_clock``: date records by the job's own clock, for topics whose times can't be trusted.
     ``with_metrics``: switch off to fill the post store only.
+    ``correct_seconds``: how far back late posts correct the metrics; by default without limit.
+    Posts that come later still are stored, and the next backfill brings their windows up to date.
     ``views``: live views to keep current from the same posts.
     ``outlets``: where else to send posts and metrics.
     """
@@ -39,6 +41,7 @@ class Consumer:
     group: str | None = None
     wall_clock: bool = False
     with_metrics: bool = True
+    correct_seconds: int | None = None
     views: Sequence[PostView] = ()
     outlets: Sequence[Outlet] = ()
 
@@ -64,7 +67,7 @@ class Consumer:
         without_post = records.where(F.col(IS_FIRST) & F.col("id").isNull())
         self.stores.quarantine.upsert(rejected_records(without_post), changes.label)
         if self.with_metrics:
-            self.stores.metrics.refresh(changes)
+            self.stores.metrics.refresh(changes.within(self.correct_seconds))
         for view in self.views:
             view.refresh(changes)
         for outlet in self.outlets:

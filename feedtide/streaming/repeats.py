@@ -79,7 +79,8 @@ class ExpiringDedup:
 
     def _absorb(self, batch: DataFrame, _: int, label: str) -> None:
         passed = F.struct(*self._PASSED)
-        with cached(slot_spans(batch, ["id"], self.memory_seconds, F.min(passed).alias("passed")).drop("slot")) as spans:
+        spans = slot_spans(batch, ["id"], self.memory_seconds, F.min(passed).alias("passed")).drop("slot")
+        with cached(spans):
             since = spans.agg(F.unix_seconds(F.min("first_at"))).first()[0]
             if since is None:
                 return

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedtide.functions.posts import has_known_author
 from feedtide.functions.times import WINDOW_SECONDS, instant, window_start
 from feedtide.operators.bursts import slot_spans, with_burst_start
+from feedtide.operators.skew import lookup
 from feedtide.scratch import cached
 from feedtide.stores.posts import PostChanges
 from feedtide.stores.table import KeyedTable
@@ -34,10 +35,13 @@ class AuthorSessions:
     def refresh(self, changes: PostChanges) -> None:
         reach = changes.since - self.gap_seconds
         near = changes.touched(self.sessions.read(reach), "author")
-        start = near.agg(F.least(F.unix_seconds(F.min("session_start")), F.lit(reach))).first()[0]
+        begun = near.groupBy("author").agg(F.min("session_start").alias("begun"))
+        start = begun.agg(F.least(F.unix_seconds(F.min("begun")), F.lit(reach))).first()[0]
         posts = changes.posts.read(start).where(has_known_author()).select("id", "arrival_ts", *self.fields)
-        fresh = self._sessions(changes.touched(posts, "author")).where(F.col("session_end") >= instant(reach))
-        self.sessions.replace(near, fresh, changes.label)
+        if start < reach:
+            posts = lookup(posts, begun, ["author"], "left")
+            posts = posts.where(F.col("arrival_ts") >= F.least("begun", instant(reach)))
+        self.sessions.replace(near, self._sessions(changes.touched(posts, "author")), changes.label)
 
     def result(self) -> DataFrame:
         """Every session, unfinished ones included."""

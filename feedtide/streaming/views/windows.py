@@ -42,8 +42,8 @@ class ClosedWindows:
             .where(F.col("arrival_ts") < instant(self._first_open_window(now)))
             .withColumn("window_start", window_start("arrival_ts"))
         )
-        closed = content_metrics(posts, ["window_start"]).withColumn("window_end", shift("window_start", WINDOW_SECONDS))
-        self.published.upsert(closed, changes.label)
+        closed = content_metrics(posts, ["window_start"])
+        self.published.upsert(closed.withColumn("window_end", shift("window_start", WINDOW_SECONDS)), changes.label)
         self.clock.save(now, changes.label)
 
     def result(self) -> DataFrame:
@@ -66,9 +66,16 @@ class SlidingMetrics:
         self.length_seconds = steps * WINDOW_SECONDS
 
     def refresh(self, changes: PostChanges) -> None:
-        start = changes.first_window(WINDOW_SECONDS) + WINDOW_SECONDS - self.length_seconds
-        fresh = self._metrics(changes.posts.read(start)).where(F.col("window_start") >= instant(start))
-        self.windows.replace(self.windows.read(start), fresh, changes.label)
+        reach = self.length_seconds - WINDOW_SECONDS
+        start, step = changes.first_window(WINDOW_SECONDS) - reach, window_start("arrival_ts")
+
+        def near_a_change(rows: DataFrame, column: str, seconds_after: int) -> DataFrame:
+            nearby = F.array(*(shift(step, seconds) for seconds in range(-reach, seconds_after + 1, WINDOW_SECONDS)))
+            return changes.touched(rows, "subreddit", F.explode(nearby).alias(column))
+
+        posts = changes.posts.read(start).select("id", *self.fields, step.alias("step"))
+        fresh = near_a_change(self._metrics(near_a_change(posts, "step", reach)), "window_start", 0)
+        self.windows.replace(near_a_change(self.windows.read(start), "window_start", 0), fresh, changes.label)
 
     def result(self) -> DataFrame:
         """Every window with posts, unfinished ones included."""
@@ -78,7 +85,7 @@ class SlidingMetrics:
         """Posts are counted per step first, and only the counts are copied into overlapping windows."""
         steps = (
             posts.dropna(subset="subreddit")
-            .groupBy("subreddit", "domain", window_start("arrival_ts").alias("step"))
+            .groupBy("subreddit", "domain", "step")
             .agg(F.count("*").alias("posts"), *(F.count_if(flag).alias(flag) for flag in FLAGS))
         )
         window = F.window("step", f"{self.length_seconds} seconds", f"{WINDOW_SECONDS} seconds")

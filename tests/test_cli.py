@@ -14,48 +14,60 @@ def feedtide(tmp_path):
     return lambda line: main([word.replace("@", f"{tmp_path}/") for word in line.split()])
 
 
-def test_from_polls_to_stores_and_views(spark, feedtide, tmp_path, capsys):
+@pytest.fixture
+def result_of(spark, feedtide, tmp_path_factory):
+    """Runs a command line that gives a table, and returns some columns of it."""
+
+    def run_and_read(line, *columns):
+        out = tmp_path_factory.mktemp("result") / "table"
+        feedtide(f"{line} --out {out}")
+        return tuples(spark.read.parquet(str(out)), *columns)
+
+    return run_and_read
+
+
+def test_from_polls_to_stores_and_views(feedtide, result_of, tmp_path, capsys):
     bodies = [listing({"id": name, "title": "hello", "url": "https://x.example/"}) for name in "aab"]
     polls = [{"poll_id": number, "polled_at": at(number), "body": body} for number, body in enumerate(bodies)]
     deliver(tmp_path / "polls", "poll_responses", polls)
-    feedtide("deploy --polls @polls --topic @topic --stores @stores --checkpoint @progress --print --views link-reposts")
+    feedtide("deploy --polls @polls --topic @topic --stores @stores --checkpoint @runs --print --views link-reposts")
     assert '"title":"hello"' in (printed := capsys.readouterr().out) and "percentage_18plus" in printed
 
     deliver(tmp_path / "polls", "poll_responses", [{"poll_id": 3, "polled_at": at(3), "body": listing({"id": "c"})}])
-    feedtide("ingest --polls @polls --topic @topic --checkpoint @progress/ingest")
-    feedtide("consume --topic @topic --stores @stores --checkpoint @progress/consumer")
+    feedtide("ingest --polls @polls --topic @topic --checkpoint @runs/ingest")
+    feedtide("consume --topic @topic --stores @stores --checkpoint @runs/consumer")
     feedtide("compact --stores @stores")
+    feedtide("unused --stores @stores")
     assert f"{tmp_path}/stores/posts/commit=" in capsys.readouterr().out
 
-    feedtide("show metrics --stores @stores --out @metrics")
-    assert tuples(spark.read.parquet(str(tmp_path / "metrics")), "posts", "most_popular_word_in_title") == [(3, "hello")]
-    feedtide("show link-reposts --stores @stores --out @reposts")
-    assert tuples(spark.read.parquet(str(tmp_path / "reposts")), "id", "previous_id") == [("b", "a")]
+    assert result_of("show metrics --stores @stores", "posts", "most_popular_word_in_title") == [(3, "hello")]
+    assert result_of("show link-reposts --stores @stores", "id", "previous_id") == [("b", "a")]
 
 
-def test_from_the_topic_to_an_archive_and_a_report(spark, feedtide, tmp_path):
-    records = [record(listing({"id": name, "author": "ann"}), seconds) for seconds, name in enumerate("aab")]
+def test_from_the_topic_to_an_archive_and_a_report(feedtide, result_of, tmp_path):
+    records = [record(listing({"id": name, "title": "hi"}), seconds) for seconds, name in enumerate("aab")]
     deliver(tmp_path / "topic", "topic_records", records)
-    feedtide("archive --topic @topic --to @data/post_sightings.parquet --checkpoint @progress")
-    feedtide("query window_top_author --data-dir @data --out @report")
-    assert tuples(spark.read.parquet(str(tmp_path / "report"))) == [(at(0), "ann", 2, 1)]
+    feedtide("archive --topic @topic --to @data/post_sightings.parquet --checkpoint @runs")
+    report = "query merge_word_counts --data-dir @data"
+    assert result_of(f"{report} --set folder @counts", "word", "occurrences") == [("hi", 2)]
+    assert (tmp_path / "counts" / "_SUCCESS").exists()
+    with pytest.raises(SystemExit, match="no setting 'colour'"):
+        feedtide(f"{report} --set colour red")
 
 
-def test_a_backfill_into_stores_with_settings_of_their_own(spark, feedtide, tmp_path, capsys):
+def test_a_backfill_into_stores_with_settings_of_their_own(feedtide, result_of, tmp_path, capsys):
     deliver(tmp_path / "topic", "topic_records", [record(listing({"id": "a"}), 70), record("{", 71)])
     feedtide("backfill --topic @topic --stores @stores --metric-store @metrics --window 60 --days 20240123 20240123")
-    feedtide("show metrics --stores @stores --metric-store @metrics --out @windows")
-    assert tuples(spark.read.parquet(str(tmp_path / "windows")), "window_start") == [(at(60),)]
+    assert result_of("show metrics --stores @stores --metric-store @metrics", "window_start") == [(at(60),)]
     feedtide("show quarantine --stores @stores")
     assert "not_json" in capsys.readouterr().out
 
 
-def test_following_the_repeats_in_the_topic(spark, feedtide, tmp_path):
+def test_following_the_repeats_in_the_topic(feedtide, result_of, tmp_path):
     records = [record(listing({"id": "a", "score": score}), score) for score in (1, 8)]
     deliver(tmp_path / "topic", "topic_records", records)
-    feedtide("follow latest-state --topic @topic --stores @stores --checkpoint @progress")
-    feedtide("show latest-state --stores @stores --out @states")
-    assert tuples(spark.read.parquet(str(tmp_path / "states")), "id", "score_change") == [("a", 7)]
+    feedtide("follow latest-state --topic @topic --stores @stores --checkpoint @runs")
+    assert result_of("show latest-state --stores @stores", "id", "score_change") == [("a", 7)]
 
 
 def test_every_query_is_listed_with_its_purpose(feedtide, capsys):

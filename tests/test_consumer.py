@@ -85,6 +85,14 @@ def test_the_consumer_knows_the_posts_of_a_backfill(consume, stores, spark):
     assert tuples(stores.metrics.windows(), "window_start", "posts") == [(at(-200_000), 1), (at(0), 1)]
 
 
+def test_a_backfill_settles_the_windows_that_the_consumer_left_alone(consume, stores, spark, tmp_path):
+    consume(post("old", 0), post("recent", 9_000), correct_seconds=3_600)
+    assert tuples(stores.posts.read(), "id") == [("old",), ("recent",)]
+    assert tuples(stores.metrics.windows(), "window_start") == [(at(9_000),)]
+    backfill(FolderTopic(str(tmp_path / "topic")).read(spark), stores)
+    assert tuples(stores.metrics.windows(), "window_start") == [(at(0),), (at(9_000),)]
+
+
 def test_the_wall_clock_replaces_the_records_times(consume, stores):
     before = datetime.now(UTC)
     consume(post("a", 0, over_18=True), post("b", 9_000), post("a", -9_000), wall_clock=True)

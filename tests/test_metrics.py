@@ -87,4 +87,5 @@ def test_the_first_sighting_wins_with_its_nulls(spark):
 def test_repeating_and_reordering_sightings_changes_no_metric(spark):
     sightings = awkward_tables()["post_sightings"]
     mixed = random.Random(0).sample(sightings * 3, 3 * len(sightings))
-    assert_same(*(window_metrics(first_seen(frame(spark, "post_sightings", rows))).toArrow() for rows in (mixed, sightings)))
+    one, other = (window_metrics(first_seen(frame(spark, "post_sightings", rows))) for rows in (mixed, sightings))
+    assert_same(one.toArrow(), other.toArrow())

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedtide.models.clusters import cluster
-from feedtide.models.flags import load_flag_models, score_flags, train_flag_models
+from feedtide.models.flags import load_flag_models, score_flags, train_flag_models, with_features
 from feedtide.models.themes import theme_shares
 from feedtide.operators.metrics import FLAGS
 from feedtide.plans.learning import queries
@@ -35,8 +35,8 @@ def test_flags_are_learned_well_enough_for_later_posts(spark, sample_dir):
 
 
 def test_saved_models_score_alike_even_if_a_flag_was_never_seen(spark, tmp_path):
-    training = frame(spark, "post_sightings", [sighting("a", title="x", over_18=False)])
-    later = frame(spark, "post_sightings", [sighting("bare"), sighting("unseen", title="y", domain="z", over_18=True)])
+    training = with_features(frame(spark, "post_sightings", [sighting("a", title="x", over_18=False)]))
+    later = with_features(frame(spark, "post_sightings", [sighting("bare"), sighting("new", title="y", domain="z")]))
     scores = tuples(score_flags(later, train_flag_models(training, str(tmp_path))))
     assert len(scores) == 4 and all(0 < row[-1] < 1 for row in scores)
     assert tuples(score_flags(later, load_flag_models(str(tmp_path)))) == scores
@@ -52,8 +52,8 @@ def test_nothing_is_learned_from_later_posts(spark, awkward_dir, tmp_path):
         (queries.learn_content_flags, ("id", "flag"), "probability"),
         (queries.forecast_hourly_posts, ("hour_start",), "forecast"),
     ):
-        one, other = ([row[-1] for row in tuples(query(spark, data), *keys, learned)] for data in (awkward_dir, altered))
-        assert one == pytest.approx(other, abs=1e-9)
+        one, other = (tuples(query(spark, data), *keys, learned) for data in (awkward_dir, altered))
+        assert [row[-1] for row in one] == pytest.approx([row[-1] for row in other], abs=1e-9)
 
 
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])

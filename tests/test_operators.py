@@ -51,7 +51,8 @@ def test_runs_are_joined_across_blocks(rows, cutter):
             following = found[number][1][0] if number < len(found) else None
             expected.append((key, number, value, len(offsets), offsets[0], offsets[-1], following))
     ends = (F.col(end)["record_offset"].alias(end) for end in ("first", "last", "following"))
-    assert tuples(runs(CUTTERS[cutter](rows), KEY, ORDER, ["value"]), "key", "run", "value", "length", *ends) == expected
+    joined = runs(CUTTERS[cutter](rows), KEY, ORDER, ["value"])
+    assert tuples(joined, "key", "run", "value", "length", *ends) == expected
 
 
 def test_a_hot_key_is_split_even_within_one_instant(spark):

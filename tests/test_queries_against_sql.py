@@ -1,5 +1,7 @@
 """Every query whose result can be stated exactly gives what its SQL gives in DuckDB."""
 
+import re
+
 import pytest
 
 from feedtide.plans.catalog import named_queries, sql_of
@@ -17,8 +19,11 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), QUERIES[name], sample_dir)
+def test_sample_tables(spark, sample_dir, capsys, name):
+    result = QUERIES[name](spark, sample_dir)
+    assert_matches_sql(result, QUERIES[name], sample_dir)
+    result.explain()
+    assert not re.search("Cartesian|NestedLoop|EvalPython|SinglePartition", capsys.readouterr().out)
 
 
 @pytest.mark.usefixtures("like_a_cluster")

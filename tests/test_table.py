@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 
 import pytest
@@ -25,7 +26,7 @@ def titles(rows):
 
 
 def test_a_new_table_is_empty(table):
-    assert (titles(table.read()), table.writes(), table.compact()) == ([], 0, [])
+    assert (titles(table.read()), table.writes(), table.unused_folders()) == ([], 0, [])
 
 
 def test_the_latest_write_wins_and_earlier_readers_are_undisturbed(table):
@@ -67,18 +68,20 @@ def test_reading_recent_rows_opens_no_older_file(table):
     assert titles(table.read(since=int(at(0).timestamp()))) == [("recent", "1")]
 
 
-def test_compaction_keeps_the_rows_and_names_the_folders_it_frees(table):
-    def folders_read():
-        return {Path(file).parts[-3] for file in table.read().inputFiles()}
+def test_compaction_keeps_the_rows_and_frees_the_folders_it_replaces(table, monkeypatch):
+    def labels(paths):
+        return sorted({re.search(r"commit=0*(\d+_\d+_[a-z]+)", path)[1] for path in paths})
 
-    table.upsert(titled(table, a="1", b="1"), "one")
-    table.upsert(titled(table, c="2"), "two")
-    assert [folder.split("_")[-2] for folder in table.compact()] == ["one"]
-    table.upsert(titled(table, removed="a"), "three")
+    monkeypatch.setattr("feedtide.stores.table.WRITES_PER_COMPACTION", 3)
+    table.upsert(titled(table, a="1", b="1", c="1"), "one")
+    table.replace(table.read(), titled(table, c="2"), "two")
+    table.replace(table.read(), titled(table, b="3", c="2"), "three")
     table.upsert(titled(table, c="4"), "four")
-    for everything, folders in ((False, 2), (True, 1)):
-        freed = {Path(folder).name for folder in table.compact(everything)}
-        assert titles(table.read()) == [("b", "1"), ("c", "4")]
-        assert len(folders_read()) == folders
-        assert not freed & folders_read()
-    assert (len(freed), table.writes()) == (5, 4)
+    assert titles(table.read()) == [("b", "3"), ("c", "4")]
+    assert labels(table.read().inputFiles()) == ["1_1_one", "3_2_compacted", "4_4_four"]
+    assert labels(table.unused_folders()) == ["2_2_two", "3_3_three"]
+
+    table.compact()
+    assert (titles(table.read()), table.writes()) == ([("b", "3"), ("c", "4")], 4)
+    assert labels(table.read().inputFiles()) == ["4_1_compacted"]
+    assert labels(table.unused_folders()) == ["1_1_one", "2_2_two", "3_2_compacted", "3_3_three"]

@@ -126,7 +126,8 @@ def test_a_value_that_fell_off_a_board_keeps_its_count(spark, tmp_path, refresh)
 def test_every_post_is_either_late_or_among_the_others(spark, tmp_path, refresh):
     view = LatePosts(spark, str(tmp_path))
     created = {"first": 2_000.0, "edge": 1_500.0, "late": 1_499.5, "undated": 0.0}
-    refresh(view, *(sighting(name, subreddit="s", created_utc=time) for name, time in created.items()), sighting("bare"))
+    posts = [sighting(name, subreddit="s", created_utc=time) for name, time in created.items()]
+    refresh(view, *posts, sighting("bare"))
     assert tuples(view.result(), "id", "seconds_behind") == [("late", 500.5)]
     assert tuples(view.others.read(), "id") == [("bare",), ("edge",), ("first",), ("undated",)]
 
@@ -158,6 +159,7 @@ def test_an_id_is_remembered_for_an_hour_after_its_last_sighting(spark, tmp_path
 
 def test_topic_health_appends_each_window_once_the_watermark_has_passed(spark, tmp_path, stream):
     health, reply = TopicHealth(spark, str(tmp_path / "health"), delay_seconds=100), listing({"id": "a"})
-    health.start(*stream("topic_records", record(reply, 0), record("", 1), record(reply, 600))).awaitTermination()
-    health.start(*stream("topic_records", record(reply, 2), record(reply, 601), record(reply, 1_100))).awaitTermination()
+    first, second = [record(reply, 0), record("", 1), record(reply, 600)], [record(reply, s) for s in (2, 601, 1_100)]
+    for delivery in (first, second):
+        health.start(*stream("topic_records", *delivery)).awaitTermination()
     assert tuples(health.result(), "window_start", "with_post", "unusable") == [(at(0), 1, 1), (at(500), 2, 0)]

@@ -26,7 +26,7 @@ MAX_TITLE_SHARE = 0.05
 WORDS_PER_LABEL = 6
 ITERATIONS = 15
 # Online learning takes a fresh random mini-batch of about this many pools in each iteration.
-POOLS_PER_ITERATION = 50_000
+POOLS_PER_ITERATION = 10_000
 
 
 def theme_shares(posts: DataFrame, keys: Sequence[str], themes: int) -> DataFrame:

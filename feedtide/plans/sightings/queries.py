@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedtide.functions.numbers import percentage
 from feedtide.functions.times import seconds_between, utc_date
-from feedtide.operators.dedup import POSITION, first_per_key, first_seen
+from feedtide.operators.dedup import POSITION, first_seen
 from feedtide.operators.frequency import frequency_summary
 from feedtide.operators.metrics import FLAGS, METRIC_FIELDS
 from feedtide.operators.ordered import balanced_blocks, runs
@@ -16,9 +16,9 @@ from feedtide.sources.tables import read_sightings
 
 def dedup_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post once, with the values it had when first seen and its number of sightings."""
-    sightings = read_sightings(spark, data_dir, "subreddit", *METRIC_FIELDS).distinct()
-    posts = first_per_key(sightings, ["id"], POSITION, F.count("*").alias("sightings"))
-    return posts.select("id", "subreddit", *METRIC_FIELDS, *POSITION, "sightings")
+    sightings = read_sightings(spark, data_dir, "subreddit", *METRIC_FIELDS)
+    counts = sightings.groupBy("id").agg(F.count_distinct("partition_id", "record_offset").alias("sightings"))
+    return first_seen(sightings).join(counts, "id").select("id", "subreddit", *METRIC_FIELDS, *POSITION, "sightings")
 
 
 def repeat_poll_waste(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedtide.operators.metrics import METRICS
 from feedtide.stores.table import REMOVED
 
 
@@ -37,7 +38,11 @@ class Console:
 
 @dataclass(frozen=True)
 class DocumentDatabase:
-    """Copies both stores to collections through a Spark connector that replaces documents by ``_id``."""
+    """Copies both stores to collections through a Spark connector that replaces documents by ``_id``.
+
+    A post's fields go under ``doc``. A metric's text goes under the metric's own name, next to the
+    window's bounds and the ``timestamp`` of writing.
+    """
 
     connector: str
     post_options: Mapping[str, str] = field(repr=False)
@@ -50,15 +55,17 @@ class DocumentDatabase:
         return cls(
             "mongodb",
             {**shared, "collection": posts, "convertJson": "objectOrArrayOnly"},
-            {**shared, "collection": metrics},
+            {**shared, "collection": metrics, "ignoreNullValues": "true"},
         )
 
     def send_posts(self, posts: DataFrame) -> None:
         self._save(posts.select(F.col("id").alias("_id"), "arrival_ts", "doc"), self.post_options)
 
     def send_metrics(self, documents: DataFrame) -> None:
-        key = F.concat_ws("/", F.unix_seconds("window_start"), "metric")
-        self._save(documents.drop("day").withColumn("_id", key), self.metric_options)
+        key = F.concat_ws("/", F.unix_seconds("window_start"), "metric").alias("_id")
+        values = (F.when(F.col("metric") == name, F.col("metric_value")).alias(name) for name in METRICS)
+        written = F.col("saved_at").alias("timestamp")
+        self._save(documents.select(key, *values, "window_start", "window_end", written, REMOVED), self.metric_options)
 
     def _save(self, rows: DataFrame, options: Mapping[str, str]) -> None:
         rows.write.format(self.connector).options(**options).mode("append").save()

@@ -1,4 +1,6 @@
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pytest
@@ -9,13 +11,15 @@ from feedtide.jobs.backfill import backfill
 from feedtide.operators.metrics import METRICS
 from feedtide.plans.consumer.queries import consume_topic
 from feedtide.plans.topic.queries import quarantine_bad_records
+from feedtide.sources.replies import poll_records
+from feedtide.sources.tables import stream_table
 from feedtide.sources.topic import FolderTopic
 from feedtide.stores.layout import Stores
 from feedtide.stores.outlets import DocumentDatabase
-from feedtide.streaming.consumer import Consumer
+from feedtide.streaming.consumer import Consumer, run_deployment
 from feedtide.streaming.runner import Run
 from tests.compare import assert_matches_sql, dicts, tuples
-from tests.feed import at, awkward_tables, deliver, frame, in_arrival_order, listing, record
+from tests.feed import at, awkward_tables, deliver, frame, in_arrival_order, listing, record, write_tables
 
 
 @pytest.fixture
@@ -108,18 +112,34 @@ def test_a_document_database_gets_keyed_posts_and_metrics(consume, spark, tmp_pa
     assert (key, json.loads(document)) == ("a", {"id": "a", "score": "3"})
     sent = dicts(spark.read.parquet(metrics))
     assert {row["_id"] for row in sent} == {f"{at(0).timestamp():.0f}/{name}" for name in METRICS}
-    assert all(row["saved_at"] for row in sent)
-
-
-def test_a_steady_consumer_takes_up_records_while_it_runs(stores, tmp_path):
-    topic = deliver(tmp_path / "topic", "topic_records", [post("a", 0)])
-    query = Consumer(FolderTopic(topic), stores, with_metrics=False).start(Run(str(tmp_path / "checkpoint"), 1))
-    try:
-        query.processAllAvailable()
-        deliver(topic, "topic_records", [post("a", 5), post("b", 6)])
-        # The first call may still answer for a trigger that began before the delivery.
-        query.processAllAvailable()
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    assert tuples(stores.posts.read(), "id", "arrival_ts") == [("a", at(0)), ("b", at(6))]
+    assert all(row["timestamp"] for row in sent)
+    assert [row["percentage_18plus"] for row in sent if row["percentage_18plus"]] == ["0.0"]
+
+
+def test_a_steady_deployment_takes_up_polls_while_it_runs_and_ends_with_either_job(spark, stores, tmp_path):
+    def poll(number, post_id):
+        reply = {"poll_id": number, "polled_at": at(number), "body": listing({"id": post_id})}
+        return write_tables(tmp_path, poll_responses=[reply])
+
+    def wait_for_post(post_id):
+        deadline = time.monotonic() + 180
+        while (post_id,) not in tuples(stores.posts.read(), "id"):
+            assert time.monotonic() < deadline and not deployment.done()
+            time.sleep(0.5)
+
+    replies = poll_records(stream_table(spark, poll(0, "a"), "poll_responses"))
+    consumer = Consumer(FolderTopic(str(tmp_path / "topic")), stores, with_metrics=False)
+    with ThreadPoolExecutor(1) as thread:
+        deployment = thread.submit(run_deployment, replies, consumer, Run(str(tmp_path / "checkpoint"), 1))
+        try:
+            wait_for_post("a")
+            poll(1, "a")
+            poll(2, "b")
+            wait_for_post("b")
+            for query in spark.streams.active:
+                query.processAllAvailable()
+        finally:
+            for query in spark.streams.active[:1]:
+                query.stop()
+    assert deployment.result() is None and not spark.streams.active
+    assert tuples(stores.posts.read(), "id", "arrival_ts") == [("a", at(0)), ("b", at(2))]

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedtide.functions.times import WINDOW_SECONDS
+from feedtide.functions.times import WINDOW_SECONDS, epoch_seconds
 from feedtide.jobs.backfill import backfill
 from feedtide.jobs.merge import merge_posts
 from feedtide.operators.decode import decode_records
@@ -96,6 +96,12 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
     backfill(open_topic(options.topic).read(spark), _stores(spark, options), options.days)
 
 
+def _remeasure(spark: SparkSession, options: Namespace) -> None:
+    """Recompute the metrics from the stored posts."""
+    stores = _stores(spark, options)
+    stores.metrics.remeasure(stores.posts, options.since and epoch_seconds(options.since))
+
+
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Add the topic's posts to an exported post store that lacks them."""
     merge_posts(open_topic(options.topic).read(spark), options.to)
@@ -204,7 +210,7 @@ def _parser() -> ArgumentParser:
 
     consumer.add_argument("--group", help="start at this group's saved positions, and move them along")
     consumer.add_argument("--wall-clock", action="store_true", help="date records by the job's own clock")
-    consumer.add_argument("--correct", type=int, metavar="SECONDS", help="leave older windows' metrics to a backfill")
+    consumer.add_argument("--correct", type=int, metavar="SECONDS", help="leave older windows to remeasure")
     consumer.add_argument("--views", nargs="+", default=[], choices=POST_VIEWS, help="live views to keep current")
     consumer.add_argument("--print", action="store_true", help="preview new posts and metrics on the console")
     consumer.add_argument("--mongodb", nargs=3, metavar=("DATABASE", "POSTS", "METRICS"), help="copy to collections")
@@ -228,6 +234,7 @@ def _parser() -> ArgumentParser:
     add("follow", _follow, topic, stores, stream).add_argument("view", choices=REPEAT_VIEWS)
     redo = add("backfill", _backfill, topic, stores)
     redo.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="UTC days to replace")
+    add("remeasure", _remeasure, stores).add_argument("--since", type=date.fromisoformat, metavar="DAY")
     add("merge", _merge, topic, target)
     add("compact", _compact, stores)
     add("unused", _unused, stores)

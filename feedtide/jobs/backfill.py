@@ -38,7 +38,7 @@ def backfill(records: DataFrame, stores: Stores, days: tuple[date, date] | None
 def _complete(stores: Stores, posts: DataFrame, rejected: DataFrame) -> None:
     label, quarantine = new_label("backfill"), stores.quarantine
     stores.posts.admit(posts, label)
-    stores.metrics.replace(stores.metrics.read(), stores.metrics.documents_of(stores.posts.read()), label)
+    stores.metrics.remeasure(stores.posts)
     quarantine.upsert(rejected.join(quarantine.read(), quarantine.keys, "left_anti"), label)
 
 

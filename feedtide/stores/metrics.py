@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtide.functions.times import window_start
+from feedtide.functions.times import instant, window_start
 from feedtide.operators.dedup import POSITION
 from feedtide.operators.metrics import (
     METRIC_FIELDS,
@@ -15,8 +15,8 @@ from feedtide.operators.metrics import (
     metric_documents,
     window_metrics,
 )
-from feedtide.stores.posts import PostChanges
-from feedtide.stores.table import KeyedTable
+from feedtide.stores.posts import PostChanges, PostStore
+from feedtide.stores.table import KeyedTable, new_label
 
 _SCHEMA = "window_start timestamp, window_end timestamp, posts bigint, metric string, metric_value string"
 
@@ -45,6 +45,13 @@ class MetricStore(KeyedTable):
         posts = changes.touched(changes.posts.read(start).select(window, *POSITION, *self.fields), window)
         self.replace(changes.touched(self.read(start), window), self.documents_of(posts), changes.label)
 
+    def remeasure(self, posts: PostStore, since: int | None = None) -> None:
+        """Recompute from the stored posts every window, or those that start from the epoch second ``since`` on."""
+        documents = self.documents_of(posts.read(since))
+        if since is not None:
+            documents = documents.where(F.col("window_start") >= instant(since))
+        self.replace(self.read(since), documents, new_label("remeasure"))
+
     def windows(self) -> DataFrame:
         """One typed row per window: its ``posts``, the seven metrics and its number of ``metric_docs``."""
         return (

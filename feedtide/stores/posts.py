@@ -29,6 +29,8 @@ class PostStore(KeyedTable):
         A caller that knows no candidate to be stored before some epoch second passes that as
         ``search_from``, and older days are not read.
         """
+        if self.has(label):
+            return
         rivals = candidates.select("id", position().alias("rival"))
         stored = self.read(search_from).drop("doc", "nested_fields", "saved_at", "day").join(rivals, "id")
         standing = stored.where(position() <= F.col("rival")).select("id")

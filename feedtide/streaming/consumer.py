@@ -31,7 +31,7 @@ class Consumer:
     ``wall_clock``: date records by the job's own clock, for topics whose times can't be trusted.
     ``with_metrics``: switch off to fill the post store only.
     ``correct_seconds``: how far back late posts correct the metrics; by default without limit.
-    Posts that come later still are stored, and the next backfill brings their windows up to date.
+    Posts that come later still are stored, and ``MetricStore.remeasure`` brings their windows up to date.
     ``views``: live views to keep current from the same posts.
     ``outlets``: where else to send posts and metrics.
     """

@@ -89,11 +89,11 @@ def test_the_consumer_knows_the_posts_of_a_backfill(consume, stores, spark):
     assert tuples(stores.metrics.windows(), "window_start", "posts") == [(at(-200_000), 1), (at(0), 1)]
 
 
-def test_a_backfill_settles_the_windows_that_the_consumer_left_alone(consume, stores, spark, tmp_path):
-    consume(post("old", 0), post("recent", 9_000), correct_seconds=3_600)
-    assert tuples(stores.posts.read(), "id") == [("old",), ("recent",)]
+def test_remeasuring_settles_the_windows_that_the_consumer_left_alone(consume, stores):
+    consume(post("before", -50), post("old", 0), post("recent", 9_000), correct_seconds=3_600)
+    assert tuples(stores.posts.read(), "id") == [("before",), ("old",), ("recent",)]
     assert tuples(stores.metrics.windows(), "window_start") == [(at(9_000),)]
-    backfill(FolderTopic(str(tmp_path / "topic")).read(spark), stores)
+    stores.metrics.remeasure(stores.posts, since=int(at(-100).timestamp()))
     assert tuples(stores.metrics.windows(), "window_start") == [(at(0),), (at(9_000),)]
 
 

@@ -4,6 +4,7 @@ import random
 from contextlib import suppress
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from feedtide.plans.live import queries as live
 from feedtide.plans.upkeep.queries import upsert_metric_documents
@@ -149,6 +150,17 @@ def test_shuffled_and_repeated_deliveries_across_restarts(spark, tmp_path, strea
     assert_matches_sql(view.result(), query, awkward_dir)
 
 
+@pytest.mark.usefixtures("crash_after_every_write")
+def test_a_batch_retried_after_its_write_still_reaches_the_state(spark, tmp_path, stream):
+    view = LatestPostState(spark, str(tmp_path))
+    for score in (1, 5):
+        sightings, run = stream("post_sightings", sighting("a", score, score=score))
+        with pytest.raises(StreamingQueryException, match="staged crash"):
+            view.start(sightings, run).awaitTermination()
+        view.start(sightings, run).awaitTermination()
+    assert tuples(view.result(), "first_seen", "score_change") == [(at(1), 4)]
+
+
 def test_an_id_is_remembered_for_an_hour_after_its_last_sighting(spark, tmp_path, stream):
     view = ExpiringDedup(spark, str(tmp_path))
     view.start(*stream("post_sightings", sighting("a", 0), sighting("b", 0), sighting("a", 3_000))).awaitTermination()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -34,6 +35,6 @@ def cluster(rows: DataFrame, features: Sequence[Column], clusters: int, starts:
         learner = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=50, tol=0.01, predictionCol="cluster_id")
         return learner.fit(points)
 
-    models = side_by_side(rows.sparkSession, fit, range(starts))
+    models = side_by_side(rows.sparkSession, [partial(fit, seed) for seed in range(starts)])
     best = max(models, key=lambda model: (sum(map(bool, model.summary.clusterSizes)), -model.summary.trainingCost))
     return best.transform(points).drop("features")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -48,7 +49,8 @@ def train_flag_models(posts: DataFrame, path: str) -> dict[str, LogisticRegressi
         model.save(f"{path}/{flag}")
         return model
 
-    return dict(zip(FLAGS, side_by_side(posts.sparkSession, train, FLAGS), strict=True))
+    models = side_by_side(posts.sparkSession, [partial(train, flag) for flag in FLAGS])
+    return dict(zip(FLAGS, models, strict=True))
 
 
 def load_flag_models(path: str) -> dict[str, LogisticRegressionModel]:

@@ -20,10 +20,10 @@ def post_documents(records: DataFrame) -> DataFrame:
     """
     post, nested = F.col("post"), F.col("nested")
     scalars = {name: F.when(nested[name].isNull(), post[name]) for name in POST_FIELDS}
+    records = records.withColumn("doubtful", once(doubtful_fields("record_value", POST_PATH)))
     return (
         parse_replies(records, "map<string,string>")
         .withColumn("post", newest_post())
-        .withColumn("doubtful", once(doubtful_fields("record_value", POST_PATH)))
         .withColumn("nested", F.map_filter(post, lambda name, value: is_nested(value, F.col("doubtful")[name])))
         .select(
             "id",
@@ -41,15 +41,14 @@ def _flat_document(post: Column, nested: Column) -> Column:
     def is_text(name: Column, value: Column) -> Column:
         return value.isNotNull() & ~(value.startswith("[") & nested[name].isNotNull())
 
-    def inside_brackets(value: Column) -> Column:
-        return F.regexp_extract(F.to_json(value), r"(?s)\A.(.*).\z", 1)
+    def member(field: Column) -> Column:
+        quoted_name = F.btrim(F.to_json(F.array(field.key)), F.lit("[]"))
+        return F.concat(quoted_name, F.lit(":"), field.value, F.lit(","))
 
-    arrays = F.transform(
-        F.filter(F.map_entries(nested), lambda field: field.value.startswith("[")),
-        lambda field: F.concat(F.lit(","), inside_brackets(F.array(field.key)), F.lit(":"), field.value),
-    )
-    # The id is always among the texts, so a comma may follow them.
-    return F.concat(F.lit("{"), inside_brackets(F.map_filter(post, is_text)), F.array_join(arrays, ""), F.lit("}"))
+    arrays = F.transform(F.filter(F.map_entries(nested), lambda field: field.value.startswith("[")), member)
+    # The id is always among the texts, so something follows the last array's comma.
+    texts = F.substr(F.to_json(F.map_filter(post, is_text)), F.lit(2))
+    return F.concat(F.lit("{"), F.array_join(arrays, ""), texts)
 
 
 def explode_fields(records: DataFrame) -> DataFrame:

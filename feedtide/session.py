@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -31,8 +34,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, job: Callable, inputs: Sequence) -> list:
-    """Run ``job`` for a few inputs at once. Each stays in the caller's job group, so cancelling reaches it."""
-    with ThreadPoolExecutor(len(inputs)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(job), each) for each in inputs]
-    return [each.result() for each in running]
+def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run a few independent jobs at once. Each stays in the caller's job group, so cancelling reaches it."""
+    with ThreadPoolExecutor() as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]

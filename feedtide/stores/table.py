@@ -182,6 +182,7 @@ class KeyedTable:
         rows = self._scan([]).unionByName(rows, allowMissingColumns=True)
         rows = rows.select(*self.columns, "saved_at", REMOVED, NEW_KEY).fillna(False, [REMOVED, NEW_KEY])
         if self.dated_by:
+            # Spark gives a small day one file, and splits a large one over many tasks.
             rows = rows.withColumn("day", utc_date(self.dated_by)).hint("rebalance", "day")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self._day).parquet(f"{self.path}/{folder}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.operators.decode import REFUSALS, classify_replies, rejected_records
 from feedtide.operators.dedup import POSITION
+from feedtide.session import side_by_side
 from feedtide.sources.topic import Offsets, Topic
 from feedtide.stores.layout import Stores
 from feedtide.stores.offsets import OffsetStore
@@ -64,12 +66,14 @@ class Consumer:
         return pinned.positions(self.group)
 
     def _after_storing(self, changes: PostChanges, records: DataFrame) -> None:
-        without_post = records.where(F.col(IS_FIRST) & F.col("id").isNull())
-        self.stores.quarantine.upsert(rejected_records(without_post), changes.label)
+        def quarantine() -> None:
+            without_post = records.where(F.col(IS_FIRST) & F.col("id").isNull())
+            self.stores.quarantine.upsert(rejected_records(without_post), changes.label)
+
+        writes = [quarantine, *(partial(view.refresh, changes) for view in self.views)]
         if self.with_metrics:
-            self.stores.metrics.refresh(changes.within(self.correct_seconds))
-        for view in self.views:
-            view.refresh(changes)
+            writes.append(partial(self.stores.metrics.refresh, changes.within(self.correct_seconds)))
+        side_by_side(self.stores.posts.spark, writes)
         for outlet in self.outlets:
             outlet.send_posts(changes.rows().where(~F.col(REMOVED)))
             outlet.send_metrics(self.stores.metrics.changes(changes.label))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.operators.dedup import POSITION
+from feedtide.session import side_by_side
 from feedtide.stores.posts import PostChanges, PostStore
 from feedtide.stores.table import KeyedTable
 from feedtide.streaming.first_seen import store_first_seen
@@ -30,8 +32,7 @@ def follow_posts(sightings: DataFrame, post_path: str, views: Sequence[PostView]
     sightings = sightings.select("id", *POSITION, *sorted({name for view in views for name in view.fields}))
 
     def refresh(changes: PostChanges, _: DataFrame) -> None:
-        for view in views:
-            view.refresh(changes)
+        side_by_side(sightings.sparkSession, [partial(view.refresh, changes) for view in views])
 
     posts = PostStore(sightings.sparkSession, post_path, sightings.schema)
     return store_first_seen(sightings, sightings, posts, run, refresh)

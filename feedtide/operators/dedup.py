@@ -22,8 +22,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *t
     Each task reduces its own rows first, so a key repeated a billion times sends one row per task.
     Every column of ``rows`` is shuffled: select what is needed beforehand.
     """
-    values = [name for name in rows.columns if name not in keys]
-    first = F.min_by(F.struct(*values), F.struct(*order)).alias("_first")
+    first = F.min(F.struct(*order, *rows.drop(*keys, *order).columns)).alias("_first")
     return rows.groupBy(*keys).agg(first, *totals).select("*", "_first.*").drop("_first")
 
 

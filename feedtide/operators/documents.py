@@ -62,10 +62,8 @@ def explode_fields(records: DataFrame) -> DataFrame:
 
 
 def first_documents(stored_posts: DataFrame, *fields: str) -> DataFrame:
-    """Each id's first inserted document, with its ``fields`` as variants, ``docs`` and ``first_stored_at``."""
-    totals = F.count("*").alias("docs"), F.min("stored_at").alias("first_stored_at")
-    parsed = stored_posts.withColumn("parsed", parse_object("doc", ", ".join(f"{name} variant" for name in fields)))
-    return first_per_key(parsed.select("*", "parsed.value.*").drop("doc", "parsed"), ["id"], ["doc_id"], *totals)
+    """Each id's first inserted document, with ``docs``, ``first_stored_at`` and its scalar ``fields`` as text."""
+    return _first_documents(stored_posts, {name: text_of(F.col(name)) for name in fields})
 
 
 def typed_documents(stored_posts: DataFrame, *fields: str) -> DataFrame:
@@ -76,5 +74,13 @@ def typed_documents(stored_posts: DataFrame, *fields: str) -> DataFrame:
             return text_of(F.col(name), "string")
         return read_as(F.col(name).try_cast("string"), POST_FIELDS[name])
 
-    columns = (typed(name).alias(name) for name in fields)
-    return first_documents(stored_posts, *fields).select("id", "doc_id", "stored_at", "docs", *columns)
+    firsts = _first_documents(stored_posts, {name: typed(name) for name in fields})
+    return firsts.select("id", "doc_id", "stored_at", "docs", *fields)
+
+
+def _first_documents(stored_posts: DataFrame, readers: dict[str, Column]) -> DataFrame:
+    """Documents are cut down to the fields in ``readers``, which see them as variants, before the shuffle."""
+    parsed = stored_posts.withColumn("parsed", parse_object("doc", ", ".join(f"{name} variant" for name in readers)))
+    fields = parsed.select("*", "parsed.value.*").withColumns(readers).drop("doc", "parsed")
+    totals = F.count("*").alias("docs"), F.min("stored_at").alias("first_stored_at")
+    return first_per_key(fields, ["id"], ["doc_id"], *totals)

@@ -62,7 +62,7 @@ def _mark_first(batch: DataFrame) -> DataFrame:
     """Bring each record together with the state's row for its position, if there is one."""
     return (
         batch.groupBy(*POSITION)
-        .agg(*(F.any_value(name, ignoreNulls=True).alias(name) for name in ("id", IS_FIRST, "content")))
+        .agg(*(F.max(name).alias(name) for name in ("id", IS_FIRST, "content")))
         .where(F.col("content").isNotNull())
         .withColumn("content", F.when(F.col(IS_FIRST), F.col("content")))
         .select("id", *POSITION, IS_FIRST, "content.*")

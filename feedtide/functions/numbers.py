@@ -23,7 +23,7 @@ def read_integer(text: Column) -> Column:
 
 def read_flag(text: Column) -> Column:
     """True for "true" in any case; false for anything else, null included."""
-    return F.coalesce(text.rlike(r"(?i)\Atrue\z"), F.lit(False))
+    return F.lower(text).eqNullSafe("true")
 
 
 def read_as(text: Column, sql_type: str) -> Column:

@@ -64,12 +64,13 @@ def classify_replies(records: DataFrame, fields: Sequence[str] = ()) -> DataFram
     the outcome is 'post'; and the post's ``fields``, of which one of the wrong kind reads as missing.
     Only those fields are parsed. A refusal counts as such even if it carries a listing too.
     """
-    names = ["id", *fields]
-    declared = ", ".join(f"{name} string" for name in names)
-    post, doubtful, refused = newest_post(), doubtful_fields("record_value", POST_PATH), refusal()
+    declared = ", ".join(f"{name} string" for name in ("id", *fields))
+    post, doubtful, refused = F.col("post"), doubtful_fields("record_value", POST_PATH), refusal()
 
-    def scalar(text: Column, index: Column) -> Column:
-        return F.when(~is_nested(text, doubtful[F.lit(names)[index]]), text)
+    def read(name: str, sql_type: str) -> Column:
+        if sql_type == "string":
+            return F.when(~is_nested(post[name], doubtful[name]), post[name])
+        return read_as(post[name], sql_type)
 
     outcome = (
         F.when(F.col("id").isNotNull(), "post")
@@ -79,14 +80,13 @@ def classify_replies(records: DataFrame, fields: Sequence[str] = ()) -> DataFram
         .when(post.isNull(), "no_post")
         .otherwise("no_id")
     )
-    scalars = F.transform(F.array(*(post[name] for name in names)), scalar)
     return (
         parse_replies(records, f"struct<{declared}>")
-        .withColumn("scalars", once(scalars))
-        .withColumn("id", F.when(refused.isNull(), F.col("scalars")[0]))
+        .withColumn("post", once(newest_post()))
+        .withColumn("id", once(F.when(refused.isNull(), read("id", "string"))))
         .withColumn("outcome", F.coalesce(refused, outcome))
-        .withColumns({name: read_as(F.col("scalars")[names.index(name)], POST_FIELDS[name]) for name in fields})
-        .drop("reply", "scalars")
+        .withColumns({name: read(name, POST_FIELDS[name]) for name in fields})
+        .drop("reply", "post")
     )
 
 

@@ -21,6 +21,8 @@ DEFAULTS = {
     # A micro-batch runs hundreds of generated classes. These two let the next one use them again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM does not compile longer methods, so Spark should not generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

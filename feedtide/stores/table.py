@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedtide.functions.times import instant, utc_date
-from feedtide.operators.skew import fits_broadcast
+from feedtide.operators.skew import SALT, fits_broadcast
 from feedtide.stores.folders import Folder
 
 # Optional columns of a write. One takes a row out; the other promises that the table lacks its key.
@@ -28,6 +28,7 @@ REMOVED = "removed"
 NEW_KEY = "new_key"
 WRITES_PER_COMPACTION = 32
 
+_DAY_SALTS = 32
 _FOLDER = re.compile(r"commit=(?P<last>\d{10})_(?P<first>\d+)_(?P<label>[A-Za-z0-9-]+)_[0-9a-f]{8}")
 
 
@@ -182,7 +183,8 @@ class KeyedTable:
         rows = self._scan([]).unionByName(rows, allowMissingColumns=True)
         rows = rows.select(*self.columns, "saved_at", REMOVED, NEW_KEY).fillna(False, [REMOVED, NEW_KEY])
         if self.dated_by:
-            # Spark gives a small day one file, and splits a large one over many tasks.
-            rows = rows.withColumn("day", utc_date(self.dated_by)).hint("rebalance", "day")
+            # The salt spreads a busy day over the tasks. Spark merges small parts and splits large ones further.
+            rows = rows.withColumns({"day": utc_date(self.dated_by), SALT: F.pmod(F.xxhash64(*self.keys), _DAY_SALTS)})
+            rows = rows.hint("rebalance", "day", SALT).drop(SALT)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self._day).parquet(f"{self.path}/{folder}")

@@ -1,6 +1,7 @@
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -68,6 +69,13 @@ def test_reading_recent_rows_opens_no_older_file(table):
     assert titles(table.read(since=int(at(0).timestamp()))) == [("recent", "1")]
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_one_busy_instant_is_written_by_many_tasks(table):
+    table.upsert(titled(table, **{f"p{number}": "x" for number in range(1_000)}), "one")
+    sizes = [pq.read_metadata(file).num_rows for file in Path(table.path).glob("*/*/*.parquet")]
+    assert sum(sizes) == 1_000 and max(sizes) < 500
+
+
 def test_compaction_keeps_the_rows_and_frees_the_folders_it_replaces(table, monkeypatch):
     def labels(paths):
         return sorted({re.search(r"commit=0*(\d+_\d+_[a-z]+)", path)[1] for path in paths})

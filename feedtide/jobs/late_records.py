@@ -34,7 +34,7 @@ def load_sightings(sightings: DataFrame, posts: PostStore, metrics: MetricStore)
     label = new_label("load")
     with cached(first_seen(sightings)) as candidates:
         if changes := PostChanges.spanning(candidates, posts, label):
-            posts.admit(candidates, label)
+            posts.admit(candidates, label, changes.since)
             metrics.refresh(changes)
     return (
         posts.changes(label)

@@ -19,7 +19,7 @@ class Folder:
         """The names of its entries that match ``pattern``."""
         if not self._files.exists(self._path):
             return []
-        # Asking the JVM for each entry's name would take three round trips per entry.
+        # Asking the JVM for each entry's name would take three calls per entry.
         paths = self._apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
         return list(pattern.finditer(self._apache.commons.lang3.ArrayUtils.toString(paths)))
 

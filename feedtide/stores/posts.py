@@ -22,19 +22,24 @@ class PostStore(KeyedTable):
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         super().__init__(spark, path, schema, ["id", "arrival_ts"], dated_by="arrival_ts")
 
-    def admit(self, candidates: DataFrame, label: str, search_from: int | None = None) -> None:
+    def admit(self, candidates: DataFrame, label: str, since: int | None = None, screened: bool = False) -> None:
         """Store the candidates, one per id, that are new or that arrived before the stored post.
 
         A displaced post is recorded as removed, so that whatever counted it can be corrected.
-        A caller that knows no candidate to be stored before some epoch second passes that as
-        ``search_from``, and older days are not read.
+        If no candidate arrived before the epoch second ``since``, only the ids of older days are
+        read. If the candidates are ``screened`` against all earlier posts, not even those are.
         """
         if self.has(label):
             return
-        rivals = candidates.select("id", position().alias("rival"))
-        stored = self.read(search_from).drop("doc", "nested_fields", "saved_at", "day").join(rivals, "id")
-        standing = stored.where(position() <= F.col("rival")).select("id")
-        displaced = stored.where(position() > F.col("rival")).drop("rival").withColumn(REMOVED, F.lit(True))
+        rivals, recent = candidates.select("id", position().alias("rival")), self.read(since)
+        searched = recent if screened else self.read()
+        standing = searched.join(rivals, "id").where(position() <= F.col("rival")).select("id")
+        displaced = (
+            recent.join(rivals, "id")
+            .where(position() > F.col("rival"))
+            .drop("rival", "doc", "nested_fields")
+            .withColumn(REMOVED, F.lit(True))
+        )
         admitted = self.stored_form(candidates.join(standing, "id", "left_anti")).withColumn(NEW_KEY, F.lit(True))
         self.upsert(admitted.unionByName(displaced, allowMissingColumns=True), label)
 

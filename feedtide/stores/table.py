@@ -145,11 +145,12 @@ class KeyedTable:
         return live
 
     def _scan(self, commits: list[_Commit], since: int | None = None) -> DataFrame:
-        reader = self.spark.read.schema(self._stored_schema)
         if not commits:
             # The limit lets the optimizer drop joins and unions with a table that is still empty.
-            return reader.parquet().limit(0)
-        rows = reader.option("basePath", self.path).parquet(*(commit.folder for commit in commits))
+            no_rows = F.lit(None).cast(f"array<struct<{self._stored_schema}>>")
+            return self.spark.range(0).select(F.inline(no_rows)).limit(0)
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
+        rows = reader.parquet(*(commit.folder for commit in commits))
         if since is None:
             return rows
         return rows.where((F.col("day") >= utc_date(instant(since))) & (F.col(self.dated_by) >= instant(since)))

@@ -48,10 +48,9 @@ def store_first_seen(
     def store(batch: DataFrame, number: int, label: str) -> None:
         with cached(_mark_first(batch)) as marked:
             changes = PostChanges.spanning(marked, posts, label)
-            # If this stream made every write so far, its state knows every stored id, and a
-            # candidate can only displace a later post. Otherwise the whole store is searched.
-            search_from = changes.since if changes and posts.writes() == number else None
-            posts.admit(marked.where(F.col("id").isNotNull()), label, search_from)
+            # The state knows every stored id only if this stream made every write so far.
+            screened = posts.writes() == number
+            posts.admit(marked.where(F.col("id").isNotNull()), label, changes and changes.since, screened)
             if changes:
                 on_change(changes, marked)
 

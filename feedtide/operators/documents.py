@@ -81,6 +81,7 @@ def typed_documents(stored_posts: DataFrame, *fields: str) -> DataFrame:
 def _first_documents(stored_posts: DataFrame, readers: dict[str, Column]) -> DataFrame:
     """Documents are cut down to the fields in ``readers``, which see them as variants, before the shuffle."""
     parsed = stored_posts.withColumn("parsed", parse_object("doc", ", ".join(f"{name} variant" for name in readers)))
-    fields = parsed.select("*", "parsed.value.*").withColumns(readers).drop("doc", "parsed")
+    variants = parsed.withColumns({name: F.col("parsed.value")[name] for name in readers})
+    fields = variants.withColumns(readers).drop("doc", "parsed")
     totals = F.count("*").alias("docs"), F.min("stored_at").alias("first_stored_at")
     return first_per_key(fields, ["id"], ["doc_id"], *totals)

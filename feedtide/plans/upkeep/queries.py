@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtide.functions.json_values import text_of
 from feedtide.functions.times import utc_date
 from feedtide.jobs.late_records import load_sightings, split_late
 from feedtide.jobs.merge import merge_posts, read_document_store
@@ -32,7 +31,7 @@ def merge_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("doc_id") >= first_new_doc).alias("inserted"),
         "docs",
         F.col("first_stored_at").alias("stored_at"),
-        F.when(~nested_title, text_of(F.col("title"))).alias("title"),
+        F.when(~nested_title, F.col("title")).alias("title"),
     )
 
 
@@ -77,7 +76,7 @@ def reconcile_topic_and_store(spark: SparkSession, data_dir: str) -> DataFrame:
     sightings = decode_records(read_table(spark, data_dir, "topic_records"), compared)
     in_topic = first_seen(sightings).select("id", F.struct(*compared).alias("seen"))
     in_store = first_documents(read_table(spark, data_dir, "stored_posts"), *compared).select(
-        "id", "docs", F.struct(*(text_of(F.col(name)).alias(name) for name in compared)).alias("stored")
+        "id", "docs", F.struct(*compared).alias("stored")
     )
     seen, stored = F.col("seen"), F.col("stored")
     status = (

@@ -4,13 +4,18 @@ uses AS (
     WHERE author NOT IN ('', '[deleted]') AND domain <> '' AND NOT starts_with(domain, 'self.')
 ),
 rare AS MATERIALIZED (SELECT * FROM uses QUALIFY count(*) OVER (PARTITION BY domain) BETWEEN 2 AND 5),
-reach AS (
-    SELECT author, author AS reached FROM rare
-    UNION
-    SELECT reach.author, far.author
-    FROM reach JOIN rare AS near ON near.author = reached JOIN rare AS far ON far.domain = near.domain
+labels(author, group_id) USING KEY (author) AS (
+    SELECT DISTINCT author, author FROM rare
+    UNION ALL
+    SELECT far.author, min(changed.group_id)
+    FROM labels AS changed
+    JOIN rare AS near ON near.author = changed.author
+    JOIN rare AS far ON far.domain = near.domain
+    JOIN recurring.labels AS known ON known.author = far.author
+    WHERE changed.group_id < known.group_id
+    GROUP BY far.author
 ),
-members AS (SELECT author, min(reached) AS group_id, count(*) AS group_authors FROM reach GROUP BY author),
+members AS (SELECT author, group_id, count(*) OVER (PARTITION BY group_id) AS group_authors FROM labels),
 domains AS (
     SELECT group_id, count(DISTINCT domain) AS group_domains FROM members JOIN rare USING (author) GROUP BY group_id
 )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.llm.decontamination import benchmark_matches
+from feedtide.llm.language import fit_languages, identify_languages
 from feedtide.llm.licenses import scan_licenses
 from feedtide.llm.sharding import assign_shards, with_sizes
+from feedtide.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -42,3 +44,23 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity ``score`` and verdict. The labels of a ``held_out`` fifth are not learnt from."""
+    docs, held_out = corpus_table(spark, sf_dir), _in_fold(0, of=5)
+    model = fit_toxicity(docs, corpus_table(spark, sf_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's likeliest language and its probability. A ``held_out`` quarter is not learnt from."""
+    docs, held_out = corpus_table(spark, sf_dir), _in_fold(2, of=4)
+    predicted = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the checksum of ``doc_id`` puts a row in that fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.llm.decontamination import benchmark_matches
+from feedtide.llm.exact_dedup import deduplicate_files
 from feedtide.llm.language import fit_languages, identify_languages
 from feedtide.llm.licenses import scan_licenses
+from feedtide.llm.packing import pack_pieces
 from feedtide.llm.sharding import assign_shards, with_sizes
+from feedtide.llm.tokens import token_pieces
 from feedtide.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from feedtide.sources.tables import table_pattern
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -61,6 +65,18 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    pieces = token_pieces(corpus_table(spark, sf_dir))
+    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each document, which of the documents with its text stays, white space apart."""
+    groups = deduplicate_files(spark, table_pattern(sf_dir, "documents")).groups()
+    return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of ``doc_id`` puts a row in that fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

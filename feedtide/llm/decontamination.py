@@ -57,9 +57,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, limits: Limits = Limits
 def decontaminate(docs: DataFrame, items: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """``docs`` without the contaminated ones, and with overlong spans cut from the texts of the others."""
     overlong = F.filter("found.spans", lambda span: span["end"] - span["start"] > limits.span_words)
-    text = without_spans(F.col("row.text"), overlong, NOT_ALPHANUMERIC)
-    kept = _matched(docs, items, limits).where(~F.col("contaminated"))
-    return kept.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return without_spans(_matched(docs, items, limits).where(~F.col("contaminated")), overlong, NOT_ALPHANUMERIC)
 
 
 def _matched(docs: DataFrame, items: DataFrame, limits: Limits) -> DataFrame:

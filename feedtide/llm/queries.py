@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 
 from feedtide.llm.decontamination import benchmark_matches
 from feedtide.llm.exact_dedup import deduplicate_files
+from feedtide.llm.jaccard_join import near_duplicate_classes
 from feedtide.llm.language import fit_languages, identify_languages
 from feedtide.llm.licenses import scan_licenses
 from feedtide.llm.packing import pack_pieces
+from feedtide.llm.passages import repeated_passages
+from feedtide.llm.pseudo_likelihood import fit_masked_model, pseudo_likelihoods
 from feedtide.llm.sharding import assign_shards, with_sizes
 from feedtide.llm.tokens import token_pieces
-from feedtide.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from feedtide.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from feedtide.sources.tables import table_pattern
 
+# Which fold, of how many, each classifier is not shown, so that its accuracy can be measured there.
+_TOXICITY_FOLD = 0, 5
+_LANGUAGE_FOLD = 2, 4
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """``documents``, their ``labels`` or the ``benchmark``, with all columns."""
@@ -52,22 +59,32 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's toxicity ``score`` and verdict. The labels of a ``held_out`` fifth are not learnt from."""
-    docs, held_out = corpus_table(spark, sf_dir), _in_fold(0, of=5)
-    model = fit_toxicity(docs, corpus_table(spark, sf_dir, "labels").where(~held_out))
+    scored = score_toxicity(corpus_table(spark, sf_dir), toxicity_model(spark, sf_dir))
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    return scored.select("doc_id", _in_fold(*_TOXICITY_FOLD).alias("held_out"), "score", predicted)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The classifier learnt from a folder's labelled documents, but for those held out."""
+    labels = corpus_table(spark, data_dir, "labels").where(~_in_fold(*_TOXICITY_FOLD))
+    return fit_toxicity(corpus_table(spark, data_dir), labels)
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's likeliest language and its probability. A ``held_out`` quarter is not learnt from."""
-    docs, held_out = corpus_table(spark, sf_dir), _in_fold(2, of=4)
+    docs, held_out = corpus_table(spark, sf_dir), _in_fold(*_LANGUAGE_FOLD)
     predicted = identify_languages(docs, fit_languages(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = token_pieces(corpus_table(spark, sf_dir))
+    """Where each piece of each document lies in sequences of 2,048 tokens."""
+    return sequence_layout(corpus_table(spark, sf_dir))
+
+
+def sequence_layout(docs: DataFrame) -> DataFrame:
+    """The packed pieces of ``docs``, each with a checksum in place of its ids."""
+    pieces = token_pieces(docs)
     return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
@@ -77,6 +94,22 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class, where a Jaccard similarity of 0.8 between sets of five-word shingles is a link."""
+    return near_duplicate_classes(corpus_table(spark, sf_dir))
+
+
+def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each passage of 50 words or more that repeats an earlier document, with its place in both."""
+    return repeated_passages(corpus_table(spark, sf_dir))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's pseudo-likelihood under a masked model of the whole corpus."""
+    docs = corpus_table(spark, sf_dir)
+    return pseudo_likelihoods(docs, fit_masked_model(docs))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of ``doc_id`` puts a row in that fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -8,7 +8,7 @@ from functools import cache, cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # What may separate words, each as the inside of a character class. Both are ASCII only.
@@ -107,15 +107,22 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ascending[run_starts(ascending)]
 
 
-def without_spans(text: Column, spans: Column, separators: str) -> Column:
-    """``text`` without the words from ``start`` up to ``end`` of any span, nor the separators after them."""
+def without_spans(rows: DataFrame, spans: Column, separators: str) -> DataFrame:
+    """The documents in the struct ``row``, without the words from ``start`` up to ``end`` of any of their spans.
+
+    The separators after such a word go too. Where a text is cut, a column ``n_chars`` is brought up to date.
+    """
 
     def stays(_: Column, number: Column) -> Column:
         return ~F.exists(spans, lambda span: (span["start"] <= number) & (number < span["end"]))
 
-    lead = F.regexp_extract(text, f"^[{separators}]*", 0)
-    words = F.regexp_extract_all(text, F.lit(f"[^{separators}]+[{separators}]*"), 0)
-    return F.when(F.size(spans) > 0, F.concat(lead, F.array_join(F.filter(words, stays), ""))).otherwise(text)
+    lead = F.regexp_extract("row.text", f"^[{separators}]*", 0)
+    words = F.regexp_extract_all("row.text", F.lit(f"[^{separators}]+[{separators}]*"), 0)
+    text = F.concat(lead, F.array_join(F.filter(words, stays), ""))
+    cut, fields = F.col("row").withField("text", text), rows.schema["row"].dataType
+    if "n_chars" in fields.names:
+        cut = cut.withField("n_chars", F.length(text).cast(fields["n_chars"].dataType))
+    return rows.select(F.inline(F.array(F.when(F.size(spans) > 0, cut).otherwise(F.col("row")))))
 
 
 @cache

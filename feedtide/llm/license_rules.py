@@ -113,7 +113,7 @@ def _grants() -> tuple[dict[str, str], list[Rule]]:
     """The sentences that grant a licence by name, and their rules."""
 
     def number(version: str) -> str:
-        return version.replace(".0", "(?: 0)?").replace(".", " ")
+        return version.replace(".0", r"(?: 0|(?! [1-9]\b))").replace(".", " ")
 
     sentences, rules, named = {}, [], list(_NAMED)
     for code, category in _COMMONS:

@@ -58,7 +58,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, classes: int = LENG
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids`` padded to ``capacity``, its real ``tokens``, and its pieces' ``offsets``."""
+    """Per ``sequence_id``: its ``ids`` padded to ``capacity``, its real ``tokens``, and its pieces' ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     padded = F.rpad(ids, 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))

@@ -4,11 +4,15 @@ Seeds are minimizers of word k-mers (Schleimer, Wilkerson and Aiken, 2003). Each
 holder, the document with the smallest id, so the matches grow with the copies and not with their pairs.
 The matches of a document and a source are chained and aligned in ``chaining``; only the words around
 a chain are fetched for that.
+
+The first holders of a passage's seeds may have only scraps of it. So a second search takes every run of
+``min_words`` words that is still intact, and has shared seeds, as a seed itself. After that, no such run
+is left intact in two documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -16,16 +20,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from feedtide.llm.chaining import Anchor, Passage, align, anchors_of, chains
-from feedtide.llm.tasks import join_measured, map_chunks, texts_of
-from feedtide.llm.words import GOLDEN, WHITESPACE, Words, positions, run_starts, without_spans
+from feedtide.llm.tasks import join_measured, map_chunks, map_rows, texts_of
+from feedtide.llm.words import GOLDEN, WHITESPACE, Words, gram_hashes, positions, run_starts, without_spans
 from feedtide.operators.skew import lookup
 from feedtide.scratch import materialize
 
 _PAIR = "doc_id bigint, source_doc_id bigint"
+_SEEDS = "seed bigint, doc_id bigint, at int, held boolean"
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,15 @@ class Repeats:
     window: int = 12
     max_gap: int = 100
 
+    def __post_init__(self) -> None:
+        if self.sure_seeds < 2:
+            raise ValueError("min_words must leave room for two windows of seeds")
+
+    @property
+    def sure_seeds(self) -> int:
+        """The fewest seeds that two copies of ``min_words`` words share."""
+        return (self.min_words - self.seed_words + 1) // self.window
+
 
 def repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """One row for each passage of a document that an earlier document, by id, has too.
@@ -52,23 +64,22 @@ def repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFram
     Rows that share an id are one document: they don't repeat each other, and repeated rows count once.
     """
     texts = texts_of(docs).where(F.col("doc_id").isNotNull())
-    found = materialize(_chained(_matches(texts, repeats), repeats), "passages")
-    involved = found.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id")).distinct()
-    words = materialize(_word_lists(join_measured(texts, involved, ["doc_id"], "left_semi").distinct()), "passages")
-
-    def around(first: str, last: str) -> Column:
-        return F.substring("all_words", 4 * F.col(first) + 1, 4 * (F.col(last) - F.col(first)))
+    shared = _shared(_short_seeds(texts, repeats))
+    seeded = shared.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("places"))
+    seeded = materialize(seeded.where(F.size("places") >= repeats.sure_seeds), "passages")
+    chained = _chained(shared, repeats.seed_words, 2, repeats.max_gap)
+    wanted = seeded.select("doc_id").union(chained.select(F.explode(F.array("doc_id", "source_doc_id")))).distinct()
+    words = materialize(_word_lists(join_measured(texts, wanted, ["doc_id"], "left_semi")).distinct(), "passages")
+    found = materialize(_aligned(chained, words, repeats), "passages")
 
-    found = lookup(found, words.withColumnRenamed("doc_id", "source_doc_id"), ["source_doc_id"], small=False)
-    found = found.withColumn("source", around("source_from", "source_to")).drop("all_words")
-    found = found.join(words, "doc_id").withColumn("words", around("from", "to"))
-    return _aligned(found, repeats).distinct()
+    rest = seeded.join(_spans(found), "doc_id", "left").join(words, "doc_id")
+    hidden = _chained(_shared(_long_seeds(rest, repeats)), repeats.min_words, 1, repeats.max_gap)
+    return found.union(_aligned(hidden, words, repeats)).distinct()
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with the ``passages`` cut out of their texts. The first holder of a passage keeps it."""
-    spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(spans, "doc_id", "left")
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(_spans(passages), "doc_id", "left")
     return without_spans(rows, F.col("spans"), WHITESPACE)
 
 
@@ -85,11 +96,15 @@ def minimizers(words: Words, repeats: Repeats) -> tuple[np.ndarray, np.ndarray]:
     return first[chosen], hashes[chosen]
 
 
-def _matches(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """Where (``at``) a document has a seed whose first holder has it at ``source_at``.
+def _spans(passages: DataFrame) -> DataFrame:
+    return passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
-    A seed's n-th occurrence in a text is matched with the first holder of an n-th occurrence, so that
-    periodic text chains up, and also with the first holder of any.
+
+def _short_seeds(texts: DataFrame, repeats: Repeats) -> DataFrame:
+    """The minimizers of each document, and the word that each is ``at``.
+
+    A k-mer's n-th occurrence in a text is a seed of its own, so that periodic text chains up. It also
+    looks for the holder of a first occurrence, in a row that is not ``held``.
     """
 
     def sow(chunk: pa.RecordBatch) -> list:
@@ -105,40 +120,66 @@ def _matches(texts: DataFrame, repeats: Repeats) -> DataFrame:
         owner = words.owners[first[order]]
         return [seed[order], chunk["doc_id"].take(owner), first[order] - words.bounds[owner], order < len(keys)]
 
-    seeds = materialize(map_chunks(texts, sow, "seed bigint, doc_id bigint, at int, held boolean"), "passages")
-    holders = seeds.where("held").groupBy("seed")
-    holders = holders.agg(
-        F.min("doc_id").alias("source_doc_id"), F.min_by("at", "doc_id").alias("source_at"), F.max("doc_id").alias("last")
+    return map_chunks(texts, sow, _SEEDS)
+
+
+def _long_seeds(docs: DataFrame, repeats: Repeats) -> DataFrame:
+    """Each run of ``min_words`` words that touches none of the ``spans`` and has enough ``places`` of shared seeds."""
+    length, last_seed = repeats.min_words, repeats.min_words - repeats.seed_words
+
+    def sow(doc_id: int, all_words: bytes, places: list[int], spans: list[dict] | None) -> Iterator[tuple]:
+        words = np.frombuffer(all_words, "<u4")
+        at = np.arange(len(words) - length + 1)
+        open_runs = np.searchsorted(places, at + last_seed, "right") - np.searchsorted(places, at) >= repeats.sure_seeds
+        for span in spans or ():
+            open_runs[max(span["start"] - length + 1, 0) : span["end"]] = False
+        if open_runs.any():
+            yield doc_id, gram_hashes(words, range(length))[open_runs].view(np.int64), at[open_runs]
+
+    sown = map_rows(
+        docs.select("doc_id", "all_words", "places", "spans"), sow, "doc_id bigint, seed array<bigint>, at array<int>"
+    )
+    return sown.select("doc_id", F.inline(F.arrays_zip("seed", "at")), F.lit(True).alias("held"))
+
+
+def _shared(seeds: DataFrame) -> DataFrame:
+    """The seeds that several documents hold, each with its first holder and the ``source_at`` there."""
+    seeds = materialize(seeds, "passages")
+    # A struct would order these too, but would turn the aggregation into a sort.
+    first = F.min(F.col("doc_id").cast("decimal(20)") * (1 << 32) + F.col("at"))
+    holders = (
+        seeds.where("held")
+        .groupBy("seed")
+        .agg(F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last"), first.alias("first"))
+        .where(F.col("source_doc_id") < F.col("last"))
+        .select("seed", "source_doc_id", F.pmod("first", F.lit(1 << 32)).cast("int").alias("source_at"))
     )
     # Stored, not piped into the join: only then can Spark split the rows of a hot seed over several tasks.
-    shared = materialize(holders.where(F.col("source_doc_id") < F.col("last")).drop("last"), "passages")
-    return seeds.join(shared, "seed").where(F.col("doc_id") > F.col("source_doc_id"))
+    return materialize(seeds.join(materialize(holders, "passages"), "seed").drop("seed", "held"), "passages")
 
 
-def _chained(matches: DataFrame, repeats: Repeats) -> DataFrame:
-    """The chains of two seeds or more, each with its ``anchors`` and the ranges of words that its alignment may read.
+def _chained(shared: DataFrame, seed_words: int, min_seeds: int, max_gap: int) -> DataFrame:
+    """The chains of ``min_seeds`` or more, each with its ``anchors`` and the ranges of words that aligning may read.
 
     The matches of one pair are gathered in a row. They number at most twice the document's words.
     """
-    schema = f"{_PAIR}, from int, to int, source_from int, source_to int, anchors array<array<int>>"
-    layout, margin = pa.struct(to_arrow_schema(StructType.fromDDL(schema))), repeats.max_gap
-
-    def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-        places, ids = batch["places"], zip(batch["doc_id"].to_pylist(), batch["source_doc_id"].to_pylist(), strict=True)
-        for pair, own in zip(ids, places, strict=True):
-            seeds = (divmod(place, 1 << 32) for place in own.values.to_numpy().tolist())
-            for chain in chains(anchors_of(seeds, repeats.seed_words), margin):
-                if chain[-1].end - chain[0].start > repeats.seed_words:
-                    start, source_start = max(chain[0].start - margin, 0), max(chain[0].source_start - margin, 0)
-                    anchors = [(each.start - start, each.source_start - source_start, each.length) for each in chain]
-                    yield *pair, start, chain[-1].end + margin, source_start, chain[-1].source_end + margin, anchors
 
-    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_struct_array(pa.array(list(rows_of(batch)), layout)) for batch in batches)
-
-    place = F.shiftleft(F.col("at").cast("bigint"), 32) + F.col("source_at")
-    pairs = matches.groupBy("doc_id", "source_doc_id").agg(F.collect_set(place).alias("places"))
-    return pairs.where(F.size("places") > 1).mapInArrow(link, schema)
+    def link(doc_id: int, source_id: int, places: list[int]) -> Iterator[tuple]:
+        for chain in chains(anchors_of((divmod(place, 1 << 32) for place in places), seed_words), max_gap):
+            first, last = chain[0], chain[-1]
+            if last.end - first.start >= seed_words + min_seeds - 1:
+                start, source_start = max(first.start - max_gap, 0), max(first.source_start - max_gap, 0)
+                anchors = [(each.start - start, each.source_start - source_start, each.length) for each in chain]
+                yield doc_id, source_id, start, last.end + max_gap, source_start, last.source_end + max_gap, anchors
+
+    pairs = (
+        shared.where(F.col("doc_id") > F.col("source_doc_id"))
+        .groupBy("doc_id", "source_doc_id")
+        .agg(F.collect_set(F.shiftleft(F.col("at").cast("bigint"), 32) + F.col("source_at")).alias("places"))
+        .where(F.size("places") >= min_seeds)
+    )
+    schema = f"{_PAIR}, from int, to int, source_from int, source_to int, anchors array<array<int>>"
+    return materialize(map_rows(pairs, link, schema), "passages")
 
 
 def _word_lists(texts: DataFrame) -> DataFrame:
@@ -152,22 +193,24 @@ def _word_lists(texts: DataFrame) -> DataFrame:
     return map_chunks(texts, encode, "doc_id bigint, all_words binary")
 
 
-def _aligned(found: DataFrame, repeats: Repeats) -> DataFrame:
+def _aligned(chained: DataFrame, words: DataFrame, repeats: Repeats) -> DataFrame:
     """The passages of the chains that are long enough."""
-    schema = f"{_PAIR}, {', '.join(f'{name} bigint' for name in Passage._fields)}"
-    layout = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
-
-    def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for row in zip(*batch.columns, strict=True):
-            doc_id, source_id, start, source_start, anchors, *texts = (value.as_py() for value in row)
-            words, source = (np.frombuffer(text, "<u4").tolist() for text in texts)
-            for each in align(map(Anchor._make, anchors), words, source):
-                if each.end - each.start >= repeats.min_words:
-                    there = source_start + each.source_start, source_start + each.source_end
-                    yield doc_id, source_id, start + each.start, start + each.end, *there, each.edits
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_struct_array(pa.array(list(rows_of(batch)), layout)) for batch in batches)
-
-    needed = found.select("doc_id", "source_doc_id", "from", "source_from", "anchors", "words", "source")
-    return needed.mapInArrow(compare, schema)
+
+    def around(first: str, last: str) -> Column:
+        return F.substring("all_words", 4 * F.col(first) + 1, 4 * (F.col(last) - F.col(first)))
+
+    def compare(doc_id: int, source_id: int, start: int, source_start: int, anchors: list, *texts: bytes) -> Iterator:
+        for each in align(map(Anchor._make, anchors), *(np.frombuffer(text, "<u4").tolist() for text in texts)):
+            if each.end - each.start >= repeats.min_words:
+                there = source_start + each.source_start, source_start + each.source_end
+                yield doc_id, source_id, start + each.start, start + each.end, *there, each.edits
+
+    needed = (
+        lookup(chained, words.withColumnRenamed("doc_id", "source_doc_id"), ["source_doc_id"], small=False)
+        .withColumn("source", around("source_from", "source_to"))
+        .drop("all_words")
+        .join(words, "doc_id")
+        .withColumn("own", around("from", "to"))
+        .select("doc_id", "source_doc_id", "from", "source_from", "anchors", "own", "source")
+    )
+    return map_rows(needed, compare, ", ".join([_PAIR, *(f"{name} bigint" for name in Passage._fields)]))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +20,7 @@ from feedtide.operators.skew import fits_broadcast, spread
 CHUNK_BYTES = 1 << 19
 # What a row counts besides its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 64
+_ROWS_PER_BATCH = 256
 _SLICE = 1 << 13
 
 
@@ -62,6 +63,20 @@ def map_chunks(
     return rows.mapInArrow(apply, schema)
 
 
+def map_rows(rows: DataFrame, work: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """Replace each row by those that ``work`` makes of its values, for work that far outweighs reading a row."""
+    share_package(rows.sparkSession)
+    layout = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (row for batch in batches for row in zip(*batch.columns, strict=True))
+        made = (new for row in given for new in work(*(value.as_py() for value in row)))
+        while part := list(islice(made, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(part, layout))
+
+    return rows.mapInArrow(apply, schema)
+
+
 def sum_over_tasks(
     rows: DataFrame, add: Callable[[np.ndarray, Iterator[pa.Array]], None], size: int, kind: type = np.float64
 ) -> np.ndarray:

@@ -66,14 +66,9 @@ class Words:
 
     def grams(self, offsets: tuple[int, ...] | range) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of each pattern of words at ``offsets`` that lies within one text."""
-        reach = offsets[-1]
-        count = max(len(self) - reach, 0)
-        combined = np.full(count, reach, np.uint64)
-        for offset in offsets:
-            combined *= GOLDEN
-            combined += self.hashes[offset : offset + count]
-        first = np.flatnonzero(self.owners[:count] == self.owners[reach : reach + count])
-        return first, mix(combined[first])
+        hashes = gram_hashes(self.hashes, offsets)
+        first = np.flatnonzero(self.owners[: len(hashes)] == self.owners[offsets[-1] :])
+        return first, hashes[first]
 
     def strings(self) -> pa.Array:
         """The words themselves."""
@@ -89,6 +84,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def gram_hashes(hashes: np.ndarray, offsets: tuple[int, ...] | range) -> np.ndarray:
+    """A hash of the words at ``offsets`` from each word that has so many after it."""
+    count = max(len(hashes) - offsets[-1], 0)
+    combined = np.full(count, offsets[-1], np.uint64)
+    for offset in offsets:
+        combined *= GOLDEN
+        combined += hashes[offset : offset + count]
+    return mix(combined)
+
+
 def positions(counts: np.ndarray) -> np.ndarray:
     """The numbers from 0 up to each of ``counts``, one run after the other."""
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)

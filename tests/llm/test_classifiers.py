@@ -76,7 +76,8 @@ def test_held_out_languages(spark, sample_dir):
 def test_languages_of_odd_rows_and_held_out_labels_are_not_learnt(spark, tmp_path):
     alphabets = {"el": "αβγδε ", "ru": "абвгд "}
     langs = [list(alphabets)[number % 2] for number in range(60)]
-    rows = [(number, "".join(random.Random(number).choices(alphabets[lang], k=80))) for number, lang in enumerate(langs)]
+    draw = random.Random(0)
+    rows = [(number, "".join(draw.choices(alphabets[lang], k=80))) for number, lang in enumerate(langs)]
     labels = ["leak" if zlib.crc32(str(number).encode()) % 4 == 2 else lang for number, lang in enumerate(langs)]
     late = [(100, rows[0][1] + rows[1][1] * 500)]
     data_dir = write_folder(tmp_path, rows + late + odd_rows(), langs=labels + [None] * (1 + len(odd_rows())))

@@ -6,8 +6,8 @@ from tests.llm.corpus import frame, odd_rows, prose
 
 # The notices are made up for the test, from the wording of the public licences.
 BSD = [
-    "Copyright (c) 2020 Example Inc. All rights reserved.\n\nRedistribution and use in source and binary forms, with or\n"
-    "without modification, are permitted provided that the following conditions are met:",
+    "Copyright (c) 2020 Example Inc. All rights reserved.\n\nRedistribution and use in source and binary forms, "
+    "with or\nwithout modification, are permitted provided that the following conditions are met:",
     "* Redistributions of source code must retain the above copyright notice, this list of conditions.",
     "2. Redistributions in binary form must reproduce the above copyright\n * notice, this list of conditions.",
     "3. Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products "
@@ -15,13 +15,14 @@ BSD = [
     'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.',
 ]
 MIT = (
-    "# Permission is hereby granted, free of charge, to any person obtaining a\n# copy of this software to deal in it.\n#\n"
+    "# Permission is hereby granted, free of charge, to any person obtaining a\n# copy of this software.\n#\n"
     "# The above copyright notice and this permission notice shall be included in all copies of the Software.\n"
     '# THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 )
 GPL = (
-    "You can redistribute it and/or modify it under the terms of the GNU Lesser General\nPublic License as published by "
-    "the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."
+    "You can redistribute it and/or modify it under the terms of the GNU Lesser General\nPublic License "
+    "as published by the Free Software Foundation; either version 2.1 of the License, "
+    "or (at your option) any later version."
 )
 CASES = [
     ("\n".join(BSD), ["BSD-3-Clause"], "permissive"),

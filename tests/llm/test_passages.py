@@ -10,7 +10,7 @@ from tests.llm.corpus import frame, odd_rows, prose
 
 SHORT_LISTS = st.lists(st.integers(0, 3), max_size=14)
 PASSAGE, OTHER, LINE = prose("passage", 120), prose("other", 50), prose("line", 7)
-WORDS = PASSAGE.split()
+WORDS, HIDDEN = PASSAGE.split(), prose("hidden", 50).split()
 # Two words are replaced, two deleted and two inserted.
 EDITED = " ".join([*WORDS[:7], "x", *WORDS[8:33], *WORDS[35:60], "y", "z", *WORDS[60:112], "x", *WORDS[113:]])
 ROWS = [
@@ -21,7 +21,11 @@ ROWS = [
     (5, f"{prose(9, 80)} {' '.join(PASSAGE.split()[:49])} {prose(10, 80)}"),
     (6, f"{LINE} " * 12),
     (7, f"{prose(11, 20)} " + f"{LINE} " * 12),
-    *((100 + copy, f"{prose(-copy, copy)} {OTHER}") for copy in range(20, 80)),
+    # Two scraps hold all the seeds of a passage before any document has it whole.
+    (10, " ".join(HIDDEN[:35])),
+    (11, " ".join(HIDDEN[15:])),
+    *((doc_id, f"{prose(doc_id, 30)} {' '.join(HIDDEN)}") for doc_id in (12, 13)),
+    *((100 + copy, f"{prose(100 + copy, copy)} {OTHER}") for copy in range(20, 80)),
     *odd_rows(),
 ]
 
@@ -64,7 +68,7 @@ def test_the_tree_chains_as_well_as_trying_every_predecessor(seed):
 
 def test_planted_passages_are_found_and_nothing_else(passages):
     found = {(row.doc_id, row.source_doc_id, row.start, row.end) for row in passages.collect() if row.doc_id != 3}
-    copies = {(100 + copy, 1, copy, copy + 50) for copy in range(20, 80)}
+    copies = {(100 + copy, 1, copy, copy + 50) for copy in range(20, 80)} | {(13, 12, 30, 80)}
     assert found == {(2, 1, 31, 151), (4, 1, 0, 50), (4, 1, 110, 230), (4, 1, 290, 410), (7, 6, 20, 104)} | copies
 
 

@@ -1,54 +1,54 @@
 """Finding the themes of post titles with latent Dirichlet allocation.
 
 A title is too short to show which words belong together, so titles are pooled, for instance by
-community and day (Mehrotra, Sanner, Buntine and Xie, 2013). A pool is a vector of word counts, no
-larger than the vocabulary however many posts it has.
+community and day (Mehrotra, Sanner, Buntine and Xie, 2013). Every term is hashed into a bucket, so a
+pool is a vector of bounded width however many posts and words there are. Common terms are weighted down.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import StringIndexerModel
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtide.functions.text import terms
+from feedtide.operators.frequency import commonest
 from feedtide.operators.skew import spread
 from feedtide.scratch import materialize, new_folder
 
-VOCABULARY_SIZE = 5_000
-# A word in more than this share of all titles says nothing about a theme.
-MAX_TITLE_SHARE = 0.05
+BUCKETS = 1 << 16
+# A term in more than this share of all titles counts less, and next to nothing if it is in all of them.
+COMMON_SHARE = 0.05
 WORDS_PER_LABEL = 6
-ITERATIONS = 15
-# Online learning takes a fresh random mini-batch of about this many pools in each iteration.
-POOLS_PER_ITERATION = 10_000
+PASSES = 15
+# A weak prior, or the thousands of words that a small theme lacks would outweigh those it has.
+WORD_PRIOR = 0.01
 
 
 def theme_shares(posts: DataFrame, keys: Sequence[str], themes: int) -> DataFrame:
     """Learn ``themes`` themes from the titles, and give each one's ``percentage`` in every group of ``keys``.
 
-    ``theme_words`` names a theme by its likeliest words. In a group whose titles have no word of
-    the vocabulary, the percentages are null.
+    ``theme_words`` names a theme by its likeliest words. In a group whose titles have no word at
+    all, the percentages are null.
     """
     # Every title also gives a null term, whose count is the group's number of posts.
     title_terms = F.array_union(F.coalesce(terms("title"), F.array()), F.array(F.lit(None)))
     counts = posts.select(*keys, F.explode(title_terms).alias("term")).groupBy(*keys, "term").count()
     counts = materialize(counts, "title-terms")
     groups = counts.where(F.col("term").isNull()).select(*keys, F.col("count").alias("posts"))
-    group_count, titles = groups.agg(F.count("*"), F.sum("posts")).first()
+    counts = counts.dropna(subset="term").withColumn("bucket", F.pmod(F.hash("term"), F.lit(BUCKETS)))
 
     labels, mixes = [""] * themes, groups.select(*keys, F.array().cast("array<double>").alias("mix"))
-    if vocabulary := _vocabulary(counts, titles or 0):
-        pools = _pools(counts, keys, vocabulary)
-        rate = min(1.0, POOLS_PER_ITERATION / group_count)
-        model = LDA(k=themes, maxIter=ITERATIONS, subsamplingRate=rate, learningOffset=1.0, seed=0).fit(pools)
-        described = model.describeTopics(WORDS_PER_LABEL).orderBy("topic").take(themes)
-        labels = [" ".join(vocabulary[index] for index in theme.termIndices) for theme in described]
+    if not counts.isEmpty():
+        buckets = materialize(_buckets(counts, groups.agg(F.sum("posts")).first()[0]), "title-buckets")
+        pools = _pools(counts, keys, buckets)
+        learner = LDA(k=themes, maxIter=PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=0)
+        model = learner.setTopicConcentration(WORD_PRIOR).fit(pools)
+        labels = _labels(model, buckets)
         mixes = model.transform(pools).select(*keys, vector_to_array(F.col("topicDistribution")).alias("mix"))
     return (
         groups.join(mixes, list(keys), "left")
@@ -57,28 +57,38 @@ def theme_shares(posts: DataFrame, keys: Sequence[str], themes: int) -> DataFram
     )
 
 
-def _vocabulary(counts: DataFrame, titles: int) -> list[str]:
-    """The most frequent terms among those that recur and are not in too many titles."""
-    telling = (
-        counts.dropna(subset="term")
-        .groupBy("term")
+def _buckets(counts: DataFrame, titles: int) -> DataFrame:
+    """For each bucket in use, its ``index`` among them, its commonest term as its ``name``, and its ``weight``."""
+    rarity = F.log(1 / COMMON_SHARE, (titles + 1) / F.least(F.sum("titles"), F.lit(titles)))
+    return (
+        counts.groupBy("bucket", "term")
         .agg(F.sum("count").alias("titles"))
-        .where(F.col("titles").between(2, MAX_TITLE_SHARE * titles))
+        .groupBy("bucket")
+        .agg(commonest(F.col("term"), F.col("titles")).alias("name"), F.least(rarity, F.lit(1.0)).alias("weight"))
+        .withColumn("index", F.row_number().over(Window.orderBy("bucket")) - 1)
     )
-    return [row.term for row in telling.orderBy(F.desc("titles"), "term").take(VOCABULARY_SIZE)]
 
 
-def _pools(counts: DataFrame, keys: Sequence[str], vocabulary: list[str]) -> DataFrame:
-    """Each group's counts as the sparse vector ``features``, built by writing a vector's stored form."""
-    numbered = StringIndexerModel.from_labels(vocabulary, "term", "index", handleInvalid="skip").transform(counts)
-    entries = F.sort_array(F.collect_list(F.struct("index", "count")))
+def _pools(counts: DataFrame, keys: Sequence[str], buckets: DataFrame) -> DataFrame:
+    """Each group's weighted counts as the sparse vector ``features``, built by writing a vector's stored form."""
+    amount = F.sum(F.col("count") * F.col("weight")).alias("amount")
+    amounts = counts.join(F.broadcast(buckets.drop("name")), "bucket").groupBy(*keys, "index").agg(amount)
+    entries = F.sort_array(F.collect_list(F.struct("index", "amount")))
     vector = F.struct(
         F.lit(0).cast("tinyint").alias("type"),
-        F.lit(len(vocabulary)).alias("size"),
-        entries["index"].cast("array<int>").alias("indices"),
-        entries["count"].cast("array<double>").alias("values"),
+        F.lit(buckets.count()).alias("size"),
+        entries["index"].alias("indices"),
+        entries["amount"].alias("values"),
     )
     path = new_folder(counts.sparkSession, "title-pools")
-    numbered.groupBy(*keys).agg(vector.alias("features")).write.parquet(path)
+    amounts.groupBy(*keys).agg(vector.alias("features")).write.parquet(path)
     schema = counts.select(*keys).schema.add("features", VectorUDT())
     return spread(counts.sparkSession.read.schema(schema).parquet(path))
+
+
+def _labels(model: LDAModel, buckets: DataFrame) -> list[str]:
+    """For each theme, the names of its likeliest buckets."""
+    likeliest = model.describeTopics(WORDS_PER_LABEL).select("topic", F.posexplode("termIndices").alias("at", "index"))
+    label = F.array_join(F.sort_array(F.collect_list(F.struct("at", "name")))["name"], " ")
+    labelled = likeliest.join(buckets, "index").groupBy("topic").agg(label)
+    return [words for _, words in sorted(labelled.collect())]

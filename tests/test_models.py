@@ -108,6 +108,25 @@ def test_planted_themes_are_found(spark):
     assert leafy == pytest.approx({"garden": 100, "harbour": 0, "both": 50, "untitled": np.nan}, abs=6, nan_ok=True)
 
 
+def test_a_theme_of_rare_words_is_found_beside_thousands_of_common_ones(spark):
+    dice = random.Random(0)
+    common = [" ".join(f"leaf{(100 * number + step) % 6_000}" for step in range(100)) for number in range(720)]
+    rare = [" ".join(f"boat{word}" for word in dice.sample(range(1_500), 50)) for _ in range(120)]
+    posts = [
+        sighting(f"{community}{number}", subreddit=community, title=title, score=number % 7)
+        for community, titles in (("garden", common), ("harbour", rare))
+        for number, title in enumerate(titles)
+    ]
+    shares = pd.DataFrame(dicts(theme_shares(frame(spark, "post_sightings", posts), ["subreddit", "score"], 4)))
+    boats = shares[shares.theme_words.str.count("boat") > 3].groupby("subreddit").percentage.sum() / 7
+    assert boats.to_dict() == pytest.approx({"garden": 0, "harbour": 100}, abs=6)
+
+
+def test_a_single_title_has_themes(spark):
+    shares = theme_shares(frame(spark, "post_sightings", [sighting("a", title="just one")]), ["id"], 2)
+    assert sum(row["percentage"] for row in dicts(shares)) == pytest.approx(100)
+
+
 def test_the_themes_of_a_community_and_day_add_up(spark, sample_dir):
     posts = (post for post in first_sightings(sample_dir) if post["subreddit"] is not None)
     groups = pd.DataFrame(dicts(queries.title_topics(spark, sample_dir))).groupby(["subreddit", "day"])

@@ -13,6 +13,10 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 # How an array or object begins once it is read as text, and how a string that begins alike is written.
 _NESTED_START = r'\A[\[{][-\d"\[\]{}tfn]'
 _LOOKALIKE_START = r'"(?:[\[{][-\d\\\[\]{}tfn]|\\u00[57][bB])'
+# A number with a fraction or an exponent that a double may not hold, and a noncharacter that marks it as one.
+_LONG_DIGITS = r"\d(?:[\d.]{16}|[\d.]*+[eE][+-]?\d{3})"
+_LONG_NUMBER = rf"(?<![\w.+-])-?(?={_LONG_DIGITS})\d++[.eE][\d.eE+-]++"
+_MARK = "\ufdd0"
 # The kinds of JSON value, by the first two letters of the SQL type that Spark gives them.
 _KINDS = {"ST": "string", "BO": "boolean", "AR": "array", "OB": "object", "VO": "null"}
 
@@ -41,6 +45,22 @@ def parse_object(text: Column | str, fields: str) -> Column:
     return once(whole[0])
 
 
+def has_long_numbers(text: Column | str) -> Column:
+    """Whether parsing might round a number in ``text``. A quick test that errs towards yes."""
+    return F.rlike(text, F.lit(_LONG_DIGITS))
+
+
+def quote_long_numbers(text: Column | str) -> Column:
+    """Valid JSON with each number that a double may not hold put in a marked string, which parsing leaves alone."""
+    skipped = rf'(?:"(?:[^"\\]++|\\.)*+"|(?!{_LONG_NUMBER})[^"])*+'
+    return F.regexp_replace(text, rf"\G({skipped})({_LONG_NUMBER})", f'$1"{_MARK}$2{_MARK}"')
+
+
+def unquote_long_numbers(text: Column) -> Column:
+    """Undo ``quote_long_numbers`` in a value that was read as text."""
+    return F.regexp_replace(text, rf'"?{_MARK}([\d.eE+-]++){_MARK}"?', "$1")
+
+
 def doubtful_fields(text: Column | str, path: str) -> Column:
     """The object at ``path`` as a map of variants if any string in ``text`` looks like JSON; else null."""
     exact = F.try_variant_get(F.try_parse_json(text), path, "map<string,variant>")

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.functions.json_values import doubtful_fields, is_nested, kind_of, once, parse_object, text_of
+from feedtide.functions.json_values import (
+    doubtful_fields,
+    has_long_numbers,
+    is_nested,
+    kind_of,
+    once,
+    parse_object,
+    quote_long_numbers,
+    text_of,
+    unquote_long_numbers,
+)
 from feedtide.functions.numbers import read_as
 from feedtide.operators.decode import POST_FIELDS, POST_PATH, newest_post, parse_replies
 from feedtide.operators.dedup import POSITION, first_per_key
@@ -16,14 +26,20 @@ def post_documents(records: DataFrame) -> DataFrame:
 
     ``doc`` has all fields of the post as one JSON object: nulls dropped, arrays kept, everything
     else as text. An object looks like a string there, so ``nested_fields`` names the arrays and
-    objects. The ``POST_FIELDS`` are given as typed columns as well.
+    objects. The ``POST_FIELDS`` are given as typed columns as well. Every number keeps its value.
     """
     post, nested = F.col("post"), F.col("nested")
     scalars = {name: F.when(nested[name].isNull(), post[name]) for name in POST_FIELDS}
-    records = records.withColumn("doubtful", once(doubtful_fields("record_value", POST_PATH)))
+    delicate, text = F.col("delicate"), F.col("record_value")
+    records = (
+        records.withColumn("doubtful", once(doubtful_fields(text, POST_PATH)))
+        .withColumn("delicate", once(has_long_numbers(text)))
+        .withColumn("record_value", F.when(delicate, quote_long_numbers(text)).otherwise(text))
+    )
+    unquoted = F.transform_values(newest_post(), lambda _, value: unquote_long_numbers(value))
     return (
         parse_replies(records, "map<string,string>")
-        .withColumn("post", newest_post())
+        .withColumn("post", F.when(delicate, unquoted).otherwise(newest_post()))
         .withColumn("nested", F.map_filter(post, lambda name, value: is_nested(value, F.col("doubtful")[name])))
         .select(
             "id",

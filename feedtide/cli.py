@@ -6,8 +6,10 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.functions.times import WINDOW_SECONDS, epoch_seconds
 from feedtide.jobs.backfill import backfill
@@ -16,15 +18,16 @@ from feedtide.operators.decode import decode_records
 from feedtide.operators.metrics import MetricRules
 from feedtide.plans.catalog import named_queries
 from feedtide.session import build_session
-from feedtide.sources.replies import landing_records, poll_records
+from feedtide.sources.replies import poll_records, stream_landing
 from feedtide.sources.tables import SCHEMAS, file_stream
-from feedtide.sources.topic import open_topic
+from feedtide.sources.topic import Topic, open_topic
 from feedtide.stores.layout import Stores
+from feedtide.stores.offsets import latest_commits
 from feedtide.stores.outlets import Console, DocumentDatabase
-from feedtide.stores.table import KeyedTable
-from feedtide.streaming.archive import SightingArchive, TopicHealth
+from feedtide.stores.table import KeyedTable, new_label
+from feedtide.streaming.archive import GRACE_SECONDS, SightingArchive, TopicHealth
 from feedtide.streaming.consumer import Consumer, run_deployment
-from feedtide.streaming.ingest import publish
+from feedtide.streaming.ingest import publish, publish_landed
 from feedtide.streaming.repeats import ExpiringDedup, LatestPostState
 from feedtide.streaming.runner import Run
 from feedtide.streaming.views.authors import AuthorSessions, NewAuthors
@@ -45,7 +48,8 @@ POST_VIEWS = {
 }
 # Views that need the repeats too, and so read the topic themselves.
 REPEAT_VIEWS = {"expiring-dedup": ExpiringDedup, "latest-state": LatestPostState}
-VIEWS = POST_VIEWS | REPEAT_VIEWS
+HEALTH = "topic-health"
+VIEWS = POST_VIEWS | REPEAT_VIEWS | {HEALTH: TopicHealth}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -61,7 +65,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Publish the pollers' replies to the topic."""
-    publish(_replies(spark, options), open_topic(options.topic), _run(options)).awaitTermination()
+    _publisher(spark, options)(open_topic(options.topic), _run(options)).awaitTermination()
 
 
 def _consume(spark: SparkSession, options: Namespace) -> None:
@@ -71,18 +75,17 @@ def _consume(spark: SparkSession, options: Namespace) -> None:
 
 def _deploy(spark: SparkSession, options: Namespace) -> None:
     """Run ingest and consumer together."""
-    run_deployment(_replies(spark, options), _consumer(spark, options), _run(options))
+    run_deployment(_publisher(spark, options), _consumer(spark, options), _run(options))
 
 
 def _archive(spark: SparkSession, options: Namespace) -> None:
     """Append every sighting in the topic to the table that the reports read."""
-    sightings = decode_records(_records(spark, options))
-    SightingArchive(spark, options.to).start(sightings, _run(options)).awaitTermination()
+    SightingArchive(spark, options.to).start(_records(spark, options), _run(options)).awaitTermination()
 
 
 def _monitor(spark: SparkSession, options: Namespace) -> None:
-    """Append to a table what each partition of the topic delivered per window."""
-    TopicHealth(spark, options.to).start(_records(spark, options), _run(options)).awaitTermination()
+    """Keep count of what each partition of the topic delivers per window."""
+    _view(spark, options, HEALTH).start(_records(spark, options), _run(options)).awaitTermination()
 
 
 def _follow(spark: SparkSession, options: Namespace) -> None:
@@ -102,6 +105,17 @@ def _remeasure(spark: SparkSession, options: Namespace) -> None:
     stores.metrics.remeasure(stores.posts, options.since and epoch_seconds(options.since))
 
 
+def _import_offsets(spark: SparkSession, options: Namespace) -> None:
+    """Set a consumer group's positions, for instance to those that it has on the broker."""
+    offsets = _stores(spark, options).offsets
+    if options.commits:
+        positions = latest_commits(spark.read.schema(SCHEMAS["group_offsets"]).parquet(options.commits))
+    else:
+        given = [(options.group, *position) for position in dict(options.position).items()]
+        positions = spark.createDataFrame(given, offsets.columns)
+    offsets.upsert(positions.where(positions.consumer_group == options.group), new_label("import"))
+
+
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Add the topic's posts to an exported post store that lacks them."""
     merge_posts(open_topic(options.topic).read(spark), options.to)
@@ -147,10 +161,11 @@ def _records(spark: SparkSession, options: Namespace) -> DataFrame:
     return open_topic(options.topic, options.batch_size).stream(spark)
 
 
-def _replies(spark: SparkSession, options: Namespace) -> DataFrame:
+def _publisher(spark: SparkSession, options: Namespace) -> Callable[[Topic, Run], StreamingQuery]:
     if options.landing:
-        return landing_records(spark, options.landing, options.batch_size)
-    return poll_records(file_stream(spark, SCHEMAS["poll_responses"], options.batch_size).parquet(options.polls))
+        return partial(publish_landed, stream_landing(spark, options.landing, options.batch_size))
+    polls = file_stream(spark, SCHEMAS["poll_responses"], options.batch_size).parquet(options.polls)
+    return partial(publish, poll_records(polls))
 
 
 def _stores(spark: SparkSession, options: Namespace) -> Stores:
@@ -159,7 +174,8 @@ def _stores(spark: SparkSession, options: Namespace) -> Stores:
 
 
 def _view(spark: SparkSession, options: Namespace, name: str):
-    return VIEWS[name](spark, f"{options.stores}/views/{name}")
+    settings = {"grace_seconds": options.grace} if VIEWS[name] in (ClosedWindows, TopicHealth) else {}
+    return VIEWS[name](spark, f"{options.stores}/views/{name}", **settings)
 
 
 def _tables(spark: SparkSession, options: Namespace) -> list[KeyedTable]:
@@ -168,7 +184,7 @@ def _tables(spark: SparkSession, options: Namespace) -> list[KeyedTable]:
 
 
 def _consumer(spark: SparkSession, options: Namespace) -> Consumer:
-    outlets = [Console()] if options.print else []
+    outlets = [Console(options.print_limit)] if options.print else []
     if options.mongodb:
         outlets.append(DocumentDatabase.mongodb(*options.mongodb))
     return Consumer(
@@ -176,9 +192,9 @@ def _consumer(spark: SparkSession, options: Namespace) -> Consumer:
         _stores(spark, options),
         group=options.group,
         wall_clock=options.wall_clock,
-        correct_seconds=options.correct,
         views=[_view(spark, options, name) for name in options.views],
         outlets=outlets,
+        final_after=options.grace if options.final else None,
     )
 
 
@@ -207,12 +223,14 @@ def _parser() -> ArgumentParser:
     stores.add_argument("--metric-store", help="another place for the metrics")
     stores.add_argument("--window", type=int, default=WINDOW_SECONDS, metavar="SECONDS", help="of the stored metrics")
     stores.add_argument("--precise", action="store_true", help="unrounded times, and no first-post rule")
+    stores.add_argument("--grace", type=int, default=GRACE_SECONDS, metavar="SECONDS", help="until a window closes")
 
     consumer.add_argument("--group", help="start at this group's saved positions, and move them along")
     consumer.add_argument("--wall-clock", action="store_true", help="date records by the job's own clock")
-    consumer.add_argument("--correct", type=int, metavar="SECONDS", help="leave older windows to remeasure")
     consumer.add_argument("--views", nargs="+", default=[], choices=POST_VIEWS, help="live views to keep current")
-    consumer.add_argument("--print", action="store_true", help="preview new posts and metrics on the console")
+    consumer.add_argument("--print", action="store_true", help="print every new post and metric on the console")
+    consumer.add_argument("--print-limit", type=int, metavar="ROWS", help="print only so many per micro-batch")
+    consumer.add_argument("--final", action="store_true", help="print or copy a window's metrics only once it closes")
     consumer.add_argument("--mongodb", nargs=3, metavar=("DATABASE", "POSTS", "METRICS"), help="copy to collections")
 
     output.add_argument("--out", help="write the whole result to this new Parquet folder")
@@ -230,11 +248,16 @@ def _parser() -> ArgumentParser:
     add("consume", _consume, topic, stores, consumer, stream)
     add("deploy", _deploy, replies, topic, stores, consumer, stream)
     add("archive", _archive, topic, target, stream)
-    add("monitor", _monitor, topic, target, stream)
+    add("monitor", _monitor, topic, stores, stream)
     add("follow", _follow, topic, stores, stream).add_argument("view", choices=REPEAT_VIEWS)
     redo = add("backfill", _backfill, topic, stores)
     redo.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="UTC days to replace")
     add("remeasure", _remeasure, stores).add_argument("--since", type=date.fromisoformat, metavar="DAY")
+    imports = add("import-offsets", _import_offsets, stores)
+    imports.add_argument("--group", required=True)
+    given = imports.add_mutually_exclusive_group(required=True)
+    given.add_argument("--commits", help="Parquet table laid out like group_offsets")
+    given.add_argument("--position", nargs=2, type=int, action="append", metavar=("PARTITION", "NEXT_OFFSET"))
     add("merge", _merge, topic, target)
     add("compact", _compact, stores)
     add("unused", _unused, stores)

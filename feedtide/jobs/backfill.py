@@ -7,12 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.functions.times import DAY, epoch_seconds, instant
+from feedtide.functions.times import DAY, epoch_seconds, instant, utc_date
 from feedtide.operators.decode import classify_replies, rejected_records
 from feedtide.operators.dedup import POSITION, first_per_key, position
 from feedtide.operators.documents import post_documents
 from feedtide.scratch import cached
 from feedtide.stores.layout import Stores
+from feedtide.stores.spans import within
 from feedtide.stores.table import KeyedTable, new_label
 
 
@@ -21,6 +22,8 @@ def backfill(records: DataFrame, stores: Stores, days: tuple[date, date] | None
 
     Without ``days``, the stores get what they lack and keep the history that the topic no longer
     retains. Given a first and a last UTC day, those days are replaced and all others stay as they are.
+    If a post of those days is stored under a later one, that cannot be: nothing is written, and a
+    ValueError names the day up to which the range must reach.
     """
     holds_post = F.col("id").isNotNull()
     # Records without a post are kept apart by their position, so that one pass serves the quarantine too.
@@ -44,20 +47,19 @@ def _complete(stores: Stores, posts: DataFrame, rejected: DataFrame) -> None:
 
 def _replace(stores: Stores, posts: DataFrame, rejected: DataFrame, start: int, end: int) -> None:
     """Replace what the stores hold between two epoch seconds, end exclusive."""
-    label, arrival = new_label("backfill"), F.col("arrival_ts")
-
-    def between(rows: DataFrame, column: str, first: int, last: int) -> DataFrame:
-        return rows.where((F.col(column) >= instant(first)) & (F.col(column) < instant(last)))
-
-    def in_range(table: KeyedTable) -> DataFrame:
-        return between(table.read(start), table.dated_by, start, end).select(*table.columns)
+    label, arrival, days = new_label("backfill"), F.col("arrival_ts"), [(start, end)]
 
     def redo(table: KeyedTable, rows: DataFrame) -> None:
-        table.replace(in_range(table), between(rows, table.dated_by, start, end), label)
+        table.replace(table.read_within(days), rows.where(within(arrival, days)), label)
 
-    documents = post_documents(posts.join(stores.posts.read().where(arrival < instant(start)), "id", "left_anti"))
+    posts = posts.join(stores.posts.read().where(arrival < instant(start)), "id", "left_anti")
+    stored_later = stores.posts.read(end).join(posts.where(within(arrival, days)), "id", "left_semi")
+    clashes, last_day = stored_later.agg(F.count("*"), utc_date(F.max(arrival))).first()
+    if clashes:
+        raise ValueError(f"{clashes} of these posts are stored under later days: include those up to {last_day}")
+    documents = post_documents(posts)
     redo(stores.posts, documents)
     # The last window may reach into the day after.
-    overhang = between(documents, "arrival_ts", end, end + stores.metrics.rules.window_seconds)
-    redo(stores.metrics, stores.metrics.documents_of(in_range(stores.posts).unionByName(overhang)))
+    overhang = documents.where(within(arrival, [(end, end + stores.metrics.rules.window_seconds)]))
+    stores.metrics.rebuild(stores.posts.read_within(days).select(*overhang.columns).union(overhang), days, label)
     redo(stores.quarantine, rejected)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.functions.json_values import doubtful_fields, is_nested, once, parse_object
-from feedtide.functions.numbers import read_as
+from feedtide.functions.numbers import read_as, read_number
 from feedtide.operators.dedup import POSITION, first_seen
 
 # The fields of a post that are read into columns of their own, with the type of each.
@@ -53,23 +53,25 @@ def newest_post() -> Column:
 def refusal() -> Column:
     """How a parsed reply refuses the poll, or null. It takes a ``message`` key, even a null one, and a code."""
     refusals = F.create_map(*(F.lit(part) for entry in REFUSALS.items() for part in entry))
-    code = F.col("reply.value.error").try_cast("double")
+    code = read_number(F.col("reply.value.error"))
     return F.when(F.col("reply.value.message").isNotNull(), F.try_element_at(refusals, code))
 
 
-def classify_replies(records: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+def classify_replies(records: DataFrame, fields: Sequence[str] = (), null_flags: bool = False) -> DataFrame:
     """Parse each ``record_value`` once and say what it is. No row is dropped and no text can raise.
 
     Adds ``outcome``, which is 'post', a refusal or a quarantine reason; ``id``, which is null unless
     the outcome is 'post'; and the post's ``fields``, of which one of the wrong kind reads as missing.
     Only those fields are parsed. A refusal counts as such even if it carries a listing too.
+    A missing flag is false, or null with ``null_flags``.
     """
     declared = ", ".join(f"{name} string" for name in ("id", *fields))
     post, doubtful, refused = F.col("post"), doubtful_fields("record_value", POST_PATH), refusal()
 
     def read(name: str, sql_type: str) -> Column:
-        if sql_type == "string":
-            return F.when(~is_nested(post[name], doubtful[name]), post[name])
+        if sql_type == "string" or (sql_type == "boolean" and null_flags):
+            is_scalar = post[name].isNotNull() & ~is_nested(post[name], doubtful[name])
+            return F.when(is_scalar, read_as(post[name], sql_type))
         return read_as(post[name], sql_type)
 
     outcome = (
@@ -90,9 +92,11 @@ def classify_replies(records: DataFrame, fields: Sequence[str] = ()) -> DataFram
     )
 
 
-def decode_records(records: DataFrame, fields: Sequence[str] = tuple(POST_FIELDS)) -> DataFrame:
+def decode_records(
+    records: DataFrame, fields: Sequence[str] = tuple(POST_FIELDS), null_flags: bool = False
+) -> DataFrame:
     """One sighting for each topic record that holds a post, repeats included: ``id``, ``fields``, position."""
-    return classify_replies(records, fields).where(F.col("id").isNotNull()).select("id", *fields, *POSITION)
+    return classify_replies(records, fields, null_flags).dropna(subset="id").select("id", *fields, *POSITION)
 
 
 def first_post_records(records: DataFrame) -> DataFrame:

@@ -61,16 +61,22 @@ def subscriber_range(first_gap_is_zero: bool) -> Column:
     highest, lowest = F.max(subscribers), F.min(subscribers)
     if first_gap_is_zero:
         lowest = F.least(lowest, F.min_by(F.coalesce(subscribers, F.lit(0)), position()))
+    return subscriber_difference(highest, lowest)
+
+
+def subscriber_difference(highest: Column, lowest: Column) -> Column:
+    """The rule of ``subscriber_range``, for extremes that are already known."""
     return F.when((highest > 0) & (lowest != 0), F.try_subtract(highest, lowest)).otherwise(0)
 
 
 def two_newest(posts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``newest`` and ``second_newest`` creation time per group; a lone time is both."""
-    dated = posts.where(is_dated("created_utc")).select(*keys, "created_utc")
+    """The ``newest`` and ``second_newest`` creation time per group; a lone time has no second."""
+    time = F.col("created_utc")
+    dated = posts.where(is_dated("created_utc")).select(*keys, time)
     return (
         top_k(dated, keys, [F.desc("created_utc")], 2, "recency")
         .groupBy(*keys)
-        .agg(F.max("created_utc").alias("newest"), F.min("created_utc").alias("second_newest"))
+        .agg(F.max(time).alias("newest"), F.min(F.when(F.col("recency") == 2, time)).alias("second_newest"))
     )
 
 
@@ -86,6 +92,11 @@ def _leading_sources() -> dict[str, Column]:
     return {"most_frequent_author": F.array("author"), "most_frequent_domain": F.array("domain")}
 
 
+def counted_fields() -> dict[str, Column]:
+    """The values behind each of the three metrics that name the commonest of them."""
+    return {"most_popular_word_in_title": tokens("title"), **_leading_sources()}
+
+
 def content_metrics(posts: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Per group, the content shares, any further aggregates, and the leading author and domain."""
     shares = posts.groupBy(*keys).agg(*content_shares(), *totals)
@@ -104,7 +115,7 @@ def window_metrics(posts: DataFrame, by: Sequence[str] = (), rules: MetricRules
     totals = posts.groupBy(*keys).agg(
         *content_shares(), subscriber_range(rules.first_gap_is_zero).alias("subscribers_since_last_stream")
     )
-    winners = commonest_values(posts, keys, {"most_popular_word_in_title": tokens("title"), **_leading_sources()})
+    winners = commonest_values(posts, keys, counted_fields())
     return (
         totals.join(winners, keys, "left")
         .join(two_newest(posts, keys), keys, "left")

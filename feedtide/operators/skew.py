@@ -56,9 +56,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     Each text counts as long as the longest of its column, so the answer also holds for any table
     of the same shape that has no more rows and draws on the same values.
     """
+    return rows.agg(broadcast_bytes(rows)).first()[0] <= BROADCAST_BYTES
+
+
+def broadcast_bytes(rows: DataFrame) -> Column:
+    """Aggregate: the most memory that a copy of the columns of ``rows`` can take."""
     texts = [F.coalesce(F.max(F.octet_length(name)), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("double"))
-    return rows.agg(F.count("*") * row_bytes).first()[0] <= BROADCAST_BYTES
+    return F.count("*") * sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("double"))
 
 
 def lookup(

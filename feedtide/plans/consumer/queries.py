@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedtide.functions.times import WINDOW_SECONDS
 from feedtide.jobs.accounts import poll_account
 from feedtide.jobs.backfill import backfill
-from feedtide.operators.metrics import METRICS
+from feedtide.operators.metrics import METRICS, STANDARD, MetricRules
 from feedtide.scratch import new_folder
 from feedtide.sources.replies import poll_records
 from feedtide.sources.tables import read_table, stream_table, table_pattern
@@ -16,6 +19,7 @@ from feedtide.stores.layout import Stores
 from feedtide.stores.metrics import MetricStore
 from feedtide.stores.offsets import DEFAULT_GROUP, latest_commits
 from feedtide.streaming.consumer import Consumer, run_deployment
+from feedtide.streaming.ingest import publish
 from feedtide.streaming.runner import Run
 from feedtide.streaming.views.follow import follow_posts
 
@@ -27,9 +31,11 @@ def consume_topic(spark: SparkSession, data_dir: str, *, folder: str | None = No
     return stores.metrics.windows().select("window_start", "window_end", *METRICS)
 
 
-def wall_clock_window_metrics(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
-    """The seven metrics over windows of the job's own clock; a backlog read at once fills one window."""
-    stores, run = _open_stores(spark, folder)
+def wall_clock_window_metrics(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, window_seconds: int = WINDOW_SECONDS
+) -> DataFrame:
+    """The seven metrics over windows of the job's own clock; a backlog fills as many as reading it takes."""
+    stores, run = _open_stores(spark, folder, MetricRules(window_seconds))
     Consumer(_topic(data_dir), stores, wall_clock=True).start(run).awaitTermination()
     return stores.metrics.windows().select("window_start", "window_end", "posts", *METRICS)
 
@@ -74,7 +80,8 @@ def poll_to_stores(spark: SparkSession, data_dir: str, *, folder: str | None = N
     folder = folder or new_folder(spark, "deployment")
     stores, run = _open_stores(spark, folder)
     topic = FolderTopic(f"{folder}/topic")
-    run_deployment(poll_records(stream_table(spark, data_dir, "poll_responses")), Consumer(topic, stores), run)
+    replies = poll_records(stream_table(spark, data_dir, "poll_responses"))
+    run_deployment(partial(publish, replies), Consumer(topic, stores), run)
     return poll_account(poll_records(read_table(spark, data_dir, "poll_responses")), topic.read(spark), stores)
 
 
@@ -118,6 +125,6 @@ def _topic(data_dir: str) -> FolderTopic:
     return FolderTopic(table_pattern(data_dir, "topic_records"))
 
 
-def _open_stores(spark: SparkSession, folder: str | None = None) -> tuple[Stores, Run]:
+def _open_stores(spark: SparkSession, folder: str | None = None, rules: MetricRules = STANDARD) -> tuple[Stores, Run]:
     folder = folder or new_folder(spark, "consumer")
-    return Stores.under(spark, folder), Run(f"{folder}/checkpoint")
+    return Stores.under(spark, folder, rules), Run(f"{folder}/checkpoint")

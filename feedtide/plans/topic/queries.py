@@ -39,8 +39,7 @@ def archive_topic_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a new archive laid out like ``post_sightings``, so that every report can read it."""
     folder = new_folder(spark, "archive")
     archive = SightingArchive(spark, f"{folder}/post_sightings.parquet")
-    sightings = decode_records(stream_table(spark, data_dir, "topic_records"))
-    archive.start(sightings, Run(f"{folder}/checkpoint")).awaitTermination()
+    archive.start(stream_table(spark, data_dir, "topic_records"), Run(f"{folder}/checkpoint")).awaitTermination()
     return archive.result()
 
 
@@ -130,9 +129,9 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts, refusals and unusable records per partition, in each window that the watermark has closed."""
+    """The posts, refusals and unusable records per partition and window, the open windows included."""
     folder = new_folder(spark, "health")
-    health = TopicHealth(spark, f"{folder}/windows")
+    health = TopicHealth(spark, folder)
     health.start(stream_table(spark, data_dir, "topic_records"), Run(f"{folder}/checkpoint")).awaitTermination()
     return health.result()
 

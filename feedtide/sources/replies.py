@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedtide.functions.times import midnight, utc_date
+from feedtide.functions.times import DAY, midnight, shift, utc_date
+from feedtide.scratch import cached, materialize
 from feedtide.sources.tables import file_stream
 
 # A landing folder holds text files of one reply per line, in folders named day=YYYY-MM-DD.
 LANDING_SCHEMA = "value string, day date"
+# The offsets set aside for the lines of one micro-batch: a petabyte of replies.
+OFFSETS_PER_BATCH = 1 << 40
 
 
 def poll_records(polls: DataFrame) -> DataFrame:
@@ -27,18 +33,35 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(LANDING_SCHEMA).text(folder)
 
 
-def landing_records(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of a growing landing folder as a stream of records.
+def stream_landing(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of a growing landing folder, each with the ``split`` of a file that it comes from."""
+    split = F.struct(*(f"_metadata.file_{name}" for name in ("modification_time", "path", "block_start")))
+    return file_stream(spark, LANDING_SCHEMA, files_per_batch).text(folder).select("value", "day", split.alias("split"))
+
+
+@contextmanager
+def landed_records(lines: DataFrame, batch_number: int) -> Iterator[DataFrame]:
+    """One micro-batch of ``stream_landing`` as records of one partition. A retry gives the same records.
 
-    A line carries no time and no number. It arrives when its file was written, or at the start of
-    its folder's day if the file was written on another. Its offset is a hash of file and text, so
-    equal lines of one file are published as copies of one record.
+    A line carries no number and no time. Offsets rise with the micro-batch, the file's time and path,
+    and the line. A line arrives when its file was written; if that was on another day than the folder
+    says, the file's lines are spread evenly over the folder's day, in their order.
     """
-    lines = file_stream(spark, LANDING_SCHEMA, files_per_batch).text(folder)
-    written = F.col("_metadata.file_modification_time")
-    return lines.select(
-        F.when(utc_date(written) != F.col("day"), midnight("day")).otherwise(written).alias("arrival_ts"),
-        F.lit(0).cast("bigint").alias("partition_id"),
-        F.shiftrightunsigned(F.xxhash64("_metadata.file_path", "value"), 2).alias("record_offset"),
-        F.col("value").alias("record_value"),
-    )
+    with cached(lines.withColumn("serial", F.monotonically_increasing_id())) as numbered:
+        # One row per split of the batch's files, which the stream has listed one by one already.
+        splits = numbered.groupBy("split").agg(F.min("serial").alias("first_serial"), F.count("*").alias("lines"))
+        batch, file = Window.partitionBy(F.lit(batch_number)), Window.partitionBy("split.file_path")
+        splits = splits.select(
+            "split",
+            (F.sum("lines").over(batch.orderBy("split")) - F.col("lines") - F.col("first_serial")).alias("in_batch"),
+            (F.sum("lines").over(file.orderBy("split")) - F.col("lines") - F.col("first_serial")).alias("in_file"),
+            F.sum("lines").over(file).alias("file_lines"),
+        )
+        written, serial = F.col("split.file_modification_time"), F.col("serial")
+        guessed = shift(midnight("day"), F.floor(DAY * (F.col("in_file") + serial) / F.col("file_lines")))
+        yield numbered.join(materialize(splits, "landing"), "split").select(
+            F.when(utc_date(written) != F.col("day"), guessed).otherwise(written).alias("arrival_ts"),
+            F.lit(0).cast("bigint").alias("partition_id"),
+            (batch_number * OFFSETS_PER_BATCH + F.col("in_batch") + serial).alias("record_offset"),
+            F.col("value").alias("record_value"),
+        )

@@ -25,6 +25,8 @@ SCHEMAS = {
     "stored_metrics": "doc_id bigint, subreddit string, metric string, metric_value string, written_at timestamp",
     "documents": "doc_id bigint, text string, lang string",
 }
+# By default, a file stream ignores any file that is a week older than the newest it has seen.
+_ANY_AGE = "3650000d"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,10 +44,13 @@ def table_pattern(data_dir: str, name: str) -> str:
     return f"{data_dir}/{{{name}.parquet}}"
 
 
-def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader of arriving files. ``files_per_batch`` spreads a backlog over several micro-batches."""
-    reader = spark.readStream.schema(schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+def file_stream(
+    spark: SparkSession, schema: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+) -> DataStreamReader:
+    """A reader of arriving files, however old. Either bound spreads a backlog over several micro-batches."""
+    pace = {"maxFilesPerTrigger": files_per_batch, "maxBytesPerTrigger": bytes_per_batch}
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+    return reader.options(**{name: bound for name, bound in pace.items() if bound})
 
 
 def read_sightings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedtide.sources.tables import SCHEMAS, file_stream
+from feedtide.stores.folders import Folder
 
 RECORD_SCHEMA = SCHEMAS["topic_records"]
 KAFKA_SCHEME = "kafka://"
 _KAFKA_EARLIEST = -2
 # A busy Kafka partition is read by as many tasks as it takes to stay below this.
 _KAFKA_RECORDS_PER_TASK = 250_000
+# What one core gets in a micro-batch of a paced topic: a few seconds of work.
+_PACED_BYTES, _PACED_RECORDS = 4 << 20, 32_000
 
 # For each partition, the offset to read from. One without an entry is read from its beginning.
 Offsets = Mapping[int, int]
@@ -39,24 +42,47 @@ class Topic(Protocol):
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of records, without keys."""
 
+    def append(self, records: DataFrame, retried_from: int | None = None) -> None:
+        """Append a batch of records. Those from the offset ``retried_from`` on may be there already."""
+
+    def paced(self, cores: int) -> Topic:
+        """The same topic, read in short micro-batches unless their size is set already."""
+
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic in a folder. Spark's file sink makes publishing exactly-once, for one publisher."""
+    """A topic in a folder. Publishing is exactly-once, for one publisher with one checkpoint."""
 
     path: str
     name: str = "posts"
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(RECORD_SCHEMA).parquet(self.path)
 
     def stream(self, spark: SparkSession, start: Offsets | None = None) -> DataFrame:
-        records = file_stream(spark, RECORD_SCHEMA, self.files_per_batch).parquet(self.path)
+        records = file_stream(spark, RECORD_SCHEMA, self.files_per_batch, self.bytes_per_batch).parquet(self.path)
         return records.where(at_or_after(start)) if start else records
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        rows = records.select(
+        return self._rows(records).writeStream.format("parquet").option("path", self.path)
+
+    def append(self, records: DataFrame, retried_from: int | None = None) -> None:
+        folder = Folder(records.sparkSession, self.path)
+        if folder.holds("_spark_metadata"):
+            raise ValueError(f"{self.path} has another publisher, whose log would hide these records")
+        if retried_from is not None and folder.holds(""):
+            present = self.read(records.sparkSession).where(F.col("record_offset") >= retried_from)
+            records = records.join(present, ["partition_id", "record_offset"], "left_anti")
+        self._rows(records).write.mode("append").parquet(self.path)
+
+    def paced(self, cores: int) -> Topic:
+        is_set = self.files_per_batch or self.bytes_per_batch
+        return self if is_set else replace(self, bytes_per_batch=cores * _PACED_BYTES)
+
+    def _rows(self, records: DataFrame) -> DataFrame:
+        return records.select(
             "record_offset",
             "partition_id",
             F.lit(self.name).alias("topic"),
@@ -64,7 +90,6 @@ class FolderTopic:
             F.lit(None).cast("binary").alias("record_key"),
             "record_value",
         )
-        return rows.writeStream.format("parquet").option("path", self.path)
 
 
 @dataclass(frozen=True)
@@ -88,8 +113,17 @@ class KafkaTopic:
         return from_kafka_rows(spark.readStream.format("kafka").options(**self.source_options(start)).load())
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        return records.select(F.col("record_value").alias("value")).writeStream.format("kafka").options(**options)
+        return _values(records).writeStream.format("kafka").options(**self.sink_options())
+
+    def append(self, records: DataFrame, retried_from: int | None = None) -> None:
+        _values(records).write.format("kafka").options(**self.sink_options()).save()
+
+    def paced(self, cores: int) -> Topic:
+        return replace(self, options={"maxOffsetsPerTrigger": str(cores * _PACED_RECORDS), **self.options})
+
+    def sink_options(self) -> dict[str, str]:
+        """The connector's options for publishing."""
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
     def source_options(self, start: Offsets | None = None) -> dict[str, str]:
         """The connector's options for reading from ``start``."""
@@ -132,6 +166,10 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def _values(records: DataFrame) -> DataFrame:
+    return records.select(F.col("record_value").alias("value"))
+
+
 def offset_of_partition(offsets: Offsets) -> Column:
     """The entry of ``offsets`` for a row's ``partition_id``, or null."""
     by_partition = F.from_json(F.lit(json.dumps(dict(offsets))), "map<string,bigint>").cast("map<bigint,bigint>")

@@ -47,4 +47,4 @@ class Stores:
     @property
     def tables(self) -> tuple[KeyedTable, ...]:
         """Every store, for upkeep."""
-        return self.posts, self.metrics, self.quarantine, self.offsets
+        return self.posts, self.metrics, self.quarantine, self.offsets, self.metrics.counts, self.metrics.totals

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtide.functions.times import instant, window_start
-from feedtide.operators.dedup import POSITION
-from feedtide.operators.metrics import (
-    METRIC_FIELDS,
-    STANDARD,
-    MetricRules,
-    metric_columns,
-    metric_documents,
-    window_metrics,
-)
+from feedtide.functions.times import window_start
+from feedtide.operators.accumulators import COUNTS, TOTALS, finish_metrics, merge_totals, value_counts, window_totals
+from feedtide.operators.metrics import METRIC_FIELDS, STANDARD, MetricRules, metric_columns, metric_documents
+from feedtide.session import side_by_side
 from feedtide.stores.posts import PostChanges, PostStore
-from feedtide.stores.table import KeyedTable, new_label
+from feedtide.stores.spans import DAWN, DUSK, Spans, within
+from feedtide.stores.table import NEW_KEY, REMOVED, KeyedTable, new_label
 
 _SCHEMA = "window_start timestamp, window_end timestamp, posts bigint, metric string, metric_value string"
 
@@ -25,32 +22,56 @@ class MetricStore(KeyedTable):
     """Seven documents per window with posts: the value as text, the bounds, and the time of writing.
 
     An open window's documents are replaced as its posts come in, and so are those of a past window
-    that a late record changes.
+    that a late record changes. Beside the documents lie each window's accumulators: its ``totals``, and
+    its ``counts`` in one part for each write. So a post's title is split into words only once.
     """
 
     fields = METRIC_FIELDS
 
     def __init__(self, spark: SparkSession, path: str, rules: MetricRules = STANDARD) -> None:
         super().__init__(spark, path, _SCHEMA, ["window_start", "metric"], dated_by="window_start")
+        part_keys = ["window_start", "part", "field", "field_value"]
+        self.counts = KeyedTable(spark, f"{self.path}/counts", f"{COUNTS}, part string", part_keys, "window_start")
+        self.totals = KeyedTable(spark, f"{self.path}/totals", TOTALS, ["window_start"], "window_start")
         self.rules = rules
 
-    def documents_of(self, posts: DataFrame) -> DataFrame:
-        """The documents for ``posts``, which must be all the posts of their windows."""
-        return metric_documents(window_metrics(posts, rules=self.rules))
-
     def refresh(self, changes: PostChanges) -> None:
-        """Recompute the windows that gained or lost a post, and remove those left empty."""
-        start = changes.first_window(self.rules.window_seconds)
-        window = window_start("arrival_ts", self.rules.window_seconds).alias("window_start")
-        posts = changes.touched(changes.posts.read(start).select(window, *POSITION, *self.fields), window)
-        self.replace(changes.touched(self.read(start), window), self.documents_of(posts), changes.label)
+        """Merge the changed posts into their windows, and remove the windows left empty.
+
+        Stored posts are read only for the totals of a window that lost one, and then without their texts.
+        """
+        if self.writes() and not self.totals.writes():
+            raise ValueError(f"the metrics at {self.path} have no accumulators yet: remeasure them first")
+        touched, lost, label = [(DAWN, DUSK)], [], changes.label
+        if changes.posts.writes() > 1:
+            finders = [partial(changes.windows, self.rules.window_seconds, of) for of in (True, F.col(REMOVED))]
+            touched, lost = side_by_side(self.spark, finders)
+        changed, intact = self._windowed(changes.rows()), ~within("window_start", lost)
+
+        def add_counts() -> None:
+            part = value_counts(changed, F.when(F.col(REMOVED), -1).otherwise(1))
+            self.counts.upsert(part.withColumns({"part": F.lit(label), NEW_KEY: F.lit(True)}), label)
+
+        def add_totals() -> None:
+            added, reread = changed.where(intact), self._windowed(changes.posts.read_within(lost))
+            totals = window_totals(added.unionByName(reread, allowMissingColumns=True))
+            before = self.totals.read_within(touched).select(*totals.columns)
+            self.totals.replace(before, merge_totals(before.where(intact).union(totals)), label)
+
+        side_by_side(self.spark, [add_counts, add_totals])
+        self._publish(touched, label)
+
+    def rebuild(self, posts: DataFrame, spans: Spans, label: str) -> None:
+        """Make the windows that start within ``spans`` anew from ``posts``, which must include all of theirs."""
+        posts = self._windowed(posts).where(within("window_start", spans))
+        fresh = {self.counts: value_counts(posts).withColumn("part", F.lit("whole")), self.totals: window_totals(posts)}
+        writes = [partial(table.replace, table.read_within(spans), rows, label) for table, rows in fresh.items()]
+        side_by_side(self.spark, writes)
+        self._publish(spans, label)
 
     def remeasure(self, posts: PostStore, since: int | None = None) -> None:
         """Recompute from the stored posts every window, or those that start from the epoch second ``since`` on."""
-        documents = self.documents_of(posts.read(since))
-        if since is not None:
-            documents = documents.where(F.col("window_start") >= instant(since))
-        self.replace(self.read(since), documents, new_label("remeasure"))
+        self.rebuild(posts.read(since), [(DAWN if since is None else since, DUSK)], new_label("remeasure"))
 
     def windows(self) -> DataFrame:
         """One typed row per window: its ``posts``, the seven metrics and its number of ``metric_docs``."""
@@ -59,3 +80,10 @@ class MetricStore(KeyedTable):
             .groupBy("day", "window_start", "window_end", "posts")
             .agg(*metric_columns(), F.count("*").alias("metric_docs"))
         )
+
+    def _windowed(self, posts: DataFrame) -> DataFrame:
+        return posts.withColumn("window_start", window_start("arrival_ts", self.rules.window_seconds))
+
+    def _publish(self, spans: Spans, label: str) -> None:
+        metrics = finish_metrics(self.totals.read_within(spans), self.counts.read_within(spans), self.rules)
+        self.replace(self.read_within(spans), metric_documents(metrics), label)

@@ -37,9 +37,9 @@ class OffsetStore(KeyedTable):
         return {row.partition_id: row.next_offset for row in rows}
 
     def advance(self, group: str, records: DataFrame, label: str) -> None:
-        """Move a group past ``records``. A redelivered old record never moves it back."""
+        """Move a group past each ``last_offset`` in ``records``. A redelivered old record never moves it back."""
         reached = records.select(
-            F.lit(group).alias("consumer_group"), "partition_id", (F.col("record_offset") + 1).alias("next_offset")
+            F.lit(group).alias("consumer_group"), "partition_id", (F.col("last_offset") + 1).alias("next_offset")
         )
         both = self.of_group(group).select(*self.columns).unionByName(reached)
         self.upsert(both.groupBy(*_KEYS).agg(F.max("next_offset").alias("next_offset")), label)

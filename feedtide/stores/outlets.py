@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.operators.metrics import METRICS
 from feedtide.stores.table import REMOVED
 
+# So many fields of a micro-batch's posts get a column. Any further ones go into the map ``more_fields``.
+MAX_COLUMNS = 1000
+
 
 class Outlet(Protocol):
     """Receives what a micro-batch changed, after the stores have it. A retry sends it again."""
@@ -20,28 +24,36 @@ class Outlet(Protocol):
         """Take the newly stored posts."""
 
     def send_metrics(self, documents: DataFrame) -> None:
-        """Take the changed metric documents; ``removed`` marks those of emptied windows."""
+        """Take metric documents; ``removed`` marks those of emptied windows, and ``closed`` the final ones."""
 
 
 @dataclass(frozen=True)
 class Console:
-    """Prints a preview of each micro-batch."""
+    """Prints every post and metric as a line of JSON, holding one partition at a time.
+
+    ``max_rows`` shortens each micro-batch's posts and metrics to a preview.
+    """
 
-    rows: int = 20
+    max_rows: int | None = None
 
     def send_posts(self, posts: DataFrame) -> None:
-        posts.select("id", "arrival_ts", "doc").show(self.rows, truncate=False)
+        self._print(posts.select("doc"))
 
     def send_metrics(self, documents: DataFrame) -> None:
-        documents.select("window_start", "metric", "metric_value", REMOVED).show(self.rows, truncate=False)
+        fields = "window_start", "metric", _value().alias("metric_value"), "closed", REMOVED
+        self._print(documents.select(F.to_json(F.struct(*fields), {"timeZone": "UTC"})))
+
+    def _print(self, lines: DataFrame) -> None:
+        for (line,) in (lines if self.max_rows is None else lines.limit(self.max_rows)).toLocalIterator():
+            print(line)
 
 
 @dataclass(frozen=True)
 class DocumentDatabase:
     """Copies both stores to collections through a Spark connector that replaces documents by ``_id``.
 
-    A post's fields go under ``doc``. A metric's text goes under the metric's own name, next to the
-    window's bounds and the ``timestamp`` of writing.
+    A post's fields stand at the top level: arrays as arrays of text, all else as text. A metric's text
+    goes under the metric's own name, next to the window's bounds and the ``timestamp`` of writing.
     """
 
     connector: str
@@ -51,21 +63,51 @@ class DocumentDatabase:
     @classmethod
     def mongodb(cls, database: str, posts: str = "posts", metrics: str = "metrics") -> DocumentDatabase:
         """MongoDB, through its Spark connector, at the session's ``spark.mongodb.write.connection.uri``."""
-        shared = {"database": database, "operationType": "replace", "upsertDocument": "true"}
-        return cls(
-            "mongodb",
-            {**shared, "collection": posts, "convertJson": "objectOrArrayOnly"},
-            {**shared, "collection": metrics, "ignoreNullValues": "true"},
-        )
+        shared = dict(database=database, operationType="replace", upsertDocument="true", ignoreNullValues="true")
+        return cls("mongodb", {**shared, "collection": posts}, {**shared, "collection": metrics})
 
     def send_posts(self, posts: DataFrame) -> None:
-        self._save(posts.select(F.col("id").alias("_id"), "arrival_ts", "doc"), self.post_options)
+        """A column has one type. So where a field is an array in some posts only, each layout is sent by itself."""
+        fields, arrays = F.col("fields"), F.col("arrays")
+        posts = posts.withColumn("fields", F.from_json("doc", "map<string,string>")).select(
+            "id", fields, F.filter("nested_fields", lambda name: fields[name].startswith("[")).alias("arrays")
+        )
+        shares = _array_shares(posts)
+        more = F.map_filter(fields, lambda name, _: ~name.isin(*shares))
+        mixed = [name for name, share in shares.items() if 0 < share < 1]
+        layout = F.to_json(F.sort_array(F.filter(arrays, lambda name: name.isin(mixed))))
+        for (chosen,) in posts.select(layout).distinct().toLocalIterator():
+            listed = {name for name, share in shares.items() if share == 1} | set(json.loads(chosen))
+            columns = (
+                (F.from_json(fields[name], "array<string>") if name in listed else fields[name]).alias(name)
+                for name in shares
+            )
+            key, rest = F.col("id").alias("_id"), F.when(F.size(more) > 0, more).alias("more_fields")
+            self._save(posts.where(layout == chosen).select(key, *columns, rest), self.post_options)
 
     def send_metrics(self, documents: DataFrame) -> None:
         key = F.concat_ws("/", F.unix_seconds("window_start"), "metric").alias("_id")
-        values = (F.when(F.col("metric") == name, F.col("metric_value")).alias(name) for name in METRICS)
-        written = F.col("saved_at").alias("timestamp")
-        self._save(documents.select(key, *values, "window_start", "window_end", written, REMOVED), self.metric_options)
+        values = (F.when(F.col("metric") == name, _value()).alias(name) for name in METRICS)
+        others = "window_start", "window_end", F.col("saved_at").alias("timestamp"), "closed", REMOVED
+        self._save(documents.select(key, *values, *others), self.metric_options)
 
     def _save(self, rows: DataFrame, options: Mapping[str, str]) -> None:
         rows.write.format(self.connector).options(**options).mode("append").save()
+
+
+def _value() -> Column:
+    """A document's value. That of an emptied window is null, for readers who ignore ``removed``."""
+    return F.when(~F.col(REMOVED), F.col("metric_value"))
+
+
+def _array_shares(posts: DataFrame) -> dict[str, float]:
+    """The fields that get a column, and how often each is an array. No two differ only in case."""
+    commonest = (
+        posts.select(F.explode(F.map_keys("fields")).alias("name"), "arrays")
+        .where(~F.lower("name").isin("_id", "more_fields"))
+        .groupBy("name")
+        .agg(F.count("*").alias("posts"), F.avg(F.array_contains("arrays", F.col("name")).cast("int")).alias("share"))
+        .orderBy(F.desc("posts"), "name")
+        .take(MAX_COLUMNS)
+    )
+    return dict(sorted({row.name.lower(): (row.name, row.share) for row in reversed(commonest)}.values()))

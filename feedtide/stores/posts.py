@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from feedtide.operators.decode import POST_FIELDS
 from feedtide.operators.dedup import position
 from feedtide.operators.documents import post_documents
 from feedtide.operators.skew import lookup
+from feedtide.stores.spans import Spans, covering_spans
 from feedtide.stores.table import NEW_KEY, REMOVED, KeyedTable
 
 
@@ -22,17 +23,19 @@ class PostStore(KeyedTable):
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         super().__init__(spark, path, schema, ["id", "arrival_ts"], dated_by="arrival_ts")
 
-    def admit(self, candidates: DataFrame, label: str, since: int | None = None, screened: bool = False) -> None:
+    def admit(
+        self, candidates: DataFrame, label: str, since: int | None = None, known: DataFrame | None = None
+    ) -> None:
         """Store the candidates, one per id, that are new or that arrived before the stored post.
 
         A displaced post is recorded as removed, so that whatever counted it can be corrected.
         If no candidate arrived before the epoch second ``since``, only the ids of older days are
-        read. If the candidates are ``screened`` against all earlier posts, not even those are.
+        read. If all stored posts with a candidate's id are among ``known``, nothing else is.
         """
         if self.has(label):
             return
-        rivals, recent = candidates.select("id", position().alias("rival")), self.read(since)
-        searched = recent if screened else self.read()
+        rivals = candidates.select("id", position().alias("rival"))
+        recent, searched = (self.read(since), self.read()) if known is None else (known, known)
         standing = searched.join(rivals, "id").where(position() <= F.col("rival")).select("id")
         displaced = (
             recent.join(rivals, "id")
@@ -79,9 +82,10 @@ class PostChanges:
         since, clock = records.agg(F.unix_seconds(F.min("arrival_ts")), F.unix_micros(F.max("arrival_ts"))).first()
         return None if since is None else cls(posts, label, since, clock)
 
-    def within(self, seconds: int | None) -> PostChanges:
-        """The same write, for a reader that ignores what lies more than ``seconds`` before the clock."""
-        return self if seconds is None else replace(self, since=max(self.since, self.clock // MICROS - seconds))
+    @property
+    def extent(self) -> int:
+        """The seconds from ``since`` to the clock."""
+        return self.clock // MICROS - self.since
 
     def rows(self) -> DataFrame:
         """The posts that were added and, marked ``removed``, those they displaced."""
@@ -91,6 +95,10 @@ class PostChanges:
         """The epoch second at which the earliest changed window of that length starts."""
         return self.since - self.since % seconds
 
+    def windows(self, seconds: int, of: Column | bool = True) -> Spans:
+        """Spans that cover the windows of that length in which a post changed, or those ``of`` some of the changes."""
+        return covering_spans(self.rows().where(F.lit(of)), "arrival_ts", "arrival_ts", seconds, self.extent)
+
     def touched(self, rows: DataFrame, *keys: Column | str) -> DataFrame:
         """Those of ``rows`` that share ``keys`` with a changed post. The first write touches all."""
         if self.posts.writes() == 1:

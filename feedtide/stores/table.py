@@ -12,31 +12,65 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import date
+from functools import cached_property, reduce
+from operator import or_
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedtide.functions.times import instant, utc_date
-from feedtide.operators.skew import SALT, fits_broadcast
+from feedtide.functions.times import DAY, epoch_seconds, utc_date
+from feedtide.operators import skew
+from feedtide.operators.skew import SALT, broadcast_bytes, lookup
 from feedtide.stores.folders import Folder
+from feedtide.stores.spans import DUSK, Spans, within
 
 # Optional columns of a write. One takes a row out; the other promises that the table lacks its key.
 REMOVED = "removed"
 NEW_KEY = "new_key"
-WRITES_PER_COMPACTION = 32
+WRITES_PER_COMPACTION = 16
 
 _DAY_SALTS = 32
 _FOLDER = re.compile(r"commit=(?P<last>\d{10})_(?P<first>\d+)_(?P<label>[A-Za-z0-9-]+)_[0-9a-f]{8}")
+_DAY_FOLDER = re.compile(r"day=(\d{4}-\d\d-\d\d)")
+_TURN = "feedtide.turn"
+# Up to so many values are looked up by the statistics of Parquet's pages, which then hold so many rows.
+_PROBES, _PAGE_ROWS = 64, 1024
 
 
-class _Commit(NamedTuple):
+@dataclass(eq=False)
+class _Commit:
+    """A completed folder. It never changes, so whatever is learnt about it is kept."""
+
     first: int
     last: int
     label: str
     folder: str
+    spark: SparkSession
+    overwriting_bytes: float | None = None
+
+    @cached_property
+    def days(self) -> list[date]:
+        return [date.fromisoformat(name[1]) for name in Folder(self.spark, self.folder).names(_DAY_FOLDER)]
+
+    def days_within(self, spans: Spans) -> list[date]:
+        begins = {day: epoch_seconds(day) for day in self.days}
+        return [day for day, begin in begins.items() if any(start - DAY < begin < end for start, end in spans)]
+
+
+@contextmanager
+def writers_turn(spark: SparkSession) -> Iterator[None]:
+    """Declare that nobody else writes meanwhile, so that this thread and its helpers list each table only once."""
+    spark.sparkContext.setLocalProperty(_TURN, uuid.uuid4().hex)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(_TURN, None)
 
 
 def new_label(job: str) -> str:
@@ -48,7 +82,8 @@ class KeyedTable:
     """A table with one row per key; no key is null. Rows also carry ``saved_at``, their time of writing.
 
     ``dated_by`` names a timestamp among the keys. The files are then divided by its UTC ``day``,
-    and reading the recent rows opens only the files of the recent days.
+    and sorted by it, so reading some stretch of time opens only what lies in it. The files of an undated
+    table are sorted by its last key, for ``matching``.
     """
 
     def __init__(
@@ -65,14 +100,33 @@ class KeyedTable:
         self._stored_schema = ", ".join([schema.toNullable().toDDL(), added, *(f"{day} date" for day in self._day)])
         self._folder = Folder(spark, self.path)
         self._completed: dict[str, _Commit] = {}
+        self._current: list[_Commit] = []
+        self._listed_in: str | None = None
+        self._listing = Lock()
 
     def read(self, since: int | None = None) -> DataFrame:
         """The rows as they are now, optionally only those dated from the epoch second ``since`` on.
 
         The result stays the same whatever is written later.
         """
-        rows = self._latest(self._live(), since)
-        return rows.where(~F.col(REMOVED)).select(*self.columns, "saved_at", *self._day)
+        return self.read_within(None if since is None else [(since, DUSK)])
+
+    def read_within(self, spans: Spans | None) -> DataFrame:
+        """Like ``read``, for the rows dated within ``spans``; None stands for all time."""
+        commits = [commit for commit in self._live() if spans is None or commit.days_within(spans)]
+        rows = self._scan(commits)
+        if spans is not None:
+            days = sorted({day for commit in commits for day in commit.days_within(spans)})
+            rows = rows.where(F.col("day").isin(days) & within(self.dated_by, spans))
+        return self._standing(rows, commits)
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose keys occur in ``wanted``. For a few keys, only the pages that may hold them are read."""
+        commits, key, wanted = self._live(), self.keys[-1], wanted.select(*self.keys).distinct()
+        rows, values = self._scan(commits), wanted.select(key).distinct().take(_PROBES + 1) if commits else []
+        if len(values) <= _PROBES:
+            rows = rows.where(reduce(or_, (F.col(key) == value for (value,) in values), F.lit(False)))
+        return lookup(self._standing(rows, commits), wanted, self.keys, "left_semi", None if values else False)
 
     def rows(self) -> DataFrame:
         """The current rows with the declared columns only."""
@@ -80,29 +134,35 @@ class KeyedTable:
 
     def changes(self, label: str) -> DataFrame:
         """What the write called ``label`` did; the column ``removed`` marks the rows it took out."""
-        return self._scan([commit for commit in self._commits() if commit.label == label]).drop("commit", NEW_KEY)
+        return self._scan([commit for commit in self._commits() if commit.label == label]).drop("commit")
 
     def writes(self) -> int:
         """How many writes the table has had."""
-        return max((commit.last for commit in self._commits()), default=0)
+        return max((commit.last for commit in self._live()), default=0)
 
     def has(self, label: str) -> bool:
         """Whether a write called ``label`` has completed."""
         return any(commit.label == label for commit in self._commits())
 
     def upsert(self, rows: DataFrame, label: str) -> None:
-        """Insert, replace or remove ``rows``, one per key. Now and then this also compacts the recent writes."""
+        """Insert, replace or remove ``rows``, one per key.
+
+        Now and then this also compacts: the last 16 writes after every 16th, the last 256 after every
+        256th, and so on. The folders that a reader opens therefore grow with the logarithm of the writes.
+        """
         if self.has(label):
             return
         number = self.writes() + 1
         self._write(rows.withColumn("saved_at", F.current_timestamp()), number, number, label)
-        if number % WRITES_PER_COMPACTION == 0:
-            self._fold([commit for commit in self._live()[1:] if commit.first == commit.last])
+        tier = 1
+        while number % (tier * WRITES_PER_COMPACTION) == 0:
+            tier *= WRITES_PER_COMPACTION
+        self._fold([commit for commit in self._live()[1:] if commit.first > number - tier])
 
     def replace(self, old: DataFrame, new: DataFrame, label: str) -> None:
         """Put ``new`` in the place of ``old``, a part of this table. Only differences are written."""
         if not self.writes():
-            self.upsert(new.select(*self.columns), label)
+            self.upsert(new.select(*self.columns, F.lit(True).alias(NEW_KEY)), label)
             return
         values = F.struct(*self._values)
         sides = old.select(*self.keys, values.alias("old")).unionByName(
@@ -127,57 +187,74 @@ class KeyedTable:
         unused = (commit for commit in self._commits() if commit not in live and commit.last < live[-1].last)
         return sorted(commit.folder for commit in unused) if live else []
 
-    def _commits(self) -> list[_Commit]:
-        """The completed folders. One that is known to be complete is not looked into again."""
-        self._completed = {
-            name[0]: _Commit(int(name["first"]), int(name["last"]), name["label"], f"{self.path}/{name[0]}")
-            for name in self._folder.names(_FOLDER)
-            if name[0] in self._completed or self._folder.holds(f"{name[0]}/_SUCCESS")
-        }
-        return list(self._completed.values())
+    def _commits(self) -> Iterable[_Commit]:
+        """The completed folders."""
+        self._list()
+        return self._completed.values()
 
     def _live(self) -> list[_Commit]:
         """The fewest folders that hold every write, oldest first."""
-        live: list[_Commit] = []
-        for commit in sorted(self._commits(), key=lambda commit: (commit.first, -commit.last, commit.folder)):
-            if not live or commit.last > live[-1].last:
-                live.append(commit)
-        return live
-
-    def _scan(self, commits: list[_Commit], since: int | None = None) -> DataFrame:
+        self._list()
+        return self._current
+
+    def _list(self) -> None:
+        """Look for new folders, unless that was done in this turn. One known to be complete is not opened again."""
+        turn = self.spark.sparkContext.getLocalProperty(_TURN)
+        if turn is None or turn != self._listed_in:
+            with self._listing:
+                self._completed = {
+                    name[0]: self._completed.get(name[0]) or self._commit(name)
+                    for name in self._folder.names(_FOLDER)
+                    if name[0] in self._completed or self._folder.holds(f"{name[0]}/_SUCCESS")
+                }
+                self._current, self._listed_in = _fewest(self._completed.values()), turn
+
+    def _commit(self, name: re.Match) -> _Commit:
+        return _Commit(int(name["first"]), int(name["last"]), name["label"], f"{self.path}/{name[0]}", self.spark)
+
+    def _scan(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
             # The limit lets the optimizer drop joins and unions with a table that is still empty.
             no_rows = F.lit(None).cast(f"array<struct<{self._stored_schema}>>")
             return self.spark.range(0).select(F.inline(no_rows)).limit(0)
         reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
-        rows = reader.parquet(*(commit.folder for commit in commits))
-        if since is None:
-            return rows
-        return rows.where((F.col("day") >= utc_date(instant(since))) & (F.col(self.dated_by) >= instant(since)))
+        return reader.parquet(*(commit.folder for commit in commits))
+
+    def _standing(self, rows: DataFrame, commits: list[_Commit]) -> DataFrame:
+        return self._latest(rows, commits).where(~F.col(REMOVED)).select(*self.columns, "saved_at", *self._day)
 
-    def _latest(self, commits: list[_Commit], since: int | None = None) -> DataFrame:
-        """The rows that no later one has overwritten. In a table that mostly grows, this shuffles no data."""
-        rows = self._scan(commits, since)
-        if len(commits) < 2:
+    def _latest(self, rows: DataFrame, commits: list[_Commit]) -> DataFrame:
+        """Those ``rows`` that no later one has overwritten. In a table that mostly grows, this shuffles no data."""
+        overwriting_bytes = self._overwriting_bytes(commits[1:])
+        if not overwriting_bytes:
             return rows
         # Within one write, a new row outranks the removal of the row it replaces.
         recency = F.substring("commit", 1, 10).cast("bigint") * 2 - F.col(REMOVED).cast("int")
         overwriting = rows.where(~F.col(NEW_KEY) & ~F.col("commit").startswith(f"{commits[0].last:010d}"))
         overwritten = overwriting.groupBy(*self.keys).agg(F.max(recency).alias("overwritten"))
-        if self.dated_by and fits_broadcast(overwritten):
+        if overwriting_bytes <= skew.BROADCAST_BYTES:
             overwritten = F.broadcast(overwritten)
         stands = F.col("overwritten").isNull() | (recency >= F.col("overwritten"))
         return rows.join(overwritten, self.keys, "left").where(stands)
 
+    def _overwriting_bytes(self, commits: list[_Commit]) -> float:
+        """The size of the keys by which ``commits`` overwrite earlier rows. Each folder is measured once."""
+        if unmeasured := [commit for commit in commits if commit.overwriting_bytes is None]:
+            keys = self._scan(unmeasured).where(~F.col(NEW_KEY))
+            sizes = dict(keys.groupBy("commit").agg(broadcast_bytes(keys.select(*self.keys))).collect())
+            for commit in unmeasured:
+                commit.overwriting_bytes = sizes.get(commit.folder.rpartition("=")[2], 0)
+        return sum(commit.overwriting_bytes for commit in commits)
+
     def _fold(self, commits: list[_Commit]) -> None:
         if len(commits) > 1:
-            first, last, rows = commits[0].first, commits[-1].last, self._latest(commits)
+            first, last, rows = commits[0].first, commits[-1].last, self._latest(self._scan(commits), commits)
             # A removal has to be kept for as long as an older folder may hold its row.
             self._write(rows if first > 1 else rows.where(~F.col(REMOVED)), first, last, "compacted")
 
     def _write(self, rows: DataFrame, first: int, last: int, label: str) -> None:
         folder = f"commit={last:010d}_{first}_{label}_{uuid.uuid4().hex[:8]}"
-        if not _FOLDER.fullmatch(folder):
+        if not (name := _FOLDER.fullmatch(folder)):
             raise ValueError(f"a label consists of letters, digits and hyphens, unlike {label!r}")
         # The union fills in missing columns. It also moves a micro-batch into the table's own
         # session, where adaptive execution is not switched off as it is for stateful streams.
@@ -186,6 +263,19 @@ class KeyedTable:
         if self.dated_by:
             # The salt spreads a busy day over the tasks. Spark merges small parts and splits large ones further.
             rows = rows.withColumns({"day": utc_date(self.dated_by), SALT: F.pmod(F.xxhash64(*self.keys), _DAY_SALTS)})
-            rows = rows.hint("rebalance", "day", SALT).drop(SALT)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer = rows.hint("rebalance", "day", SALT).drop(SALT).sortWithinPartitions("day", self.dated_by).write
+        else:
+            writer = rows.sortWithinPartitions(self.keys[-1]).write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self._day).parquet(f"{self.path}/{folder}")
+        with self._listing:
+            self._completed = {folder: self._commit(name)} | self._completed
+            self._current = _fewest([*self._current, self._completed[folder]])
+
+
+def _fewest(commits: Iterable[_Commit]) -> list[_Commit]:
+    live: list[_Commit] = []
+    for commit in sorted(commits, key=lambda commit: (commit.first, -commit.last, commit.folder)):
+        if not live or commit.last > live[-1].last:
+            live.append(commit)
+    return live

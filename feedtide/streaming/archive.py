@@ -1,15 +1,21 @@
-"""Streams that read the topic beside the consumer and only ever append, through Spark's file sink."""
+"""Streams that read the topic beside the consumer."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedtide.functions.times import DAY, WINDOW_SECONDS
-from feedtide.operators.decode import QUARANTINE_REASONS, REFUSALS, classify_replies
+from feedtide.functions.times import MICROS, WINDOW_SECONDS, instant, window_start
+from feedtide.operators.decode import QUARANTINE_REASONS, REFUSALS, classify_replies, decode_records
+from feedtide.scratch import cached
 from feedtide.sources.tables import SCHEMAS
-from feedtide.streaming.runner import Run, append_stream
+from feedtide.stores.spans import covering_spans
+from feedtide.stores.table import KeyedTable
+from feedtide.streaming.runner import Run, append_stream, for_each_batch
+from feedtide.streaming.views.follow import Clock, first_open_window
+
+GRACE_SECONDS = 600
 
 
 class SightingArchive:
@@ -18,9 +24,9 @@ class SightingArchive:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
 
-    def start(self, sightings: DataFrame, run: Run) -> StreamingQuery:
-        """Follow a stream of decoded records."""
-        return append_stream(sightings, self.path, run)
+    def start(self, records: DataFrame, run: Run) -> StreamingQuery:
+        """Follow a stream of topic records. A missing flag stays null, so that no model learns it as false."""
+        return append_stream(decode_records(records, null_flags=True), self.path, run)
 
     def result(self) -> DataFrame:
         """The archive."""
@@ -30,35 +36,54 @@ class SightingArchive:
 class TopicHealth:
     """What each partition delivered per window, to notice a failing poller while it fails.
 
-    A window is appended once the watermark, ``delay_seconds`` behind the latest arrival, has passed
-    its end. Its counters are then forgotten, so the state stays small, and a record that comes
-    later still is not counted. The default delay covers the longest lateness known of the feed.
+    Every micro-batch adds its counts to their windows, the newest included, so no record is missed and
+    the stream has no state. A window is ``closed`` once a record has arrived ``grace_seconds`` after its
+    end. Records that come in a later micro-batch than that are counted like any other, and as ``late``.
     """
 
-    _SCHEMA = (
-        "window_start timestamp, partition_id bigint, deliveries bigint, "
-        "with_post bigint, refused bigint, unusable bigint, bytes bigint"
-    )
+    _KEYS = ("window_start", "partition_id")
+    _COUNTS = ("deliveries", "with_post", "refused", "unusable", "bytes", "late")
 
-    def __init__(self, spark: SparkSession, path: str, delay_seconds: int = DAY) -> None:
-        self.spark, self.path, self.delay_seconds = spark, path, delay_seconds
+    def __init__(self, spark: SparkSession, path: str, grace_seconds: int = GRACE_SECONDS) -> None:
+        schema = ", ".join(["window_start timestamp", *(f"{name} bigint" for name in ("partition_id", *self._COUNTS))])
+        self.windows = KeyedTable(spark, f"{path}/windows", schema, self._KEYS, dated_by="window_start")
+        self.clock = Clock(spark, f"{path}/clock")
+        self.tables = (self.windows, self.clock)
+        self.grace_seconds = grace_seconds
 
     def start(self, records: DataFrame, run: Run) -> StreamingQuery:
         """Follow a stream of topic records."""
+        return for_each_batch(records, self._absorb, run)
+
+    def result(self) -> DataFrame:
+        """Every window with records."""
+        return self.windows.rows().withColumn("closed", self._is_closed(self.clock.time()))
+
+    def _is_closed(self, clock: int | None) -> Column:
+        return F.col("window_start") < instant(first_open_window(clock, self.grace_seconds))
+
+    def _absorb(self, records: DataFrame, _: int, label: str) -> None:
         outcome = F.col("outcome")
         counts = (
-            classify_replies(records.withWatermark("arrival_ts", f"{self.delay_seconds} seconds"))
-            .groupBy(F.window("arrival_ts", f"{WINDOW_SECONDS} seconds"), "partition_id")
+            classify_replies(records)
+            .groupBy(window_start("arrival_ts").alias("window_start"), "partition_id")
             .agg(
                 F.count("*").alias("deliveries"),
                 F.count("id").alias("with_post"),
                 F.count_if(outcome.isin(*REFUSALS.values())).alias("refused"),
                 F.count_if(outcome.isin(*QUARANTINE_REASONS)).alias("unusable"),
                 F.coalesce(F.sum(F.octet_length("record_value")), F.lit(0)).alias("bytes"),
+                F.max("arrival_ts").alias("last_at"),
             )
         )
-        return append_stream(counts.withColumn("window_start", F.col("window.start")).drop("window"), self.path, run)
-
-    def result(self) -> DataFrame:
-        """The closed windows."""
-        return self.spark.read.schema(self._SCHEMA).parquet(self.path)
+        with cached(counts):
+            since, latest = counts.agg(F.unix_seconds(F.min("window_start")), F.unix_micros(F.max("last_at"))).first()
+            if since is None:
+                return
+            before, now = self.clock.advanced(latest)
+            spans = covering_spans(counts, "window_start", "window_start", WINDOW_SECONDS, latest // MICROS - since)
+            known = self.windows.read_within(spans)
+            added = counts.withColumn("late", F.when(self._is_closed(before), F.col("deliveries")).otherwise(0))
+            both = known.unionByName(added, allowMissingColumns=True).groupBy(*self._KEYS)
+            self.windows.replace(known, both.agg(*(F.sum(name).alias(name) for name in self._COUNTS)), label)
+        self.clock.save(now, label)

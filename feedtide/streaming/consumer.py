@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedtide.operators.decode import REFUSALS, classify_replies, rejected_records
+from feedtide.operators.decode import QUARANTINE_REASONS, REFUSALS, classify_replies
 from feedtide.operators.dedup import POSITION
 from feedtide.session import side_by_side
 from feedtide.sources.topic import Offsets, Topic
@@ -18,11 +18,11 @@ from feedtide.stores.layout import Stores
 from feedtide.stores.offsets import OffsetStore
 from feedtide.stores.outlets import Outlet
 from feedtide.stores.posts import PostChanges
+from feedtide.stores.spans import DAWN, within
 from feedtide.stores.table import REMOVED
 from feedtide.streaming.first_seen import IS_FIRST, store_first_seen
-from feedtide.streaming.ingest import publish
 from feedtide.streaming.runner import Run
-from feedtide.streaming.views.follow import PostView
+from feedtide.streaming.views.follow import Clock, PostView, first_open_window
 
 
 @dataclass(frozen=True)
@@ -30,12 +30,13 @@ class Consumer:
     """Decodes the topic, drops refusals, stores each post once, and keeps seven metrics per window.
 
     ``group``: start at this group's positions in ``stores.offsets`` and move them along.
-    ``wall_clock``: date records by the job's own clock, for topics whose times can't be trusted.
-    ``with_metrics``: switch off to fill the post store only.
-    ``correct_seconds``: how far back late posts correct the metrics; by default without limit.
-    Posts that come later still are stored, and ``MetricStore.remeasure`` brings their windows up to date.
+    ``wall_clock``: date records by the job's own clock, for topics whose times can't be trusted. That clock
+    moves once per micro-batch, so a backlog is then read in short ones.
+    ``with_metrics``: switch off to fill the post store only; remeasure before switching it on again.
     ``views``: live views to keep current from the same posts.
     ``outlets``: where else to send posts and metrics.
+    ``final_after``: send the outlets no provisional metrics, but all seven of a window once a record has
+    arrived so many seconds after its end. A post that comes later still is sent as a correction.
     """
 
     topic: Topic
@@ -43,19 +44,26 @@ class Consumer:
     group: str | None = None
     wall_clock: bool = False
     with_metrics: bool = True
-    correct_seconds: int | None = None
     views: Sequence[PostView] = ()
     outlets: Sequence[Outlet] = ()
+    final_after: int | None = None
 
     def start(self, run: Run) -> StreamingQuery:
         """Start consuming. After a stop or a crash, nothing is lost and nothing is stored twice."""
-        records = self.topic.stream(self.stores.posts.spark, self._start_offsets(run))
+        spark, outcome = self.stores.posts.spark, F.col("outcome")
+        topic = self.topic.paced(spark.sparkContext.defaultParallelism) if self.wall_clock else self.topic
+        records = classify_replies(topic.stream(spark, self._start_offsets(run))).select(
+            "id",
+            *POSITION,
+            F.when(~outcome.isin(*REFUSALS.values()), F.col("record_value")).alias("record_value"),
+            F.when(outcome.isin(*QUARANTINE_REASONS), outcome).alias("reason"),
+            F.col("arrival_ts").alias("stamped_ts"),
+        )
         if self.wall_clock:
             # This is the micro-batch's time, which Spark saves, so a retry dates records alike.
             records = records.withColumn("arrival_ts", F.current_timestamp())
-        ids = classify_replies(records).where(~F.col("outcome").isin(*REFUSALS.values()))
-        texts = records.select(*POSITION, "record_value")
-        return store_first_seen(texts, ids, self.stores.posts, run, self._after_storing)
+        after_storing = partial(self._after_storing, Clock(spark, f"{run.checkpoint}/clock"))
+        return store_first_seen(records, self.stores.posts, run, after_storing, F.col("reason").isNotNull())
 
     def _start_offsets(self, run: Run) -> Offsets | None:
         """The group's positions when this checkpoint was first used. From then on it leads."""
@@ -65,29 +73,38 @@ class Consumer:
         pinned.upsert(self.stores.offsets.of_group(self.group), "first-start")
         return pinned.positions(self.group)
 
-    def _after_storing(self, changes: PostChanges, records: DataFrame) -> None:
-        def quarantine() -> None:
-            without_post = records.where(F.col(IS_FIRST) & F.col("id").isNull())
-            self.stores.quarantine.upsert(rejected_records(without_post), changes.label)
+    def _after_storing(self, clock: Clock, changes: PostChanges, records: DataFrame) -> None:
+        rejected = records.where(IS_FIRST).dropna(subset="reason").withColumn("arrival_ts", F.col("stamped_ts"))
+        views = [*self.views, self.stores.metrics] if self.with_metrics else self.views
+        quarantine = partial(self.stores.quarantine.upsert, rejected, changes.label)
+        side_by_side(self.stores.posts.spark, [quarantine, *(partial(view.refresh, changes) for view in views)])
+        if self.outlets:
+            self._send(clock, changes)
+        if self.group is not None:
+            self.stores.offsets.advance(self.group, records, changes.label)
 
-        writes = [quarantine, *(partial(view.refresh, changes) for view in self.views)]
-        if self.with_metrics:
-            writes.append(partial(self.stores.metrics.refresh, changes.within(self.correct_seconds)))
-        side_by_side(self.stores.posts.spark, writes)
+    def _send(self, clock: Clock, changes: PostChanges) -> None:
+        metrics = self.stores.metrics
+        documents = metrics.changes(changes.label)
+        if self.final_after is not None:
+            times = clock.advanced(changes.clock)
+            sent, due = (first_open_window(time, self.final_after, metrics.rules.window_seconds) for time in times)
+            closing = metrics.read_within([(sent, due)]).withColumn(REMOVED, F.lit(False))
+            documents = closing.union(documents.where(within("window_start", [(DAWN, sent)])).select(*closing.columns))
         for outlet in self.outlets:
             outlet.send_posts(changes.rows().where(~F.col(REMOVED)))
-            outlet.send_metrics(self.stores.metrics.changes(changes.label))
-        if self.group is not None:
-            self.stores.offsets.advance(self.group, records, changes.label)
+            outlet.send_metrics(documents.withColumn("closed", F.lit(self.final_after is not None)))
+        if self.final_after is not None:
+            clock.save(times[1], changes.label)
 
 
-def run_deployment(replies: DataFrame, consumer: Consumer, run: Run) -> None:
+def run_deployment(ingest: Callable[[Topic, Run], StreamingQuery], consumer: Consumer, run: Run) -> None:
     """Run ingest and consumer until both have caught up or, at a steady pace, until either stops.
 
     The jobs share only the topic. Their checkpoints are the folders ``ingest`` and ``consumer`` of
     the run's, from which each can also be started alone.
     """
-    queries = [publish(replies, consumer.topic, run.part("ingest"))]
+    queries = [ingest(consumer.topic, run.part("ingest"))]
     try:
         if not run.every_seconds:
             queries.pop().awaitTermination()

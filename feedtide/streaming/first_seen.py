@@ -2,22 +2,25 @@
 
 Spark's ``dropDuplicates`` keeps the row it happens to read first, and sends all repeats of an id
 to one task. A post, however, is the record that *arrived* first, and that one may be appended to
-the topic up to a day late. So the state here is a streaming minimum: each id's earliest position,
-a few bytes per post, reduced in every task before the shuffle. The records themselves bypass the
-state and meet it again in the micro-batch, by their position.
+the topic up to a day late. So the state here is a streaming aggregate: each id's earliest position,
+latest arrival and number of sightings, a few bytes per post. The records' contents bypass the state.
+Every task reduces them to one per id before the shuffle in which they meet the state's rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedtide.functions.times import MICROS, WINDOW_SECONDS
 from feedtide.operators.dedup import POSITION, position
+from feedtide.operators.skew import lookup
 from feedtide.scratch import cached
 from feedtide.stores.posts import PostChanges, PostStore
+from feedtide.stores.spans import covering_spans
 from feedtide.streaming.runner import Run, for_each_batch
 
 IS_FIRST = "is_first"
@@ -25,44 +28,77 @@ IS_FIRST = "is_first"
 
 def store_first_seen(
     records: DataFrame,
-    ids: DataFrame,
     posts: PostStore,
     run: Run,
     on_change: Callable[[PostChanges, DataFrame], None],
+    kept_apart: Column | bool = False,
 ) -> StreamingQuery:
-    """Keep ``posts`` equal to the first of ``records`` for every id. Nothing is too late.
+    """Keep ``posts`` equal to the first of ``records`` for every ``id``. Nothing is too late.
 
-    ``ids`` is derived from ``records`` and gives the ``id`` at each position that matters. A record
-    with a null id is no post, but counts as the first of its own kind.
+    A record with a null id is no post. If it is ``kept_apart``, it counts as the first of its own kind.
 
-    After each write, ``on_change`` gets the changes and the micro-batch with each record once.
-    Only those marked ``IS_FIRST`` still have more than their position.
+    After each write, ``on_change`` gets the changes and the reduced micro-batch: for each id and partition
+    the first record, and the ``last_offset``. Only rows marked ``IS_FIRST`` still have more than a position.
     """
-    earliest = (
-        ids.groupBy("id", F.when(F.col("id").isNull(), position()))
-        .agg(F.min(position()).alias("earliest"))
-        .select("earliest.*", "id", F.lit(True).alias(IS_FIRST))
+    keyed = records.select(
+        "id",
+        F.when(F.col("id").isNull() & kept_apart, position()).alias("place"),
+        *POSITION,
+        F.struct(*records.drop("id", *POSITION).columns).alias("content"),
+    )
+    state = (
+        keyed.dropna(how="all", subset=["id", "place"])
+        .groupBy("id", "place")
+        .agg(F.min(position()).alias("earliest"), F.max("arrival_ts").alias("latest_ts"), F.count("*").alias("ever"))
+        .withColumn("partition_id", F.col("earliest.partition_id"))
     )
-    contents = records.select(*POSITION, F.struct(*records.drop("id", *POSITION).columns).alias("content"))
 
     def store(batch: DataFrame, number: int, label: str) -> None:
-        with cached(_mark_first(batch)) as marked:
-            changes = PostChanges.spanning(marked, posts, label)
+        is_candidate = F.col(IS_FIRST) & F.col("id").isNotNull()
+        with cached(_reduce(batch)) as reduced:
+            since, clock, contested = reduced.agg(
+                F.unix_seconds(F.min(F.when(is_candidate, F.col("arrival_ts")))),
+                F.unix_micros(F.max("last_ts")),
+                F.count_if(is_candidate & F.col("seen_elsewhere")),
+            ).first()
+            candidates = reduced.where(is_candidate)
+            if clock is None:
+                posts.upsert(posts.read_within([]), label)
+                return
+            changes = PostChanges(posts, label, clock // MICROS if since is None else since, clock)
             # The state knows every stored id only if this stream made every write so far.
-            screened = posts.writes() == number
-            posts.admit(marked.where(F.col("id").isNotNull()), label, changes and changes.since, screened)
-            if changes:
-                on_change(changes, marked)
+            known = None
+            if posts.writes() == number:
+                known = _stored_rivals(candidates, changes) if contested and number else posts.read_within([])
+            posts.admit(candidates, label, changes.since, known)
+            on_change(changes, reduced)
 
-    return for_each_batch(contents.unionByName(earliest, allowMissingColumns=True), store, run)
+    return for_each_batch(keyed.unionByName(state, allowMissingColumns=True), store, run)
 
 
-def _mark_first(batch: DataFrame) -> DataFrame:
-    """Bring each record together with the state's row for its position, if there is one."""
+def _reduce(batch: DataFrame) -> DataFrame:
+    """Bring the first record of each id and partition together with the state's row, if that points there."""
+    record = F.when(F.col("ever").isNull(), F.struct(position().alias("position"), "content"))
     return (
-        batch.groupBy(*POSITION)
-        .agg(*(F.max(name).alias(name) for name in ("id", IS_FIRST, "content")))
-        .where(F.col("content").isNotNull())
-        .withColumn("content", F.when(F.col(IS_FIRST), F.col("content")))
-        .select("id", *POSITION, IS_FIRST, "content.*")
+        batch.groupBy("id", "place", "partition_id")
+        .agg(
+            F.min(record).alias("first"),
+            F.max("record_offset").alias("last_offset"),
+            F.max("arrival_ts").alias("last_ts"),
+            (F.max("ever") > F.count("record_offset")).alias("seen_elsewhere"),
+            *(F.max(name).alias(name) for name in ("earliest", "latest_ts")),
+        )
+        .where(F.col("first").isNotNull())
+        .withColumn(IS_FIRST, F.col("first.position").eqNullSafe(F.col("earliest")))
+        .withColumn("content", F.when(F.col(IS_FIRST), F.col("first.content")))
+        .drop("place", "partition_id", "earliest")
+        .select("*", "first.position.*", "content.*")
+        .drop("first", "content")
     )
+
+
+def _stored_rivals(candidates: DataFrame, changes: PostChanges) -> DataFrame:
+    """The stored posts of those candidates that are not new. Each lies between its id's first and last sighting."""
+    contested = candidates.where("seen_elsewhere")
+    spans = covering_spans(contested, "arrival_ts", "latest_ts", WINDOW_SECONDS, changes.extent)
+    return lookup(changes.posts.read_within(spans), contested.select("id"), ["id"], "left_semi")

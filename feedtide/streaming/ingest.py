@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedtide.sources.replies import OFFSETS_PER_BATCH, landed_records
 from feedtide.sources.topic import Topic
-from feedtide.streaming.runner import Run, start
+from feedtide.streaming.runner import Run, for_each_batch, start
 
 # The one reply that is never published. Other errors reach the topic, and the consumer drops them.
 FORBIDDEN_REPLY = '{"message":"Forbidden","error":403}'
@@ -16,6 +17,24 @@ FORBIDDEN_REPLY = '{"message":"Forbidden","error":403}'
 def publish(records: DataFrame, topic: Topic, run: Run) -> StreamingQuery:
     """Publish each reply unchanged, except null ones and the forbidden reply.
 
-    ``records`` is a stream from ``feedtide.sources.replies``. There is no shuffle and no state.
+    ``records`` is a stream from ``poll_records``. There is no shuffle and no state.
     """
-    return start(records.sparkSession, topic.writer(records.where(F.col("record_value") != FORBIDDEN_REPLY)), run)
+    return start(records.sparkSession, topic.writer(records.where(_is_published())), run)
+
+
+def publish_landed(lines: DataFrame, topic: Topic, run: Run) -> StreamingQuery:
+    """Like ``publish``, for the stream from ``stream_landing``, whose lines first get their positions."""
+    resuming = True
+
+    def append(batch: DataFrame, number: int, _: str) -> None:
+        nonlocal resuming
+        # Only the first micro-batch of a run can be one that was begun before.
+        with landed_records(batch, number) as records:
+            topic.append(records.where(_is_published()), number * OFFSETS_PER_BATCH if resuming else None)
+        resuming = False
+
+    return for_each_batch(lines, append, run)
+
+
+def _is_published() -> Column:
+    return F.col("record_value") != FORBIDDEN_REPLY

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedtide.stores.table import KeyedTable
+from feedtide.stores.table import KeyedTable, writers_turn
 
 # State grows with the number of posts, so it lives on disk. The session's own settings go first.
 STATE_DEFAULTS = {
@@ -60,7 +60,8 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int, str], No
 
     def labelled(batch: DataFrame, number: int) -> None:
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, number, f"{query}-{number}")
+        with writers_turn(batch.sparkSession):
+            handle(batch, number, f"{query}-{number}")
 
     return start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(labelled), run)
 

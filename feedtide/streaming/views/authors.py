@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedtide.functions.posts import has_known_author
 from feedtide.functions.times import WINDOW_SECONDS, instant, window_start
 from feedtide.operators.bursts import slot_spans, with_burst_start
-from feedtide.operators.skew import lookup
+from feedtide.operators.frequency import field_values
 from feedtide.scratch import cached
 from feedtide.stores.posts import PostChanges
-from feedtide.stores.table import KeyedTable
+from feedtide.stores.table import NEW_KEY, REMOVED, KeyedTable
 
 
 class AuthorSessions:
     """Each author's posts, grouped into sessions that end after a pause of more than ``gap_seconds``.
 
-    A late post may join two sessions and a displaced one may split a session, so the sessions near
-    a change are rebuilt from their posts.
+    A late post may join two sessions and a displaced one may split a session, so the posts from one gap
+    before the earliest change on are grouped anew. Older posts are never read. The table ``tallies`` counts
+    each session's posts by community and domain, and what is left of it without the newer posts stands for them.
     """
 
     fields = ("author", "subreddit", "domain")
@@ -26,47 +27,72 @@ class AuthorSessions:
     def __init__(self, spark: SparkSession, path: str, gap_seconds: int = 1800) -> None:
         schema = (
             "author string, session_start timestamp, session_end timestamp, "
-            "posts bigint, communities bigint, domains bigint"
+            "field string, field_value string, posts bigint"
         )
-        self.sessions = KeyedTable(spark, f"{path}/sessions", schema, ["author", "session_end"], "session_end")
-        self.tables = (self.sessions,)
+        keys = ["author", "session_end", "field", "field_value"]
+        self.tallies = KeyedTable(spark, f"{path}/tallies", schema, keys, "session_end")
+        self.tables = (self.tallies,)
         self.gap_seconds = gap_seconds
 
     def refresh(self, changes: PostChanges) -> None:
-        reach = changes.since - self.gap_seconds
-        near = changes.touched(self.sessions.read(reach), "author")
-        begun = near.groupBy("author").agg(F.min("session_start").alias("begun"))
-        start = begun.agg(F.least(F.unix_seconds(F.min("begun")), F.lit(reach))).first()[0]
-        posts = changes.posts.read(start).where(has_known_author()).select("id", "arrival_ts", *self.fields)
-        if start < reach:
-            posts = lookup(posts, begun, ["author"], "left")
-            posts = posts.where(F.col("arrival_ts") >= F.least("begun", instant(reach)))
-        self.sessions.replace(near, self._sessions(changes.touched(posts, "author")), changes.label)
+        cut, value = changes.since - self.gap_seconds, ["author", "field", "field_value"]
+        near = changes.touched(self.tallies.read(cut), "author")
+        newer = self._values(changes.touched(changes.posts.read(cut), "author"), F.lit(1))
+        spans = slot_spans(newer, value, self.gap_seconds, F.sum("posts").alias("posts"))
+        if self.tallies.writes():
+            # The tallies lack this write's changes. With them, and without the newer posts, they count the older.
+            moves = self._values(changes.rows(), F.when(F.col(REMOVED), -1).otherwise(1))
+            older = (
+                near.unionByName(moves.union(newer.withColumn("posts", F.lit(-1))), allowMissingColumns=True)
+                .groupBy(*value)
+                .agg(F.sum("posts").alias("posts"), F.min("session_start").alias("first_at"))
+                .where(F.col("posts") > 0)
+            )
+            # A session that crosses the cut has an unchanged post within one gap after it.
+            slot = window_start(instant(cut), self.gap_seconds)
+            spans = spans.unionByName(older.withColumns({"last_at": instant(cut), "slot": slot}))
+        with cached(spans):
+            self.tallies.replace(near, self._tallied(spans), changes.label)
 
     def result(self) -> DataFrame:
         """Every session, unfinished ones included."""
-        return self.sessions.rows()
-
-    def _sessions(self, posts: DataFrame) -> DataFrame:
-        slots = with_burst_start(slot_spans(posts, ["author"], self.gap_seconds), ["author"], self.gap_seconds)
+        field = F.col("field")
         return (
-            slot_spans(posts, self.fields, self.gap_seconds, F.count("*").alias("posts"))
-            .join(slots.select("author", "slot", "burst_start"), ["author", "slot"])
-            .groupBy("author", F.col("burst_start").alias("session_start"))
+            self.tallies.read()
+            .groupBy("author", "session_start", "session_end")
             .agg(
-                F.max("last_at").alias("session_end"),
-                F.sum("posts").alias("posts"),
-                F.count_distinct("subreddit").alias("communities"),
-                F.count_distinct("domain").alias("domains"),
+                F.sum(F.when(field == "posts", F.col("posts"))).alias("posts"),
+                *(F.count_if(field == name).alias(name) for name in ("communities", "domains")),
             )
         )
 
+    @staticmethod
+    def _values(posts: DataFrame, weight: Column) -> DataFrame:
+        counted = {"posts": F.array(F.lit("")), "communities": F.array("subreddit"), "domains": F.array("domain")}
+        weighted = posts.where(has_known_author()).withColumn("posts", weight)
+        return field_values(weighted, ["author", "arrival_ts", "posts"], counted)
+
+    def _tallied(self, spans: DataFrame) -> DataFrame:
+        extent = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+        slots = spans.groupBy("author", "slot").agg(*extent)
+        sessions = with_burst_start(slots, ["author"], self.gap_seconds).select(
+            "author",
+            "slot",
+            F.col("burst_start").alias("session_start"),
+            F.max("last_at").over(Window.partitionBy("author", "burst_start")).alias("session_end"),
+        )
+        return (
+            spans.join(sessions, ["author", "slot"])
+            .groupBy(*self.tallies.keys, "session_start")
+            .agg(F.sum("posts").alias("posts"))
+        )
+
 
 class NewAuthors:
     """First-time and returning authors per community and window.
 
     The table ``roster`` has the window in which each author first posted in each community, and
-    stands in for the posts of windows that did not change.
+    stands in for the posts of windows that did not change. ``totals`` has its size per community.
     """
 
     fields = ("subreddit", "author")
@@ -75,32 +101,37 @@ class NewAuthors:
         window = "subreddit string, window_start timestamp"
         counts = f"{window}, new_authors bigint, returning_authors bigint, authors_so_far bigint"
         self.roster = KeyedTable(spark, f"{path}/roster", f"{window}, author string", self.fields)
-        self.windows = KeyedTable(spark, f"{path}/windows", counts, ["subreddit", "window_start"])
-        self.tables = (self.roster, self.windows)
+        self.totals = KeyedTable(spark, f"{path}/totals", "subreddit string, authors bigint", ["subreddit"])
+        self.windows = KeyedTable(spark, f"{path}/windows", counts, ["subreddit", "window_start"], "window_start")
+        self.tables = (self.roster, self.totals, self.windows)
 
     def refresh(self, changes: PostChanges) -> None:
         start = changes.first_window(WINDOW_SECONDS)
-        changed = F.col("window_start") >= instant(start)
-        member = list(self.fields)
-        present = (
-            changes.posts.read(start)
-            .dropna(subset=member)
-            .select(*member, window_start("arrival_ts").alias("window_start"))
-            .distinct()
-        )
-        known = self.roster.read().where(~changed).select(*present.columns).join(present, member, "left_semi")
+        changed, member = F.col("window_start") >= instant(start), list(self.fields)
+        posts = changes.touched(changes.posts.read(start), "subreddit").dropna(subset=member)
+        present = posts.select(*member, window_start("arrival_ts").alias("window_start")).distinct()
+        concerned = posts.select(*member).union(changes.rows().select(*member).dropna())
         is_first = F.col("window_start") == F.min("window_start").over(Window.partitionBy(*member))
-        with cached(present.union(known).withColumn("is_new", is_first).where(changed)) as visits:
-            self.roster.replace(self.roster.read().where(changed), visits.where("is_new"), changes.label)
-            before = self.windows.read().where(~changed).groupBy("subreddit").agg(F.sum("new_authors").alias("before"))
-            joined = F.sum("new_authors").over(Window.partitionBy("subreddit").orderBy("window_start"))
+        with (
+            cached(self.roster.matching(concerned).select(*present.columns)) as known,
+            cached(present.union(known.where(~changed)).withColumn("is_new", is_first).where(changed)) as visits,
+        ):
+            self.roster.replace(known.where(changed), visits.where("is_new"), changes.label)
+            self._count_roster(changes.label)
+            from_here_on = F.sum("new_authors").over(Window.partitionBy("subreddit").orderBy(F.desc("window_start")))
             fresh = (
                 visits.groupBy("subreddit", "window_start")
                 .agg(F.count_if("is_new").alias("new_authors"), F.count_if(~F.col("is_new")).alias("returning_authors"))
-                .join(before, "subreddit", "left")
-                .withColumn("authors_so_far", F.coalesce("before", F.lit(0)) + joined)
+                .join(self.totals.rows(), "subreddit")
+                .withColumn("authors_so_far", F.col("authors") - from_here_on + F.col("new_authors"))
             )
-            self.windows.replace(self.windows.read().where(changed), fresh, changes.label)
+            self.windows.replace(changes.touched(self.windows.read(start), "subreddit"), fresh, changes.label)
+
+    def _count_roster(self, label: str) -> None:
+        growth = (F.col(NEW_KEY).cast("bigint") - F.col(REMOVED).cast("bigint")).alias("authors")
+        totals = self.totals.rows()
+        grown = totals.union(self.roster.changes(label).select("subreddit", growth))
+        self.totals.replace(totals, grown.groupBy("subreddit").agg(F.sum("authors").alias("authors")), label)
 
     def result(self) -> DataFrame:
         """One row per community and window."""

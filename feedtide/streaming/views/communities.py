@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedtide.functions.times import HOUR, WINDOW_SECONDS, instant, is_dated, shift, window_start
@@ -10,12 +10,13 @@ from feedtide.operators.bursts import pauses
 from feedtide.operators.dedup import POSITION
 from feedtide.operators.frequency import field_values, top_k
 from feedtide.operators.ordered import balanced_blocks, with_earlier_max
+from feedtide.operators.skew import lookup
 from feedtide.scratch import cached
 from feedtide.stores.posts import PostChanges
-from feedtide.stores.table import REMOVED, KeyedTable
+from feedtide.stores.table import NEW_KEY, REMOVED, KeyedTable
 from feedtide.streaming.views.follow import Clock
 
-# 9999-01-01 UTC. Open pauses are filed under it, so that they always count among the recent ones.
+# 9999-01-01 UTC. Rows that still hold are filed under it, so that they always count among the recent ones.
 _FAR_FUTURE = 253_370_764_800
 
 
@@ -23,7 +24,8 @@ class Leaderboards:
     """The authors and domains with most posts in each community, over all time.
 
     Every value keeps its count, on a board or not. Counts move by the posts that were added or
-    displaced; earlier posts are never read again.
+    displaced, and only the values that moved are looked up. A new board is the best of the old one and
+    of those values. All of a community's values are ranked only when a member of its board falls.
     """
 
     fields = ("subreddit", "author", "domain")
@@ -38,21 +40,27 @@ class Leaderboards:
         self.places = places
 
     def refresh(self, changes: PostChanges) -> None:
-        keys = self.counts.keys
+        keys, board = self.counts.keys, self.counts.keys[:-1]
         fields = {"author": F.array("author"), "domain": F.array("domain")}
         moves = (
             field_values(changes.rows().dropna(subset="subreddit"), ["subreddit", REMOVED], fields)
             .groupBy(*keys)
             .agg(F.sum(F.when(F.col(REMOVED), -1).otherwise(1)).alias("move"))
+            .where(F.col("move") != 0)
         )
-        moved = moves.join(changes.touched(self.counts.read(), "subreddit"), keys, "left").select(
-            *keys, (F.col("move") + F.coalesce("posts", F.lit(0))).alias("posts")
+        moved = moves.join(self.counts.matching(moves), keys, "left").select(
+            *keys, (F.col("move") + F.coalesce("posts", F.lit(0))).alias("posts"), F.isnull("posts").alias(NEW_KEY)
         )
         self.counts.upsert(moved.withColumn(REMOVED, F.col("posts") == 0), changes.label)
 
-        counts = changes.touched(self.counts.read(), "subreddit")
-        boards = top_k(counts, ["subreddit", "field"], [F.desc("posts"), "field_value"], self.places, "leader_rank")
-        self.boards.replace(changes.touched(self.boards.read(), "subreddit"), boards, changes.label)
+        old, moved = changes.touched(self.boards.read(), "subreddit"), self.counts.changes(changes.label)
+        rivals = moved.where(~F.col(REMOVED)).unionByName(old.join(moved, keys, "left_anti"), allowMissingColumns=True)
+        shaken = old.join(moves.where(F.col("move") < 0), keys, "left_semi").select(*board).distinct()
+        if not shaken.isEmpty():
+            everyone = lookup(self.counts.rows(), shaken, board, "left_semi")
+            rivals = rivals.select(*everyone.columns).union(everyone).distinct()
+        boards = top_k(rivals, board, [F.desc("posts"), "field_value"], self.places, "leader_rank")
+        self.boards.replace(old, boards, changes.label)
 
     def result(self) -> DataFrame:
         """The current boards."""
@@ -76,7 +84,7 @@ class SilenceAlerts:
         self.patience_seconds = patience_seconds
 
     def refresh(self, changes: PostChanges) -> None:
-        start, now = changes.since - self.patience_seconds, self.clock.after(changes)
+        start, now = changes.since - self.patience_seconds, self.clock.advanced(changes.clock)[1]
         recent = self.pauses.read(start)
         # A pause that began before ``start`` stands in for the post that began it.
         begun = recent.where(F.col("silent_from") < instant(start)).select("subreddit", "silent_from")
@@ -97,36 +105,31 @@ class LatePosts:
     """Divides posts into the tables ``late`` and ``others``.
 
     A community's frontier is the newest creation time among its earlier posts, and a post is late
-    if it was created more than ``tolerance_seconds`` before that. Each hour's newest creation time
-    is kept as well, and stands in for the posts of hours that did not change.
+    if it was created more than ``tolerance_seconds`` before that. The table ``hours`` has the frontier
+    after each hour with posts, which holds ``until`` the next one. One such row stands in for all earlier posts.
     """
 
     fields = ("subreddit", "created_utc")
 
     def __init__(self, spark: SparkSession, path: str, tolerance_seconds: int = WINDOW_SECONDS) -> None:
         post, keys = "id string, subreddit string, arrival_ts timestamp, created_utc double", ["id", "arrival_ts"]
-        hour = "subreddit string, hour_start timestamp, created_utc double"
+        hour = "subreddit string, hour_start timestamp, created_utc double, until timestamp"
         self.late = KeyedTable(
             spark, f"{path}/late", f"{post}, frontier_utc double, seconds_behind double", keys, "arrival_ts"
         )
         self.others = KeyedTable(spark, f"{path}/others", post, keys, "arrival_ts")
-        self.hours = KeyedTable(spark, f"{path}/hours", hour, ["subreddit", "hour_start"])
+        self.hours = KeyedTable(spark, f"{path}/hours", hour, ["subreddit", "until"], "until")
         self.tables = (self.late, self.others, self.hours)
         self.tolerance_seconds = tolerance_seconds
 
     def refresh(self, changes: PostChanges) -> None:
         start = changes.first_window(HOUR)
-        posts = changes.posts.read(start).select("id", *POSITION, *self.fields)
-        unchanged = F.col("hour_start") < instant(start)
-        past = (
-            self.hours.read()
-            .where(unchanged)
-            .groupBy("subreddit")
-            .agg(F.max("hour_start").alias("arrival_ts"), F.max("created_utc").alias("created_utc"))
-        )
+        posts, recent = changes.posts.read(start).select("id", *POSITION, *self.fields), self.hours.read(start)
+        past = recent.select("subreddit", F.col("hour_start").alias("arrival_ts"), "created_utc")
+        posts = posts.unionByName(past.where(F.col("arrival_ts") < instant(start)), allowMissingColumns=True)
         judged = is_dated("created_utc") & F.col("subreddit").isNotNull()
         created = F.when(judged, F.col("created_utc"))
-        blocks = balanced_blocks(posts.unionByName(past, allowMissingColumns=True), ["subreddit"], POSITION)
+        blocks = balanced_blocks(posts, ["subreddit"], POSITION)
         measured = (
             with_earlier_max(blocks, ["subreddit"], POSITION, frontier_utc=created)
             .dropna(subset="id")
@@ -136,12 +139,15 @@ class LatePosts:
         with cached(measured):
             self.late.replace(self.late.read(start), measured.where(is_late), changes.label)
             self.others.replace(self.others.read(start), measured.where(~is_late), changes.label)
+        in_order = Window.partitionBy("subreddit").orderBy("hour_start")
+        until = F.coalesce(F.lead("hour_start").over(in_order), instant(_FAR_FUTURE))
         hours = (
             posts.where(judged)
             .groupBy("subreddit", window_start("arrival_ts", HOUR).alias("hour_start"))
             .agg(F.max("created_utc").alias("created_utc"))
+            .withColumns({"created_utc": F.max("created_utc").over(in_order), "until": until})
         )
-        self.hours.replace(self.hours.read().where(~unchanged), hours, changes.label)
+        self.hours.replace(recent, hours, changes.label)
 
     def result(self) -> DataFrame:
         """The late posts."""

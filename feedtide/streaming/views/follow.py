@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedtide.functions.times import MICROS, WINDOW_SECONDS
 from feedtide.operators.dedup import POSITION
 from feedtide.session import side_by_side
 from feedtide.stores.posts import PostChanges, PostStore
+from feedtide.stores.spans import DAWN
 from feedtide.stores.table import KeyedTable
 from feedtide.streaming.first_seen import store_first_seen
 from feedtide.streaming.runner import Run
@@ -35,7 +37,12 @@ def follow_posts(sightings: DataFrame, post_path: str, views: Sequence[PostView]
         side_by_side(sightings.sparkSession, [partial(view.refresh, changes) for view in views])
 
     posts = PostStore(sightings.sparkSession, post_path, sightings.schema)
-    return store_first_seen(sightings, sightings, posts, run, refresh)
+    return store_first_seen(sightings, posts, run, refresh)
+
+
+def first_open_window(clock: int | None, grace_seconds: int, window_seconds: int = WINDOW_SECONDS) -> int:
+    """The epoch second at which the first window starts that has not been over for ``grace_seconds``."""
+    return DAWN if clock is None else (clock // MICROS - grace_seconds) // window_seconds * window_seconds
 
 
 class Clock(KeyedTable):
@@ -48,10 +55,10 @@ class Clock(KeyedTable):
         """The saved time; None before the first record."""
         return self.read().first().micros if self.writes() else None
 
-    def after(self, changes: PostChanges) -> int:
-        """The time once ``changes`` are taken in."""
+    def advanced(self, micros: int) -> tuple[int | None, int]:
+        """The saved time, and the time once an arrival at ``micros`` is taken in."""
         before = self.time()
-        return changes.clock if before is None else max(before, changes.clock)
+        return before, micros if before is None else max(before, micros)
 
     def save(self, micros: int, label: str) -> None:
         """Remember a new time."""

@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtide.functions.times import DAY, instant, seconds_between
+from feedtide.functions.times import DAY, seconds_between
 from feedtide.operators.dedup import POSITION
 from feedtide.operators.ordered import balanced_blocks, with_previous
+from feedtide.scratch import cached
 from feedtide.stores.posts import PostChanges
 from feedtide.stores.table import KeyedTable
 
 
 class LinkReposts:
-    """Posts whose exact link was last posted at most ``within_seconds`` earlier."""
+    """Posts whose exact link was last posted at most ``within_seconds`` earlier.
+
+    One scan of that much time finds the posts with a changed link. Of those before the earliest change,
+    only each link's last is shuffled.
+    """
 
     fields = ("url", "author", "subreddit")
 
@@ -27,9 +32,23 @@ class LinkReposts:
         self.within_seconds = within_seconds
 
     def refresh(self, changes: PostChanges) -> None:
-        posts = changes.posts.read(changes.since - self.within_seconds).where(F.col("url") != "")
-        blocks = balanced_blocks(changes.touched(posts.select("id", *POSITION, *self.fields), "url"), ["url"], POSITION)
-        fresh = (
+        recent = changes.touched(self._linking(changes.posts.read(changes.since)), "url")
+        earlier = self._linking(changes.posts.read_within([(changes.since - self.within_seconds, changes.since)]))
+        last = changes.touched(earlier, "url").groupBy("url").agg(F.max(F.struct(*earlier.columns)).alias("last"))
+        with cached(last.select("last.*")) as last:
+            old = changes.touched(self.reposts.read(changes.since), "url")
+            self.reposts.replace(old, self._reposts(recent.unionByName(last), recent), changes.label)
+
+    def result(self) -> DataFrame:
+        """One row per repost."""
+        return self.reposts.rows().drop("arrival_ts")
+
+    def _linking(self, posts: DataFrame) -> DataFrame:
+        return posts.where(F.col("url") != "").select(*POSITION, "id", *self.fields)
+
+    def _reposts(self, posts: DataFrame, like: DataFrame) -> DataFrame:
+        blocks = balanced_blocks(posts, ["url"], POSITION, like)
+        return (
             with_previous(blocks, ["url"], POSITION, "id", "author", "subreddit")
             .withColumns(
                 {
@@ -39,13 +58,8 @@ class LinkReposts:
                     "same_community": _same_as_previous("subreddit"),
                 }
             )
-            .where((F.col("seconds_after") <= self.within_seconds) & (F.col("arrival_ts") >= instant(changes.since)))
+            .where(F.col("seconds_after") <= self.within_seconds)
         )
-        self.reposts.replace(changes.touched(self.reposts.read(changes.since), "url"), fresh, changes.label)
-
-    def result(self) -> DataFrame:
-        """One row per repost."""
-        return self.reposts.rows().drop("arrival_ts")
 
 
 def _same_as_previous(name: str) -> Column:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.functions.numbers import percentage
-from feedtide.functions.times import MICROS, WINDOW_SECONDS, instant, shift, window_start
+from feedtide.functions.times import WINDOW_SECONDS, shift, window_start
 from feedtide.operators.frequency import commonest
 from feedtide.operators.metrics import FLAGS, content_metrics
 from feedtide.stores.posts import PostChanges
 from feedtide.stores.table import KeyedTable
-from feedtide.streaming.views.follow import Clock
+from feedtide.streaming.views.follow import Clock, first_open_window
 
 _WINDOW_COLUMNS = (
     "window_start timestamp, window_end timestamp, posts bigint, "
@@ -36,12 +36,9 @@ class ClosedWindows:
         self.grace_seconds = grace_seconds
 
     def refresh(self, changes: PostChanges) -> None:
-        before, now = self.clock.time(), self.clock.after(changes)
-        posts = (
-            changes.posts.read(None if before is None else self._first_open_window(before))
-            .where(F.col("arrival_ts") < instant(self._first_open_window(now)))
-            .withColumn("window_start", window_start("arrival_ts"))
-        )
+        before, now = self.clock.advanced(changes.clock)
+        closing = first_open_window(before, self.grace_seconds), first_open_window(now, self.grace_seconds)
+        posts = changes.posts.read_within([closing]).withColumn("window_start", window_start("arrival_ts"))
         closed = content_metrics(posts, ["window_start"])
         self.published.upsert(closed.withColumn("window_end", shift("window_start", WINDOW_SECONDS)), changes.label)
         self.clock.save(now, changes.label)
@@ -50,9 +47,6 @@ class ClosedWindows:
         """All that was published."""
         return self.published.rows()
 
-    def _first_open_window(self, clock: int) -> int:
-        return (clock // MICROS - self.grace_seconds) // WINDOW_SECONDS * WINDOW_SECONDS
-
 
 class SlidingMetrics:
     """Shares and leading domain per community, over windows that span ``steps`` steps of 500 seconds."""

@@ -70,6 +70,16 @@ def test_following_the_repeats_in_the_topic(feedtide, result_of, tmp_path):
     assert result_of("show latest-state --stores @stores", "id", "score_change") == [("a", 7)]
 
 
+def test_a_group_starts_at_imported_positions_and_the_monitor_sees_everything(feedtide, result_of, tmp_path):
+    records = [record(listing({"id": name}), record_offset=offset) for offset, name in enumerate("abc")]
+    deliver(tmp_path / "topic", "topic_records", records)
+    feedtide("import-offsets --stores @stores --group readers --position 0 2")
+    feedtide("consume --topic @topic --stores @stores --checkpoint @runs --group readers")
+    assert result_of("show posts --stores @stores", "id") == [("c",)]
+    feedtide("monitor --topic @topic --stores @stores --checkpoint @monitor --grace 60")
+    assert result_of("show topic-health --stores @stores", "with_post", "closed") == [(3, False)]
+
+
 def test_every_query_is_listed_with_its_purpose(feedtide, capsys):
     feedtide("queries")
     assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == sorted(named_queries())

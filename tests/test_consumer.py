@@ -2,21 +2,25 @@ import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from feedtide.jobs.backfill import backfill
 from feedtide.operators.metrics import METRICS
-from feedtide.plans.consumer.queries import consume_topic
+from feedtide.plans.consumer.queries import consume_topic, wall_clock_window_metrics
 from feedtide.plans.topic.queries import quarantine_bad_records
 from feedtide.sources.replies import poll_records
 from feedtide.sources.tables import stream_table
 from feedtide.sources.topic import FolderTopic
 from feedtide.stores.layout import Stores
-from feedtide.stores.outlets import DocumentDatabase
+from feedtide.stores.outlets import Console, DocumentDatabase
 from feedtide.streaming.consumer import Consumer, run_deployment
+from feedtide.streaming.ingest import publish
 from feedtide.streaming.runner import Run
 from tests.compare import assert_matches_sql, dicts, tuples
 from tests.feed import at, awkward_tables, deliver, frame, in_arrival_order, listing, record, write_tables
@@ -68,9 +72,9 @@ def test_a_crash_after_any_write_loses_and_repeats_nothing(stores, tmp_path):
     while not stores.offsets.writes():
         with pytest.raises((InterruptedError, StreamingQueryException), match="staged crash"):
             consumer.start(run).awaitTermination()
-    assert [table.writes() for table in stores.tables] == [1, 1, 1, 1]
+    assert [table.writes() for table in stores.tables] == [1, 1, 1, 1, 1, 1]
     consumer.start(run).awaitTermination()
-    assert [table.read().count() for table in stores.tables] == [1, 7, 1, 1]
+    assert [table.read().count() for table in stores.tables] == [1, 7, 1, 1, 0, 1]
 
 
 def test_a_group_goes_on_from_its_positions_without_the_old_checkpoint(consume, stores, spark):
@@ -89,12 +93,28 @@ def test_the_consumer_knows_the_posts_of_a_backfill(consume, stores, spark):
     assert tuples(stores.metrics.windows(), "window_start", "posts") == [(at(-200_000), 1), (at(0), 1)]
 
 
-def test_remeasuring_settles_the_windows_that_the_consumer_left_alone(consume, stores):
-    consume(post("before", -50), post("old", 0), post("recent", 9_000), correct_seconds=3_600)
-    assert tuples(stores.posts.read(), "id") == [("before",), ("old",), ("recent",)]
-    assert tuples(stores.metrics.windows(), "window_start") == [(at(9_000),)]
+def test_a_backlog_gets_all_its_windows(consume, stores):
+    consume(post("before", -200_000), post("old", 0), post("recent", 9_000))
+    assert tuples(stores.metrics.windows(), "window_start") == [(at(-200_000),), (at(0),), (at(9_000),)]
+
+
+def test_remeasuring_gives_the_consumer_windows_to_merge_into(consume, stores):
+    consume(post("before", -50), post("old", 0), post("recent", 9_000), with_metrics=False)
     stores.metrics.remeasure(stores.posts, since=int(at(-100).timestamp()))
-    assert tuples(stores.metrics.windows(), "window_start") == [(at(0),), (at(9_000),)]
+    consume(post("next", 9_001))
+    assert tuples(stores.metrics.windows(), "window_start", "posts") == [(at(0), 1), (at(9_000), 2)]
+
+
+def test_new_posts_are_merged_into_their_windows_without_reading_any_stored_post(consume, stores):
+    fields = {"title": "b a", "created_utc": 60.0, "subreddit_subscribers": 5}
+    consume(*(post(f"p{hour}", 3_600 * hour, **fields) for hour in range(24)))
+    for file in Path(stores.posts.path).glob("*/*/*.parquet"):
+        file.write_text("spoilt for the test")
+    late = post("late", 1, title="b", over_18=True, created_utc=300.0, subreddit_subscribers=9)
+    consume(late, post("p23", 82_900), post("timely", 82_901))
+    windows = tuples(stores.metrics.windows(), "window_start", "posts", *METRICS)
+    assert windows[0] == (at(0), 2, "b", 50.0, 0.0, None, None, 4, 4)
+    assert [window[1] for window in windows] == [2, *[1] * 22, 2]
 
 
 def test_the_wall_clock_replaces_the_records_times(consume, stores):
@@ -105,11 +125,50 @@ def test_the_wall_clock_replaces_the_records_times(consume, stores):
     assert (window["posts"], window["percentage_18plus"]) == (2, 50.0)
 
 
+def test_a_backlog_fills_several_windows_of_the_wall_clock(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("feedtide.sources.topic._PACED_BYTES", 1)
+    bad = record("access token is not valid", 5)
+    for names in ("ab", "bc", "d"):
+        data_dir = write_tables(tmp_path / "data", topic_records=[bad, *(post(name, 0) for name in names)])
+    windows = dicts(wall_clock_window_metrics(spark, data_dir, folder=str(tmp_path / "run"), window_seconds=1))
+    assert len(windows) > 1 and sum(window["posts"] for window in windows) == 4
+    assert tuples(Stores.under(spark, str(tmp_path / "run")).quarantine.read(), "arrival_ts") == [(at(5),)]
+
+
+def test_the_console_gets_every_post_and_metric(consume, capsys):
+    consume(*(post(f"p{number}", 100 * number) for number in range(30)), outlets=[Console()])
+    printed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert (sum("id" in line for line in printed), sum("metric" in line for line in printed)) == (30, 6 * 7)
+
+
+def test_final_metrics_are_sent_once_a_window_closes_and_corrected_only_for_a_late_post(consume, capsys):
+    def sent_after(*records):
+        consume(*records, outlets=[Console()], final_after=100)
+        printed = map(json.loads, capsys.readouterr().out.splitlines())
+        return {line["metric"]: line.get("metric_value") for line in printed if line.get("closed")}
+
+    assert sent_after(post("a", 0, author="bo"), post("b", 599)) == {}
+    assert sent_after(post("a", 600)).keys() == METRICS.keys()
+    assert sent_after(post("c", 601)) == {}
+    assert sent_after(post("late", 1, author="ann"))["most_frequent_author"] == "ann"
+
+
+def test_an_emptied_window_reaches_the_database_without_values(consume, spark, tmp_path):
+    consume(post("a", 600, author="bo"))
+    options = ({"path": str(tmp_path / name)} for name in ("posts", "metrics"))
+    consume(post("a", 0), outlets=[DocumentDatabase("parquet", *options)])
+    assert tuples(spark.read.parquet(str(tmp_path / "metrics")).where("removed"), *METRICS) == [(None,) * 7] * 7
+
+
 def test_a_document_database_gets_keyed_posts_and_metrics(consume, spark, tmp_path):
     posts, metrics = str(tmp_path / "posts"), str(tmp_path / "metrics")
-    consume(post("a", 0, score=3), outlets=[DocumentDatabase("parquet", {"path": posts}, {"path": metrics})])
-    ((key, document),) = tuples(spark.read.parquet(posts), "_id", "doc")
-    assert (key, json.loads(document)) == ("a", {"id": "a", "score": "3"})
+    records = post("a", 0, score=3, title="[1]", tags=[1, "x"]), post("b", 1, title=["odd"], _id="own", media={"a": 1})
+    consume(*records, outlets=[DocumentDatabase("parquet", {"path": posts}, {"path": metrics})])
+    rows = (row for file in Path(posts).glob("*.parquet") for row in pq.read_table(file).to_pylist())
+    assert {row["_id"]: {name: value for name, value in row.items() if value} for row in rows} == {
+        "a": {"_id": "a", "id": "a", "score": "3", "title": "[1]", "tags": ["1", "x"]},
+        "b": {"_id": "b", "id": "b", "title": ["odd"], "media": '{"a":1}', "more_fields": [("_id", "own")]},
+    }
     sent = dicts(spark.read.parquet(metrics))
     assert {row["_id"] for row in sent} == {f"{at(0).timestamp():.0f}/{name}" for name in METRICS}
     assert all(row["timestamp"] for row in sent)
@@ -130,7 +189,7 @@ def test_a_steady_deployment_takes_up_polls_while_it_runs_and_ends_with_either_j
     replies = poll_records(stream_table(spark, poll(0, "a"), "poll_responses"))
     consumer = Consumer(FolderTopic(str(tmp_path / "topic")), stores, with_metrics=False)
     with ThreadPoolExecutor(1) as thread:
-        deployment = thread.submit(run_deployment, replies, consumer, Run(str(tmp_path / "checkpoint"), 1))
+        deployment = thread.submit(run_deployment, partial(publish, replies), consumer, Run(str(tmp_path / "runs"), 1))
         try:
             wait_for_post("a")
             poll(1, "a")

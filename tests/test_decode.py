@@ -1,4 +1,5 @@
 import json
+from decimal import Decimal
 
 from feedtide.operators.decode import classify_replies, decode_records, first_post_records
 from feedtide.operators.documents import post_documents
@@ -6,7 +7,7 @@ from feedtide.plans.consumer.queries import store_new_posts
 from feedtide.plans.topic.queries import archive_topic_sightings
 from feedtide.sources.tables import read_table
 from tests.compare import assert_same, dicts, tuples
-from tests.feed import frame, in_arrival_order, listing, read_rows, record
+from tests.feed import frame, in_arrival_order, listing, read_rows, record, write_tables
 
 GOOD = listing({"id": "a"})
 # Made-up replies, most of them broken on purpose.
@@ -20,6 +21,8 @@ OUTCOMES = {
         listing({"id": "a"}, 7, {"id": []}),
         listing({"id": "a"}, error=403),
         listing({"id": "a"}, message="x", error=404),
+        listing({"id": "a"}, message="x", error="403d"),
+        listing({"id": "a"}, message="x", error="429f"),
         listing({"id": "a"}, seal="x", misfit=1),
         GOOD.replace('"a"', '"\\u005b1]"'),
         GOOD.replace('"id": "a"', '"id": "a", "id": "b"'),
@@ -79,10 +82,30 @@ def test_fields_of_the_wrong_kind_read_as_missing(spark):
 
 
 def test_a_stream_decodes_like_a_batch(spark, awkward_dir):
-    batch = decode_records(read_table(spark, awkward_dir, "topic_records"))
+    batch = decode_records(read_table(spark, awkward_dir, "topic_records"), null_flags=True)
     assert_same(archive_topic_sightings(spark, awkward_dir).toArrow(), batch.toArrow())
 
 
+def test_the_archive_keeps_a_missing_flag_null(spark, tmp_path):
+    flags = [{}, {"over_18": None}, {"over_18": [True]}, {"over_18": False}, {"over_18": "TRUE"}]
+    records = [record(listing({"id": number, **flag})) for number, flag in enumerate(flags)]
+    archived = tuples(archive_topic_sightings(spark, write_tables(tmp_path, topic_records=records)), "id", "over_18")
+    assert [flag for _, flag in archived] == [None, None, None, False, True]
+
+
+def test_a_document_keeps_the_value_of_numbers_that_no_double_holds(spark):
+    fields = r'"big": 9007199254740993.0, "huge": -1e400, "list": [1.00000000000000001], "text": "\" 1.5e400,"'
+    text = listing({"id": "a", "more": 0}).replace('"more": 0', fields)
+    (stored,) = dicts(post_documents(first_post_records(records_of(spark, [text]))))
+    assert json.loads(stored["doc"], parse_float=Decimal) == {
+        "id": "a",
+        "big": "9007199254740993.0",
+        "huge": "-1e400",
+        "list": [Decimal("1.00000000000000001")],
+        "text": '" 1.5e400,',
+    }
+
+
 def test_a_document_drops_nulls_keeps_arrays_and_holds_the_rest_as_text(spark):
     post = {"id": 7, "none": None, "flag": True, "like": "[1]", 'odd "key"}': [1, None, "]"], "media": {"a": []}}
     (stored,) = dicts(post_documents(first_post_records(records_of(spark, [listing(post)]))))

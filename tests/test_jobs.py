@@ -1,5 +1,7 @@
 from datetime import date
 
+import pytest
+
 from feedtide.jobs.backfill import backfill
 from feedtide.jobs.late_records import load_sightings, split_late
 from feedtide.jobs.merge import merge_posts, read_document_store
@@ -33,6 +35,16 @@ def test_redoing_a_day_replaces_that_day_only(spark, tmp_path):
     ]
 
 
+def test_a_day_is_not_redone_if_that_would_store_a_post_twice(spark, tmp_path):
+    stores, records = Stores.under(spark, str(tmp_path)), topic_by(spark, "ann", x=20_000, x_again=110_000)
+    backfill(records.where(records.arrival_ts > at(20_000)), stores)
+    with pytest.raises(ValueError, match="up to 2024-01-25"):
+        backfill(records, stores, (DAY, DAY))
+    assert stores.posts.writes() == 1
+    backfill(records, stores, (DAY, date(2024, 1, 25)))
+    assert tuples(stores.metrics.windows(), "window_start", "posts") == [(at(20_000), 1)]
+
+
 def test_a_backfill_spares_what_the_topic_no_longer_retains(spark, tmp_path):
     stores = Stores.under(spark, str(tmp_path))
     records = topic_by(spark, "ann", a=0, b=1_000, c=1_100, a_again=1_200)
@@ -40,7 +52,7 @@ def test_a_backfill_spares_what_the_topic_no_longer_retains(spark, tmp_path):
     before = [tuples(table.read().drop("nested_fields")) for table in stores.tables]
     backfill(records.where(records.arrival_ts >= at(1_100)), stores)
     assert [tuples(table.read().drop("nested_fields")) for table in stores.tables] == before
-    assert [len(rows) for rows in before] == [3, 14, 1, 0]
+    assert [len(rows) for rows in before] == [3, 14, 1, 0, 2, 2]
 
 
 def test_a_corrected_store_equals_one_made_at_once(spark, tmp_path, awkward_dir):

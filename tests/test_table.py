@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from feedtide.stores.table import REMOVED, KeyedTable
+from feedtide.stores.folders import Folder
+from feedtide.stores.spans import covering_spans
+from feedtide.stores.table import REMOVED, KeyedTable, writers_turn
 from tests.compare import tuples
 from tests.feed import at, frame, sighting
 
@@ -93,3 +95,41 @@ def test_compaction_keeps_the_rows_and_frees_the_folders_it_replaces(table, monk
     assert (titles(table.read()), table.writes()) == ([("b", "3"), ("c", "4")], 4)
     assert labels(table.read().inputFiles()) == ["4_1_compacted"]
     assert labels(table.unused_folders()) == ["1_1_one", "2_2_two", "3_2_compacted", "3_3_three"]
+
+
+def test_live_folders_grow_with_the_logarithm_of_the_writes(table, monkeypatch):
+    monkeypatch.setattr("feedtide.stores.table.WRITES_PER_COMPACTION", 2)
+    for number in range(1, 17):
+        table.upsert(titled(table, a=str(number), **{f"p{number}": "x"}), f"write-{number}")
+        assert len({Path(file).parents[1] for file in table.read().inputFiles()}) <= 1 + number.bit_count()
+    assert titles(table.read())[0] == ("a", "16") and table.read().count() == 17
+
+
+def test_a_writer_lists_its_table_once_in_a_turn(table, monkeypatch):
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder, pattern: listed.append(folder) or names(folder, pattern))
+    with writers_turn(table.spark):
+        for title in "12":
+            table.replace(table.read(), titled(table, a=title), title)
+        assert (titles(table.read()), table.writes(), len(listed)) == ([("a", "2")], 2, 1)
+
+
+def test_only_folders_with_a_day_in_range_are_opened(table):
+    for day in range(3):
+        table.upsert(frame(table.spark, "post_sightings", [sighting("a", 86_400 * day)]), f"day-{day}")
+    start = int(at(86_400).timestamp())
+    assert ["day-1" in file for file in table.read_within([(start, start + 1)]).inputFiles()] == [True]
+
+
+@pytest.mark.parametrize("wanted", [0, 3, 200])
+def test_keys_are_looked_up_alike_however_many(spark, tmp_path, wanted):
+    table = KeyedTable(spark, str(tmp_path / "numbers"), "id bigint, square bigint", ["id"])
+    table.upsert(spark.range(500).selectExpr("id", "0L AS square"), "one")
+    table.upsert(spark.range(500).selectExpr("id", "id * id AS square", f"id = 1 AS {REMOVED}"), "two")
+    assert tuples(table.matching(spark.range(wanted)), "id", "square") == [(n, n * n) for n in range(wanted) if n != 1]
+
+
+def test_too_many_spans_are_joined_across_the_shortest_gaps(spark, monkeypatch):
+    monkeypatch.setattr("feedtide.stores.spans.MAX_SPANS", 2)
+    rows, zero = frame(spark, "post_sightings", [sighting("a", time) for time in (0, 15, 45, 500)]), at(0).timestamp()
+    assert covering_spans(rows, "arrival_ts", "arrival_ts", 10, 500) == [(zero, zero + 50), (zero + 500, zero + 510)]

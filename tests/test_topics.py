@@ -1,15 +1,37 @@
 import json
+import os
+import time
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from feedtide.functions.times import utc_date
-from feedtide.sources.replies import landing_records, poll_records
+from feedtide.sources.replies import poll_records, stream_landing
 from feedtide.sources.tables import stream_table
 from feedtide.sources.topic import FolderTopic, from_kafka_rows, open_topic
-from feedtide.streaming.ingest import FORBIDDEN_REPLY, publish
+from feedtide.stores.layout import Stores
+from feedtide.streaming.consumer import Consumer
+from feedtide.streaming.ingest import FORBIDDEN_REPLY, publish, publish_landed
 from feedtide.streaming.runner import Run
 from tests.compare import dicts, tuples
-from tests.feed import at, frame, record, write_tables
+from tests.feed import at, frame, listing, record, write_tables
+
+
+@pytest.fixture
+def land(spark, tmp_path):
+    """Adds a file of lines to a day of the landing folder, publishes what is new, and gives the topic."""
+
+    def add_and_publish(day, text, age_seconds=0):
+        folder, topic = tmp_path / "landing" / f"day={day}", FolderTopic(str(tmp_path / "topic"))
+        folder.mkdir(parents=True, exist_ok=True)
+        file = folder / f"{len(list(folder.iterdir()))}.txt"
+        file.write_text(text, encoding="utf-8")
+        os.utime(file, (time.time() - age_seconds,) * 2)
+        lines = stream_landing(spark, str(folder.parent))
+        publish_landed(lines, topic, Run(str(tmp_path / "ingest"))).awaitTermination()
+        return topic
+
+    return add_and_publish
 
 
 def test_only_the_exact_forbidden_reply_is_held_back_and_a_restart_repeats_nothing(spark, tmp_path):
@@ -23,16 +45,37 @@ def test_only_the_exact_forbidden_reply_is_held_back_and_a_restart_repeats_nothi
     assert published == [(number, None, body) for number, body in enumerate(bodies)][2:]
 
 
-def test_each_landed_file_is_read_once(spark, tmp_path):
-    topic, landing = FolderTopic(str(tmp_path / "topic")), tmp_path / "landing"
-    for day, lines in (("2024-02-02", f"same\n{FORBIDDEN_REPLY}\nsame\n"), ("2024-02-03", " é ")):
-        (landing / f"day={day}").mkdir(parents=True)
-        (landing / f"day={day}" / "replies.txt").write_text(lines, encoding="utf-8")
-        publish(landing_records(spark, str(landing)), topic, Run(str(tmp_path / "checkpoint"))).awaitTermination()
+def test_each_landed_file_is_read_once_however_old(spark, land):
+    land("2024-02-02", f"same\n{FORBIDDEN_REPLY}\nsame\n")
+    topic = land("2024-02-03", " é ", age_seconds=30 * 86_400)
     published = tuples(topic.read(spark), utc_date("arrival_ts").cast("string").alias("day"), "record_value")
     assert published == [("2024-02-02", "same"), ("2024-02-02", "same"), ("2024-02-03", " é ")]
 
 
+def test_a_group_resumes_from_landed_positions_and_the_first_line_wins(spark, tmp_path, land, setting):
+    setting("spark.sql.files.maxPartitionBytes", "1k")
+    stores = Stores.under(spark, str(tmp_path / "stores"))
+    for part in "ab":
+        lines = (listing({"id": f"{part}{number % 20}", "score": number}) for number in range(100))
+        topic = land("2024-02-02", "\n".join(lines))
+        Consumer(topic, stores, "readers", with_metrics=False).start(Run(str(tmp_path / part))).awaitTermination()
+    assert set(tuples(stores.posts.read(), "id", "score")) == {(f"{part}{n}", n) for part in "ab" for n in range(20)}
+    assert topic.read(spark).select("arrival_ts").distinct().count() == 100
+
+
+def test_lines_that_were_appended_before_a_crash_are_not_appended_again(spark, land, monkeypatch):
+    def append_and_crash(*arguments, append=FolderTopic.append):
+        append(*arguments)
+        raise InterruptedError("staged crash")
+
+    monkeypatch.setattr(FolderTopic, "append", append_and_crash)
+    with pytest.raises(StreamingQueryException, match="staged crash"):
+        land("2024-02-02", "one\ntwo")
+    monkeypatch.undo()
+    published = tuples(land("2024-02-02", "three").read(spark), "record_offset", "record_value")
+    assert [value for _, value in published] == ["one", "two", "three"]
+
+
 def test_a_kafka_location_becomes_connector_options():
     topic = open_topic("kafka://one.example:9092,two.example:9092/posts?partitions=3&failOnDataLoss=false", 1_000)
     options = topic.source_options({1: 40})
@@ -45,6 +88,9 @@ def test_a_kafka_location_becomes_connector_options():
         "maxRecordsPerPartition": "250000",
     }
     assert topic.source_options()["startingOffsets"] == "earliest"
+    assert topic.paced(8) == topic
+    assert "maxOffsetsPerTrigger" in open_topic("kafka://one.example/posts").paced(8).options
+    assert topic.sink_options().items() >= {"topic": "posts", "kafka.bootstrap.servers": topic.servers}.items()
 
 
 def test_a_kafka_location_needs_a_topic_name():

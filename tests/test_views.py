@@ -169,9 +169,21 @@ def test_an_id_is_remembered_for_an_hour_after_its_last_sighting(spark, tmp_path
     assert tuples(view.result(), "id", "arrival_ts") == [("a", at(0)), ("b", at(0)), ("b", at(6_600))]
 
 
-def test_topic_health_appends_each_window_once_the_watermark_has_passed(spark, tmp_path, stream):
-    health, reply = TopicHealth(spark, str(tmp_path / "health"), delay_seconds=100), listing({"id": "a"})
-    first, second = [record(reply, 0), record("", 1), record(reply, 600)], [record(reply, s) for s in (2, 601, 1_100)]
-    for delivery in (first, second):
+def test_a_board_member_that_loses_posts_makes_room(spark, tmp_path, refresh):
+    view = Leaderboards(spark, str(tmp_path), places=1)
+    refresh(view, *(sighting(f"p{n}", 9, subreddit="s", author=name) for n, name in enumerate(["bo", "bo", "ann"])))
+    refresh(view, sighting("p0", 0, subreddit="s"))
+    assert tuples(view.result(), "field_value", "posts") == [("ann", 1)]
+
+
+def test_topic_health_accounts_for_every_record(spark, tmp_path, stream):
+    health, reply = TopicHealth(spark, str(tmp_path / "health"), grace_seconds=100), listing({"id": "a"})
+    first = [record(reply, 0), record("", 1), record(reply, 600)]
+    for delivery in (first, [record(reply, seconds) for seconds in (-900_000, 2, 601, 1_100)]):
         health.start(*stream("topic_records", *delivery)).awaitTermination()
-    assert tuples(health.result(), "window_start", "with_post", "unusable") == [(at(0), 1, 1), (at(500), 2, 0)]
+    assert tuples(health.result(), "window_start", "with_post", "unusable", "late", "closed") == [
+        (at(-900_000), 1, 0, 1, True),
+        (at(0), 2, 1, 1, True),
+        (at(500), 2, 0, 0, True),
+        (at(1_000), 1, 0, 0, False),
+    ]

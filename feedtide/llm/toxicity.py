@@ -22,7 +22,7 @@ from feedtide.llm.words import Words, distinct
 from feedtide.operators.skew import spread
 
 THRESHOLD = 0.5
-LEARNER = Ftrl(alpha=0.5, l1=1.5, l2=0.1, epochs=20)
+LEARNER = Ftrl(alpha=0.5, l1=0.5, l2=0.02, epochs=20)
 _PATTERNS = ((0,), (0, 1), (0, 2), (0, 3))
 
 

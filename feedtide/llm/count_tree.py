@@ -7,7 +7,7 @@ points below it, so a search leaves a node as soon as the bound falls short.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -33,33 +33,45 @@ def similar(overlap: np.ndarray | int, sizes: np.ndarray | int, percent: int) ->
     return 100 * overlap >= percent * (sizes - overlap)
 
 
-class CountTree:
-    """Indexes non-empty ``sets`` of 64-bit hashes, each sorted.
+def verified(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets are similar."""
+    overlap = np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)
+    return similar(overlap, len(one) + len(other), percent)
+
 
-    There are about as many groups as an average set has tokens: with fewer, unrelated sets have nearly
-    the same counts. So the points take an eighth of the memory of the sets.
+def count_vector(tokens: np.ndarray, groups: int) -> np.ndarray:
+    """The counts of 64-bit hashes, a byte each, in the next power of two of ``groups``.
+
+    A group should get no more than a few tokens; with many, unrelated sets have nearly the same counts.
     """
+    groups = 1 << (max(groups, _FEWEST_GROUPS) - 1).bit_length()
+    counts = np.bincount((tokens & np.uint64(groups - 1)).view(np.int64), minlength=groups)
+    return np.minimum(counts, _LARGEST_COUNT).astype(np.uint8)
+
 
-    def __init__(self, sets: Sequence[np.ndarray], percent: int) -> None:
-        self._sets, self._percent = sets, percent
-        self._sizes = np.array([len(tokens) for tokens in sets])
-        groups = max(int(self._sizes.mean()), _FEWEST_GROUPS)
-        counts = (np.bincount((tokens % np.uint64(groups)).view(np.int64), minlength=groups) for tokens in sets)
-        self._counts = np.stack([np.minimum(vector, _LARGEST_COUNT).astype(np.uint8) for vector in counts])
+class CountTree:
+    """Indexes the count ``vectors`` of non-empty sets with these ``sizes``. Longer ones are folded to the shortest."""
+
+    def __init__(self, vectors: Sequence[np.ndarray], sizes: Sequence[int], percent: int) -> None:
+        groups = min(map(len, vectors))
+        folded = (np.minimum(vector.reshape(-1, groups).sum(axis=0), _LARGEST_COUNT) for vector in vectors)
+        self._counts = np.stack([vector.astype(np.uint8) for vector in folded])
+        self._sizes, self._percent = np.asarray(sizes), percent
         self._clipped = self._sizes - self._counts.sum(axis=1, dtype=np.int64)
-        self._root = self._build(np.arange(len(sets)))
+        self._root = self._build(np.arange(len(vectors)))
 
-    def spanning_links(self, classes: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Verified links that connect all that is connected, given the ``classes`` already known to be.
+    def connect(self, classes: np.ndarray, verify: Callable[[int, int], bool] | None = None) -> np.ndarray:
+        """Merge the points' ``classes``, each into the lower, for every pair that passes the bound and ``verify``.
 
-        A pair within one class is skipped, so a crowd of near copies costs a link for each, not for each pair.
+        A pair within one class is skipped, so a crowd of near copies costs a check for each, not for each pair.
         """
         classes = classes.copy()
         for point, candidates in self._search(self._root, np.arange(len(classes)), classes):
             for other in candidates.tolist():
-                if classes[other] != classes[point] and self._verified(point, other):
-                    classes[classes == classes[other]] = classes[point]
-                    yield point, other
+                if classes[other] != classes[point] and (verify is None or verify(point, other)):
+                    lower, higher = sorted(classes[[point, other]])
+                    classes[classes == higher] = lower
+        return classes
 
     def _build(self, points: np.ndarray) -> _Node:
         """Bulk-load from the top: split by size while sizes keep sets apart, then by the widest coordinate."""
@@ -88,8 +100,3 @@ class CountTree:
         """The queries that may be similar to a set in the box."""
         overlap = np.minimum(np.minimum(self._counts[queries], upper).sum(axis=1, dtype=np.int64) + clipped, largest)
         return queries[similar(overlap, self._sizes[queries] + np.maximum(overlap, smallest), self._percent)]
-
-    def _verified(self, one: int, other: int) -> bool:
-        ours, theirs = self._sets[one], self._sets[other]
-        overlap = np.count_nonzero(theirs.take(np.searchsorted(theirs, ours), mode="clip") == ours)
-        return similar(overlap, len(ours) + len(theirs), self._percent)

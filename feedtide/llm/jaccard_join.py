@@ -6,7 +6,8 @@ documents are first dealt into *cells* in such a way that any two similar ones s
 1. Shingles are ordered from rare to common by a sketch of all documents. Similar sets share a shingle
    among their first few in any fixed order (Xiao et al., 2008); the sketch only keeps the cells small.
 2. The documents that have such a shingle join the cell of their *leader*, the most typical of them.
-3. A large cell is cut into tiles, each with the leader, which connects a crowd of near copies in linear
+3. A search on coarse count vectors sifts out those that met by chance. Only the others' sets are fetched.
+4. A large cell is cut into tiles, each with the leader, which connects a crowd of near copies in linear
    time. Whatever then lies outside the cell's main class is searched against all other tiles.
 """
 
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedtide.llm.count_tree import CountTree
+from feedtide.llm.count_tree import CountTree, count_vector, verified
 from feedtide.llm.tasks import join_measured, map_chunks, sum_over_tasks, texts_of
 from feedtide.llm.words import GOLDEN, WHITESPACE, Words, distinct, mix, positions
 from feedtide.operators.graphs import connected_components
@@ -31,6 +32,9 @@ from feedtide.scratch import materialize
 _SKETCH_BITS = 21
 # One member of a large cell in so many visits a second tile, which ties the tiles together without the leader too.
 _VISITORS = 16
+# Coarse vectors have so many shingles in a group at most. They are small, so one task sifts so many tiles.
+_COARSENESS = 4
+_SIFTED_TILES = 8
 
 
 @dataclass(frozen=True)
@@ -60,17 +64,18 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     """
     texts = texts_of(docs)
     postings = materialize(_shared_postings(texts, similarity), "near-duplicates")
-    members = materialize(_cell_members(postings.where("matchable")), "near-duplicates")
+    points = postings.where("first").select("doc_id", "size", "vector")
+    members = _with_tiles(_cell_members(postings.where("matchable").drop("vector")), similarity)
+    members = _with_tiles(_sifted(members, points, similarity), similarity)
     sets = _sets_of(texts, members.select("doc_id").distinct(), similarity.words)
-    members = with_group_sums(members, ["cell"], load=_load(similarity))
-    members = materialize(members.withColumn("tiles", F.ceil("load").cast("bigint")), "near-duplicates")
 
     classes = connected_components(_links(_within_tiles(members), sets, similarity))
     classes = materialize(classes.toDF("doc_id", "class"), "near-duplicates")
     crossings = materialize(_across_tiles(members.where(F.col("tiles") > 1), classes, similarity), "near-duplicates")
+    sets = join_measured(sets, crossings.select("doc_id"), ["doc_id"], "left_semi")
     late_links = materialize(_links(crossings, sets, similarity), "near-duplicates")
 
-    result = _classified(postings.where("first").select("doc_id", "size"), classes)
+    result = _classified(points, classes)
     if not late_links.isEmpty():
         merged = materialize(connected_components(late_links).toDF("class", "merged"), "near-duplicates")
         result = lookup(result, merged, ["class"], "left").withColumn("class", F.coalesce("merged", "class"))
@@ -118,6 +123,7 @@ def _level(documents: np.ndarray | int) -> np.ndarray:
 def _shared_postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The rare shingles by which a document may have a partner (``matchable``), and each document's ``first``.
 
+    The first carries the document's coarse count ``vector``.
     ``reach`` is the size of the largest set that can be similar if this is the first shingle they share.
     """
     percent, crowd = similarity.percent, _level(similarity.tile_documents // 4)
@@ -135,9 +141,11 @@ def _shared_postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
         size, crowded = sizes[owner], levels.value[_sketch_buckets(shingle)] >= crowd
         reach = (size - place) * (100 + percent) // percent - size
         ids = chunk["doc_id"].take(owner)
-        return [shingle.view(np.int64), ids, size, reach, np.array(typical)[owner], crowded, place == 0]
+        vectors = pa.array([count_vector(shingles, len(shingles) // _COARSENESS).tobytes() for shingles in sets])
+        vector = vectors.take(pa.array(owner, mask=place > 0))
+        return [shingle.view(np.int64), ids, size, reach, np.array(typical)[owner], crowded, vector]
 
-    schema = "shingle bigint, doc_id bigint, size bigint, reach bigint, typical bigint, crowded boolean, first boolean"
+    schema = "shingle bigint, doc_id bigint, size bigint, reach bigint, typical bigint, crowded boolean, vector binary"
     # The holders of a rare shingle meet in one spot. Those of a crowded one are scattered, and all pass.
     spot = F.when(F.col("crowded") | (F.col("size") == 0), F.xxhash64("shingle", "doc_id")).otherwise(F.col("shingle"))
     together = Window.partitionBy("spot")
@@ -149,6 +157,7 @@ def _shared_postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
         map_chunks(texts, post, schema)
         .withColumn("spot", spot)
         .withColumn("holders", F.count("*").over(together))
+        .withColumn("first", F.col("vector").isNotNull())
         .where((F.col("holders") > 1) | F.col("crowded") | F.col("first"))
         .withColumn("matchable", linkable & (F.col("crowded") | has_smaller | has_larger))
         .where(F.col("matchable") | F.col("first"))
@@ -169,6 +178,30 @@ def _cell_members(postings: DataFrame) -> DataFrame:
     return joined.where(in_range).groupBy("cell", "doc_id").agg(F.max("size").alias("size"))
 
 
+def _with_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """A stored table of the members, with the number of ``tiles`` that their cell needs."""
+    members = with_group_sums(materialize(members, "near-duplicates"), ["cell"], tiles=_load(similarity))
+    return materialize(members.withColumn("tiles", F.ceil("tiles").cast("bigint")), "near-duplicates")
+
+
+def _sifted(members: DataFrame, points: DataFrame, similarity: Similarity) -> DataFrame:
+    """Break all but the largest cells into the groups that the bound leaves connected, and drop lone members.
+
+    A group is a cell named after its smallest id, so one that turns up in several cells is verified only once.
+    """
+
+    def sift(cell: pa.Table) -> pa.Table:
+        ids, vectors = cell["doc_id"].to_numpy(), [np.frombuffer(each.as_buffer(), np.uint8) for each in cell["vector"]]
+        groups = CountTree(vectors, cell["size"].to_numpy(), similarity.percent).connect(ids)
+        regrouped = pa.table({"cell": groups, "doc_id": ids, "size": cell["size"]})
+        return regrouped.filter(np.isin(groups, groups[groups != ids]))
+
+    small, columns = F.col("tiles") <= _SIFTED_TILES, ["cell", "doc_id", "size"]
+    placed = members.where(small).select("cell", "doc_id").join(points.distinct(), "doc_id")
+    sifted = placed.groupBy("cell").applyInArrow(sift, "cell bigint, doc_id bigint, size bigint")
+    return sifted.union(members.where(~small).select(*columns)).distinct()
+
+
 def _sets_of(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """A stored table of the ``shingles`` of the ``wanted`` documents."""
 
@@ -223,10 +256,12 @@ def _links(placed: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
     """Links (``a``, ``b``) between the classes of the documents ``placed`` in each tile of each cell."""
 
     def search(tile: pa.Table) -> pa.Table:
-        tree = CountTree([np.frombuffer(each.as_buffer(), np.uint64) for each in tile["shingles"]], similarity.percent)
-        classes = tile["class"].to_numpy()
-        ends = np.array(list(tree.spanning_links(classes)), np.int64).reshape(-1, 2)
-        return pa.table({"a": classes[ends[:, 0]], "b": classes[ends[:, 1]]})
+        shingles = [np.frombuffer(each.as_buffer(), np.uint64) for each in tile["shingles"]]
+        sizes, before, percent = list(map(len, shingles)), tile["class"].to_numpy(), similarity.percent
+        groups = sum(sizes) // len(sizes)
+        tree = CountTree([count_vector(each, groups) for each in shingles], sizes, percent)
+        after = tree.connect(before, lambda one, other: verified(shingles[one], shingles[other], percent))
+        return pa.table({"a": after, "b": before}).filter(after != before)
 
     return placed.join(sets, "doc_id").groupBy("cell", "tile").applyInArrow(search, "a bigint, b bigint")
 

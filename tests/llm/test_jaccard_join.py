@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from feedtide.llm.count_tree import CountTree
+from feedtide.llm.count_tree import CountTree, count_vector, verified
 from feedtide.llm.jaccard_join import Similarity, near_duplicate_classes
 from tests.llm.corpus import bag, edited, frame, odd_rows, prose, words_of
 
@@ -38,7 +38,7 @@ def corpus():
     texts += [edited(prose("absent", 150), copy // 2, 2) for copy in range(30)]
     texts += [" ".join(prose("chain", 400).split()[start : start + 100]) for start in range(0, 200, 8)]
     # Exactly 80 percent, and just under.
-    texts += [" ".join(prose(name, 104).split()[:size]) for name, cut in [("at", 84), ("under", 83)] for size in (104, cut)]
+    texts += [" ".join(prose(cut, 104).split()[:size]) for cut in (84, 83) for size in (104, cut)]
     texts += ["a b c", "A  b\nC", "b a c", "a b c d", "a a a a a a", "a a a a a", "É", "é"]
     texts += [prose(number, 8, vocabulary=2) for number in range(40)]
     random.Random(0).shuffle(texts)
@@ -46,23 +46,23 @@ def corpus():
 
 
 @pytest.mark.parametrize("percent", [50, 80, 100])
-@pytest.mark.parametrize("stride", [1, 300 * 64])
+@pytest.mark.parametrize("stride", [1, 1 << 10])
 def test_the_tree_loses_no_link(percent, stride):
     draw = random.Random(percent)
     bases = [draw.sample(range(2000), 300) for _ in range(6)]
     sets = [set(draw.choice(bases)[: 300 - lost]) | set(range(-lost, 0)) for lost in draw.choices(range(90), k=120)]
-    # With the long stride most tokens fall into one group, whose count overflows.
+    # With the long stride all tokens fall into one group, whose count overflows.
     arrays = [np.array(sorted(stride * (token + 100) for token in tokens), np.uint64) for tokens in sets]
-    links = list(CountTree(arrays, percent).spanning_links(np.arange(len(sets))))
-    everything = [pair for pair in combinations(range(len(sets)), 2) if linked(sets[pair[0]], sets[pair[1]], percent)]
-    assert set(links) <= set(everything) and len(links) < len(sets)
-    assert components(range(len(sets)), links) == components(range(len(sets)), everything)
+    vectors = [count_vector(tokens, draw.choice([128, 512])) for tokens in arrays]
+    tree, nodes = CountTree(vectors, list(map(len, sets)), percent), np.arange(len(sets))
+    classes = tree.connect(nodes, lambda one, other: verified(arrays[one], arrays[other], percent))
+    everything = [(one, other) for one, other in combinations(nodes, 2) if linked(sets[one], sets[other], percent)]
+    assert dict(enumerate(classes)) == components(nodes, everything)
 
 
-def test_the_bound_spares_unrelated_sets_a_comparison(monkeypatch):
-    monkeypatch.setattr(CountTree, "_verified", lambda *_: pytest.fail("compared"))
-    sets = np.sort(np.random.default_rng(0).integers(0, 1 << 63, (200, 300), np.uint64))
-    assert not list(CountTree(sets, 80).spanning_links(np.arange(200)))
+def test_the_bound_alone_keeps_unrelated_sets_apart():
+    vectors = [count_vector(tokens, 128) for tokens in np.random.default_rng(0).integers(0, 1 << 63, (200, 500), "u8")]
+    assert (CountTree(vectors, [500] * 200, 80).connect(np.arange(200)) == np.arange(200)).all()
 
 
 def test_classes_equal_those_of_comparing_all_pairs(spark):

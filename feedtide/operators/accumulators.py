@@ -33,10 +33,14 @@ _VALUE = ("window_start", "field", "field_value")
 
 
 def value_counts(posts: DataFrame, weight: Column | int = 1) -> DataFrame:
-    """The counts of ``posts``, which have a ``window_start``. A field goes by its number in ``counted_fields``."""
+    """A count for each value of ``posts``, which have a ``window_start``. Fields go by their numbers."""
     fields = {str(number): values for number, values in enumerate(counted_fields().values())}
-    values = field_values(posts.withColumn("weight", F.lit(weight)), ["window_start", "weight"], fields)
-    return values.groupBy(*_VALUE).agg(F.sum("weight").alias("occurrences")).where(F.col("occurrences") != 0)
+    return field_values(posts.withColumn("occurrences", F.lit(weight)), ["window_start", "occurrences"], fields)
+
+
+def merge_counts(counts: DataFrame) -> DataFrame:
+    """One row per value whose counts do not cancel out."""
+    return counts.groupBy(*_VALUE).agg(F.sum("occurrences").alias("occurrences")).where(F.col("occurrences") != 0)
 
 
 def window_totals(posts: DataFrame) -> DataFrame:
@@ -66,7 +70,6 @@ def merge_totals(totals: DataFrame) -> DataFrame:
 
 def finish_metrics(totals: DataFrame, counts: DataFrame, rules: MetricRules) -> DataFrame:
     """What ``window_metrics`` gives, from one row of ``totals`` per window and any number of partial ``counts``."""
-    summed = counts.groupBy(*_VALUE).agg(F.sum("occurrences").alias("occurrences")).where(F.col("occurrences") > 0)
     winners = (
         commonest(F.when(F.col("field") == str(number), F.col("field_value")), F.col("occurrences")).alias(name)
         for number, name in enumerate(counted_fields())
@@ -79,7 +82,7 @@ def finish_metrics(totals: DataFrame, counts: DataFrame, rules: MetricRules) ->
         "subscribers_since_last_stream": subscriber_difference(F.col("highest"), lowest),
     }
     return (
-        totals.join(summed.groupBy("window_start").agg(*winners), "window_start", "left")
+        totals.join(merge_counts(counts).groupBy("window_start").agg(*winners), "window_start", "left")
         .withColumns(others)
         .select("window_start", shift("window_start", rules.window_seconds).alias("window_end"), "posts", *METRICS)
     )

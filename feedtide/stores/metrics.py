@@ -8,11 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.functions.times import window_start
-from feedtide.operators.accumulators import COUNTS, TOTALS, finish_metrics, merge_totals, value_counts, window_totals
-from feedtide.operators.metrics import METRIC_FIELDS, STANDARD, MetricRules, metric_columns, metric_documents
+from feedtide.operators.accumulators import (
+    COUNTS,
+    TOTALS,
+    finish_metrics,
+    merge_counts,
+    merge_totals,
+    value_counts,
+    window_totals,
+)
+from feedtide.operators.metrics import (
+    METRIC_FIELDS,
+    STANDARD,
+    MetricRules,
+    metric_columns,
+    metric_documents,
+    window_metrics,
+)
+from feedtide.scratch import cached
 from feedtide.session import side_by_side
 from feedtide.stores.posts import PostChanges, PostStore
-from feedtide.stores.spans import DAWN, DUSK, Spans, within
+from feedtide.stores.spans import DAWN, DUSK, Spans, covering_spans, within
 from feedtide.stores.table import NEW_KEY, REMOVED, KeyedTable, new_label
 
 _SCHEMA = "window_start timestamp, window_end timestamp, posts bigint, metric string, metric_value string"
@@ -22,8 +38,9 @@ class MetricStore(KeyedTable):
     """Seven documents per window with posts: the value as text, the bounds, and the time of writing.
 
     An open window's documents are replaced as its posts come in, and so are those of a past window
-    that a late record changes. Beside the documents lie each window's accumulators: its ``totals``, and
-    its ``counts`` in one part for each write. So a post's title is split into words only once.
+    that a late record changes. Beside the documents lie the windows' accumulators: their ``totals``, and
+    their ``counts`` in one part for each write. Most windows of a first load or a backfill never change
+    again, so these get their accumulators only when they do.
     """
 
     fields = METRIC_FIELDS
@@ -38,36 +55,32 @@ class MetricStore(KeyedTable):
     def refresh(self, changes: PostChanges) -> None:
         """Merge the changed posts into their windows, and remove the windows left empty.
 
-        Stored posts are read only for the totals of a window that lost one, and then without their texts.
+        Stored posts are read only for a window that has no accumulators yet and, without their texts,
+        for the totals of one that lost a post.
         """
-        if self.writes() and not self.totals.writes():
-            raise ValueError(f"the metrics at {self.path} have no accumulators yet: remeasure them first")
-        touched, lost, label = [(DAWN, DUSK)], [], changes.label
-        if changes.posts.writes() > 1:
-            finders = [partial(changes.windows, self.rules.window_seconds, of) for of in (True, F.col(REMOVED))]
-            touched, lost = side_by_side(self.spark, finders)
-        changed, intact = self._windowed(changes.rows()), ~within("window_start", lost)
-
-        def add_counts() -> None:
-            part = value_counts(changed, F.when(F.col(REMOVED), -1).otherwise(1))
-            self.counts.upsert(part.withColumns({"part": F.lit(label), NEW_KEY: F.lit(True)}), label)
-
-        def add_totals() -> None:
-            added, reread = changed.where(intact), self._windowed(changes.posts.read_within(lost))
-            totals = window_totals(added.unionByName(reread, allowMissingColumns=True))
-            before = self.totals.read_within(touched).select(*totals.columns)
-            self.totals.replace(before, merge_totals(before.where(intact).union(totals)), label)
-
-        side_by_side(self.spark, [add_counts, add_totals])
-        self._publish(touched, label)
+        label = changes.label
+        if changes.posts.writes() == 1:
+            self.rebuild(changes.rows(), [(DAWN, DUSK)], label)
+        elif not self.totals.has(label):
+            touched, lost, unknown = self._changed_windows(changes)
+            before = self.totals.read_within(touched).select(*self.totals.columns)
+            with (
+                cached(self._new_counts(changes, unknown)) as part,
+                cached(self._new_totals(changes, before, [*lost, *unknown])) as totals,
+            ):
+                metrics = finish_metrics(totals, self._old_counts(touched, label).unionByName(part), self.rules)
+                rows = part.withColumns({"part": F.lit(label), NEW_KEY: F.lit(True)})
+                publish = partial(self.replace, self.read_within(touched), metric_documents(metrics), label)
+                side_by_side(self.spark, [publish, partial(self.counts.upsert, rows, label)])
+                # The totals say which windows have accumulators, so they are written last.
+                self.totals.replace(before, totals, label)
 
     def rebuild(self, posts: DataFrame, spans: Spans, label: str) -> None:
         """Make the windows that start within ``spans`` anew from ``posts``, which must include all of theirs."""
-        posts = self._windowed(posts).where(within("window_start", spans))
-        fresh = {self.counts: value_counts(posts).withColumn("part", F.lit("whole")), self.totals: window_totals(posts)}
-        writes = [partial(table.replace, table.read_within(spans), rows, label) for table, rows in fresh.items()]
-        side_by_side(self.spark, writes)
-        self._publish(spans, label)
+        if self.totals.writes():
+            self.totals.upsert(self.totals.read_within(spans).withColumn(REMOVED, F.lit(True)), label)
+        documents = metric_documents(window_metrics(posts, rules=self.rules)).where(within("window_start", spans))
+        self.replace(self.read_within(spans), documents, label)
 
     def remeasure(self, posts: PostStore, since: int | None = None) -> None:
         """Recompute from the stored posts every window, or those that start from the epoch second ``since`` on."""
@@ -84,6 +97,26 @@ class MetricStore(KeyedTable):
     def _windowed(self, posts: DataFrame) -> DataFrame:
         return posts.withColumn("window_start", window_start("arrival_ts", self.rules.window_seconds))
 
-    def _publish(self, spans: Spans, label: str) -> None:
-        metrics = finish_metrics(self.totals.read_within(spans), self.counts.read_within(spans), self.rules)
-        self.replace(self.read_within(spans), metric_documents(metrics), label)
+    def _changed_windows(self, changes: PostChanges) -> list[Spans]:
+        """Spans over the windows that changed, those that lost a post, and those without accumulators."""
+        seconds, changed = self.rules.window_seconds, self._windowed(changes.rows())
+        unknown = changed.join(self.totals.read(changes.first_window(seconds)), "window_start", "left_anti")
+        cover = partial(covering_spans, first="arrival_ts", last="arrival_ts", step=seconds, extent=changes.extent)
+        return side_by_side(self.spark, [partial(cover, rows) for rows in (changed, changed.where(REMOVED), unknown)])
+
+    def _old_counts(self, spans: Spans, label: str) -> DataFrame:
+        return self.counts.read_within(spans).where(F.col("part") != label).drop("part", "saved_at", "day")
+
+    def _new_counts(self, changes: PostChanges, anew: Spans) -> DataFrame:
+        """What to add to the counts. Within ``anew``, that is all the posts less any counts left from before."""
+        changed = self._windowed(changes.rows()).where(~within("window_start", anew))
+        stale = self._old_counts(anew, changes.label).withColumn("occurrences", -F.col("occurrences"))
+        reread = value_counts(self._windowed(changes.posts.read_within(anew))).unionByName(stale)
+        return merge_counts(value_counts(changed, F.when(F.col(REMOVED), -1).otherwise(1)).unionByName(reread))
+
+    def _new_totals(self, changes: PostChanges, before: DataFrame, anew: Spans) -> DataFrame:
+        """The totals ``before`` merged with the changes or, within ``anew``, those of the stored posts."""
+        merged = ~within("window_start", anew)
+        added, reread = self._windowed(changes.rows()).where(merged), self._windowed(changes.posts.read_within(anew))
+        totals = window_totals(added.unionByName(reread, allowMissingColumns=True))
+        return merge_totals(before.where(merged).unionByName(totals))

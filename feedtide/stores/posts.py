@@ -13,7 +13,6 @@ from feedtide.operators.decode import POST_FIELDS
 from feedtide.operators.dedup import position
 from feedtide.operators.documents import post_documents
 from feedtide.operators.skew import lookup
-from feedtide.stores.spans import Spans, covering_spans
 from feedtide.stores.table import NEW_KEY, REMOVED, KeyedTable
 
 
@@ -95,10 +94,6 @@ class PostChanges:
         """The epoch second at which the earliest changed window of that length starts."""
         return self.since - self.since % seconds
 
-    def windows(self, seconds: int, of: Column | bool = True) -> Spans:
-        """Spans that cover the windows of that length in which a post changed, or those ``of`` some of the changes."""
-        return covering_spans(self.rows().where(F.lit(of)), "arrival_ts", "arrival_ts", seconds, self.extent)
-
     def touched(self, rows: DataFrame, *keys: Column | str) -> DataFrame:
         """Those of ``rows`` that share ``keys`` with a changed post. The first write touches all."""
         if self.posts.writes() == 1:

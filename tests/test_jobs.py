@@ -52,7 +52,7 @@ def test_a_backfill_spares_what_the_topic_no_longer_retains(spark, tmp_path):
     before = [tuples(table.read().drop("nested_fields")) for table in stores.tables]
     backfill(records.where(records.arrival_ts >= at(1_100)), stores)
     assert [tuples(table.read().drop("nested_fields")) for table in stores.tables] == before
-    assert [len(rows) for rows in before] == [3, 14, 1, 0, 2, 2]
+    assert [len(rows) for rows in before] == [3, 14, 1, 0, 0, 0]
 
 
 def test_a_corrected_store_equals_one_made_at_once(spark, tmp_path, awkward_dir):

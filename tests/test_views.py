@@ -6,10 +6,14 @@ from contextlib import suppress
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedtide.operators.metrics import METRICS
 from feedtide.plans.live import queries as live
 from feedtide.plans.upkeep.queries import upsert_metric_documents
+from feedtide.plans.windows.queries import all_window_metrics
 from feedtide.sources.tables import stream_table
+from feedtide.stores.metrics import MetricStore
 from feedtide.stores.posts import PostChanges, PostStore
+from feedtide.stores.spans import DUSK
 from feedtide.streaming.archive import TopicHealth
 from feedtide.streaming.metric_upserts import KeyedMetrics
 from feedtide.streaming.repeats import ExpiringDedup, LatestPostState
@@ -81,6 +85,18 @@ def test_late_sightings_and_crashes_leave_no_trace(spark, tmp_path, refresh, awk
     assert_matches_sql(view.result(), CORRECTED_VIEWS[kind], awkward_dir)
 
 
+@pytest.mark.usefixtures("crash_after_every_write")
+def test_window_accumulators_survive_crashes_late_sightings_and_a_remeasuring(spark, tmp_path, refresh, awkward_dir):
+    metrics, (first, second, late) = MetricStore(spark, str(tmp_path / "metrics")), deliveries(late_share=0.4)
+    for delivery in (first, second, late[::2]):
+        refresh(metrics, *delivery)
+    with suppress(InterruptedError):
+        metrics.rebuild(frame(spark, "post_sightings", []), [(int(at(89_000).timestamp()), DUSK)], "broken-off")
+    refresh(metrics, *late[1::2])
+    stored = metrics.windows().select("window_start", "window_end", "posts", *METRICS)
+    assert_matches_sql(stored, all_window_metrics, awkward_dir)
+
+
 def test_open_windows_survive_a_stop(spark, tmp_path, stream, awkward_dir):
     view = ClosedWindows(spark, str(tmp_path))
     for delivery in deliveries(late_share=0):

@@ -40,7 +40,7 @@ _FOLDER = re.compile(r"commit=(?P<last>\d{10})_(?P<first>\d+)_(?P<label>[A-Za-z0
 _DAY_FOLDER = re.compile(r"day=(\d{4}-\d\d-\d\d)")
 _TURN = "feedtide.turn"
 # Up to so many values are looked up by the statistics of Parquet's pages, which then hold so many rows.
-_PROBES, _PAGE_ROWS = 64, 1024
+_PROBES, _PAGE_ROWS = 64, 128
 
 
 @dataclass(eq=False)

@@ -3,7 +3,7 @@
 Texts are equal if they are identical without ASCII white space; null counts as empty. For each digest,
 state in RocksDB remembers for ever the first row that had it: its id, and its file and row number.
 When the digest comes again, both texts are fetched by these locators and compared byte by byte, so a
-collision of digests never merges different texts. Every row and its verdict go to a ledger.
+collision of digests never merges different texts. Every row and its outcome go to a ledger.
 """
 
 from __future__ import annotations

@@ -58,7 +58,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's toxicity ``score`` and verdict. The labels of a ``held_out`` fifth are not learnt from."""
+    """Each document's toxicity ``score`` and class. The labels of a ``held_out`` fifth are not learnt from."""
     scored = score_toxicity(corpus_table(spark, sf_dir), toxicity_model(spark, sf_dir))
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", _in_fold(*_TOXICITY_FOLD).alias("held_out"), "score", predicted)

@@ -51,11 +51,11 @@ def test_an_insult_is_learnt_across_a_gap_and_found_anywhere_in_a_text(spark):
     assert bag(kept.select("doc_id", "text").collect()) == bag([row for row in unseen if row[0] % 4] + odd_rows())
 
 
-@pytest.mark.parametrize(("toxic", "verdict"), [(None, False), (0, False), (1, True)])
-def test_labels_that_are_all_alike_give_one_verdict(spark, toxic, verdict):
+@pytest.mark.parametrize(("toxic", "outcome"), [(None, False), (0, False), (1, True)])
+def test_labels_that_are_all_alike_give_one_outcome(spark, toxic, outcome):
     docs = frame(spark, odd_rows())
     scores = score_toxicity(docs, fit_toxicity(docs, docs.withColumn("toxic", F.lit(toxic).cast("int")))).collect()
-    assert [0 <= row.score <= 1 and (row.score >= 0.5) == verdict for row in scores] == [True] * len(odd_rows())
+    assert [0 <= row.score <= 1 and (row.score >= 0.5) == outcome for row in scores] == [True] * len(odd_rows())
 
 
 def test_held_out_toxicity(spark, data_root):

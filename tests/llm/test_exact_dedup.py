@@ -23,7 +23,7 @@ def grouped_by_hand(rows):
             yield member[2], min(members)[2], len(members), place == 0, hashlib.sha256(text.encode()).hexdigest()
 
 
-def verdicts(deduplicator):
+def outcomes(deduplicator):
     return bag(deduplicator.groups().select("doc_id", "keep_id", "group_size", "kept").collect())
 
 
@@ -41,7 +41,7 @@ def test_state_outlasts_a_restart_and_bytes_settle_colliding_digests(spark, tmp_
         pq.write_table(table(rows), source / f"{number}.parquet")
         weak = Deduplicator(spark, str(source), str(tmp_path / "state"), lambda text: F.unhex(F.hex(F.length(text))))
         weak.start().awaitTermination()
-    assert verdicts(weak) == bag(row[:4] for row in grouped_by_hand(deliveries[0] + deliveries[1]))
+    assert outcomes(weak) == bag(row[:4] for row in grouped_by_hand(deliveries[0] + deliveries[1]))
     assert {row.first_id for row in weak.groups().collect()} == {10, 12}
     assert list((tmp_path / "state/checkpoint/state").rglob("*.changelog"))
 
@@ -54,7 +54,7 @@ def test_a_batch_that_is_run_again_is_entered_once(spark, tmp_path, monkeypatch,
         deduplicator.start().awaitTermination()
     monkeypatch.undo()
     deduplicator.start().awaitTermination()
-    assert verdicts(deduplicator) == bag(row[:4] for row in grouped_by_hand(ROWS[:4]))
+    assert outcomes(deduplicator) == bag(row[:4] for row in grouped_by_hand(ROWS[:4]))
 
 
 def test_survivors_keep_their_columns(spark):

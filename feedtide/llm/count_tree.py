@@ -30,7 +30,7 @@ class _Node(NamedTuple):
 
 def similar(overlap: np.ndarray | int, sizes: np.ndarray | int, percent: int) -> np.ndarray | bool:
     """Whether two sets with that ``overlap``, whose ``sizes`` add up so, reach a Jaccard similarity of ``percent``."""
-    return 100 * overlap >= percent * (sizes - overlap)
+    return (overlap > 0) & (100 * overlap >= percent * (sizes - overlap))
 
 
 def verified(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
@@ -50,7 +50,7 @@ def count_vector(tokens: np.ndarray, groups: int) -> np.ndarray:
 
 
 class CountTree:
-    """Indexes the count ``vectors`` of non-empty sets with these ``sizes``. Longer ones are folded to the shortest."""
+    """Indexes the count ``vectors`` of sets with these ``sizes``. Longer ones are folded to the shortest."""
 
     def __init__(self, vectors: Sequence[np.ndarray], sizes: Sequence[int], percent: int) -> None:
         groups = min(map(len, vectors))

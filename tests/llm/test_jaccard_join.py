@@ -65,6 +65,11 @@ def test_the_bound_alone_keeps_unrelated_sets_apart():
     assert (CountTree(vectors, [500] * 200, 80).connect(np.arange(200)) == np.arange(200)).all()
 
 
+def test_empty_sets_are_not_similar_to_each_other():
+    nothing = count_vector(np.empty(0, np.uint64), 64)
+    assert CountTree([nothing] * 2, [0, 0], 80).connect(np.arange(2)).tolist() == [0, 1]
+
+
 def test_classes_equal_those_of_comparing_all_pairs(spark):
     assert bag(near_duplicate_classes(frame(spark, corpus())).collect()) == bag(classes_by_hand(corpus()))
 

@@ -96,16 +96,18 @@ def chain_scores(anchors: Sequence[Anchor]) -> list[tuple[float, int]]:
 
 
 def chains(anchors: Sequence[Anchor], max_gap: int) -> Iterator[list[Anchor]]:
-    """Every anchor in exactly one chain, the best chains first. A gap of over ``max_gap`` words ends a chain."""
-    scores, free = chain_scores(anchors), set(range(len(anchors)))
-    for number in sorted(free, key=scores.__getitem__, reverse=True):
+    """The best chains first. A gap of over ``max_gap`` words ends a chain, and so do words that a better one has.
+
+    So however often periodic text matches its source, each of its words is in one anchor of one chain at most.
+    """
+    scores, taken = chain_scores(anchors), bytearray(max(anchor.end for anchor in anchors))
+    for number in sorted(range(len(anchors)), key=scores.__getitem__, reverse=True):
         chain: list[Anchor] = []
-        while number in free:
-            anchor = anchors[number]
+        while number >= 0 and not any(taken[(anchor := anchors[number]).start : anchor.end]):
             if chain and max(chain[-1].start - anchor.end, chain[-1].source_start - anchor.source_end) > max_gap:
                 break
             chain.append(anchor)
-            free.remove(number)
+            taken[anchor.start : anchor.end] = b"\1" * anchor.length
             number = scores[number][1]
         if chain:
             yield chain[::-1]

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedtide.llm.chaining import GAP_COST, Anchor, chain_scores, edit_distance, extend
+from feedtide.llm.chaining import GAP_COST, Anchor, chain_scores, chains, edit_distance, extend
 from feedtide.llm.passages import remove_passages, repeated_passages
 from tests.llm.corpus import frame, odd_rows, prose
 
@@ -66,6 +66,11 @@ def test_the_tree_chains_as_well_as_trying_every_predecessor(seed):
     assert [score for score, _ in chain_scores(anchors)] == pytest.approx(best)
 
 
+def test_periodic_text_is_chained_only_once():
+    found = chains([Anchor(start, 0, 50) for start in range(151)], max_gap=100)
+    assert [[anchor.start for anchor in chain] for chain in found] == [[0], [50], [100], [150]]
+
+
 def test_planted_passages_are_found_and_nothing_else(passages):
     found = {(row.doc_id, row.source_doc_id, row.start, row.end) for row in passages.collect() if row.doc_id != 3}
     copies = {(100 + copy, 1, copy, copy + 50) for copy in range(20, 80)} | {(13, 12, 30, 80)}

@@ -6,7 +6,7 @@ documents are first dealt into *cells* in such a way that any two similar ones s
 1. Shingles are ordered from rare to common by a sketch of all documents. Similar sets share a shingle
    among their first few in any fixed order (Xiao et al., 2008); the sketch only keeps the cells small.
 2. The documents that have such a shingle join the cell of their *leader*, the most typical of them.
-3. A search on coarse count vectors sifts out those that met by chance. Only the others' sets are fetched.
+3. A search on coarse count vectors sifts out those that met by chance. Only the others' texts are fetched.
 4. A large cell is cut into tiles, each with the leader, which connects a crowd of near copies in linear
    time. Whatever then lies outside the cell's main class is searched against all other tiles.
 """
@@ -67,13 +67,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     points = postings.where("first").select("doc_id", "size", "vector")
     members = _with_tiles(_cell_members(postings.where("matchable").drop("vector")), similarity)
     members = _with_tiles(_sifted(members, points, similarity), similarity)
-    sets = _sets_of(texts, members.select("doc_id").distinct(), similarity.words)
+    wanted = join_measured(texts, members.select("doc_id"), ["doc_id"], "left_semi")
+    wanted = materialize(wanted.distinct(), "near-duplicates")
 
-    classes = connected_components(_links(_within_tiles(members), sets, similarity))
+    classes = connected_components(_links(_within_tiles(members), wanted, similarity))
     classes = materialize(classes.toDF("doc_id", "class"), "near-duplicates")
     crossings = materialize(_across_tiles(members.where(F.col("tiles") > 1), classes, similarity), "near-duplicates")
-    sets = join_measured(sets, crossings.select("doc_id"), ["doc_id"], "left_semi")
-    late_links = materialize(_links(crossings, sets, similarity), "near-duplicates")
+    late_links = materialize(_links(crossings, wanted, similarity), "near-duplicates")
 
     result = _classified(points, classes)
     if not late_links.isEmpty():
@@ -202,16 +202,6 @@ def _sifted(members: DataFrame, points: DataFrame, similarity: Similarity) -> Da
     return sifted.union(members.where(~small).select(*columns)).distinct()
 
 
-def _sets_of(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """A stored table of the ``shingles`` of the ``wanted`` documents."""
-
-    def encode(chunk: pa.RecordBatch) -> list:
-        return [chunk["doc_id"], [shingles.tobytes() for shingles in shingle_sets(chunk["text"], width)]]
-
-    texts = join_measured(texts, wanted, ["doc_id"], "left_semi").distinct()
-    return materialize(map_chunks(texts, encode, "doc_id bigint, shingles binary"), "near-duplicates")
-
-
 def _load(similarity: Similarity) -> Column:
     """The part of a tile that a document takes, in exact numbers, so that a repeated sum comes out alike."""
     part = F.greatest(F.col("size") / similarity.tile_shingles, F.lit(1 / similarity.tile_documents))
@@ -252,18 +242,21 @@ def _across_tiles(members: DataFrame, classes: DataFrame, similarity: Similarity
     return placed.select("cell", pair.alias("tile"), "doc_id", "class")
 
 
-def _links(placed: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links (``a``, ``b``) between the classes of the documents ``placed`` in each tile of each cell."""
+def _links(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links (``a``, ``b``) between the classes of the documents ``placed`` in each tile of each cell.
+
+    A text takes half the room of its shingles' hashes in a shuffle, so the hashes are made again in the tile.
+    """
 
     def search(tile: pa.Table) -> pa.Table:
-        shingles = [np.frombuffer(each.as_buffer(), np.uint64) for each in tile["shingles"]]
+        shingles = shingle_sets(tile["text"], similarity.words)
         sizes, before, percent = list(map(len, shingles)), tile["class"].to_numpy(), similarity.percent
         groups = sum(sizes) // len(sizes)
         tree = CountTree([count_vector(each, groups) for each in shingles], sizes, percent)
         after = tree.connect(before, lambda one, other: verified(shingles[one], shingles[other], percent))
         return pa.table({"a": after, "b": before}).filter(after != before)
 
-    return placed.join(sets, "doc_id").groupBy("cell", "tile").applyInArrow(search, "a bigint, b bigint")
+    return join_measured(texts, placed, ["doc_id"]).groupBy("cell", "tile").applyInArrow(search, "a bigint, b bigint")
 
 
 def _classified(rows: DataFrame, classes: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -13,7 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.functions.times import WINDOW_SECONDS, epoch_seconds
 from feedtide.jobs.backfill import backfill
-from feedtide.jobs.merge import merge_posts
+from feedtide.jobs.erasure import MARKERS, erase_withdrawn
+from feedtide.jobs.export import export_posts, open_collection
+from feedtide.jobs.merge import merge_posts, read_document_store
+from feedtide.jobs.takeover import import_installation, takeover_account
 from feedtide.operators.decode import decode_records
 from feedtide.operators.metrics import MetricRules
 from feedtide.plans.catalog import named_queries
@@ -22,17 +26,19 @@ from feedtide.sources.replies import poll_records, stream_landing
 from feedtide.sources.tables import SCHEMAS, file_stream
 from feedtide.sources.topic import Topic, open_topic
 from feedtide.stores.layout import Stores
-from feedtide.stores.offsets import latest_commits
+from feedtide.stores.offsets import DEFAULT_GROUP, latest_commits
 from feedtide.stores.outlets import Console, DocumentDatabase
 from feedtide.stores.table import KeyedTable, new_label
 from feedtide.streaming.archive import GRACE_SECONDS, SightingArchive, TopicHealth
 from feedtide.streaming.consumer import Consumer, run_deployment
+from feedtide.streaming.final_metrics import FinalMetrics
 from feedtide.streaming.ingest import publish, publish_landed
 from feedtide.streaming.repeats import ExpiringDedup, LatestPostState
 from feedtide.streaming.runner import Run
 from feedtide.streaming.views.authors import AuthorSessions, NewAuthors
 from feedtide.streaming.views.communities import LatePosts, Leaderboards, SilenceAlerts
 from feedtide.streaming.views.links import LinkReposts
+from feedtide.streaming.views.summaries import WindowSummaries
 from feedtide.streaming.views.windows import ClosedWindows, SlidingMetrics
 
 # Views that the consumer keeps current from the posts it stores.
@@ -45,11 +51,12 @@ POST_VIEWS = {
     "new-authors": NewAuthors,
     "silence-alerts": SilenceAlerts,
     "sliding-metrics": SlidingMetrics,
+    "window-summaries": WindowSummaries,
 }
 # Views that need the repeats too, and so read the topic themselves.
 REPEAT_VIEWS = {"expiring-dedup": ExpiringDedup, "latest-state": LatestPostState}
-HEALTH = "topic-health"
-VIEWS = POST_VIEWS | REPEAT_VIEWS | {HEALTH: TopicHealth}
+HEALTH, FINAL = "topic-health", "final-metrics"
+VIEWS = POST_VIEWS | REPEAT_VIEWS | {HEALTH: TopicHealth, FINAL: FinalMetrics}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -94,6 +101,42 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
     _view(spark, options, options.view).start(sightings, _run(options)).awaitTermination()
 
 
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Publish each window's seven metrics once, when every partition has passed its end."""
+    console = Console() if options.print else None
+    final = FinalMetrics(spark, f"{options.stores}/views/{FINAL}", _rules(options), options.partitions, console)
+    final.start(decode_records(_records(spark, options)), _run(options)).awaitTermination()
+    if options.input_ends:
+        final.finish()
+
+
+def _take_over(spark: SparkSession, options: Namespace) -> None:
+    """Import an older installation's posts and positions, consume on, and count the posts that it lost."""
+    consumer = replace(_consumer(spark, options), group=options.group or DEFAULT_GROUP)
+    commits, posts = _read(spark, "group_offsets", options.commits), read_document_store(spark, options.old_posts)
+    start = import_installation(consumer.stores, consumer.group, commits, posts)
+    consumer.start(Run(options.checkpoint)).awaitTermination()
+    _deliver(takeover_account(consumer.topic.read(spark), consumer.stores, consumer.group, start), options)
+    if options.every:
+        consumer.start(_run(options)).awaitTermination()
+
+
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    """Erase withdrawn authors and titles from the stores, and list the old folders that you must then delete."""
+    if options.sightings:
+        sightings = _read(spark, "post_sightings", options.sightings)
+    else:
+        sightings = decode_records(open_topic(options.topic).read(spark), tuple(MARKERS))
+    stores = _stores(spark, options)
+    for folder in erase_withdrawn(sightings, stores.posts, stores.metrics).stale_folders:
+        print(folder)
+
+
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Load an exported post store into a document collection, one flat document per post."""
+    export_posts(read_document_store(spark, options.store), open_collection(options.database, options.collection))
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Complete the stores from the retained topic, or replace some of their days."""
     backfill(open_topic(options.topic).read(spark), _stores(spark, options), options.days)
@@ -109,7 +152,7 @@ def _import_offsets(spark: SparkSession, options: Namespace) -> None:
     """Set a consumer group's positions, for instance to those that it has on the broker."""
     offsets = _stores(spark, options).offsets
     if options.commits:
-        positions = latest_commits(spark.read.schema(SCHEMAS["group_offsets"]).parquet(options.commits))
+        positions = latest_commits(_read(spark, "group_offsets", options.commits))
     else:
         given = [(options.group, *position) for position in dict(options.position).items()]
         positions = spark.createDataFrame(given, offsets.columns)
@@ -157,6 +200,10 @@ def _run(options: Namespace) -> Run:
     return Run(options.checkpoint, options.every)
 
 
+def _read(spark: SparkSession, layout: str, path: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[layout]).parquet(path)
+
+
 def _records(spark: SparkSession, options: Namespace) -> DataFrame:
     return open_topic(options.topic, options.batch_size).stream(spark)
 
@@ -168,9 +215,12 @@ def _publisher(spark: SparkSession, options: Namespace) -> Callable[[Topic, Run]
     return partial(publish, poll_records(polls))
 
 
+def _rules(options: Namespace) -> MetricRules:
+    return MetricRules(options.window, float32_times=not options.precise, first_gap_is_zero=not options.precise)
+
+
 def _stores(spark: SparkSession, options: Namespace) -> Stores:
-    rules = MetricRules(options.window, float32_times=not options.precise, first_gap_is_zero=not options.precise)
-    return Stores.under(spark, options.stores, rules, options.post_store, options.metric_store)
+    return Stores.under(spark, options.stores, _rules(options), options.post_store, options.metric_store)
 
 
 def _view(spark: SparkSession, options: Namespace, name: str):
@@ -250,6 +300,20 @@ def _parser() -> ArgumentParser:
     add("archive", _archive, topic, target, stream)
     add("monitor", _monitor, topic, stores, stream)
     add("follow", _follow, topic, stores, stream).add_argument("view", choices=REPEAT_VIEWS)
+    final = add("publish", _publish, topic, stores, stream)
+    final.add_argument("--partitions", type=int, default=1, help="close nothing until so many have shown a record")
+    final.add_argument("--print", action="store_true", help="print every published metric on the console")
+    final.add_argument("--input-ends", action="store_true", help="having caught up, close the open windows too")
+    takeover = add("take-over", _take_over, topic, stores, consumer, stream, output)
+    takeover.add_argument("--commits", required=True, help="Parquet table laid out like group_offsets")
+    takeover.add_argument("--old-posts", required=True, help="Parquet table laid out like stored_posts")
+    evidence = add("erase", _erase, stores).add_mutually_exclusive_group(required=True)
+    evidence.add_argument("--topic", help="kafka://SERVERS/NAME, or a folder")
+    evidence.add_argument("--sightings", help="Parquet table laid out like post_sightings")
+    export = add("export", _export)
+    export.add_argument("--store", required=True, help="Parquet table laid out like stored_posts")
+    export.add_argument("--database", required=True, help="mongodb:NAME, or a folder")
+    export.add_argument("--collection", default="posts")
     redo = add("backfill", _backfill, topic, stores)
     redo.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="UTC days to replace")
     add("remeasure", _remeasure, stores).add_argument("--since", type=date.fromisoformat, metavar="DAY")

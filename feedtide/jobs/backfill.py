@@ -13,6 +13,7 @@ from feedtide.operators.dedup import POSITION, first_per_key, position
 from feedtide.operators.documents import post_documents
 from feedtide.scratch import cached
 from feedtide.stores.layout import Stores
+from feedtide.stores.posts import is_imported
 from feedtide.stores.spans import within
 from feedtide.stores.table import KeyedTable, new_label
 
@@ -52,7 +53,7 @@ def _replace(stores: Stores, posts: DataFrame, rejected: DataFrame, start: int,
     def redo(table: KeyedTable, rows: DataFrame) -> None:
         table.replace(table.read_within(days), rows.where(within(arrival, days)), label)
 
-    posts = posts.join(stores.posts.read().where(arrival < instant(start)), "id", "left_anti")
+    posts = posts.join(stores.posts.rows().where(is_imported() | (arrival < instant(start))), "id", "left_anti")
     stored_later = stores.posts.read(end).join(posts.where(within(arrival, days)), "id", "left_semi")
     clashes, last_day = stored_later.agg(F.count("*"), utc_date(F.max(arrival))).first()
     if clashes:

@@ -2,10 +2,13 @@
 
 *Counts* of words, authors and domains add up, and a post that is taken back counts as minus one.
 *Totals* merge too, but hold extremes, so they must be made anew for a window that loses a post.
+Both are kept per window unless other ``keys`` are given, none of which may be null.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,37 +32,38 @@ TOTALS = (
     "first struct<arrival_ts: timestamp, partition_id: bigint, record_offset: bigint, subscribers: bigint>, "
     "newest double, second_newest double"
 )
-_VALUE = ("window_start", "field", "field_value")
+_WINDOW = ("window_start",)
 
 
-def value_counts(posts: DataFrame, weight: Column | int = 1) -> DataFrame:
-    """A count for each value of ``posts``, which have a ``window_start``. Fields go by their numbers."""
+def value_counts(posts: DataFrame, weight: Column | int = 1, keys: Sequence[str] = _WINDOW) -> DataFrame:
+    """A count for each value of ``posts``. Fields go by their numbers."""
     fields = {str(number): values for number, values in enumerate(counted_fields().values())}
-    return field_values(posts.withColumn("occurrences", F.lit(weight)), ["window_start", "occurrences"], fields)
+    return field_values(posts.withColumn("occurrences", F.lit(weight)), [*keys, "occurrences"], fields)
 
 
-def merge_counts(counts: DataFrame) -> DataFrame:
+def merge_counts(counts: DataFrame, keys: Sequence[str] = _WINDOW) -> DataFrame:
     """One row per value whose counts do not cancel out."""
-    return counts.groupBy(*_VALUE).agg(F.sum("occurrences").alias("occurrences")).where(F.col("occurrences") != 0)
+    sums = counts.groupBy(*keys, "field", "field_value").agg(F.sum("occurrences").alias("occurrences"))
+    return sums.where(F.col("occurrences") != 0)
 
 
-def window_totals(posts: DataFrame) -> DataFrame:
-    """The totals of ``posts``, which have a ``window_start``."""
+def window_totals(posts: DataFrame, keys: Sequence[str] = _WINDOW) -> DataFrame:
+    """The totals of ``posts``."""
     subscribers = F.col("subreddit_subscribers")
-    totals = posts.groupBy("window_start").agg(
+    totals = posts.groupBy(*keys).agg(
         F.count("*").alias("posts"),
         *(F.count_if(flag).alias(flag) for flag in FLAGS),
         F.min(subscribers).alias("lowest"),
         F.max(subscribers).alias("highest"),
         F.min(F.struct(*POSITION, F.coalesce(subscribers, F.lit(0)).alias("subscribers"))).alias("first"),
     )
-    return totals.join(two_newest(posts, ["window_start"]), "window_start", "left")
+    return totals.join(two_newest(posts, keys), list(keys), "left")
 
 
-def merge_totals(totals: DataFrame) -> DataFrame:
-    """One row per window from a few, each of other posts."""
+def merge_totals(totals: DataFrame, keys: Sequence[str] = _WINDOW) -> DataFrame:
+    """One row per key from a few, each of other posts."""
     times = F.sort_array(F.flatten(F.collect_list(F.array("newest", "second_newest"))), asc=False)
-    return totals.groupBy("window_start").agg(
+    return totals.groupBy(*keys).agg(
         *(F.sum(name).alias(name) for name in ("posts", *FLAGS)),
         *(F.min(name).alias(name) for name in ("lowest", "first")),
         F.max("highest").alias("highest"),
@@ -70,6 +74,12 @@ def merge_totals(totals: DataFrame) -> DataFrame:
 
 def finish_metrics(totals: DataFrame, counts: DataFrame, rules: MetricRules) -> DataFrame:
     """What ``window_metrics`` gives, from one row of ``totals`` per window and any number of partial ``counts``."""
+    end = shift("window_start", rules.window_seconds).alias("window_end")
+    return metrics_of(totals, merge_counts(counts), _WINDOW, rules).select("window_start", end, "posts", *METRICS)
+
+
+def metrics_of(totals: DataFrame, counts: DataFrame, keys: Sequence[str], rules: MetricRules) -> DataFrame:
+    """The ``posts`` and the seven metrics of each key, from its merged ``totals`` and ``counts``."""
     winners = (
         commonest(F.when(F.col("field") == str(number), F.col("field_value")), F.col("occurrences")).alias(name)
         for number, name in enumerate(counted_fields())
@@ -82,7 +92,7 @@ def finish_metrics(totals: DataFrame, counts: DataFrame, rules: MetricRules) ->
         "subscribers_since_last_stream": subscriber_difference(F.col("highest"), lowest),
     }
     return (
-        totals.join(merge_counts(counts).groupBy("window_start").agg(*winners), "window_start", "left")
+        totals.join(counts.groupBy(*keys).agg(*winners), list(keys), "left")
         .withColumns(others)
-        .select("window_start", shift("window_start", rules.window_seconds).alias("window_end"), "posts", *METRICS)
+        .select(*keys, "posts", *METRICS)
     )

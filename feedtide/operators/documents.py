@@ -67,6 +67,56 @@ def _flat_document(post: Column, nested: Column) -> Column:
     return F.concat(F.lit("{"), F.array_join(arrays, ""), texts)
 
 
+def with_texts(documents: DataFrame, texts: Column) -> DataFrame:
+    """Set the fields in the map ``texts`` within each ``doc`` of a post store. The others keep their values."""
+    fields, nested = F.col("_fields"), F.col("nested_fields")
+    parsed = F.from_json(_guarded("doc"), "map<string,string>")
+    kept = F.map_filter(parsed, lambda name, _: ~F.map_contains_key(texts, name))
+    kept = F.transform_values(kept, lambda _, value: unquote_long_numbers(value))
+    return (
+        documents.withColumn("_fields", once(F.coalesce(F.map_concat(kept, texts), texts)))
+        .withColumn("nested_fields", F.array_except(nested, F.map_keys(texts)))
+        .withColumn("doc", _flat_document(fields, F.map_filter(fields, lambda name, _: F.array_contains(nested, name))))
+        .drop("_fields")
+    )
+
+
+def exported_documents(stored_posts: DataFrame) -> DataFrame:
+    """Each id's first inserted ``doc``, unchanged, with the other columns that ``post_documents`` derives.
+
+    ``fields`` has its non-null fields as variants; none if it is no valid JSON object.
+    """
+    fields, no_fields = F.col("fields"), F.create_map().cast("map<string,variant>")
+    parsed = F.when(F.col("parsed.value").isNotNull(), fields_of(_guarded("doc")))
+    present = F.map_filter(F.coalesce(parsed, no_fields), lambda _, value: ~F.is_variant_null(value))
+    nested = F.map_keys(F.map_filter(fields, lambda _, value: kind_of(value).isin("array", "object")))
+    scalars = {name: unquote_long_numbers(text_of(fields[name])) for name in POST_FIELDS}
+    return (
+        first_per_key(stored_posts.select("id", "doc_id", "stored_at", "doc"), ["id"], ["doc_id"])
+        .withColumn("parsed", parse_object("doc", "id variant"))
+        .withColumn("fields", once(present))
+        .withColumns({"nested_fields": nested, **scalars})
+        .withColumns({name: read_as(F.col(name), kind) for name, kind in POST_FIELDS.items()})
+        .drop("parsed")
+    )
+
+
+def keyed_document() -> Column:
+    """A row of ``exported_documents`` as one JSON object, in which the post's id is the key ``_id``."""
+    key = F.create_map(F.lit("_id"), F.col("id").cast("variant"))
+    return unquote_long_numbers(F.to_json(F.map_concat(key, F.map_filter("fields", lambda name, _: name != "_id"))))
+
+
+def fields_of(text: Column | str) -> Column:
+    """The top-level fields of a JSON object as a map of variants."""
+    return F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
+
+
+def _guarded(text: str) -> Column:
+    """A column of JSON in which parsing rounds no number; see ``quote_long_numbers``."""
+    return F.when(has_long_numbers(text), quote_long_numbers(text)).otherwise(F.col(text))
+
+
 def explode_fields(records: DataFrame) -> DataFrame:
     """Replace each ``record_value`` by one row per field of its post: ``field``, variant ``value``, ``kind``."""
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedtide.functions.times import WINDOW_SECONDS
 from feedtide.jobs.accounts import poll_account
 from feedtide.jobs.backfill import backfill
+from feedtide.jobs.takeover import import_installation, takeover_account
 from feedtide.operators.metrics import METRICS, STANDARD, MetricRules
 from feedtide.scratch import new_folder
 from feedtide.sources.replies import poll_records
@@ -106,6 +107,17 @@ def resume_from_group_offsets(spark: SparkSession, data_dir: str, *, group: str
     )
 
 
+def take_over_installation(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, group: str = DEFAULT_GROUP
+) -> DataFrame:
+    """Import an older installation and consume on; report per partition the known, new and lost posts."""
+    stores, run = _open_stores(spark, folder)
+    table = partial(read_table, spark, data_dir)
+    start = import_installation(stores, group, table("group_offsets"), table("stored_posts"))
+    Consumer(_topic(data_dir), stores, group=group).start(run).awaitTermination()
+    return takeover_account(table("topic_records"), stores, group, start)
+
+
 def backfill_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both stores from the whole topic in one batch, and sum up what each day holds."""
     stores = Stores.under(spark, new_folder(spark, "backfill"))

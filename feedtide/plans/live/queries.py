@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.scratch import new_folder
 from feedtide.sources.tables import stream_table
+from feedtide.streaming.final_metrics import FinalMetrics
 from feedtide.streaming.repeats import ExpiringDedup, LatestPostState
 from feedtide.streaming.runner import Run
 from feedtide.streaming.views.authors import AuthorSessions, NewAuthors
 from feedtide.streaming.views.communities import LatePosts, Leaderboards, SilenceAlerts
 from feedtide.streaming.views.follow import follow_posts
 from feedtide.streaming.views.links import LinkReposts
+from feedtide.streaming.views.summaries import WindowSummaries
 from feedtide.streaming.views.windows import ClosedWindows, SlidingMetrics
 
 
@@ -65,6 +67,20 @@ def stream_latest_post_state(spark: SparkSession, data_dir: str, *, folder: str
     return _view_of_sightings(spark, data_dir, LatestPostState, folder)
 
 
+def merge_window_summaries(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Each community's seven metrics per day and for all time, merged from running summaries of its windows."""
+    return _view_of_posts(spark, data_dir, WindowSummaries, folder)
+
+
+def publish_final_metrics(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Each window's seven metrics, published once; a late record counts in the window that was then open."""
+    folder = folder or new_folder(spark, "view")
+    final = FinalMetrics(spark, folder)
+    final.start(stream_table(spark, data_dir, "post_sightings"), Run(f"{folder}/checkpoint")).awaitTermination()
+    final.finish()
+    return final.result()
+
+
 def _view_of_posts(spark: SparkSession, data_dir: str, kind: type, folder: str | None) -> DataFrame:
     folder = folder or new_folder(spark, "view")
     view, sightings = kind(spark, folder), stream_table(spark, data_dir, "post_sightings")

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.functions.times import utc_date
+from feedtide.jobs.erasure import erase_withdrawn
+from feedtide.jobs.export import FolderCollection, export_posts, field_report
 from feedtide.jobs.late_records import load_sightings, split_late
 from feedtide.jobs.merge import merge_posts, read_document_store
 from feedtide.operators.decode import decode_records
@@ -64,6 +66,26 @@ def correct_windows_after_late_records(spark: SparkSession, data_dir: str) -> Da
     )
 
 
+def erase_withdrawn_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill both stores, erase the authors and titles that were later withdrawn, and list the windows changed."""
+    folder, sightings = new_folder(spark, "erasure"), read_sightings(spark, data_dir, *METRIC_FIELDS)
+    posts, metrics = PostStore(spark, f"{folder}/posts", sightings.schema), MetricStore(spark, f"{folder}/metrics")
+    load_sightings(sightings, posts, metrics)
+    changed = erase_withdrawn(sightings, posts, metrics).windows
+    return changed.join(metrics.windows(), "window_start").select(
+        "window_start", "posts", "authors_erased", "titles_erased", "most_frequent_author", "most_popular_word_in_title"
+    )
+
+
+def export_post_documents(
+    spark: SparkSession, data_dir: str, *, database: str | None = None, collection: str = "posts"
+) -> DataFrame:
+    """Load the old post store into a collection in the folder ``database``, and report which fields arrived."""
+    target = FolderCollection(f"{database or new_folder(spark, 'database')}/{collection}")
+    export_posts(read_table(spark, data_dir, "stored_posts"), target)
+    return field_report(target.read(spark))
+
+
 def compact_stored_posts(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Rewrite the all-text post store as a typed table with one row per post."""
     typed = typed_documents(read_table(spark, data_dir, "stored_posts"), "subreddit", *METRIC_FIELDS)

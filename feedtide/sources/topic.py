@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field, replace
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
@@ -98,7 +99,7 @@ class KafkaTopic:
 
     The broker gives records their positions and times, and publishing is at-least-once.
     ``options`` go to the connector unchanged. The connector wants a start offset for every
-    partition, so give the number of ``partitions`` if a group has not yet committed to all of them.
+    partition, so the broker is asked how many ``partitions`` there are unless their number is given.
     """
 
     servers: str
@@ -110,7 +111,18 @@ class KafkaTopic:
         return from_kafka_rows(spark.read.format("kafka").options(**self.source_options()).load())
 
     def stream(self, spark: SparkSession, start: Offsets | None = None) -> DataFrame:
-        return from_kafka_rows(spark.readStream.format("kafka").options(**self.source_options(start)).load())
+        topic = self.discovered(spark) if start and not self.partitions else self
+        return from_kafka_rows(spark.readStream.format("kafka").options(**topic.source_options(start)).load())
+
+    def discovered(self, spark: SparkSession) -> KafkaTopic:
+        """The same topic with its number of partitions, found through the client that comes with the connector."""
+        settings = spark._jvm.java.util.Properties()
+        for name, value in self.sink_options().items():
+            if name.startswith("kafka."):
+                settings.setProperty(name.removeprefix("kafka."), value)
+        with closing(spark._jvm.org.apache.kafka.clients.admin.AdminClient.create(settings)) as admin:
+            description = admin.describeTopics([self.name]).allTopicNames().get().get(self.name)
+            return replace(self, partitions=description.partitions().size())
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         return _values(records).writeStream.format("kafka").options(**self.sink_options())

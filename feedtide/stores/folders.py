@@ -14,6 +14,7 @@ class Folder:
         self._apache = spark._jvm.org.apache
         self._path = self._apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._own: set[str] = set()
 
     def names(self, pattern: re.Pattern) -> list[re.Match]:
         """The names of its entries that match ``pattern``."""
@@ -26,3 +27,11 @@ class Folder:
     def holds(self, name: str) -> bool:
         """Whether there is an entry at the relative path ``name``."""
         return self._files.exists(self._path.suffix(f"/{name}"))
+
+    def claim(self, name: str) -> None:
+        """Note that the caller is about to make the entry ``name``, which it has drawn at random."""
+        self._own.add(name)
+
+    def discard(self, name: str) -> bool:
+        """Delete the entry ``name`` if it was claimed through this very object, and tell whether it is gone."""
+        return name in self._own and self._files.delete(self._path.suffix(f"/{name}"), True)

@@ -25,6 +25,7 @@ from feedtide.operators.metrics import (
     metric_documents,
     window_metrics,
 )
+from feedtide.operators.skew import lookup
 from feedtide.scratch import cached
 from feedtide.session import side_by_side
 from feedtide.stores.posts import PostChanges, PostStore
@@ -82,6 +83,20 @@ class MetricStore(KeyedTable):
         documents = metric_documents(window_metrics(posts, rules=self.rules)).where(within("window_start", spans))
         self.replace(self.read_within(spans), documents, label)
 
+    def redo(self, posts: DataFrame, starts: DataFrame, spans: Spans, label: str) -> None:
+        """Make the windows with these ``starts`` anew from their ``posts``, and drop their accumulators.
+
+        Only ``spans`` are searched for them.
+        """
+
+        def held(table: KeyedTable) -> DataFrame:
+            return lookup(table.read_within(spans), starts, ["window_start"], "left_semi")
+
+        for table in (self.totals, self.counts):
+            if table.writes():
+                table.upsert(held(table).withColumn(REMOVED, F.lit(True)), label)
+        self.replace(held(self), metric_documents(window_metrics(posts, rules=self.rules)), label)
+
     def remeasure(self, posts: PostStore, since: int | None = None) -> None:
         """Recompute from the stored posts every window, or those that start from the epoch second ``since`` on."""
         self.rebuild(posts.read(since), [(DAWN if since is None else since, DUSK)], new_label("remeasure"))

@@ -19,6 +19,14 @@ def latest_commits(commits: DataFrame) -> DataFrame:
     return commits.groupBy(*_KEYS).agg(F.max_by("next_offset", "commit_id").alias("next_offset"))
 
 
+def positions_of(offsets: DataFrame) -> dict[int, int]:
+    """One group's rows as its next offset by partition."""
+    rows = offsets.take(MAX_PARTITIONS + 1)
+    if len(rows) > MAX_PARTITIONS:
+        raise ValueError(f"group {rows[0].consumer_group!r} has offsets for more than {MAX_PARTITIONS} partitions")
+    return {row.partition_id: row.next_offset for row in rows}
+
+
 class OffsetStore(KeyedTable):
     """The next offset to read, per group and partition."""
 
@@ -31,10 +39,7 @@ class OffsetStore(KeyedTable):
 
     def positions(self, group: str) -> dict[int, int]:
         """A group's next offset by partition, as a topic takes it."""
-        rows = self.of_group(group).take(MAX_PARTITIONS + 1)
-        if len(rows) > MAX_PARTITIONS:
-            raise ValueError(f"group {group!r} has offsets for more than {MAX_PARTITIONS} partitions")
-        return {row.partition_id: row.next_offset for row in rows}
+        return positions_of(self.of_group(group))
 
     def advance(self, group: str, records: DataFrame, label: str) -> None:
         """Move a group past each ``last_offset`` in ``records``. A redelivered old record never moves it back."""

@@ -11,17 +11,33 @@ from pyspark.sql.types import StructType
 from feedtide.functions.times import MICROS
 from feedtide.operators.decode import POST_FIELDS
 from feedtide.operators.dedup import position
-from feedtide.operators.documents import post_documents
+from feedtide.operators.documents import exported_documents, post_documents
 from feedtide.operators.skew import lookup
+from feedtide.stores.spans import Spans
 from feedtide.stores.table import NEW_KEY, REMOVED, KeyedTable
 
 
+def is_imported() -> Column:
+    """Whether a post was taken over from another store, and so has no place in the topic."""
+    return F.col("record_offset").isNull()
+
+
 class PostStore(KeyedTable):
-    """Posts divided by their day of arrival. ``schema`` must have ``id`` and the position columns."""
+    """Posts divided by their day of arrival. ``schema`` must have ``id`` and the position columns.
+
+    An imported post is never displaced. It was counted where it came from, so ``read`` and ``read_within``,
+    which feed the metrics and views, leave it out. ``rows`` gives every post.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         super().__init__(spark, path, schema, ["id", "arrival_ts"], dated_by="arrival_ts")
 
+    def read_within(self, spans: Spans | None) -> DataFrame:
+        return super().read_within(spans).where(~is_imported())
+
+    def rows(self) -> DataFrame:
+        return super().read_within(None).select(*self.columns)
+
     def admit(
         self, candidates: DataFrame, label: str, since: int | None = None, known: DataFrame | None = None
     ) -> None:
@@ -34,8 +50,8 @@ class PostStore(KeyedTable):
         if self.has(label):
             return
         rivals = candidates.select("id", position().alias("rival"))
-        recent, searched = (self.read(since), self.read()) if known is None else (known, known)
-        standing = searched.join(rivals, "id").where(position() <= F.col("rival")).select("id")
+        recent, searched = (self.read(since), self.rows()) if known is None else (known, known)
+        standing = searched.join(rivals, "id").where(is_imported() | (position() <= F.col("rival"))).select("id")
         displaced = (
             recent.join(rivals, "id")
             .where(position() > F.col("rival"))
@@ -61,6 +77,11 @@ class DocumentStore(PostStore):
     def stored_form(self, admitted: DataFrame) -> DataFrame:
         return post_documents(admitted)
 
+    def adopt(self, stored_posts: DataFrame, label: str) -> None:
+        """Import the first document of each id that this store lacks, dated by when it was first stored."""
+        missing = exported_documents(stored_posts).join(self.rows(), "id", "left_anti")
+        self.upsert(missing.withColumns({"arrival_ts": F.col("stored_at"), NEW_KEY: F.lit(True)}), label)
+
 
 @dataclass(frozen=True)
 class PostChanges:

@@ -5,7 +5,8 @@
 Writes are numbered. A folder holds one of them or, if compacted, those from ``first`` to ``last``.
 It counts once Spark has put its ``_SUCCESS`` file there, so a write is seen whole or not at all.
 A write is skipped if its label is already there, which makes a retried micro-batch harmless.
-Nothing is ever overwritten or deleted. A table has one writer at a time and any number of readers.
+Nothing is overwritten, and no folder of an earlier run is deleted. A table has one writer at a time
+and any number of readers.
 """
 
 from __future__ import annotations
@@ -181,6 +182,17 @@ class KeyedTable:
         """Rewrite the whole table as one folder. Like any write, this must not run beside another."""
         self._fold(self._live())
 
+    def purge(self) -> list[str]:
+        """Compact, so that one folder holds the current rows and no earlier version of any.
+
+        The other folders are deleted if this object wrote them, which ends any read begun before.
+        Those of earlier runs are left to their owner, and returned.
+        """
+        self.compact()
+        live = {commit.folder for commit in self._live()}
+        others = (name[0] for name in self._folder.names(_FOLDER) if f"{self.path}/{name[0]}" not in live)
+        return sorted(f"{self.path}/{name}" for name in others if not self._folder.discard(name))
+
     def unused_folders(self) -> list[str]:
         """What compaction has replaced, for a retention job to expire. The last write stays for its label."""
         live = self._live()
@@ -267,6 +279,7 @@ class KeyedTable:
         else:
             writer = rows.sortWithinPartitions(self.keys[-1]).write.option("parquet.page.row.count.limit", _PAGE_ROWS)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        self._folder.claim(folder)
         writer.partitionBy(*self._day).parquet(f"{self.path}/{folder}")
         with self._listing:
             self._completed = {folder: self._commit(name)} | self._completed

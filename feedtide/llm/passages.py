@@ -6,8 +6,8 @@ The matches of a document and a source are chained and aligned in ``chaining``;
 a chain are fetched for that.
 
 The first holders of a passage's seeds may have only scraps of it. So a second search takes every run of
-``min_words`` words that is still intact, and has shared seeds, as a seed itself. After that, no such run
-is left intact in two documents.
+``min_words`` words that has shared seeds as a seed itself. After that, each such run that an earlier
+document has lies within the passages of its own document.
 """
 
 from __future__ import annotations
@@ -72,8 +72,8 @@ def repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFram
     words = materialize(_word_lists(join_measured(texts, wanted, ["doc_id"], "left_semi")).distinct(), "passages")
     found = materialize(_aligned(chained, words, repeats), "passages")
 
-    rest = seeded.join(_spans(found), "doc_id", "left").join(words, "doc_id")
-    hidden = _chained(_shared(_long_seeds(rest, repeats)), repeats.min_words, 1, repeats.max_gap)
+    runs = _marked(_shared(_long_seeds(seeded.join(words, "doc_id"), repeats)), found, repeats.min_words)
+    hidden = _chained(runs.where("seeks"), repeats.min_words, 1, repeats.max_gap)
     return found.union(_aligned(hidden, words, repeats)).distinct()
 
 
@@ -100,6 +100,13 @@ def _spans(passages: DataFrame) -> DataFrame:
     return passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
+def _marked(shared: DataFrame, found: DataFrame, length: int) -> DataFrame:
+    """Adds whether a seed of ``length`` words still ``seeks``: an earlier document has it, but no passage ``found``."""
+    inside = F.exists("spans", lambda span: (span["start"] <= F.col("at")) & (F.col("at") + length <= span["end"]))
+    seeks = (F.col("doc_id") > F.col("source_doc_id")) & ~inside.eqNullSafe(True)
+    return shared.join(materialize(_spans(found), "passages"), "doc_id", "left").withColumn("seeks", seeks)
+
+
 def _short_seeds(texts: DataFrame, repeats: Repeats) -> DataFrame:
     """The minimizers of each document, and the word that each is ``at``.
 
@@ -124,20 +131,18 @@ def _short_seeds(texts: DataFrame, repeats: Repeats) -> DataFrame:
 
 
 def _long_seeds(docs: DataFrame, repeats: Repeats) -> DataFrame:
-    """Each run of ``min_words`` words that touches none of the ``spans`` and has enough ``places`` of shared seeds."""
+    """Each run of ``min_words`` words that has enough ``places`` of shared seeds."""
     length, last_seed = repeats.min_words, repeats.min_words - repeats.seed_words
 
-    def sow(doc_id: int, all_words: bytes, places: list[int], spans: list[dict] | None) -> Iterator[tuple]:
+    def sow(doc_id: int, all_words: bytes, places: list[int]) -> Iterator[tuple]:
         words = np.frombuffer(all_words, "<u4")
         at = np.arange(len(words) - length + 1)
         open_runs = np.searchsorted(places, at + last_seed, "right") - np.searchsorted(places, at) >= repeats.sure_seeds
-        for span in spans or ():
-            open_runs[max(span["start"] - length + 1, 0) : span["end"]] = False
         if open_runs.any():
             yield doc_id, gram_hashes(words, range(length))[open_runs].view(np.int64), at[open_runs]
 
     sown = map_rows(
-        docs.select("doc_id", "all_words", "places", "spans"), sow, "doc_id bigint, seed array<bigint>, at array<int>"
+        docs.select("doc_id", "all_words", "places"), sow, "doc_id bigint, seed array<bigint>, at array<int>"
     )
     return sown.select("doc_id", F.inline(F.arrays_zip("seed", "at")), F.lit(True).alias("held"))
 

@@ -39,6 +39,10 @@ def distance_by_table(words, source):
     return row[-1]
 
 
+def covered(passages):
+    return {(row.doc_id, at) for row in passages for at in range(row.start, row.end)}
+
+
 @pytest.fixture(scope="module")
 def passages(spark):
     return repeated_passages(frame(spark, ROWS))
@@ -85,3 +89,20 @@ def test_repeats_are_cut_and_the_first_holder_keeps_its_text(spark, passages):
     texts = {row.doc_id: row.text for row in remove_passages(frame(spark, ROWS), passages).collect()}
     assert texts[2] == f"{prose(3, 31)}\n{prose(4, 10)}"
     assert all(texts[doc_id] == text for doc_id, text in [ROWS[0], ROWS[4], *odd_rows()])
+
+
+def test_every_run_of_fifty_words_with_an_earlier_holder_is_covered(spark):
+    draw, texts = random.Random(0), []
+    for number in range(20):
+        # The third text repeats the end of the second, which mostly repeats the first.
+        words = prose(f"overlap {number}", 110).split()
+        texts += [words[:100], words, words[55:]]
+    for number in range(10):
+        words = prose(f"excerpts {number}", 300).split()
+        texts += [words[start : start + draw.randrange(30, 90)] for start in draw.choices(range(250), k=20)]
+    holders, repeated = {}, set()
+    for doc_id, words in enumerate(texts):
+        for start in range(len(words) - 49):
+            if holders.setdefault(tuple(words[start : start + 50]), doc_id) < doc_id:
+                repeated |= {(doc_id, at) for at in range(start, start + 50)}
+    assert covered(repeated_passages(frame(spark, list(enumerate(map(" ".join, texts))))).collect()) == repeated

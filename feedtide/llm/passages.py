@@ -1,6 +1,6 @@
 """Finding passages that repeat across documents, even with small edits, and cutting the repeats.
 
-Seeds are minimizers of word k-mers (Schleimer, Wilkerson and Aiken, 2003). Each is joined to its first
+Every word k-mer is a seed, and short enough to fit between the edits allowed. Each is joined to its first
 holder, the document with the smallest id, so the matches grow with the copies and not with their pairs.
 The matches of a document and a source are chained and aligned in ``chaining``; only the words around
 a chain are fetched for that.
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.llm.chaining import Anchor, Passage, align, anchors_of, chains
+from feedtide.llm.chaining import EDIT_COST, Anchor, Passage, align, anchors_of, chains
 from feedtide.llm.tasks import join_measured, map_chunks, map_rows, texts_of
 from feedtide.llm.words import GOLDEN, WHITESPACE, Words, gram_hashes, positions, run_starts, without_spans
 from feedtide.operators.skew import lookup
@@ -29,30 +29,33 @@ from feedtide.scratch import materialize
 
 _PAIR = "doc_id bigint, source_doc_id bigint"
 _SEEDS = "seed bigint, doc_id bigint, at int, held boolean"
+# A bundle holds these arrays as bytes. ``occurrence`` is -1 for a k-mer that its chunk of texts has only once.
+_BUNDLE = {"seed": "<u8", "doc_id": "<i8", "at": "<i4", "occurrence": "<i4"}
+# The k-mers of so many bytes of text are sorted together.
+_BUCKET_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
 class Repeats:
     """A repeat has at least ``min_words`` words.
 
-    Of any ``window`` consecutive runs of ``seed_words`` words, one is a seed, so texts that share
-    ``seed_words + window - 1`` words share a seed. A chain goes on over at most ``max_gap`` words
-    without a seed, and its ends are extended as far.
+    Every run of ``seed_words`` words is a seed. An alignment gains only from ``EDIT_COST`` intact words in a
+    row, so longer seeds would miss passages. A chain goes on over at most ``max_gap`` words without a seed,
+    and its ends are extended as far.
     """
 
     min_words: int = 50
-    seed_words: int = 8
-    window: int = 12
+    seed_words: int = EDIT_COST
     max_gap: int = 100
 
     def __post_init__(self) -> None:
         if self.sure_seeds < 2:
-            raise ValueError("min_words must leave room for two windows of seeds")
+            raise ValueError("min_words must leave room for two seeds")
 
     @property
     def sure_seeds(self) -> int:
         """The fewest seeds that two copies of ``min_words`` words share."""
-        return (self.min_words - self.seed_words + 1) // self.window
+        return self.min_words - self.seed_words + 1
 
 
 def repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -83,19 +86,6 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return without_spans(rows, F.col("spans"), WHITESPACE)
 
 
-def minimizers(words: Words, repeats: Repeats) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the hash of each k-mer that is the least of some window within its text."""
-    first, hashes = words.grams(range(repeats.seed_words))
-    windows, owners = max(len(first) - repeats.window + 1, 0), words.owners[first]
-    least = hashes[:windows].copy()
-    for offset in range(1, repeats.window):
-        np.minimum(least, hashes[offset : offset + windows], out=least)
-    whole, chosen = owners[:windows] == owners[repeats.window - 1 :], np.zeros(len(first), bool)
-    for offset in range(repeats.window):
-        chosen[offset : offset + windows] |= whole & (hashes[offset : offset + windows] == least)
-    return first[chosen], hashes[chosen]
-
-
 def _spans(passages: DataFrame) -> DataFrame:
     return passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
@@ -108,26 +98,55 @@ def _marked(shared: DataFrame, found: DataFrame, length: int) -> DataFrame:
 
 
 def _short_seeds(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """The minimizers of each document, and the word that each is ``at``.
+    """The k-mers that occur more than once in the corpus, with the document and the word that each is ``at``.
 
     A k-mer's n-th occurrence in a text is a seed of its own, so that periodic text chains up. It also
     looks for the holder of a first occurrence, in a row that is not ``held``.
     """
 
+    def sift(bundles: pa.Table) -> pa.Table:
+        hashes, doc_id, at, occurrence = (
+            np.frombuffer(b"".join(bundles[name].to_pylist()), kind) for name, kind in _BUNDLE.items()
+        )
+        order, repeated = np.argsort(hashes), occurrence >= 0
+        twins = np.flatnonzero(np.diff(hashes[order]) == 0)
+        repeated[order[twins]] = repeated[order[twins + 1]] = True
+        rows = np.append(np.flatnonzero(repeated), np.flatnonzero(occurrence > 0))
+        held = np.arange(len(rows)) < repeated.sum()
+        number = (occurrence[rows].clip(0) * held).astype(np.uint64)
+        seed = (hashes[rows] + GOLDEN * number).view(np.int64)
+        return pa.table({"seed": seed, "doc_id": doc_id[rows], "at": at[rows], "held": held})
+
+    return _bundles(texts, repeats.seed_words).groupBy("bucket").applyInArrow(sift, _SEEDS)
+
+
+def _bundles(texts: DataFrame, length: int) -> DataFrame:
+    """All k-mers, in one row for each chunk of texts and ``bucket`` of hashes.
+
+    Only a chunk's first of equal k-mers must go to the bucket of its hash. The others are known to be
+    repeats and are dealt evenly, so a hot k-mer fills no bucket.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(size // _BUCKET_BYTES, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
     def sow(chunk: pa.RecordBatch) -> list:
         words = Words(chunk["text"], WHITESPACE)
-        first, hashes = minimizers(words, repeats)
-        keys = hashes + words.owners[first].view(np.uint64)
-        order = np.argsort(keys, kind="stable")
+        first, hashes = words.grams(range(length))
+        order = np.argsort(hashes, kind="stable")
         first, hashes = first[order], hashes[order]
-        occurrence = positions(np.diff(run_starts(keys[order]), append=len(keys)))
-        seed = np.append(hashes + GOLDEN * occurrence.view(np.uint64), hashes[occurrence > 0]).view(np.int64)
-        first = np.append(first, first[occurrence > 0])
-        order = np.argsort(first)
-        owner = words.owners[first[order]]
-        return [seed[order], chunk["doc_id"].take(owner), first[order] - words.bounds[owner], order < len(keys)]
-
-    return map_chunks(texts, sow, _SEEDS)
+        owner, leaders = words.owners[first], run_starts(hashes)
+        occurrence = positions(np.diff(run_starts(hashes + owner.view(np.uint64)), append=len(first)))
+        occurrence[leaders[np.diff(leaders, append=len(first)) == 1]] = -1
+        bucket = (first + int(hashes.sum()) % buckets) % buckets
+        bucket[leaders] = hashes[leaders] % np.uint64(buckets)
+        order = np.argsort(bucket * len(words) + first)
+        starts = run_starts(bucket[order])
+        columns = hashes, chunk["doc_id"].to_numpy()[owner], first - words.bounds[owner], occurrence
+        arrays = (column[order].astype(kind) for column, kind in zip(columns, _BUNDLE.values(), strict=True))
+        cuts = list(pairwise([*starts.tolist(), len(first)]))
+        return [bucket[order[starts]], *([array[start:end].tobytes() for start, end in cuts] for array in arrays)]
+
+    return map_chunks(texts, sow, ", ".join(["bucket bigint", *(f"{name} binary" for name in _BUNDLE)]))
 
 
 def _long_seeds(docs: DataFrame, repeats: Repeats) -> DataFrame:

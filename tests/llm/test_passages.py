@@ -106,3 +106,14 @@ def test_every_run_of_fifty_words_with_an_earlier_holder_is_covered(spark):
             if holders.setdefault(tuple(words[start : start + 50]), doc_id) < doc_id:
                 repeated |= {(doc_id, at) for at in range(start, start + 50)}
     assert covered(repeated_passages(frame(spark, list(enumerate(map(" ".join, texts))))).collect()) == repeated
+
+
+def test_evenly_spread_edits_leave_enough_seeds(spark):
+    rows, expected = [], []
+    for number, step in enumerate([6, 7, 8, 9, 10, 12] * 5):
+        source = prose(f"spread {number}", 60).split()
+        changed = range(5, 55, step)
+        words = ["x" if at in changed else word for at, word in enumerate(source)]
+        rows += [(2 * number, " ".join(source)), (2 * number + 1, " ".join(words))]
+        expected.append((2 * number + 1, 2 * number, 0, 60, 0, 60, len(changed)))
+    assert sorted(repeated_passages(frame(spark, rows)).collect()) == expected

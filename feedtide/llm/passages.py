@@ -5,14 +5,14 @@ holder, the document with the smallest id, so the matches grow with the copies a
 The matches of a document and a source are chained and aligned in ``chaining``; only the words around
 a chain are fetched for that.
 
-The first holders of a passage's seeds may have only scraps of it. So a second search takes every run of
-``min_words`` words that has shared seeds as a seed itself. After that, each such run that an earlier
-document has lies within the passages of its own document.
+The first holders of a passage's seeds may have only scraps of it. So a second search, in ``partners``, tries
+each seed that lies in no passage yet with all its earlier holders. After that, a seed that extends to a
+passage with any earlier document lies within the passages of its own, as does every exact repeat.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -22,17 +22,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.llm.chaining import EDIT_COST, Anchor, Passage, align, anchors_of, chains
+from feedtide.llm.partners import CELL, Holders
 from feedtide.llm.tasks import join_measured, map_chunks, map_rows, texts_of
-from feedtide.llm.words import GOLDEN, WHITESPACE, Words, gram_hashes, positions, run_starts, without_spans
+from feedtide.llm.words import GOLDEN, WHITESPACE, Words, positions, run_starts, without_spans
 from feedtide.operators.skew import lookup
 from feedtide.scratch import materialize
 
 _PAIR = "doc_id bigint, source_doc_id bigint"
-_SEEDS = "seed bigint, doc_id bigint, at int, held boolean"
+_SEEDS = "seed bigint, doc_id bigint, at int, held boolean, plain boolean"
 # A bundle holds these arrays as bytes. ``occurrence`` is -1 for a k-mer that its chunk of texts has only once.
 _BUNDLE = {"seed": "<u8", "doc_id": "<i8", "at": "<i4", "occurrence": "<i4"}
 # The k-mers of so many bytes of text are sorted together.
 _BUCKET_BYTES = 4 << 20
+# The holders of a cell are divided into blocks of about so many, and two blocks are searched at a time.
+_BLOCK_ROWS = 4096
 
 
 @dataclass(frozen=True)
@@ -49,14 +52,9 @@ class Repeats:
     max_gap: int = 100
 
     def __post_init__(self) -> None:
-        if self.sure_seeds < 2:
+        if self.min_words <= self.seed_words:
             raise ValueError("min_words must leave room for two seeds")
 
-    @property
-    def sure_seeds(self) -> int:
-        """The fewest seeds that two copies of ``min_words`` words share."""
-        return self.min_words - self.seed_words + 1
-
 
 def repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """One row for each passage of a document that an earlier document, by id, has too.
@@ -66,18 +64,22 @@ def repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFram
     in lower case. Null, empty and short texts have no passages, and rows without an id are left out.
     Rows that share an id are one document: they don't repeat each other, and repeated rows count once.
     """
-    texts = texts_of(docs).where(F.col("doc_id").isNotNull())
-    shared = _shared(_short_seeds(texts, repeats))
-    seeded = shared.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("places"))
-    seeded = materialize(seeded.where(F.size("places") >= repeats.sure_seeds), "passages")
-    chained = _chained(shared, repeats.seed_words, 2, repeats.max_gap)
-    wanted = seeded.select("doc_id").union(chained.select(F.explode(F.array("doc_id", "source_doc_id")))).distinct()
-    words = materialize(_word_lists(join_measured(texts, wanted, ["doc_id"], "left_semi")).distinct(), "passages")
-    found = materialize(_aligned(chained, words, repeats), "passages")
 
-    runs = _marked(_shared(_long_seeds(seeded.join(words, "doc_id"), repeats)), found, repeats.min_words)
-    hidden = _chained(runs.where("seeks"), repeats.min_words, 1, repeats.max_gap)
-    return found.union(_aligned(hidden, words, repeats)).distinct()
+    def promising(anchors: list[Anchor]) -> Iterable[list[Anchor]]:
+        """A short anchor on its own is left to the second search, which rules most out without aligning."""
+        return (each for each in chains(anchors, repeats.max_gap) if each[1:] or each[0].length >= repeats.min_words)
+
+    def exhaustive(anchors: list[Anchor]) -> Iterable[list[Anchor]]:
+        """Chains leave overlapping anchors out, so each anchor is also extended on its own."""
+        return [*(each for each in chains(anchors, repeats.max_gap) if each[1:]), *([each] for each in anchors)]
+
+    texts = texts_of(docs).where(F.col("doc_id").isNotNull())
+    shared = _shared(_seeds(texts, repeats))
+    words = materialize(_word_lists(texts).distinct(), "passages")
+    found = materialize(_aligned(_chained(shared, repeats, promising), words, repeats).distinct(), "passages")
+    spans = materialize(_spans(found), "passages")
+    matches = _partners(_unexplained(shared, spans, repeats.seed_words), words, repeats)
+    return found.union(_additions(_aligned(_chained(matches, repeats, exhaustive), words, repeats), spans))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -90,18 +92,12 @@ def _spans(passages: DataFrame) -> DataFrame:
     return passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
-def _marked(shared: DataFrame, found: DataFrame, length: int) -> DataFrame:
-    """Adds whether a seed of ``length`` words still ``seeks``: an earlier document has it, but no passage ``found``."""
-    inside = F.exists("spans", lambda span: (span["start"] <= F.col("at")) & (F.col("at") + length <= span["end"]))
-    seeks = (F.col("doc_id") > F.col("source_doc_id")) & ~inside.eqNullSafe(True)
-    return shared.join(materialize(_spans(found), "passages"), "doc_id", "left").withColumn("seeks", seeks)
-
-
-def _short_seeds(texts: DataFrame, repeats: Repeats) -> DataFrame:
+def _seeds(texts: DataFrame, repeats: Repeats) -> DataFrame:
     """The k-mers that occur more than once in the corpus, with the document and the word that each is ``at``.
 
     A k-mer's n-th occurrence in a text is a seed of its own, so that periodic text chains up. It also
-    looks for the holder of a first occurrence, in a row that is not ``held``.
+    looks for the holder of a first occurrence, in a row that is not ``held``. So each occurrence has one
+    row whose seed is the ``plain`` hash.
     """
 
     def sift(bundles: pa.Table) -> pa.Table:
@@ -115,7 +111,7 @@ def _short_seeds(texts: DataFrame, repeats: Repeats) -> DataFrame:
         held = np.arange(len(rows)) < repeated.sum()
         number = (occurrence[rows].clip(0) * held).astype(np.uint64)
         seed = (hashes[rows] + GOLDEN * number).view(np.int64)
-        return pa.table({"seed": seed, "doc_id": doc_id[rows], "at": at[rows], "held": held})
+        return pa.table({"seed": seed, "doc_id": doc_id[rows], "at": at[rows], "held": held, "plain": number == 0})
 
     return _bundles(texts, repeats.seed_words).groupBy("bucket").applyInArrow(sift, _SEEDS)
 
@@ -149,23 +145,6 @@ def _bundles(texts: DataFrame, length: int) -> DataFrame:
     return map_chunks(texts, sow, ", ".join(["bucket bigint", *(f"{name} binary" for name in _BUNDLE)]))
 
 
-def _long_seeds(docs: DataFrame, repeats: Repeats) -> DataFrame:
-    """Each run of ``min_words`` words that has enough ``places`` of shared seeds."""
-    length, last_seed = repeats.min_words, repeats.min_words - repeats.seed_words
-
-    def sow(doc_id: int, all_words: bytes, places: list[int]) -> Iterator[tuple]:
-        words = np.frombuffer(all_words, "<u4")
-        at = np.arange(len(words) - length + 1)
-        open_runs = np.searchsorted(places, at + last_seed, "right") - np.searchsorted(places, at) >= repeats.sure_seeds
-        if open_runs.any():
-            yield doc_id, gram_hashes(words, range(length))[open_runs].view(np.int64), at[open_runs]
-
-    sown = map_rows(
-        docs.select("doc_id", "all_words", "places"), sow, "doc_id bigint, seed array<bigint>, at array<int>"
-    )
-    return sown.select("doc_id", F.inline(F.arrays_zip("seed", "at")), F.lit(True).alias("held"))
-
-
 def _shared(seeds: DataFrame) -> DataFrame:
     """The seeds that several documents hold, each with its first holder and the ``source_at`` there."""
     seeds = materialize(seeds, "passages")
@@ -182,25 +161,94 @@ def _shared(seeds: DataFrame) -> DataFrame:
     return materialize(seeds.join(materialize(holders, "passages"), "seed").drop("seed", "held"), "passages")
 
 
-def _chained(shared: DataFrame, seed_words: int, min_seeds: int, max_gap: int) -> DataFrame:
-    """The chains of ``min_seeds`` or more, each with its ``anchors`` and the ranges of words that aligning may read.
+def _unexplained(shared: DataFrame, spans: DataFrame, length: int) -> DataFrame:
+    """Rows for ``Holders``, of the cells with a seed that some later holder has outside its ``spans``.
+
+    A seed is known by its place in its first holder, so all its holders agree on its cell and its bit.
+    """
+    inside = F.exists("spans", lambda span: (span["start"] <= F.col("at")) & (F.col("at") + length <= span["end"]))
+    seeks = (F.col("doc_id") > F.col("source_doc_id")) & ~inside.eqNullSafe(True)
+    number = F.col("source_at") % CELL
+    marked = shared.where("plain").join(spans, "doc_id", "left")
+    marked = marked.select(
+        F.xxhash64("source_doc_id", F.col("source_at") - number).alias("cell"),
+        "doc_id",
+        (F.col("at") - number).alias("base"),
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), number).alias("bit"),
+        seeks.alias("seeks"),
+    )
+    rows = marked.groupBy("doc_id", "cell", "base").agg(
+        F.bit_or("bit").alias("holds"), F.bit_or(F.when(F.col("seeks"), F.col("bit")).otherwise(0)).alias("seeks")
+    )
+    rows = materialize(rows, "passages")
+    sought = materialize(rows.where("seeks > 0").groupBy("cell").agg(F.bit_or("seeks").alias("sought")), "passages")
+    rows = join_measured(rows, sought, ["cell"]).where(F.col("holds").bitwiseAND(F.col("sought")) > 0)
+    return materialize(rows.drop("sought"), "passages")
+
+
+def _partners(rows: DataFrame, words: DataFrame, repeats: Repeats) -> DataFrame:
+    """The matches that ``Holders`` finds. Any two rows of a cell meet in a tile, and small cells share one."""
+    names = "doc_id", "source_doc_id", "at", "source_at"
+
+    def search(tile: pa.Table) -> pa.Table:
+        matches = list(Holders(tile, repeats.seed_words, repeats.min_words, repeats.max_gap).matches())
+        return pa.table(list(np.array(matches, np.int64).reshape(-1, len(names)).T), names)
+
+    blocks = F.greatest(F.ceil(F.col("count") / _BLOCK_ROWS), F.lit(2))
+    sizes = materialize(rows.groupBy("cell").count().withColumn("blocks", blocks), "passages")
+    copies = sizes.agg(F.sum(F.col("count") * (F.col("blocks") - 1))).first()[0] or 0
+    tiles = max(copies // _BLOCK_ROWS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    first = F.greatest(F.col("base") - repeats.max_gap, F.lit(0))
+    block = F.pmod(F.xxhash64("doc_id", "base"), "blocks")
+    tile = F.pmod(F.xxhash64("cell", F.least(block, "other"), F.greatest(block, "other")), F.lit(tiles))
+    matches = (
+        join_measured(rows, sizes.drop("count"), ["cell"])
+        .join(words, "doc_id")
+        .withColumn("excerpt", _between(first, F.col("base") + CELL + repeats.seed_words + repeats.max_gap))
+        .drop("all_words")
+        .withColumn("other", F.explode(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), block)))
+        .withColumn("tile", tile)
+        .groupBy("tile")
+        .applyInArrow(search, f"{_PAIR}, at bigint, source_at bigint")
+    )
+    earliest = F.min(F.struct("source_doc_id", "source_at")).alias("source")
+    return matches.groupBy("doc_id", "at").agg(earliest).select("doc_id", "at", "source.*")
+
+
+def _additions(passages: DataFrame, spans: DataFrame) -> DataFrame:
+    """Those ``passages`` that have a word outside the ``spans`` and the longer passages of their document."""
+
+    def choose(doc_id: int, candidates: list[dict], known: list[dict] | None) -> Iterator[tuple]:
+        covered = np.zeros(max(each["end"] for each in candidates), bool)
+        for span in known or ():
+            covered[span["start"] : span["end"]] = True
+        for each in sorted(candidates, key=lambda each: (each["start"] - each["end"], *each.values())):
+            if not covered[each["start"] : each["end"]].all():
+                covered[each["start"] : each["end"]] = True
+                yield doc_id, *each.values()
+
+    candidates = passages.groupBy("doc_id").agg(F.collect_set(F.struct(*passages.columns[1:])).alias("candidates"))
+    return map_rows(candidates.join(spans, "doc_id", "left"), choose, passages.schema.toDDL())
+
+
+def _chained(shared: DataFrame, repeats: Repeats, choose: Callable[[list[Anchor]], Iterable[list]]) -> DataFrame:
+    """The chains that ``choose`` makes, each with its ``anchors`` and the ranges of words that aligning may read.
 
     The matches of one pair are gathered in a row. They number at most twice the document's words.
     """
+    seed_words, max_gap = repeats.seed_words, repeats.max_gap
 
     def link(doc_id: int, source_id: int, places: list[int]) -> Iterator[tuple]:
-        for chain in chains(anchors_of((divmod(place, 1 << 32) for place in places), seed_words), max_gap):
+        for chain in choose(anchors_of((divmod(place, 1 << 32) for place in places), seed_words)):
             first, last = chain[0], chain[-1]
-            if last.end - first.start >= seed_words + min_seeds - 1:
-                start, source_start = max(first.start - max_gap, 0), max(first.source_start - max_gap, 0)
-                anchors = [(each.start - start, each.source_start - source_start, each.length) for each in chain]
-                yield doc_id, source_id, start, last.end + max_gap, source_start, last.source_end + max_gap, anchors
+            start, source_start = max(first.start - max_gap, 0), max(first.source_start - max_gap, 0)
+            anchors = [(each.start - start, each.source_start - source_start, each.length) for each in chain]
+            yield doc_id, source_id, start, last.end + max_gap, source_start, last.source_end + max_gap, anchors
 
     pairs = (
         shared.where(F.col("doc_id") > F.col("source_doc_id"))
         .groupBy("doc_id", "source_doc_id")
         .agg(F.collect_set(F.shiftleft(F.col("at").cast("bigint"), 32) + F.col("source_at")).alias("places"))
-        .where(F.size("places") >= min_seeds)
     )
     schema = f"{_PAIR}, from int, to int, source_from int, source_to int, anchors array<array<int>>"
     return materialize(map_rows(pairs, link, schema), "passages")
@@ -217,11 +265,17 @@ def _word_lists(texts: DataFrame) -> DataFrame:
     return map_chunks(texts, encode, "doc_id bigint, all_words binary")
 
 
+def _between(first: Column, last: Column) -> Column:
+    """The part of ``all_words`` from the word ``first`` up to ``last``."""
+    return F.substring("all_words", 4 * first + 1, 4 * (last - first))
+
+
 def _aligned(chained: DataFrame, words: DataFrame, repeats: Repeats) -> DataFrame:
     """The passages of the chains that are long enough."""
 
-    def around(first: str, last: str) -> Column:
-        return F.substring("all_words", 4 * F.col(first) + 1, 4 * (F.col(last) - F.col(first)))
+    def words_of(role: str) -> DataFrame:
+        wanted = chained.select(role).distinct()
+        return join_measured(words.withColumnRenamed("doc_id", role), wanted, [role], "left_semi")
 
     def compare(doc_id: int, source_id: int, start: int, source_start: int, anchors: list, *texts: bytes) -> Iterator:
         for each in align(map(Anchor._make, anchors), *(np.frombuffer(text, "<u4").tolist() for text in texts)):
@@ -230,11 +284,11 @@ def _aligned(chained: DataFrame, words: DataFrame, repeats: Repeats) -> DataFram
                 yield doc_id, source_id, start + each.start, start + each.end, *there, each.edits
 
     needed = (
-        lookup(chained, words.withColumnRenamed("doc_id", "source_doc_id"), ["source_doc_id"], small=False)
-        .withColumn("source", around("source_from", "source_to"))
+        lookup(chained, words_of("source_doc_id"), ["source_doc_id"], small=False)
+        .withColumn("source", _between(F.col("source_from"), F.col("source_to")))
         .drop("all_words")
-        .join(words, "doc_id")
-        .withColumn("own", around("from", "to"))
+        .join(words_of("doc_id"), "doc_id")
+        .withColumn("own", _between(F.col("from"), F.col("to")))
         .select("doc_id", "source_doc_id", "from", "source_from", "anchors", "own", "source")
     )
     return map_rows(needed, compare, ", ".join([_PAIR, *(f"{name} bigint" for name in Passage._fields)]))

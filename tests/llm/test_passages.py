@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from feedtide.llm.chaining import GAP_COST, Anchor, chain_scores, chains, edit_distance, extend
 from feedtide.llm.passages import remove_passages, repeated_passages
-from tests.llm.corpus import frame, odd_rows, prose
+from tests.llm.corpus import edited, frame, odd_rows, prose
 
 SHORT_LISTS = st.lists(st.integers(0, 3), max_size=14)
 PASSAGE, OTHER, LINE = prose("passage", 120), prose("other", 50), prose("line", 7)
@@ -117,3 +117,32 @@ def test_evenly_spread_edits_leave_enough_seeds(spark):
         rows += [(2 * number, " ".join(source)), (2 * number + 1, " ".join(words))]
         expected.append((2 * number + 1, 2 * number, 0, 60, 0, 60, len(changed)))
     assert sorted(repeated_passages(frame(spark, rows)).collect()) == expected
+
+
+def test_scraps_hide_no_passage_with_edits(spark, monkeypatch):
+    # Small blocks make the holders of a seed meet across several tiles.
+    monkeypatch.setattr("feedtide.llm.passages._BLOCK_ROWS", 8)
+    texts = [HIDDEN[:35], HIDDEN[15:], HIDDEN, [*HIDDEN[:25], "x", *HIDDEN[26:]]]
+    for number in range(30):
+        words = prose(f"scraps {number}", 70).split()
+        texts += [words[start : start + 30] for start in range(0, 50, 10)] * 4
+        for copy in range(4):
+            passage = edited(" ".join(words), f"{number} {copy}", number % 10)
+            texts.append(f"{prose(len(texts), 60 * copy)} {passage} {prose(f'tail {len(texts)}', number)}".split())
+    holders, repeated = {}, set()
+    for doc_id, words in enumerate(texts):
+        for at in range(len(words) - 4):
+            earlier = holders.setdefault(tuple(words[at : at + 5]), [])
+            for source, there in earlier if len(words) >= 50 else ():
+                left, right = extend(words[:at][::-1], source[:there][::-1]), extend(words[at:], source[there:])
+                if left[0] + right[0] >= 50:
+                    repeated |= {(doc_id, place) for place in range(at, at + 5)}
+                    break
+            earlier.append((words, at))
+    found = repeated_passages(frame(spark, list(enumerate(map(" ".join, texts))))).collect()
+    assert [row for row in found if row.doc_id < 4] == [(3, 2, 0, 50, 0, 50, 1)]
+    assert repeated <= covered(found)
+    for row in found:
+        own = texts[row.doc_id][row.start : row.end]
+        source = texts[row.source_doc_id][row.source_start : row.source_end]
+        assert len(own) >= 50 and distance_by_table(own, source) <= row.edits <= len(own) / 5

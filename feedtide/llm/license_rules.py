@@ -7,6 +7,7 @@ licence texts and of their customary notices; licences go by their SPDX identifi
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 
@@ -21,7 +22,7 @@ class Rule(NamedTuple):
 # From the most to the least restrictive.
 CATEGORIES = ("proprietary", "non_commercial", "no_derivatives", "copyleft", "permissive", "public_domain")
 
-# A sentence with none of these stems is not about licensing.
+# A sentence with one of these stems is about licensing, even if no pattern knows it.
 LEGAL_STEMS = "licen[cs]|copyright|rights|redistribut|permission|warrant|liab|advertising|domain|misrepresent|cc0|cc.by"
 # The identifier of a legal sentence that no pattern knows, and that of a denial such as "is not licensed under".
 UNKNOWN = "UNKNOWN"
@@ -31,6 +32,11 @@ _VERB = "(?:licensed|released|distributed|published|provided|available|offered|c
 _UNDER = f"(?:{_VERB}(?: to you)? (?:under|by|to)|under the terms of|license identifier)"
 _GRANT = f"{_UNDER}(?: the terms(?: and conditions)? of)?(?: the| an?)?"
 _VERSION = "(?: license)?(?: version| v)? ?"
+# These only qualify a grant. On their own they are everyday prose, as in "sooner or later".
+_QUALIFIERS = (DENIAL, "OR_LATER")
+# "Published by MIT" and "provided by zlib" credit an institution or a program, and name no terms.
+_CREDIT = "(?:released|distributed|published|provided|available|offered)(?: to you)? (?:by|to)(?: the| an?)?"
+_NAMESAKES = "(?:mit|isc|zlib|apache)"
 
 # Licences that one sentence grants by name: the licence, its category and its names.
 _NAMED = (
@@ -109,6 +115,15 @@ _QUOTED = (
 RESERVATION = Rule("LicenseRef-all-rights-reserved", "proprietary", "RIGHTS_RESERVED")
 
 
+def notice_pattern(sentences: Mapping[str, str]) -> str:
+    """What makes a normalised sentence legal without any stem. The grants' common opening is tried only once."""
+    patterns = [pattern for name, pattern in sentences.items() if name not in _QUALIFIERS]
+    choices = [pattern for pattern in patterns if not pattern.startswith(_GRANT)]
+    if names := [pattern.removeprefix(_GRANT) for pattern in patterns if pattern.startswith(_GRANT)]:
+        choices.append(f"(?!{_CREDIT} {_NAMESAKES}){_GRANT}(?:{'|'.join(names)})")
+    return rf"(?<![^ ])(?:{'|'.join(choices) or '(?!)'})\b"
+
+
 def _grants() -> tuple[dict[str, str], list[Rule]]:
     """The sentences that grant a licence by name, and their rules."""
 

@@ -12,7 +12,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.llm.license_rules import CATEGORIES, DENIAL, LEGAL_STEMS, RESERVATION, RULES, SENTENCES, UNKNOWN, Rule
+from feedtide.llm.license_rules import (
+    CATEGORIES,
+    DENIAL,
+    LEGAL_STEMS,
+    RESERVATION,
+    RULES,
+    SENTENCES,
+    UNKNOWN,
+    Rule,
+    notice_pattern,
+)
 from feedtide.llm.tasks import texts_of
 
 # A sentence ends at a stop that closes no abbreviation, or at a line with nothing but comment marks.
@@ -27,6 +37,7 @@ def scan_licenses(
     Returns ``doc_id``, the ``sentence_ids`` of its legal sentences, the distinct ``licenses`` in order
     of appearance, and the most restrictive ``category`` among them. That is ``unknown`` if there are
     legal sentences but no rule fits them, and ``none`` if there are none, as in a null or empty text.
+    A sentence is legal if it holds one of the ``stems`` or is a notice that ``sentences`` knows.
     A rule skips other prose, but an unknown legal sentence breaks it: an altered licence is not the
     licence. Of rules that compete for a sentence, the earlier wins. Repeated rows each get their row.
     """
@@ -46,8 +57,8 @@ def _sentence_ids(text: Column, sentences: Mapping[str, str], stems: str) -> Col
     """The identifiers of the legal sentences. Where stops are missing, one sentence may yield several."""
     any_known = rf"\b(?:{'|'.join(sentences.values())})\b"
 
-    def is_legal(part: Column) -> Column:
-        return part.rlike(f"(?i){stems}")
+    def is_legal(sentence: Column) -> Column:
+        return sentence.rlike(f"(?i){stems}") | normalised(sentence).rlike(notice_pattern(sentences))
 
     def normalised(sentence: Column) -> Column:
         spaced = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " ")
@@ -62,7 +73,7 @@ def _sentence_ids(text: Column, sentences: Mapping[str, str], stems: str) -> Col
         return F.when(sentence.rlike(any_known), known).otherwise(F.array(F.lit(UNKNOWN)))
 
     legal = F.transform(F.filter(F.split(text, _SENTENCE_END), is_legal), normalised)
-    return F.when(is_legal(text), F.flatten(F.transform(legal, identifiers))).otherwise(F.array().cast("array<string>"))
+    return F.flatten(F.transform(legal, identifiers))
 
 
 def _licenses(sentence_ids: Column, rules: Sequence[Rule]) -> Column:

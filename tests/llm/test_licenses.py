@@ -43,7 +43,16 @@ CASES = [
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("We studied at MIT and saw an Apache 2.0 km away.", [], "none"),
     (prose(1, 40_000) + ". Released under the ISC license.", ["ISC"], "permissive"),
+    ("Released under the GNU GPL v3.", ["GPL-3.0-only"], "copyleft"),
+    ("Distributed under the terms of the GNU AGPL version 3.", ["AGPL-3.0-only"], "copyleft"),
+    ("Released under Apache 2.0.", ["Apache-2.0"], "permissive"),
+    ("Available under Creative Commons Attribution-NonCommercial 4.0.", ["CC-BY-NC-4.0"], "non_commercial"),
+    ("# Covered\n# by the MPL 2.0", ["MPL-2.0"], "copyleft"),
+    ("This is not released under the GNU GPL v3.", [], "unknown"),
+    ("Sooner or later it rains. The hall is not available to guests.", [], "none"),
+    ("The study was published by MIT. Compression is provided by zlib.", [], "none"),
 ]
+NAMED = [rule for rule in RULES if rule.sentences.startswith("UNDER_")]
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +65,13 @@ def test_notices(scanned, number):
     assert [(row.licenses, row.category) for row in scanned if row.doc_id == number] == [CASES[number][1:]]
 
 
+def test_every_named_licence_is_found_without_the_word_licence(spark):
+    names = [rule.license.removesuffix("-only").replace("CC-BY", "Creative Commons Attribution") for rule in NAMED]
+    notices = [f"Some prose. Released under {name}. More prose." for name in names]
+    found = scan_licenses(frame(spark, list(enumerate(notices)))).orderBy("doc_id").collect()
+    assert [(row.licenses, row.category) for row in found] == [([rule.license], rule.category) for rule in NAMED]
+
+
 def test_odd_rows_have_no_licence(scanned):
     odd = [tuple(row)[1:] for row in scanned if row.doc_id not in range(len(CASES))]
     assert odd == [([], [], "none")] * len(odd_rows())

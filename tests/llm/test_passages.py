@@ -1,11 +1,13 @@
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedtide.llm.chaining import GAP_COST, Anchor, chain_scores, chains, edit_distance, extend
-from feedtide.llm.passages import remove_passages, repeated_passages
+from feedtide.llm.excerpts import Excerpts
+from feedtide.llm.passages import _partners, remove_passages, repeated_passages
 from tests.llm.corpus import edited, frame, odd_rows, prose
 
 SHORT_LISTS = st.lists(st.integers(0, 3), max_size=14)
@@ -146,3 +148,45 @@ def test_scraps_hide_no_passage_with_edits(spark, monkeypatch):
         own = texts[row.doc_id][row.start : row.end]
         source = texts[row.source_doc_id][row.source_start : row.source_end]
         assert len(own) >= 50 and distance_by_table(own, source) <= row.edits <= len(own) / 5
+
+
+def stutter(draw, periods):
+    """Stretches of one, two or three words over and over, from a small vocabulary."""
+    units = [["a"], ["b"], ["c"], ["d", "e"], ["a", "e"], ["f", "g", "h"], ["i"], ["j"]]
+    return [word for _ in range(periods) for word in (draw.choice(units) * 40)[: draw.randrange(1, 40)]]
+
+
+def test_many_matches_extend_as_each_does_alone():
+    draw, texts = random.Random(0), []
+    for number in range(600):
+        words = stutter(draw, 5) if number % 2 else prose(number, 90, vocabulary=2 + number % 9).split()
+        texts += [words, edited(" ".join([*words, *"z" * 12]), number, number % 12).split()]
+    numbers = {}
+    text = Excerpts([np.array([numbers.setdefault(w, len(numbers)) for w in each], "<u4").tobytes() for each in texts])
+    pairs = np.arange(len(texts)).reshape(-1, 2).T
+    cuts = np.array([draw.randrange(1 + min(len(texts[own]), len(texts[source]))) for own, source in pairs.T])
+    left, right = text.extensions(pairs, text.starts[pairs] + cuts, text.starts[pairs] + cuts)
+    for number, (own, source, cut) in enumerate(zip(texts[::2], texts[1::2], cuts, strict=True)):
+        assert tuple(left[:, number]) == extend(own[:cut][::-1], source[:cut][::-1])
+        assert tuple(right[:, number]) == extend(own[cut:], source[cut:])
+
+
+def test_periodic_text_is_searched_by_the_stretch_and_loses_no_passage(spark, monkeypatch):
+    def counting(rows, *arguments):
+        searched.append(rows.count())
+        return _partners(rows, *arguments)
+
+    monkeypatch.setattr("feedtide.llm.passages._partners", counting)
+    draw, searched, holders, repeated = random.Random(1), [], {}, set()
+    texts = [stutter(draw, 4) for _ in range(30)]
+    for doc_id, words in enumerate(texts):
+        for at in range(len(words) - 4):
+            for source, there in holders.get(tuple(words[at : at + 5]), ()):
+                if extend(words[:at][::-1], source[:there][::-1])[0] + extend(words[at:], source[there:])[0] >= 50:
+                    repeated |= {(doc_id, place) for place in range(at, at + 5)}
+                    break
+        for at in range(len(words) - 4):
+            holders.setdefault(tuple(words[at : at + 5]), []).append((words, at))
+    found = repeated_passages(frame(spark, list(enumerate(map(" ".join, texts))))).collect()
+    assert repeated and repeated <= covered(found)
+    assert searched[0] < sum(map(len, texts)) / 8

@@ -65,9 +65,11 @@ class MetricStore(KeyedTable):
         elif not self.totals.has(label):
             touched, lost, unknown = self._changed_windows(changes)
             before = self.totals.read_within(touched).select(*self.totals.columns)
+            # Spark does not merge the small partitions of cached rows, and several jobs read these.
+            cores = self.spark.sparkContext.defaultParallelism
             with (
-                cached(self._new_counts(changes, unknown)) as part,
-                cached(self._new_totals(changes, before, [*lost, *unknown])) as totals,
+                cached(self._new_counts(changes, unknown).coalesce(cores)) as part,
+                cached(self._new_totals(changes, before, [*lost, *unknown]).coalesce(cores)) as totals,
             ):
                 metrics = finish_metrics(totals, self._old_counts(touched, label).unionByName(part), self.rules)
                 rows = part.withColumns({"part": F.lit(label), NEW_KEY: F.lit(True)})

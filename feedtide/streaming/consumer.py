@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -24,6 +24,9 @@ from feedtide.streaming.first_seen import IS_FIRST, store_first_seen
 from feedtide.streaming.runner import Run
 from feedtide.streaming.views.follow import Clock, PostView, first_open_window
 
+# The state cannot be divided anew, so a stream that begins on few cores leaves room for more.
+_PACED_PARTITIONS = 16
+
 
 @dataclass(frozen=True)
 class Consumer:
@@ -31,7 +34,7 @@ class Consumer:
 
     ``group``: start at this group's positions in ``stores.offsets`` and move them along.
     ``wall_clock``: date records by the job's own clock, for topics whose times can't be trusted. That clock
-    moves once per micro-batch, so a backlog is then read in short ones.
+    moves once per micro-batch, so a backlog is then read in short ones, whose tasks go by the number of cores.
     ``with_metrics``: switch off to fill the post store only; remeasure before switching it on again.
     ``views``: live views to keep current from the same posts.
     ``outlets``: where else to send posts and metrics.
@@ -51,7 +54,11 @@ class Consumer:
     def start(self, run: Run) -> StreamingQuery:
         """Start consuming. After a stop or a crash, nothing is lost and nothing is stored twice."""
         spark, outcome = self.stores.posts.spark, F.col("outcome")
-        topic = self.topic.paced(spark.sparkContext.defaultParallelism) if self.wall_clock else self.topic
+        cores = spark.sparkContext.defaultParallelism
+        topic = self.topic.paced(cores) if self.wall_clock else self.topic
+        if topic != self.topic:
+            # The session's partitions are meant for whole tables. Each short micro-batch would run a task for all.
+            run = replace(run, max_partitions=run.max_partitions or max(cores, _PACED_PARTITIONS))
         records = classify_replies(topic.stream(spark, self._start_offsets(run))).select(
             "id",
             *POSITION,
@@ -63,7 +70,8 @@ class Consumer:
             # This is the micro-batch's time, which Spark saves, so a retry dates records alike.
             records = records.withColumn("arrival_ts", F.current_timestamp())
         after_storing = partial(self._after_storing, Clock(spark, f"{run.checkpoint}/clock"))
-        return store_first_seen(records, self.stores.posts, run, after_storing, F.col("reason").isNotNull())
+        rejected = F.col("reason").isNotNull()
+        return store_first_seen(records, self.stores.posts, run, after_storing, rejected, self.wall_clock)
 
     def _start_offsets(self, run: Run) -> Offsets | None:
         """The group's positions when this checkpoint was first used. From then on it leads."""

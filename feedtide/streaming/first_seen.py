@@ -32,10 +32,12 @@ def store_first_seen(
     run: Run,
     on_change: Callable[[PostChanges, DataFrame], None],
     kept_apart: Column | bool = False,
+    dated_by_batch: bool = False,
 ) -> StreamingQuery:
     """Keep ``posts`` equal to the first of ``records`` for every ``id``. Nothing is too late.
 
     A record with a null id is no post. If it is ``kept_apart``, it counts as the first of its own kind.
+    If records are ``dated_by_batch``, all of a micro-batch have its time, so an id seen at only one time is new.
 
     After each write, ``on_change`` gets the changes and the reduced micro-batch: for each id and partition
     the first record, and the ``last_offset``. Only rows marked ``IS_FIRST`` still have more than a position.
@@ -55,7 +57,7 @@ def store_first_seen(
 
     def store(batch: DataFrame, number: int, label: str) -> None:
         is_candidate = F.col(IS_FIRST) & F.col("id").isNotNull()
-        with cached(_reduce(batch)) as reduced:
+        with cached(_reduce(batch, dated_by_batch)) as reduced:
             since, clock, contested = reduced.agg(
                 F.unix_seconds(F.min(F.when(is_candidate, F.col("arrival_ts")))),
                 F.unix_micros(F.max("last_ts")),
@@ -76,16 +78,19 @@ def store_first_seen(
     return for_each_batch(keyed.unionByName(state, allowMissingColumns=True), store, run)
 
 
-def _reduce(batch: DataFrame) -> DataFrame:
+def _reduce(batch: DataFrame, dated_by_batch: bool) -> DataFrame:
     """Bring the first record of each id and partition together with the state's row, if that points there."""
     record = F.when(F.col("ever").isNull(), F.struct(position().alias("position"), "content"))
+    seen_elsewhere = F.max("ever") > F.count("record_offset")
+    if dated_by_batch:
+        seen_elsewhere &= F.max("latest_ts") > F.max("earliest.arrival_ts")
     return (
         batch.groupBy("id", "place", "partition_id")
         .agg(
             F.min(record).alias("first"),
             F.max("record_offset").alias("last_offset"),
             F.max("arrival_ts").alias("last_ts"),
-            (F.max("ever") > F.count("record_offset")).alias("seen_elsewhere"),
+            seen_elsewhere.alias("seen_elsewhere"),
             *(F.max(name).alias(name) for name in ("earliest", "latest_ts")),
         )
         .where(F.col("first").isNotNull())

@@ -20,6 +20,7 @@ STATE_DEFAULTS = {
     # Every partition would otherwise reserve megabytes of disk before it holds a single key.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -27,10 +28,12 @@ class Run:
     """How a stream runs. Started again with the same ``checkpoint``, it goes on where it stopped.
 
     With ``every_seconds`` it runs until stopped; without, it reads what is there and then ends.
+    ``max_partitions`` bounds those of its state and its shuffles. A checkpoint keeps the number it began with.
     """
 
     checkpoint: str
     every_seconds: int | None = None
+    max_partitions: int | None = None
 
     def part(self, name: str) -> Run:
         """The same pace with a checkpoint of its own, for one of several streams."""
@@ -40,14 +43,20 @@ class Run:
 def start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> StreamingQuery:
     """Start ``writer``. The query keeps its own copy of the settings; the session's are left as found."""
     pace = {"processingTime": f"{run.every_seconds} seconds"} if run.every_seconds else {"availableNow": True}
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_DEFAULTS[key])
+    own = {key: value for key, value in STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    if run.max_partitions and run.max_partitions < int(spark.conf.get(_PARTITIONS)):
+        own[_PARTITIONS] = str(run.max_partitions)
+    found = {key: spark.conf.get(key, None) for key in own}
+    for key, value in own.items():
+        spark.conf.set(key, value)
     try:
         return writer.option("checkpointLocation", run.checkpoint).trigger(**pace).start()
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in found.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def append_stream(rows: DataFrame, path: str, run: Run) -> StreamingQuery:

@@ -136,6 +136,28 @@ def test_a_backlog_fills_several_windows_of_the_wall_clock(spark, tmp_path, monk
     assert tuples(Stores.under(spark, str(tmp_path / "run")).quarantine.read(), "arrival_ts") == [(at(5),)]
 
 
+def test_short_micro_batches_run_no_task_for_each_of_the_sessions_partitions(spark, stores, setting, tmp_path):
+    many = spark.sparkContext.defaultParallelism + 32
+    setting("spark.sql.shuffle.partitions", str(many))
+    topic = FolderTopic(deliver(tmp_path / "topic", "topic_records", [post("a", 0), post("b", 1)]))
+    query = Consumer(topic, stores, wall_clock=True).start(Run(str(tmp_path / "checkpoint")))
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == max(many - 32, 16)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == str(many)
+    assert tuples(stores.metrics.windows(), "posts") == [(2,)]
+
+
+def test_the_wall_clock_needs_no_search_of_the_store_for_a_new_post_in_two_partitions(consume, stores, monkeypatch):
+    def searched(*_):
+        raise AssertionError("the store was searched")
+
+    monkeypatch.setattr("feedtide.streaming.first_seen._stored_rivals", searched)
+    consume(post("a", 0) | {"partition_id": 2}, wall_clock=True, with_metrics=False)
+    twice = (post(name, 0) | {"partition_id": partition} for name in "ab" for partition in (1, 0))
+    consume(*twice, wall_clock=True, with_metrics=False)
+    assert sorted(tuples(stores.posts.read(), "id", "partition_id")) == [("a", 2), ("b", 0)]
+
+
 def test_the_console_gets_every_post_and_metric(consume, capsys):
     consume(*(post(f"p{number}", 100 * number) for number in range(30)), outlets=[Console()])
     printed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]

@@ -1,4 +1,6 @@
 import random
+import time
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -7,7 +9,9 @@ from hypothesis import strategies as st
 
 from feedtide.llm.chaining import GAP_COST, Anchor, chain_scores, chains, edit_distance, extend
 from feedtide.llm.excerpts import Excerpts
-from feedtide.llm.passages import _partners, remove_passages, repeated_passages
+from feedtide.llm.passages import _partners, _word_lists, remove_passages, repeated_passages
+from feedtide.llm.tasks import map_chunks
+from feedtide.scratch import materialize
 from tests.llm.corpus import edited, frame, odd_rows, prose
 
 SHORT_LISTS = st.lists(st.integers(0, 3), max_size=14)
@@ -190,3 +194,52 @@ def test_periodic_text_is_searched_by_the_stretch_and_loses_no_passage(spark, mo
     found = repeated_passages(frame(spark, list(enumerate(map(" ".join, texts))))).collect()
     assert repeated and repeated <= covered(found)
     assert searched[0] < sum(map(len, texts)) / 8
+
+
+def test_holders_of_mere_lines_are_ruled_out_before_their_words_are_fetched(spark, monkeypatch):
+    def weighing(*arguments):
+        lists = _word_lists(*arguments)
+        fetched.extend(len(row.all_words) for row in lists.collect())
+        return lists
+
+    monkeypatch.setattr("feedtide.llm.passages._word_lists", weighing)
+    fetched, texts = [], [f"{LINE} {prose(number, 60)} {prose(f'footer {number % 9}', 7)}" for number in range(200)]
+    found = repeated_passages(frame(spark, [*ROWS[7:11], *enumerate(texts, 100)])).collect()
+    assert found == [(13, 12, 30, 80, 30, 80, 0)]
+    assert sum(fetched) < 2 * sum(len(text.split()) for text in texts)
+
+
+def test_waves_lose_no_passage_though_each_reads_other_chunks(spark, monkeypatch):
+    def dealt_anew(rows, *arguments):
+        return map_chunks(rows.repartition(len(stored) + 1), *arguments)
+
+    def noting(rows, purpose):
+        stored.append(rows.columns)
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr("feedtide.llm.seeds._LEAST_WAVE_BYTES", 1)
+    monkeypatch.setattr("feedtide.llm.seeds.map_chunks", dealt_anew)
+    for module in ("seeds", "passages"):
+        monkeypatch.setattr(f"feedtide.llm.{module}.materialize", noting)
+    stored, copies = [], ([*HIDDEN[:at], "x", *HIDDEN[at + 1 :]] for at in (18, 25, 32))
+    texts = map(" ".join, [HIDDEN[:35], HIDDEN[15:], HIDDEN, *copies])
+    found = repeated_passages(frame(spark, list(enumerate(texts, -2)))).collect()
+    assert sorted(found) == [(doc_id, 0, 0, 50, 0, 50, 1) for doc_id in (1, 2, 3)]
+    assert stored.count(["pile", "bundle"]) == 3
+    assert stored.count(["doc_id", "at", "source_doc_id", "source_at"]) > 2
+
+
+def test_finished_steps_leave_no_shuffle_files_and_no_changed_setting(spark):
+    def shuffle_files():
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    docs = frame(spark, ROWS[:11]).repartition(spark.sparkContext.defaultParallelism).localCheckpoint()
+    earlier, before = shuffle_files(), spark.conf.get(cleanup)
+    repeated_passages(docs)
+    deadline = time.monotonic() + 20
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier
+    assert spark.conf.get(cleanup) == before
